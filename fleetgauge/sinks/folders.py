@@ -1,0 +1,48 @@
+"""Small bookkeeping files on any file system that Spark can write to."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on the cluster's storage, which need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._path_of(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self) -> list[str]:
+        """The sorted names of the folder's entries."""
+        if not self._files.exists(self._path):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds an entry at this relative path."""
+        return self._files.exists(self._path_of(self._path, name))
+
+    def read(self, name: str) -> str:
+        """The text of a small file."""
+        stream = self._files.open(self._path_of(self._path, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write(self, name: str, text: str = "") -> None:
+        """Write a small file, by default an empty marker."""
+        stream = self._files.create(self._path_of(self._path, name))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def publish(self, name: str, text: str) -> None:
+        """Add a new small file that readers see either whole or not at all."""
+        draft = f"_{uuid.uuid4().hex}"
+        self.write(draft, text)
+        source, target = self._path_of(self._path, draft), self._path_of(self._path, name)
+        if self.has(name) or not self._files.rename(source, target):
+            raise FileExistsError(f"{target.toString()} was written by another job")
