@@ -70,7 +70,8 @@ def points_between(start: Column | datetime, end: Column | datetime) -> Column:
     """The points of all a window's variables that are timed in [start, end), nulls included."""
     first, stop = _position_of(F.lit(start)), _position_of(F.lit(end))
     variables = F.coalesce(F.array_compact("variables_data.points"), F.array())
-    return F.flatten(F.transform(variables, lambda points: F.slice(points, first + 1, stop - first)))
+    slices = F.transform(variables, lambda points: F.slice(points, first + 1, stop - first))
+    return F.flatten(slices)
 
 
 def readings(points: Column, drop_zero: bool) -> Column:

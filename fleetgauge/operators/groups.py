@@ -43,6 +43,10 @@ class Groups(ABC):
     def __init__(self, keys: Sequence[str]):
         self.keys = list(keys)
 
+    @abstractmethod
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each group together where that is safe, sparing later steps their own shuffles."""
+
     @abstractmethod
     def running_sum(self, rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
         """Add the sum of non-null ``value`` up to each row, and the group's as ``<name>_total``."""
@@ -70,6 +74,9 @@ class Groups(ABC):
 class WholeGroups(Groups):
     """Each group is handled by one task, and consecutive operations share one shuffle."""
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(*self.keys)
+
     def running_sum(self, rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
         before = _preceding(self.keys, order)
         whole = before.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -99,6 +106,9 @@ class WholeGroups(Groups):
 class SlicedGroups(Groups):
     """Groups are cut into ordered slices, and each slice is told the outcome of those before it."""
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def running_sum(self, rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
         sliced, slice_keys = self._slice(rows, order)
         sums = sliced.groupBy(*slice_keys).agg(F.sum(value).alias("slice_sum"))
@@ -140,7 +150,8 @@ class SlicedGroups(Groups):
         slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         spread = rows.repartitionByRange(slices, *self.keys, *order)
         # Range bounds are sampled, so slices must be stored to survive the loss of an executor.
-        return materialize(spread.withColumn("slice", F.spark_partition_id())), [*self.keys, "slice"]
+        sliced = materialize(spread.withColumn("slice", F.spark_partition_id()))
+        return sliced, [*self.keys, "slice"]
 
 
 def per_group(
@@ -167,7 +178,7 @@ def per_group(
         return compute(rows, SlicedGroups(keys))
     is_crowded = key_hash.isin([group.key_hash for group in crowded])
     ordinary = compute(rows.where(~is_crowded), WholeGroups(keys))
-    return ordinary.unionByName(compute(materialize(rows.where(is_crowded)), SlicedGroups(keys)))
+    return ordinary.unionByName(compute(rows.where(is_crowded), SlicedGroups(keys)))
 
 
 def as_of_join(

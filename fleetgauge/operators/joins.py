@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.sources.schemas import CLOUD
@@ -38,8 +38,10 @@ def follow_link(
     A link reaches targets in its own account and cloud, ignoring case, and the least href if there
     are several. The struct holds ``href`` and ``fields``, and is null if the link leads nowhere.
     """
-    linked = targets.groupBy(*CLOUD, F.lower("href").alias("link_key")).agg(
-        F.min_by(F.struct("href", *fields), "href").alias(name)
+    place = F.row_number().over(Window.partitionBy(*CLOUD, "link_key").orderBy("href"))
+    candidates = targets.withColumn("link_key", F.lower("href")).withColumn("place", place)
+    linked = candidates.where(F.col("place") == 1).select(
+        *CLOUD, "link_key", F.struct("href", *fields).alias(name)
     )
     keyed = rows.withColumn("link_key", F.lower(link))
     return lookup(keyed, linked, [*CLOUD, "link_key"]).drop("link_key")

@@ -12,6 +12,7 @@ from fleetgauge.parameters import ParameterError
 AZURE_GUEST = "Azure/Guest"
 AWS_EC2 = "AWS/EC2"
 AWS_WORKSPACES = "AWS/WorkSpaces"
+AWS_NAMESPACES = (AWS_EC2, AWS_WORKSPACES)
 
 CPU_UTILIZATION = "CPUUtilization"
 USER_CONNECTED = "UserConnected"

@@ -65,7 +65,8 @@ def snapshots_in_scope(tables: Tables, where: Column | None = None) -> DataFrame
     snapshots = current_snapshots(dated if where is None else dated.where(where))
     listed = attach_cloud(snapshots, snapshot_clouds(tables.accounts, tables.clouds))
     owner_is_checked = (F.col("provider") == "aws") & F.col("cloud_account_id").isNotNull()
-    return listed.where(~owner_is_checked | (F.lower("aws_owner_id") == F.lower("cloud_account_id")))
+    is_own = F.lower("aws_owner_id") == F.lower("cloud_account_id")
+    return listed.where(~owner_is_checked | is_own)
 
 
 def is_older_than(cutoff: datetime) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.tags import tag_key, tag_value
+from fleetgauge.operators.current import current_rows
 from fleetgauge.operators.joins import lookup
 from fleetgauge.sources.schemas import RESOURCE
 
@@ -11,9 +12,7 @@ from fleetgauge.sources.schemas import RESOURCE
 def tag_lists(tags: DataFrame) -> DataFrame:
     """The non-null ``tag_names`` of each resource (``account_id``, ``href``), in order."""
     names = F.array_compact("tags.name").alias("tag_names")
-    return tags.select("account_id", F.col("resource_href").alias("href"), names).dropDuplicates(
-        [*RESOURCE]
-    )
+    return current_rows(tags.select("account_id", F.col("resource_href").alias("href"), names))
 
 
 def _or_none(names: str) -> Column:
@@ -37,7 +36,7 @@ def inherit_tags(resources: DataFrame, tags: DataFrame, donor: Column) -> DataFr
 def flatten_tags(tags: DataFrame) -> DataFrame:
     """One row per tag with its ``position`` in the list, and its name split into key and value."""
     keys = ["account_id", "resource_href"]
-    named = tags.dropDuplicates(keys).select(
+    named = current_rows(tags, keys).select(
         *keys, F.posexplode("tags.name").alias("position", "name")
     )
     return named.where(F.col("name").isNotNull()).withColumns(

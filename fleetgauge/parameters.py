@@ -45,12 +45,12 @@ def positive_days(days: float) -> timedelta:
     return timedelta(days=days)
 
 
-def check_report_name(name: str | None) -> str:
-    """A report name starts the names of output folders, so it cannot be blank or a path."""
+def check_folder_name(name: str | None, what: str) -> str:
+    """Reject a name that is blank, or that could lead an output anywhere but its own folder."""
     if not name or not name.strip():
-        raise ParameterError("a report name is required")
+        raise ParameterError(f"a {what} is required")
     if re.search(r"^[._]|[/\\:=*?\[\]{}]", name):
-        raise ParameterError(f"the report name {name!r} cannot be used as a folder name")
+        raise ParameterError(f"the {what} {name!r} cannot be part of a folder name")
     return name
 
 

@@ -54,9 +54,10 @@ def organization_report_run(
     """
     reports = ReportFolder(spark, output_dir, report_name)
     tables = Tables(spark, data_dir)
-    requests = (
-        scan_requests(spark, requests_csv) if requests_csv else organization_requests(tables.accounts)
-    )
+    if requests_csv:
+        requests = scan_requests(spark, requests_csv)
+    else:
+        requests = organization_requests(tables.accounts)
     scope = materialize(account_scope(requests, tables.accounts))
     covered = ["request_id", "account_id"]
     inventory = materialize(

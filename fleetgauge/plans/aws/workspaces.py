@@ -15,7 +15,7 @@ from fleetgauge.operators.samples import (
     is_workspace_use,
     period_statistics,
 )
-from fleetgauge.parameters import Instant, TimeRange, parse_day, positive_days
+from fleetgauge.parameters import Instant, TimeRange, check_folder_name, parse_day, positive_days
 from fleetgauge.sinks.reports import Field, ReportFolder
 from fleetgauge.sources.tables import Tables
 
@@ -75,10 +75,11 @@ def workspace_usage_report(
     Set ``period_days`` to ``days`` for statistics of the whole range.
     """
     reports = ReportFolder(spark, output_dir, report_name)
+    title = f"workspace_usage_{check_folder_name(region, 'region')}"
     period = TimeRange.days_before(run_date, days)
     usage = workspace_usage(Tables(spark, data_dir), period, period_days, region)
     rows = usage.where(F.col("position") == 0).select("region", "workspace_id", *USAGE_COLUMNS)
-    return reports.export_day(rows, f"workspace_usage_{region}", USAGE_LAYOUT, parse_day(run_date))
+    return reports.export_day(rows, title, USAGE_LAYOUT, parse_day(run_date))
 
 
 def workspace_usage_all_periods(

@@ -22,10 +22,13 @@ REBOOT = "reboot"
 POWERED_OFF = "powered_off"
 
 # The display headers of the audit lists and of the rollout lists, in order.
-AUDIT_LAYOUT = (
+_VM_NAME_FIELDS = (
     Field("Name", "name"),
     Field("ResourceGroupName", "resource_group"),
     Field("SubscriptionId", "subscription_id"),
+)
+AUDIT_LAYOUT = (
+    *_VM_NAME_FIELDS,
     Field("ExtensionInstalled", "extension_installed", true_or_false),
     Field("ResourceId", "resource_id"),
 )
@@ -69,16 +72,19 @@ def write_audit(reports: ReportFolder, vms: DataFrame) -> str:
 
 
 def vms_on_audit_list(vms: DataFrame, audit_csv: str) -> DataFrame:
-    """The VMs that a written audit lists: by resource id, or by name where it gives no id."""
+    """Those of ``vms`` that a written audit lists under their subscription.
+
+    They are matched by resource id, or by group and name if the list does not give every id.
+    """
     listed = scan_csv_by_header(
         vms.sparkSession,
         audit_csv,
-        required={field.header: field.column for field in AUDIT_LAYOUT[:3]},
+        required={field.header: field.column for field in _VM_NAME_FIELDS},
         optional={"ResourceId": "resource_id"},
     )
-    full_name = F.array(*map(F.lower, ("subscription_id", "resource_group", "name")))
-    by_id = listed.where(non_empty("resource_id").isNull()).isEmpty()
-    key = (F.col("resource_id") if by_id else full_name).alias("listed_as")
+    has_ids = listed.where(non_empty("resource_id").isNull()).isEmpty()
+    vm = [F.col("resource_id")] if has_ids else [F.lower("resource_group"), F.lower("name")]
+    key = F.array(F.lower("subscription_id"), *vm).alias("listed_as")
     return vms.select("*", key).join(listed.select(key), "listed_as", "left_semi").drop("listed_as")
 
 

@@ -42,7 +42,7 @@ def default_counter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     checks = extensions.withColumn("configured", configured_counters(F.col("settings"))).select(
         *vm, "configured", F.explode("needed").alias("counter")
     )
-    collected = F.exists("configured", lambda entry: F.lower(entry["counter"]) == F.lower("counter"))
+    collected = F.exists("configured.counter", lambda name: F.lower(name) == F.lower("counter"))
     readable = F.bool_or(F.col("configured").isNotNull())
     return (
         checks.groupBy("resource_id", "counter", "subscription_id")

@@ -102,9 +102,8 @@ def azure_vm_metrics(
     def counter(name: Column) -> Column:
         return F.when(F.col("extension_installed"), F.try_element_at("counters", name))
 
-    cpu, available, used = (
-        counter(by_os(*DEFAULT_COUNTERS[role])) for role in ("cpu", "available_memory", "used_memory")
-    )
+    default = {role: counter(by_os(*pair)) for role, pair in DEFAULT_COUNTERS.items()}
+    cpu, used, available = default["cpu"], default["used_memory"], default["available_memory"]
     capacity = F.bround(gib(used["earliest"] + available["earliest"]), 1)
     return vms.join(statistics, "resource_id", "left").select(
         *VM_FIELDS,

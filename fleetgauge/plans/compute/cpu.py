@@ -112,7 +112,8 @@ def fleet_idle_machines(
         cpu_from_idle("idle.mean"),
         cpu_from_idle("idle.min"),
     )
-    counters = tables.metric_grains.where(period.holds() & (classify_metric_role("metric") == "cpu"))
+    is_cpu = classify_metric_role("metric") == "cpu"
+    counters = tables.metric_grains.where(is_cpu & period.holds())
     by_azure = (
         current_grains(counters, in_namespace(AZURE_GUEST))
         .groupBy("region", "resource_id")

@@ -12,6 +12,7 @@ from fleetgauge.operators.groups import Groups, as_of_join, per_group
 from fleetgauge.operators.instances import attach_instance_type
 from fleetgauge.operators.joins import lookup
 from fleetgauge.parameters import Instant, TimeRange, parse_instant
+from fleetgauge.runtime import materialize
 from fleetgauge.sources.schemas import RESOURCE
 from fleetgauge.sources.tables import Tables
 
@@ -74,7 +75,7 @@ def memory_by_type_in_force(
     """Measure memory use against the type that an instance had when each reading was taken."""
     tables = Tables(spark, data_dir)
     period = TimeRange.between(start, end)
-    changes = type_changes(tables)
+    changes = materialize(type_changes(tables))
     hour = floor_time("ts", HOUR)
     change_hours = (
         changes.where(TimeRange(period.start - HOUR, period.end).holds())

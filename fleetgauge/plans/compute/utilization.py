@@ -37,13 +37,10 @@ def instance_utilization(tables: Tables, period: TimeRange, drop_zero: bool = Tr
     Memory is measured against the instance's type and stays null where that capacity is unknown.
     ``coverage_days`` is the time that the readings add up to, and tells how far to trust a row.
     """
+    instances = instances_in_scope(tables)
+    typed = attach_instance_type(instances, tables.cloud_catalog, "name", "memory_bytes")
     measured = attach_advertised_statistics(
-        attach_instance_type(instances_in_scope(tables), tables.cloud_catalog, "name", "memory_bytes"),
-        tables.monitoring_data,
-        period,
-        drop_zero,
-        idle=CPU_IDLE,
-        used=MEMORY_USED,
+        typed, tables.monitoring_data, period, drop_zero, idle=CPU_IDLE, used=MEMORY_USED
     )
     capacity = F.col("type.memory_bytes")
     readings = F.greatest("idle.count", F.when(capacity.isNotNull(), F.col("used.count")), F.lit(0))
@@ -74,8 +71,8 @@ def instance_utilization_report(
 ) -> DataFrame:
     """Report how busy every instance was between two dates.
 
-    Agents report a missed reading as 0, so zeros are dropped; turn ``drop_zero`` off to count a
-    core with no idle time as fully loaded. The CSV is rounded, the returned rows are not.
+    Readings of exactly 0 are taken for missed ones; turn ``drop_zero`` off to count a core with
+    no idle time as fully loaded. The CSV is rounded, the returned rows are not.
     """
     reports = ReportFolder(spark, output_dir, report_name)
     period = TimeRange.between(start, end)

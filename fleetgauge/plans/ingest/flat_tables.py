@@ -17,7 +17,11 @@ from fleetgauge.sources.tables import Tables
 
 
 def monitoring_points_load(
-    spark: SparkSession, data_dir: str, *, days: Sequence[Instant] = (), output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: Sequence[Instant] = (),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Store the agents' points as timed samples, split by day, and sum up what is stored.
 

@@ -68,9 +68,8 @@ def inventory_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
     resources = stack({name: outline(tables[name]) for name in RESOURCE_TABLES}, "source")
     clouds = tables["clouds"].select(*CLOUD, F.col("display_name").alias("cloud"))
     named = lookup(lookup(resources, clouds, CLOUD), tables["accounts"], ["account_id"])
-    return named.select(
-        "source", *RESOURCE, "account_name", "cloud", "name", "created", "link_count", "attribute_count"
-    )
+    details = ("name", "created", "link_count", "attribute_count")
+    return named.select("source", *RESOURCE, "account_name", "cloud", *details)
 
 
 def landed_inventory_load(

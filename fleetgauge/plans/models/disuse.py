@@ -41,7 +41,7 @@ def connection_days(tables: Tables, period: TimeRange) -> DataFrame:
 
 
 def weekly_examples(desktops: DataFrame, origins: Sequence[date]) -> DataFrame:
-    """Per desktop and origin, ``features`` of the time before and if the week after is ``unused``."""
+    """Per desktop and origin, ``features`` of its past and if its next week is ``unused``."""
     ages = F.transform("days", lambda day: F.datediff("origin", day))
 
     def ages_between(youngest: int, oldest: int) -> Column:

@@ -1,8 +1,9 @@
 """Likely owners of resources that name none.
 
 Resources leave clues: the words in their names, their other tags, and the resources that they are
-linked or attached to. Within each account, every clue learns the owner that it mostly goes with,
-and the clues of an ownerless resource then vote. Resources are never compared with each other.
+linked or attached to. Every clue learns the owner that it mostly goes with, in each account and
+across the fleet, and the clues of an ownerless resource then vote. All of it is counting; resources
+are never compared with each other.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +17,14 @@ from fleetgauge.runtime import materialize
 from fleetgauge.sources.schemas import RESOURCE
 from fleetgauge.sources.tables import Tables
 
-# The clue that all resources share. It votes for the account's commonest owner.
-SAME_ACCOUNT = "account"
+# The clue that all resources share. It votes for the commonest owner.
+ANY_RESOURCE = "any resource"
 
-# Imagined counter-examples per clue, so that a clue seen once is not taken for certain.
-_DOUBT = 1
+# The scope of what was learned across accounts; any other scope is an account's id.
+FLEET = "fleet"
+
+# How many imagined examples, as good as the clue is in general, are added to its real ones.
+_PRIOR_WEIGHT = 2
 
 # A vote weighs its precision to this power, so that one sharp clue beats several vague ones.
 _SHARPNESS = 4
@@ -46,61 +50,100 @@ def resource_clues(tables: Tables, owner_prefix: str = OWNER_PREFIX) -> DataFram
             "related", F.array("parent_volume_link")
         ),
     }
-    resources = attach_tags(stack(kinds, "kind", *RESOURCE, "name", "related"), tables.resource_tags)
-    other_tags = F.filter(folded_tags("tag_names"), lambda tag: ~tag.startswith(owner_prefix.lower()))
+    untagged = stack(kinds, "kind", *RESOURCE, "name", "related")
+    resources, prefix = attach_tags(untagged, tables.resource_tags), owner_prefix.lower()
+    other_tags = F.filter(folded_tags("tag_names"), lambda tag: ~tag.startswith(prefix))
     clues = F.concat(
         _labelled("name", F.split("name", r"\P{L}+")),
         _labelled("tag", other_tags),
         _labelled("link", F.array_append("related", F.col("href"))),
-        F.array(F.lit(SAME_ACCOUNT)),
+        F.array(F.lit(ANY_RESOURCE)),
     )
     owners = tag_owners("tag_names", owner_prefix)
     return resources.select(*_KEY, owners.alias("owners"), F.array_distinct(clues).alias("clues"))
 
 
-def learn_clues(owned: DataFrame) -> DataFrame:
-    """Per account and ``clue``, its commonest ``owner`` and the ``precision`` of guessing that."""
-    shares = owned.select(
-        "account_id", "clues", (1 / F.size("owners")).alias("share"), F.explode("owners").alias("owner")
-    )
+def _is_link() -> Column:
+    """Whether a clue is an href, which means nothing outside its account."""
+    return F.col("clue").startswith("link ")
+
+
+def _tally(sightings: DataFrame) -> DataFrame:
+    """Per scope and clue: its commonest ``owner``, and how often its sightings agree."""
+    count = F.col("count")
     return (
-        shares.withColumn("clue", F.explode("clues"))
-        .groupBy("account_id", "clue", "owner")
-        .agg(F.sum("share").alias("seen"))
-        .groupBy("account_id", "clue")
+        sightings.groupBy("scope", "clue", "owner")
+        .count()
+        .groupBy("scope", "clue")
         .agg(
-            F.min_by("owner", F.struct(-F.round("seen", 6), "owner")).alias("owner"),
-            (F.max("seen") / (F.sum("seen") + _DOUBT)).alias("precision"),
+            F.min_by("owner", F.struct(-count, "owner")).alias("owner"),
+            F.max(count).alias("hits"),
+            F.sum(count.cast("double")).alias("seen"),
+            F.sum(count * (count - 1.0)).alias("agreeing_pairs"),
         )
     )
 
 
+def learn_clues(owned: DataFrame, across_accounts: bool = True) -> DataFrame:
+    """Per ``scope`` and ``clue``, the commonest ``owner`` and the ``precision`` of guessing it.
+
+    A clue that an account has seen only once or twice is trusted as far as it has proved itself
+    elsewhere: resources that share an application's name mostly share their owner, and those that
+    share the word "disk" do not.
+    """
+    sightings = owned.withColumn("owner", F.explode("owners")).select(
+        F.col("account_id").cast("string").alias("scope"), "owner", F.explode("clues").alias("clue")
+    )
+    family = F.when(_is_link(), "link").otherwise(F.col("clue"))
+    local = materialize(_tally(sightings).withColumn("family", family))
+    hits, seen = F.col("hits"), F.col("seen")
+    agreement = (F.sum("agreeing_pairs") + 1) / (F.sum(seen * (seen - 1)) + 2)
+    records = local.groupBy("family").agg(agreement.alias("agreement"))
+    precision = (hits - 1 + _PRIOR_WEIGHT * F.col("agreement")) / (seen - 1 + _PRIOR_WEIGHT)
+    columns = ("scope", "clue", "owner")
+    learned = lookup(local, records, ["family"]).select(*columns, precision.alias("precision"))
+    if not across_accounts:
+        return learned
+    # Every account has one say, so that a large one cannot speak for the fleet.
+    fleet = _tally(local.where(~_is_link()).withColumn("scope", F.lit(FLEET)))
+    return learned.union(fleet.select(*columns, hits / (seen + _PRIOR_WEIGHT)))
+
+
 def suggest_owners(resources: DataFrame, learned: DataFrame) -> DataFrame:
     """The owner with the most votes per resource, with its best clue and that clue's precision."""
+    account = F.col("account_id").cast("string")
+    scopes = F.when(_is_link(), F.array(account)).otherwise(F.array(account, F.lit(FLEET)))
     clues = resources.select(*_KEY, F.explode("clues").alias("clue"))
-    tallies = (
-        lookup(clues, learned, ["account_id", "clue"])
+    scoped = clues.withColumn("scope", F.explode(scopes))
+    source = F.when(F.col("scope") == FLEET, " in the fleet").otherwise(" in the account")
+    evidence = F.concat("clue", source).alias("evidence")
+    winners = (
+        lookup(scoped, learned, ["scope", "clue"], "inner")
         .groupBy(*_KEY, F.col("owner").alias("suggested_owner"))
         .agg(
             F.round(F.sum(F.pow("precision", _SHARPNESS)), 9).alias("votes"),
-            F.max(F.struct("precision", "clue")).alias("best"),
+            F.max(F.struct(F.col("precision").alias("confidence"), evidence)).alias("best"),
         )
+        .groupBy(*_KEY)
+        .agg(F.max(F.struct("votes", "suggested_owner", "best")).alias("winner"))
     )
-    evidence = F.when(F.col("suggested_owner").isNotNull(), F.col("best.clue"))
-    suggestion = F.struct(
-        "suggested_owner", F.col("best.precision").alias("confidence"), evidence.alias("evidence")
-    )
-    winner = F.max_by(suggestion, F.struct("votes", "suggested_owner"))
-    return tallies.groupBy(*_KEY).agg(winner.alias("winner")).select(*_KEY, "winner.*")
+    suggested = resources.join(winners, [*_KEY], "left")
+    return suggested.select(*_KEY, "winner.suggested_owner", "winner.best.*")
 
 
 def owner_tag_suggestions(
-    spark: SparkSession, data_dir: str, *, owner_prefix: str = OWNER_PREFIX
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    owner_prefix: str = OWNER_PREFIX,
+    across_accounts: bool = True,
 ) -> DataFrame:
     """Suggest an owner for every resource without one, with a confidence and the main evidence.
 
-    Owners are never carried across accounts: in an account that names none, suggestions are null.
+    Turn ``across_accounts`` off where accounts belong to different customers. The resources of an
+    account that names no owner then get no suggestion.
     """
     resources = materialize(resource_clues(Tables(spark, data_dir), owner_prefix))
     is_owned = F.size("owners") > 0
-    return suggest_owners(resources.where(~is_owned), learn_clues(resources.where(is_owned)))
+    learned = learn_clues(resources.where(is_owned), across_accounts)
+    return suggest_owners(resources.where(~is_owned), learned)

@@ -40,11 +40,12 @@ def _distance(centre: Column) -> Column:
 
 
 def _nearest(centres: Centres) -> Column:
-    options = F.transform(
-        F.lit(centres),
-        lambda centre, number: F.struct(_distance(centre).alias("distance"), number.alias("number")),
-    )
-    return F.array_min(options)
+    """The ``number`` of the centre that is nearest to the profile, and its ``distance``."""
+
+    def option(centre: Column, number: Column) -> Column:
+        return F.struct(_distance(centre).alias("distance"), number.alias("number"))
+
+    return F.array_min(F.transform(F.lit(centres), option))
 
 
 def _cluster_means(profiles: DataFrame, centres: Centres) -> Centres:

@@ -47,9 +47,9 @@ def monitoring_coverage(
     by_azure = _coverage(vms, averaged.select("resource_id"), "subscription_id")
 
     pages = tables.aws_listings
-    listed = stack({"ec2": listed_instances(pages), "workspaces": listed_workspaces(pages)}, "source")
+    services = {"ec2": listed_instances(pages), "workspaces": listed_workspaces(pages)}
     samples = tables.cloud_samples.where(period.holds() & has_value())
-    by_aws = _coverage(listed, samples.select(*AWS_RESOURCE), "region")
+    by_aws = _coverage(stack(services, "source"), samples.select(*AWS_RESOURCE), "region")
 
     coverage = union_all([by_agent, by_azure, by_aws])
     return coverage.withColumn("share", F.col("measured") / F.col("machines"))

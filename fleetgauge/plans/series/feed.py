@@ -27,7 +27,9 @@ def sample_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def monitoring_gaps(spark: SparkSession, data_dir: str, *, longer_than_days: float = 1) -> DataFrame:
+def monitoring_gaps(
+    spark: SparkSession, data_dir: str, *, longer_than_days: float = 1
+) -> DataFrame:
     """List the long stretches between two measurements in which a resource delivered nothing."""
     measurements = Tables(spark, data_dir).cloud_samples.where(has_value())
     gaps = gaps_longer_than(measurements, ["resource_id"], positive_days(longer_than_days))

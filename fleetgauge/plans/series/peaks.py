@@ -37,17 +37,17 @@ def series_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_hour_peak(spark: SparkSession, data_dir: str, *, min_samples: int = 3) -> DataFrame:
     """Find each series' busiest sliding hour, a peak that single spikes do not dominate."""
-    values = distinct_values(Tables(spark, data_dir).cloud_samples, *SERIES, "ts")
-    return (
-        trailing_windows(values, SERIES, HOUR)
-        .where(F.col("samples") >= min_samples)
-        .groupBy(*SERIES)
-        .agg(
+
+    def busiest_hours(samples: DataFrame, groups: Groups) -> DataFrame:
+        values = distinct_values(groups.gather(samples), *SERIES, "ts")
+        windows = trailing_windows(values, SERIES, HOUR).where(F.col("samples") >= min_samples)
+        return windows.groupBy(*SERIES).agg(
             F.count("*").alias("windows"),
             F.max("mean").alias("peak_mean"),
             F.max_by("ts", "mean").alias("peak_at"),
         )
-    )
+
+    return per_group(Tables(spark, data_dir).cloud_samples, SERIES, busiest_hours)
 
 
 def metric_outliers(
@@ -62,14 +62,14 @@ def metric_outliers(
     deviation = F.col("value") - F.col("typical")
 
     def score(rows: DataFrame, groups: Groups) -> DataFrame:
-        centred = groups.with_median(rows, "value", "typical")
+        values = distinct_values(groups.gather(rows), *groups.keys, "ts")
+        centred = groups.with_median(values, "value", "typical")
         spread = groups.with_median(centred.withColumn("off", F.abs(deviation)), "off", "spread")
         return spread.where(F.col("typical_count") >= min_samples).withColumn(
             "score", F.try_divide(_MAD_TO_SIGMA * deviation, "spread")
         )
 
-    values = distinct_values(samples, *SERIES, "ts").withColumn("hour", utc_hour("ts"))
-    scored = per_group(values, [*SERIES, "hour"], score, census=samples)
+    scored = per_group(samples, [*SERIES, "hour"], score)
     return scored.where(F.abs("score") > threshold).select(
         "sample_id", *SERIES, "ts", "value", "typical", "score"
     )

@@ -8,7 +8,7 @@ from fleetgauge.functions.times import HOUR, MINUTE, floor_time
 from fleetgauge.operators import samples
 from fleetgauge.operators.grains import current_grains
 from fleetgauge.operators.joins import stack
-from fleetgauge.operators.samples import AWS_EC2, AWS_WORKSPACES, AZURE_GUEST, in_namespace
+from fleetgauge.operators.samples import AWS_NAMESPACES, AZURE_GUEST, in_namespace
 from fleetgauge.parameters import Instant, parse_instant, positive_days
 from fleetgauge.runtime import output_folder
 from fleetgauge.sinks.tables import write_table
@@ -25,8 +25,9 @@ def counter_rollups(
     """
     folder = output_folder(spark, output_dir)
     counters = Tables(spark, data_dir).cloud_samples.where(in_namespace(AZURE_GUEST))
-    by_minute = samples.period_statistics(counters, SERIES, MINUTE)
-    minutes = write_table(by_minute.withColumnRenamed("period_start", "ts"), folder, "minute_grains")
+    statistics = samples.period_statistics(counters, SERIES, MINUTE)
+    by_minute = statistics.withColumnRenamed("period_start", "ts")
+    minutes = write_table(by_minute, folder, "minute_grains")
     by_hour = samples.combine_statistics(minutes, [*SERIES, floor_time("ts", HOUR).alias("ts")])
     hours = write_table(by_hour, folder, "hour_grains")
     return stack({"PT1M": minutes, "PT1H": hours}, "grain")
@@ -45,7 +46,7 @@ def datapoint_period_statistics(
     """
     usable = F.col("total").isNotNull() & (F.col("sample_count") > 0)
     grains = current_grains(
-        Tables(spark, data_dir).metric_grains, in_namespace(AWS_EC2, AWS_WORKSPACES) & usable
+        Tables(spark, data_dir).metric_grains, in_namespace(*AWS_NAMESPACES) & usable
     )
     period_start = floor_time("ts", positive_days(period_days), parse_instant(origin))
     periods = samples.combine_statistics(

@@ -9,7 +9,7 @@ from fleetgauge.sources.schemas import SERIES
 from fleetgauge.sources.tables import Tables
 
 # A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2_000
+QUANTILE_ACCURACY = 1_000
 
 # 2^14 HyperLogLog registers give a standard error of 0.8 percent.
 HLL_LOG_REGISTERS = 14
@@ -19,7 +19,7 @@ TRACKED_RESOURCES = 4_096
 
 
 def approx_series_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail values of every series, to within 0.05 percent of the rank."""
+    """Estimate the median and tail values of every series, to within 0.1 percent of the rank."""
     percents = (50, 95, 99)
     estimates = F.percentile_approx("value", [p / 100 for p in percents], QUANTILE_ACCURACY)
     return (
@@ -34,18 +34,20 @@ def approx_series_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many resources reported on each day and in the 14 days up to it."""
+    fleet_day = ("namespace", "region", "day")
+    measurements = Tables(spark, data_dir).cloud_samples.where(has_value())
+    # A resource reports many times a day, and a plain aggregate drops those repeats most cheaply.
     daily = (
-        Tables(spark, data_dir)
-        .cloud_samples.where(has_value())
-        .groupBy("namespace", "region", utc_day("ts").alias("day"))
-        .agg(F.hll_sketch_agg(F.xxhash64("resource_id"), HLL_LOG_REGISTERS).alias("sketch"))
+        measurements.withColumn("day", utc_day("ts"))
+        .select(*fleet_day, F.xxhash64("resource_id").alias("resource"))
+        .distinct()
+        .groupBy(*fleet_day)
+        .agg(F.hll_sketch_agg("resource", HLL_LOG_REGISTERS).alias("sketch"))
     )
     fleet = Window.partitionBy("namespace", "region").orderBy(F.unix_date("day"))
     fortnight = F.hll_union_agg("sketch").over(fleet.rangeBetween(-13, Window.currentRow))
     return daily.select(
-        "namespace",
-        "region",
-        "day",
+        *fleet_day,
         F.hll_sketch_estimate("sketch").alias("active_day"),
         F.hll_sketch_estimate(fortnight).alias("active_14d"),
     )

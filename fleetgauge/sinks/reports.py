@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.parameters import check_report_name
+from fleetgauge.parameters import check_folder_name
 from fleetgauge.runtime import materialize, output_folder
 from fleetgauge.sinks.tables import replace_days
 
@@ -68,7 +68,8 @@ class ReportFolder:
     """Where one run's reports go: each to a folder of CSV parts called ``<name>_<title>``."""
 
     def __init__(self, spark: SparkSession, output_dir: str | None, report_name: str):
-        self._prefix = f"{output_folder(spark, output_dir)}/{check_report_name(report_name)}"
+        name = check_folder_name(report_name, "report name")
+        self._prefix = f"{output_folder(spark, output_dir)}/{name}"
 
     def path(self, title: str) -> str:
         """The folder of one report."""

@@ -43,14 +43,13 @@ def replace_days(
 
     A day without rows is written empty, so that it cannot keep the rows of an earlier run.
     """
-    folder = Folder(rows.sparkSession, path)
+    folders = {day: Folder(rows.sparkSession, f"{path}/{column}={day}") for day in days}
+    earlier_files = {day: folder.names() for day, folder in folders.items()}
     replace_partitions(rows, path, column, writer=writer)
-    for day in days:
-        partition = f"{column}={day}"
-        just_written = folder.has(partition) and not folder.has(f"{partition}/{_COMPLETE}")
-        if not just_written:
-            writer(rows.drop(column).limit(0)).mode("overwrite").save(f"{path}/{partition}")
-        folder.write(f"{partition}/{_COMPLETE}")
+    for day, folder in folders.items():
+        if folder.names() == earlier_files[day]:
+            writer(rows.drop(column).limit(0)).mode("overwrite").save(f"{path}/{column}={day}")
+        folder.write(_COMPLETE)
 
 
 def incomplete_days(

@@ -28,12 +28,16 @@ class Landing:
         if not self._sources:
             raise ParameterError(f"nothing has been landed in {landing_dir}")
 
+    def has(self, source: str) -> bool:
+        """Whether any responses of this kind were landed."""
+        return source in self._sources
+
     def read(self, source: str, schema: str, required: Sequence[Column | str] = ()) -> DataFrame:
         """The lines of ``source`` that fit ``schema`` and have all ``required`` values.
 
         Every line is parsed once. A source without a folder has no lines.
         """
-        paths = [f"{self._landing_dir}/{source}"] if source in self._sources else []
+        paths = [f"{self._landing_dir}/{source}"] if self.has(source) else []
         record = F.from_json(
             "value", f"{schema}, {_UNPARSED} string", {"columnNameOfCorruptRecord": _UNPARSED}
         )

@@ -4,6 +4,9 @@ Every line holds one resource as the API returned it, beside the scope of the re
 it (``account_id``, ``cloud_href``, ``fetch_id``). A resource's href is its ``self`` link.
 """
 
+from collections.abc import Iterable
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,10 @@ _DISK = f"""name string, description string, resource_uid string, size bigint, c
     updated_at string, {ATTRIBUTES} {STRING_MAP}"""
 
 
+def _union_padded(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
 def _scan_resources(landing: Landing, source: str, payload: str, *required: str) -> DataFrame:
     schema = f"account_id bigint, cloud_href string, links {LINKS}, {payload}"
     resources = landing.read(source, schema, [*CLOUD, link("self"), *required])
@@ -43,7 +50,7 @@ def scan_accounts(landing: Landing, errors: DataFrame) -> DataFrame:
     )
     names = landing.read("account_names", "account_id bigint, name string", ["account_id"])
     failures = errors.where(F.col("cloud_href").isNull())
-    facts = projects.unionByName(names, True).unionByName(failures, True)
+    facts = _union_padded([projects, names, failures])
     return facts.groupBy("account_id").agg(
         F.max("org_id").alias("org_id"),
         F.max("name").alias("account_name"),
@@ -75,7 +82,8 @@ def scan_clouds(landing: Landing, errors: DataFrame) -> DataFrame:
     schema = f"account_id bigint, display_name string, links {LINKS}"
     listed = landing.read("clouds", schema, ["account_id", link("self")])
     clouds = listed.withColumn("cloud_href", link("self")).dropDuplicates([*CLOUD])
-    failures = errors.groupBy(*CLOUD).agg(F.sort_array(F.collect_set("stage")).alias("failed_stages"))
+    stages = F.sort_array(F.collect_set("stage")).alias("failed_stages")
+    failures = errors.groupBy(*CLOUD).agg(stages)
     return lookup(attach_tenant(clouds, scan_cloud_accounts(landing)), failures, CLOUD)
 
 
@@ -99,12 +107,12 @@ def scan_placement_groups(landing: Landing) -> DataFrame:
 
 def scan_catalog(landing: Landing) -> DataFrame:
     """Instance types, volume types and placement groups in one table, told apart by ``kind``."""
-    return (
-        scan_instance_types(landing)
-        .withColumn("kind", F.lit("instance_type"))
-        .unionByName(scan_volume_types(landing).withColumn("kind", F.lit("volume_type")), True)
-        .unionByName(scan_placement_groups(landing).withColumn("kind", F.lit("placement_group")), True)
-    )
+    kinds = {
+        "instance_type": scan_instance_types(landing),
+        "volume_type": scan_volume_types(landing),
+        "placement_group": scan_placement_groups(landing),
+    }
+    return _union_padded(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
 
 
 def scan_volume_attachments(landing: Landing) -> DataFrame:

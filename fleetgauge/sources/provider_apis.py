@@ -58,12 +58,21 @@ def scan_azure_vms(landing: Landing) -> DataFrame:
     return lookup(vms, scan_subscriptions(landing), ["subscription_key"])
 
 
+def scan_regions(landing: Landing) -> DataFrame:
+    """Each ``region`` that is enabled for EC2."""
+    responses = landing.read("regions", "Regions array<struct<RegionName:string>>")
+    return responses.select(F.explode("Regions.RegionName").alias("region")).distinct()
+
+
 def scan_ec2_pages(landing: Landing) -> DataFrame:
-    """The pages of EC2 instance listings, as ``reservations``."""
-    schema = """page_id bigint, region string,
-        Reservations array<struct<ReservationId:string,Instances:array<struct<InstanceId:string>>>>"""
-    pages = landing.read("ec2_instances", schema, ["page_id", "region"])
-    return pages.toDF("page_id", "region", "reservations")
+    """The pages of EC2 ``reservations``; only of enabled regions, if a list of those was landed."""
+    reservation = "struct<ReservationId:string,Instances:array<struct<InstanceId:string>>>"
+    schema = f"page_id bigint, region string, Reservations array<{reservation}>"
+    responses = landing.read("ec2_instances", schema, ["page_id", "region"])
+    pages = responses.toDF("page_id", "region", "reservations")
+    if not landing.has("regions"):
+        return pages
+    return lookup(pages, scan_regions(landing), ["region"], "left_semi")
 
 
 def scan_workspace_pages(landing: Landing) -> DataFrame:
@@ -83,7 +92,9 @@ def scan_aws_listings(landing: Landing) -> DataFrame:
     )
 
 
-def _scan_grains(landing: Landing, source: str, field: str, statistics: dict[str, str]) -> DataFrame:
+def _scan_grains(
+    landing: Landing, source: str, field: str, statistics: dict[str, str]
+) -> DataFrame:
     entry = ",".join(["Timestamp:timestamp", *(f"{name}:double" for name in statistics)])
     schema = f"""fetch_id bigint, namespace string, region string, resource_id string,
         metric string, {field} array<struct<{entry}>>"""

@@ -1,5 +1,7 @@
 """Watching the feed for machines that stay overloaded, stay idle or fall silent."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,11 +86,8 @@ def stream_silent_resources(
     run = StreamRun(spark, data_dir, "silent_resources", output_dir, files_per_batch, poll_seconds)
     last_seen = run.table("last_seen")
     reports = run.source("cloud_samples").where(has_value()).withColumnRenamed("ts", "last_ts")
-
-    def update(changes: DataFrame, batch_id: int) -> None:
-        last_seen.merge(changes, hash_bucket("resource_id"), last_reports)
-
-    run.consume(last_reports(reports), update, mode="update")
+    store = partial(last_seen.merge, partition=hash_bucket("resource_id"), combine=last_reports)
+    run.consume_changes(last_reports(reports), store)
     resources = last_seen.read()
     clock = resources.agg(F.max("last_ts")).scalar()
     silences = resources.withColumn("silent_hours", elapsed("last_ts", clock, HOUR))

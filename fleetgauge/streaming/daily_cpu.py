@@ -15,7 +15,7 @@ from fleetgauge.streaming.runner import FILES_PER_BATCH, StreamRun
 
 
 def summarize_by_day(windows: DataFrame) -> DataFrame:
-    """Replace each window's points with ``days``: a summary of its readings on each day it spans."""
+    """Replace each window's points with ``days``: a summary of its readings on each day."""
     longest = F.array_max(F.transform("variables_data.points", entry_count))
     last_point = shift_time("window_start", POINT_STEP, F.greatest(longest - 1, F.lit(0)))
     midnights_crossed = F.datediff(utc_day(last_point), utc_day("window_start"))
@@ -79,8 +79,8 @@ def stream_instance_cpu(
         days.replace(current.where(F.col("day").isin(affected)), F.col("day"), affected)
 
     run.consume(agent.select_windows(run.source("monitoring_data"), None, CPU_IDLE), update)
-    instances = current_rows(run.tables.instances.withColumn("listed", agent.lists_metric(CPU_IDLE)))
-    names = instances.where("listed").select("account_id", "href", "name").toDF(*INSTANCE, "name")
+    instances = current_rows(run.tables.instances).where(agent.lists_metric(CPU_IDLE))
+    names = instances.select("account_id", F.col("href").alias("instance_href"), "name")
     return lookup(days.read(), names, INSTANCE, "inner").select(
         *INSTANCE, "day", "name", "readings", "cpu_avg", "cpu_max"
     )

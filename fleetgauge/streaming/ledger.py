@@ -1,37 +1,49 @@
 """Recognizing samples that an earlier micro-batch has already delivered.
 
 Copies can arrive any time apart, so no watermark may expire a sample's id, and in the state store
-the ids would pile up for ever. They are kept in Parquet instead, split by the day of
-``received_at``. A copy repeats its original's ``received_at``, so a batch has to look only at the
-times that its own rows were received, however late they are and however long the history is.
+the ids would pile up for ever. They are kept in Parquet instead, indexed by the days on which they
+were first received. A copy repeats its original's ``received_at``, so a batch has to look only at
+the hours that its own rows name, however late they are and however long the history is.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import utc_day
+from fleetgauge.functions.times import HOUR, micros
 from fleetgauge.operators.joins import lookup
 from fleetgauge.sinks.folders import Folder
-from fleetgauge.sinks.tables import replace_partitions
+
+
+def _batches_on(spark: SparkSession, index: str, days: set[int]) -> set[int]:
+    """The batches that are indexed under a span ``<first day>_<last day>`` with one of ``days``."""
+    batches = set()
+    for span in Folder(spark, index).names():
+        first, last = map(int, span.split("_"))
+        if any(first <= day <= last for day in days):
+            batches.update(map(int, Folder(spark, f"{index}/{span}").names()))
+    return batches
 
 
 def drop_seen_samples(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
-    """Enter a batch in the ledger at ``path``, and return the samples new to it.
+    """Enter a batch in the ledger at ``path``, and return the samples that are new to it.
 
-    A replayed batch replaces its own entries and is not compared with them, so it gets the same
-    answer again. Copies within the batch remain.
+    A replayed batch replaces its own entry and is not compared with it, so it gets the same answer
+    again. Copies within the batch remain.
     """
-    spark, own = batch.sparkSession, f"batch={batch_id}"
-    ids = batch.select("sample_id", "received_at")
-    entries = ids.withColumns({"day": utc_day("received_at"), "batch": F.lit(batch_id)})
-    replace_partitions(entries.hint("rebalance", "day"), path, "day", "batch")
-
-    ledger = Folder(spark, path)
-    days = [f"{path}/{day}" for day in ledger.names() if ledger.has(f"{day}/{own}")]
-    earlier = [f"{day}/{name}" for day in days for name in Folder(spark, day).names() if name != own]
+    spark, index = batch.sparkSession, f"{path}/index"
+    received = F.floor(F.unix_micros("received_at") / micros(HOUR)).alias("hour")
+    ids = batch.select("sample_id", received)
+    ids.write.mode("overwrite").parquet(f"{path}/ids/{batch_id}")
+
+    def entries(*batches: int) -> DataFrame:
+        return spark.read.schema(ids.schema).parquet(*(f"{path}/ids/{n}" for n in batches))
+
+    hours = [row.hour for row in entries(batch_id).select("hour").distinct().collect()]
+    days = {hour // 24 for hour in hours}
+    if days:
+        Folder(spark, index).write(f"{min(days)}_{max(days)}/{batch_id}")
+    earlier = _batches_on(spark, index, days) - {batch_id}
     if not earlier:
         return batch
-    first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
-    seen = spark.read.schema(ids.schema).parquet(*earlier)
-    in_reach = seen.where(F.col("received_at").between(first, last))
-    return lookup(batch, in_reach.select("sample_id").distinct(), ["sample_id"], "left_anti")
+    seen = entries(*earlier).where(F.col("hour").isin(hours)).select("sample_id").distinct()
+    return lookup(batch, seen, ["sample_id"], "left_anti")

@@ -73,3 +73,16 @@ class StreamRun:
             handle(drop_seen_samples(batch, batch_id, self.path("ledger")), batch_id)
 
         self.consume(self.source("cloud_samples").where(wanted), handle_new)
+
+    def consume_changes(self, aggregate: DataFrame, handle: Callable[[DataFrame], object]) -> None:
+        """Pass the rows of a stateful aggregate that each micro-batch changed to ``handle``.
+
+        They go through a table, so that the state is updated once however often they are read, and
+        so that ``handle`` has adaptive execution, which Spark turns off in stateful streams.
+        """
+
+        def handle_stored(changes: DataFrame, batch_id: int) -> None:
+            changes.write.mode("overwrite").parquet(self.path("changes"))
+            handle(self.spark.read.schema(changes.schema).parquet(self.path("changes")))
+
+        self.consume(aggregate, handle_stored, mode="update")

@@ -28,7 +28,7 @@ def stream_workspace_sessions(
 
     Sessions are stored in pieces of at most a day, so a batch rewrites only the days it touches.
     """
-    run = StreamRun(spark, data_dir, "workspace_sessions", output_dir, files_per_batch, poll_seconds)
+    run = StreamRun(spark, data_dir, "sessions", output_dir, files_per_batch, poll_seconds)
     pieces = run.table("pieces")
     rule = {"keys": AWS_RESOURCE, "gap": SESSION_GAP, "measures": {"samples": F.sum}}
     merge = partial(merge_within_days, **rule)

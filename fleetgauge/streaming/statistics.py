@@ -16,7 +16,7 @@ from fleetgauge.functions.quantities import percent
 from fleetgauge.functions.times import EPOCH, MINUTE, utc_day
 from fleetgauge.operators import samples
 from fleetgauge.operators.azure import DEFAULT_COUNTERS
-from fleetgauge.operators.samples import AWS_EC2, AWS_WORKSPACES, AZURE_GUEST, has_value, in_namespace
+from fleetgauge.operators.samples import AWS_NAMESPACES, AZURE_GUEST, has_value, in_namespace
 from fleetgauge.parameters import Instant, parse_instant, positive_days
 from fleetgauge.sinks.merged import MergedTable
 from fleetgauge.sources.schemas import SERIES
@@ -69,10 +69,10 @@ def stream_period_statistics(
     origin, length = parse_instant(start), positive_days(period_days)
     name = f"aws_{period_days}d_from_{origin:%Y%m%dT%H%M%S}"
     run = StreamRun(spark, data_dir, name, output_dir, files_per_batch, poll_seconds)
-    periods = run.table("periods")
+    periods, keys = run.table("periods"), ["region", *SERIES]
     run.consume_samples(
-        in_namespace(AWS_EC2, AWS_WORKSPACES) & has_value() & (F.col("ts") >= origin),
-        partial(add_to_statistics, table=periods, keys=["region", *SERIES], length=length, origin=origin),
+        in_namespace(*AWS_NAMESPACES) & has_value() & (F.col("ts") >= origin),
+        partial(add_to_statistics, table=periods, keys=keys, length=length, origin=origin),
     )
     return periods.read()
 

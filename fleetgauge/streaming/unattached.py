@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.operators.current import latest_fetch
 from fleetgauge.operators.scope import attach_cloud, volume_clouds
 from fleetgauge.operators.storage import is_unattached
-from fleetgauge.runtime import materialize
 from fleetgauge.sinks.merged import hash_bucket
 from fleetgauge.sources.schemas import RESOURCE
 from fleetgauge.streaming.runner import FILES_PER_BATCH, StreamRun
@@ -24,11 +23,10 @@ def stream_unattached_volumes(
     The stream's state holds the latest fetch of every volume, attached ones too, so a stale fetch
     can never bring a withdrawn entry back.
     """
-    run = StreamRun(spark, data_dir, "unattached_volumes", output_dir, files_per_batch, poll_seconds)
+    run = StreamRun(spark, data_dir, "unattached", output_dir, files_per_batch, poll_seconds)
     listed, bucket = run.table("list"), hash_bucket("account_id")
 
-    def update(changes: DataFrame, batch_id: int) -> None:
-        changes = materialize(changes)
+    def update(changes: DataFrame) -> None:
         touched = [number for (number,) in changes.select(bucket).distinct().collect()]
         clouds = volume_clouds(run.tables.accounts, run.tables.clouds)
         entries = attach_cloud(changes.where("unattached"), clouds).select(
@@ -41,5 +39,5 @@ def stream_unattached_volumes(
     fetches = run.source("disk_volumes").select(
         *RESOURCE, "fetch_id", "cloud_href", "name", "size", is_unattached().alias("unattached")
     )
-    run.consume(latest_fetch(fetches), update, mode="update")
+    run.consume_changes(latest_fetch(fetches), update)
     return listed.read()
