@@ -23,6 +23,7 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _plain(value: object) -> object:
+    """Spark gives times in the machine's zone, and DuckDB with a zone attached."""
     if isinstance(value, datetime):
         return value.astimezone(UTC).replace(tzinfo=None)
     return value
@@ -54,10 +55,18 @@ def assert_rows(result: DataFrame, expected: list[tuple], *columns: str) -> None
         assert len(found) == len(wanted) and all(map(_same, found, wanted)), f"{found} != {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Check that the result has the columns, types and rows that the statement gives."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """Check that the result has the statement's columns, types and rows, and count those."""
     with duckdb_over(data_dir) as connection:
         expected = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types)), result.dtypes
-        assert_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+    assert_rows(result, rows)
+    return len(rows)
+
+
+def query(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query over the landed tables, with times in UTC."""
+    with duckdb_over(data_dir) as connection:
+        return [tuple(map(_plain, row)) for row in connection.sql(sql).fetchall()]
