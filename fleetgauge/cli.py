@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from fleetgauge.jobs import JOBS
 from fleetgauge.parameters import ParameterError
-from fleetgauge.runtime import build_session
+from fleetgauge.runtime import build_session, size_shuffles
 
 _NUMBER_TYPES = {int: int, int | None: int, float: float}
 
@@ -56,8 +56,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, data_dir, save, show = map(options.pop, ("job", "data_dir", "save", "show"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("fleetgauge").setLevel(logging.INFO)
+    spark = build_session(name)
+    size_shuffles(spark, data_dir)
     try:
-        result = JOBS[name](build_session(name), data_dir, **options)
+        result = JOBS[name](spark, data_dir, **options)
     except ParameterError as error:
         parser.exit(2, f"{name}: {error}\n")
     if save:

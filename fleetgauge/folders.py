@@ -19,6 +19,12 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The number of bytes in the folder and everything below it."""
+        if not self._files.exists(self._path):
+            return 0
+        return self._files.getContentSummary(self._path).getLength()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry at this relative path."""
         return self._files.exists(self._path_of(self._path, name))

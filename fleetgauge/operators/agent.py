@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.resources import entry_count, is_true
 from fleetgauge.functions.times import DAY, elapsed, shift_time
-from fleetgauge.operators.current import latest_fetch
+from fleetgauge.operators.current import current_rows, latest_fetch
 from fleetgauge.parameters import TimeRange
 
 # The idle percentage of the first core, and the memory in use in bytes.
@@ -51,7 +51,7 @@ def select_windows(monitoring: DataFrame, period: TimeRange | None, *metrics: st
 
 def current_windows(monitoring: DataFrame, period: TimeRange | None, *metrics: str) -> DataFrame:
     """The latest fetch of each window that :func:`select_windows` picks."""
-    return latest_fetch(select_windows(monitoring, period, *metrics), WINDOW)
+    return current_rows(select_windows(monitoring, period, *metrics), WINDOW)
 
 
 def point_count() -> Column:

@@ -1,4 +1,4 @@
-"""Exact ranks, running sums, neighbours and quantiles in groups of any size.
+"""Exact ranks, running sums, neighbours, quantiles and sliding means in groups of any size.
 
 A window function sends each group to one task. That is the fastest way for ordinary groups and
 hopeless for a group with a large share of the table. :func:`per_group` therefore measures the
@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fleetgauge.operators import intervals
+from fleetgauge.operators.current import current_rows
 from fleetgauge.operators.joins import lookup
-from fleetgauge.runtime import materialize
+from fleetgauge.runtime import SHUFFLE_PARTITIONS_SETTING, materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.fleetgauge.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 500_000
@@ -44,8 +47,8 @@ class Groups(ABC):
         self.keys = list(keys)
 
     @abstractmethod
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Bring each group together where that is safe, sparing later steps their own shuffles."""
+    def without_copies(self, rows: DataFrame, identity: str) -> DataFrame:
+        """Keep one of the rows that are equal in the column ``identity``."""
 
     @abstractmethod
     def running_sum(self, rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
@@ -66,6 +69,10 @@ class Groups(ABC):
     def with_median(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add the group's lower median of ``column``, and its size as ``<name>_count``."""
 
+    @abstractmethod
+    def trailing_means(self, rows: DataFrame, length: timedelta) -> DataFrame:
+        """Per distinct ``ts``, the ``samples`` and ``mean`` of ``value`` in the time up to it."""
+
     def numbered(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
         """Add each row's position from 1, and the size of its group as ``<name>_total``."""
         return self.running_sum(rows, order, F.lit(1), name)
@@ -74,8 +81,10 @@ class Groups(ABC):
 class WholeGroups(Groups):
     """Each group is handled by one task, and consecutive operations share one shuffle."""
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(*self.keys)
+    def without_copies(self, rows: DataFrame, identity: str) -> DataFrame:
+        before = F.lag(identity).over(Window.partitionBy(*self.keys).orderBy(identity))
+        marked = rows.withColumn("copy", before.eqNullSafe(F.col(identity)))
+        return marked.where(~F.col("copy")).drop("copy")
 
     def running_sum(self, rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
         before = _preceding(self.keys, order)
@@ -102,12 +111,16 @@ class WholeGroups(Groups):
         count = F.count(column).over(group)
         return rows.withColumns({name: median.over(group), f"{name}_count": count})
 
+    def trailing_means(self, rows: DataFrame, length: timedelta) -> DataFrame:
+        parts = rows.withColumns({"samples": F.lit(1), "total": F.col("value")})
+        return intervals.trailing_means(parts, self.keys, length)
+
 
 class SlicedGroups(Groups):
     """Groups are cut into ordered slices, and each slice is told the outcome of those before it."""
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        return rows
+    def without_copies(self, rows: DataFrame, identity: str) -> DataFrame:
+        return materialize(current_rows(rows, [identity]))
 
     def running_sum(self, rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
         sliced, slice_keys = self._slice(rows, order)
@@ -146,8 +159,11 @@ class SlicedGroups(Groups):
         medians = self.quantiles(rows, F.array(column), [50])
         return lookup(rows, medians.toDF(*self.keys, f"{name}_count", name), self.keys)
 
+    def trailing_means(self, rows: DataFrame, length: timedelta) -> DataFrame:
+        return intervals.trailing_means_in_blocks(rows, self.keys, length)
+
     def _slice(self, rows: DataFrame, order: Order) -> tuple[DataFrame, list[str]]:
-        slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slices = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS_SETTING))
         spread = rows.repartitionByRange(slices, *self.keys, *order)
         # Range bounds are sampled, so slices must be stored to survive the loss of an executor.
         sliced = materialize(spread.withColumn("slice", F.spark_partition_id()))

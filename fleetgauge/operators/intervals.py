@@ -120,25 +120,37 @@ def peak_overlap(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def trailing_windows(samples: DataFrame, keys: Sequence[str], length: timedelta) -> DataFrame:
+def trailing_means(parts: DataFrame, keys: Sequence[str], length: timedelta) -> DataFrame:
     """For each distinct ``ts`` of a key, the ``samples`` and ``mean`` in ``(ts - length, ts]``.
 
-    A key's time is cut into blocks of a few window lengths, each of which also gets a copy of the
-    end of the block before. A window is the difference of two running sums, so its cost does not
-    depend on how many samples it holds.
+    Each of ``parts`` holds some ``samples`` with their ``total``. A window is the difference of
+    two running sums, so its cost does not depend on how much it holds. A key goes to one task.
     """
-    block = 8 * length
-    instants = samples.groupBy(*keys, "ts").agg(
-        F.count("value").alias("samples"), F.sum("value").alias("total")
-    )
-    own_block = floor_time("ts", block)
-    blocks = F.array_distinct(F.array(own_block, floor_time(shift_time("ts", length), block)))
-    spread = instants.select("*", F.unix_micros("ts").alias("at"), F.explode(blocks).alias("block"))
-    so_far = Window.partitionBy(*keys, "block").orderBy("at")
+    so_far = Window.partitionBy(*keys).orderBy("at")
     expired = so_far.rangeBetween(Window.unboundedPreceding, -micros(length))
     sums = {
         name: F.sum(name).over(so_far) - F.zeroifnull(F.sum(name).over(expired))
         for name in ("samples", "total")
     }
-    windows = spread.withColumns(sums).where(F.col("block") == own_block)
+    is_repeat = F.lag("ts").over(so_far).eqNullSafe(F.col("ts"))
+    timed = parts.withColumn("at", F.unix_micros("ts"))
+    windows = timed.withColumns(sums | {"repeat": is_repeat}).where(~F.col("repeat"))
     return windows.select(*keys, "ts", "samples", F.try_divide("total", "samples").alias("mean"))
+
+
+def trailing_means_in_blocks(
+    values: DataFrame, keys: Sequence[str], length: timedelta
+) -> DataFrame:
+    """The :func:`trailing_means` of the column ``value``, for keys too large for one task.
+
+    Values are summed per instant, and time is cut into blocks of a few window lengths, each of
+    which also gets a copy of the end of the block before.
+    """
+    instants = values.groupBy(*keys, "ts").agg(
+        F.count("value").alias("samples"), F.sum("value").alias("total")
+    )
+    own_block = floor_time("ts", 4 * length)
+    blocks = F.array(own_block, floor_time(shift_time("ts", length), 4 * length))
+    spread = instants.withColumn("block", F.explode(F.array_distinct(blocks)))
+    windows = trailing_means(spread, [*keys, "block"], length)
+    return windows.where(F.col("block") == own_block).drop("block")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import EPOCH, HOUR, MINUTE, floor_time
+from fleetgauge.operators.current import current_rows
 from fleetgauge.parameters import ParameterError
 
 AZURE_GUEST = "Azure/Guest"
@@ -55,12 +56,14 @@ def has_value() -> Column:
     return F.col("value").isNotNull()
 
 
-def distinct_values(samples: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each sample that has a value once, cut down to ``sample_id``, ``columns`` and ``value``.
+def distinct_samples(samples: DataFrame) -> DataFrame:
+    """Each sample once, however often it was delivered."""
+    return current_rows(samples, ["sample_id"])
+
 
-    Copies are equal in all columns, so this can be a hash aggregate over just the needed ones.
-    """
-    return samples.where(has_value()).select("sample_id", *columns, "value").distinct()
+def distinct_values(samples: DataFrame, *columns: Column | str) -> DataFrame:
+    """Each sample that has a value once, cut down to ``sample_id``, ``columns`` and ``value``."""
+    return distinct_samples(samples.where(has_value()).select("sample_id", *columns, "value"))
 
 
 def summarize(values: DataFrame, keys: Sequence[Column | str]) -> DataFrame:

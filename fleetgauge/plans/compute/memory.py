@@ -77,6 +77,7 @@ def memory_by_type_in_force(
     period = TimeRange.between(start, end)
     changes = materialize(type_changes(tables))
     hour = floor_time("ts", HOUR)
+    # However often an instance changes, this list is no longer than the period has hours.
     change_hours = (
         changes.where(TimeRange(period.start - HOUR, period.end).holds())
         .groupBy(*INSTANCE)

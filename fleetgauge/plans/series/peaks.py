@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import HOUR, utc_hour
 from fleetgauge.operators.groups import Groups, per_group
-from fleetgauge.operators.intervals import trailing_windows
-from fleetgauge.operators.samples import distinct_values, has_value
+from fleetgauge.operators.samples import has_value
 from fleetgauge.sources.schemas import SERIES
 from fleetgauge.sources.tables import Tables
 
@@ -14,6 +13,10 @@ from fleetgauge.sources.tables import Tables
 _MAD_TO_SIGMA = 0.6745
 
 
+def _measurements(tables: Tables) -> DataFrame:
+    return tables.cloud_samples.where(has_value()).select("sample_id", *SERIES, "ts", "value")
+
+
 def series_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the highest, lowest, earliest and latest value of every series.
 
@@ -39,15 +42,15 @@ def rolling_hour_peak(spark: SparkSession, data_dir: str, *, min_samples: int =
     """Find each series' busiest sliding hour, a peak that single spikes do not dominate."""
 
     def busiest_hours(samples: DataFrame, groups: Groups) -> DataFrame:
-        values = distinct_values(groups.gather(samples), *SERIES, "ts")
-        windows = trailing_windows(values, SERIES, HOUR).where(F.col("samples") >= min_samples)
+        values = groups.without_copies(samples, "sample_id")
+        windows = groups.trailing_means(values, HOUR).where(F.col("samples") >= min_samples)
         return windows.groupBy(*SERIES).agg(
             F.count("*").alias("windows"),
             F.max("mean").alias("peak_mean"),
             F.max_by("ts", "mean").alias("peak_at"),
         )
 
-    return per_group(Tables(spark, data_dir).cloud_samples, SERIES, busiest_hours)
+    return per_group(_measurements(Tables(spark, data_dir)), SERIES, busiest_hours)
 
 
 def metric_outliers(
@@ -58,11 +61,11 @@ def metric_outliers(
     The ``score`` is the modified z-score of Iglewicz and Hoaglin. It rests on exact medians, so
     the outliers themselves cannot shift what counts as ``typical``.
     """
-    samples = Tables(spark, data_dir).cloud_samples.withColumn("hour", utc_hour("ts"))
+    samples = _measurements(Tables(spark, data_dir)).withColumn("hour", utc_hour("ts"))
     deviation = F.col("value") - F.col("typical")
 
     def score(rows: DataFrame, groups: Groups) -> DataFrame:
-        values = distinct_values(groups.gather(rows), *groups.keys, "ts")
+        values = groups.without_copies(rows, "sample_id")
         centred = groups.with_median(values, "value", "typical")
         spread = groups.with_median(centred.withColumn("off", F.abs(deviation)), "off", "spread")
         return spread.where(F.col("typical_count") >= min_samples).withColumn(

@@ -11,30 +11,66 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgauge.folders import Folder
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+# Parquet is several times smaller than the same rows in a shuffle, so this makes tasks of some
+# 100 MB. Adaptive execution merges them again where a job shuffles less.
+INPUT_BYTES_PER_PARTITION = 32 * 2**20
+MAX_SHUFFLE_PARTITIONS = 200_000
+
+_STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-SESSION_SETTINGS = {
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task mostly writes one or two days, and so need not sort its rows by day first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def _set_unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    configured = spark.sparkContext.getConf()
+    for key, value in settings.items():
+        if not configured.contains(key):
+            spark.conf.set(key, value)
+
+
 def build_session(
     name: str = "fleetgauge", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session tuned for these jobs. They give the same results on any other session."""
-    builder = SparkSession.builder.appName(name).config(map=SESSION_SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session tuned for these jobs, in which the cluster's own SQL settings still win.
+
+    The jobs give the same results on any other session.
+    """
+    at_startup = {**_STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName(name).config(map=at_startup)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_unless_configured(spark, _SQL_DEFAULTS)
+    return spark
+
+
+def shuffle_partitions_for(input_bytes: int, cores: int) -> int:
+    """Enough shuffle partitions to use every core and to keep each one small enough for memory."""
+    return max(cores, min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS))
+
+
+def size_shuffles(spark: SparkSession, data_dir: str) -> None:
+    """Fit the number of shuffle partitions to the input, unless the cluster names a number."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = shuffle_partitions_for(Folder(spark, data_dir).size(), cores)
+    _set_unless_configured(spark, {SHUFFLE_PARTITIONS_SETTING: str(partitions)})
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.sinks.folders import Folder
+from fleetgauge.folders import Folder
 
 _PARTITION = "part"
 
@@ -58,8 +58,9 @@ class MergedTable:
         version = self._latest()
         if version.schema is None:
             raise FileNotFoundError(f"no table has been written at {self._path}")
-        wanted = version.folders.keys() & set(map(str, partitions or ()))
-        names = version.folders if partitions is None else wanted
+        names = set(version.folders)
+        if partitions is not None:
+            names &= set(map(str, partitions))
         return self._scan(version.schema, [version.folders[name] for name in names])
 
     def merge(
@@ -93,10 +94,14 @@ class MergedTable:
         self._commit(version, schema, set(map(str, partitions)), self._write(rows, partition), None)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the latest version does not use, for a retention policy to expire."""
-        used = {folder.partition("/")[0] for folder in self._latest().folders.values()}
-        written = Folder(self._spark, f"{self._path}/data").names()
-        return [f"{self._path}/data/{name}" for name in written if name not in used]
+        """The partition folders that the latest version does not use.
+
+        A retention policy may expire those that are older than any running reader or update.
+        """
+        writes = Folder(self._spark, f"{self._path}/data").names()
+        written = {folder for write in writes for folder in self._partitions_of(write).values()}
+        unused = written - set(self._latest().folders.values())
+        return [f"{self._path}/data/{folder}" for folder in sorted(unused)]
 
     def _latest(self) -> _Version:
         names = [name for name in self._versions.names() if name.endswith(".json")]
@@ -107,14 +112,16 @@ class MergedTable:
         return self._spark.read.schema(schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, partition: Column) -> dict[str, str]:
-        name = uuid.uuid4().hex
-        path = f"{self._path}/data/{name}"
+        write = uuid.uuid4().hex
         # Rebalancing gathers small partitions into one file and spreads large ones over tasks.
         balanced = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-        balanced.write.partitionBy(_PARTITION).parquet(path)
+        balanced.write.partitionBy(_PARTITION).parquet(f"{self._path}/data/{write}")
+        return self._partitions_of(write)
+
+    def _partitions_of(self, write: str) -> dict[str, str]:
         return {
-            entry.removeprefix(f"{_PARTITION}="): f"{name}/{entry}"
-            for entry in Folder(self._spark, path).names()
+            entry.removeprefix(f"{_PARTITION}="): f"{write}/{entry}"
+            for entry in Folder(self._spark, f"{self._path}/data/{write}").names()
             if entry.startswith(f"{_PARTITION}=")
         }
 

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from fleetgauge.sinks.folders import Folder
+from fleetgauge.folders import Folder
 
 _COMPLETE = "_SUCCESS"
 

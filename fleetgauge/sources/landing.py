@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.folders import Folder
 from fleetgauge.parameters import ParameterError
 from fleetgauge.runtime import materialize
-from fleetgauge.sinks.folders import Folder
 
 _UNPARSED = "_unparsed"
 _LINE = "_line"

@@ -69,6 +69,17 @@ def last_reports(reports: DataFrame) -> DataFrame:
     return reports.groupBy("namespace", "resource_id").agg(F.max("last_ts").alias("last_ts"))
 
 
+def silent_resources(last_seen: DataFrame, silent_hours: float) -> DataFrame:
+    """Those of :func:`last_reports` that have been silent for longer than ``silent_hours``.
+
+    Silence is measured against the newest sample of the whole feed and not against the wall clock,
+    so a pause in collection does not make everything look dead.
+    """
+    clock = last_seen.agg(F.max("last_ts")).scalar()
+    silences = last_seen.withColumn("silent_hours", elapsed("last_ts", clock, HOUR))
+    return silences.where(F.col("silent_hours") > silent_hours)
+
+
 def stream_silent_resources(
     spark: SparkSession,
     data_dir: str,
@@ -78,17 +89,10 @@ def stream_silent_resources(
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """List the resources that have stopped reporting. The state is one time per resource.
-
-    Silence is measured against the newest sample of the whole feed and not against the wall clock,
-    so a pause in collection does not make everything look dead.
-    """
+    """List the resources that have stopped reporting. The state is one time per resource."""
     run = StreamRun(spark, data_dir, "silent_resources", output_dir, files_per_batch, poll_seconds)
     last_seen = run.table("last_seen")
     reports = run.source("cloud_samples").where(has_value()).withColumnRenamed("ts", "last_ts")
     store = partial(last_seen.merge, partition=hash_bucket("resource_id"), combine=last_reports)
     run.consume_changes(last_reports(reports), store)
-    resources = last_seen.read()
-    clock = resources.agg(F.max("last_ts")).scalar()
-    silences = resources.withColumn("silent_hours", elapsed("last_ts", clock, HOUR))
-    return silences.where(F.col("silent_hours") > silent_hours)
+    return silent_resources(last_seen.read(), silent_hours)

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.folders import Folder
 from fleetgauge.functions.resources import entry_count
 from fleetgauge.functions.times import DAY, floor_time, shift_time, utc_day
 from fleetgauge.operators import agent
 from fleetgauge.operators.agent import CPU_IDLE, INSTANCE, POINT_STEP, WINDOW, cpu_from_idle
 from fleetgauge.operators.current import current_rows, latest_fetch
 from fleetgauge.operators.joins import lookup
-from fleetgauge.sinks.folders import Folder
 from fleetgauge.sinks.merged import days_around
 from fleetgauge.streaming.runner import FILES_PER_BATCH, StreamRun
 

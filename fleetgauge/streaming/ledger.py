@@ -9,9 +9,9 @@ the hours that its own rows name, however late they are and however long the his
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.folders import Folder
 from fleetgauge.functions.times import HOUR, micros
-from fleetgauge.operators.joins import lookup
-from fleetgauge.sinks.folders import Folder
+from fleetgauge.operators.samples import distinct_samples
 
 
 def _batches_on(spark: SparkSession, index: str, days: set[int]) -> set[int]:
@@ -28,7 +28,7 @@ def drop_seen_samples(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
     """Enter a batch in the ledger at ``path``, and return the samples that are new to it.
 
     A replayed batch replaces its own entry and is not compared with it, so it gets the same answer
-    again. Copies within the batch remain.
+    again. Copies within the batch may remain.
     """
     spark, index = batch.sparkSession, f"{path}/index"
     received = F.floor(F.unix_micros("received_at") / micros(HOUR)).alias("hour")
@@ -46,4 +46,4 @@ def drop_seen_samples(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
     if not earlier:
         return batch
     seen = entries(*earlier).where(F.col("hour").isin(hours)).select("sample_id").distinct()
-    return lookup(batch, seen, ["sample_id"], "left_anti")
+    return distinct_samples(batch).join(seen, "sample_id", "left_anti")

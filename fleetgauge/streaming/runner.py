@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from fleetgauge.folders import Folder
 from fleetgauge.runtime import output_folder
-from fleetgauge.sinks.folders import Folder
 from fleetgauge.sinks.merged import MergedTable
 from fleetgauge.sources.tables import Tables
 from fleetgauge.streaming.ledger import drop_seen_samples

@@ -1,7 +1,6 @@
 """Users' sessions on virtual desktops."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,16 @@ from fleetgauge.streaming.runner import FILES_PER_BATCH, StreamRun
 SESSION_GAP = timedelta(minutes=20)
 
 
+def session_pieces(stretches: DataFrame) -> DataFrame:
+    """Merge connected stretches of time into sessions, without going past midnight."""
+    return merge_within_days(stretches, AWS_RESOURCE, SESSION_GAP, {"samples": F.sum})
+
+
+def whole_sessions(pieces: DataFrame) -> DataFrame:
+    """Join the :func:`session_pieces` that continue each other across midnight."""
+    return merge_across_days(pieces, AWS_RESOURCE, SESSION_GAP, {"samples": F.sum})
+
+
 def stream_workspace_sessions(
     spark: SparkSession,
     data_dir: str,
@@ -30,13 +39,11 @@ def stream_workspace_sessions(
     """
     run = StreamRun(spark, data_dir, "sessions", output_dir, files_per_batch, poll_seconds)
     pieces = run.table("pieces")
-    rule = {"keys": AWS_RESOURCE, "gap": SESSION_GAP, "measures": {"samples": F.sum}}
-    merge = partial(merge_within_days, **rule)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         connections = distinct_values(batch, *AWS_RESOURCE, "ts")
         cells = time_cells(connections, AWS_RESOURCE, SESSION_GAP, F.count("*").alias("samples"))
-        pieces.merge(merge(cells), utc_day("started"), merge, batch_id)
+        pieces.merge(session_pieces(cells), utc_day("started"), session_pieces, batch_id)
 
     run.consume_samples(is_connection(), update)
-    return merge_across_days(pieces.read(), **rule)
+    return whole_sessions(pieces.read())

@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge import defaults
 from fleetgauge.functions.quantities import percent
-from fleetgauge.functions.times import EPOCH, MINUTE, utc_day
+from fleetgauge.functions.times import EPOCH, MINUTE, floor_time, utc_day
 from fleetgauge.operators import samples
 from fleetgauge.operators.azure import DEFAULT_COUNTERS
 from fleetgauge.operators.samples import AWS_NAMESPACES, AZURE_GUEST, has_value, in_namespace
@@ -22,6 +22,9 @@ from fleetgauge.sinks.merged import MergedTable
 from fleetgauge.sources.schemas import SERIES
 from fleetgauge.streaming.runner import FILES_PER_BATCH, StreamRun
 
+_MEMORY_COUNTERS = {role: DEFAULT_COUNTERS[role] for role in ("used_memory", "available_memory")}
+_VM_MINUTE = ("resource_id", "ts")
+
 
 def add_to_statistics(
     batch: DataFrame,
@@ -77,6 +80,34 @@ def stream_period_statistics(
     return periods.read()
 
 
+def _add_up_minutes(readings: DataFrame) -> DataFrame:
+    sums = [name for name in readings.columns if name not in _VM_MINUTE]
+    return readings.groupBy(*_VM_MINUTE).agg(*(F.sum(name).alias(name) for name in sums))
+
+
+def memory_minutes(counters: DataFrame) -> DataFrame:
+    """Per VM and minute, the ``<role>_total`` and ``<role>_samples`` of both memory counters."""
+    minute = floor_time("ts", MINUTE).alias("ts")
+    columns = []
+    for role, names in _MEMORY_COUNTERS.items():
+        has_role = F.col("metric").isin(*names)
+        columns.append(F.when(has_role, F.col("value")).alias(f"{role}_total"))
+        columns.append(F.when(has_role, 1).alias(f"{role}_samples"))
+    values = samples.distinct_values(counters, *SERIES, minute)
+    return _add_up_minutes(values.select(*_VM_MINUTE, *columns))
+
+
+def memory_percent(minutes: DataFrame) -> DataFrame:
+    """The memory load in those :func:`memory_minutes` that have both counters."""
+    used, available = (F.col(f"{r}_total") / F.col(f"{r}_samples") for r in _MEMORY_COUNTERS)
+    return minutes.dropna().select(
+        *_VM_MINUTE,
+        used.alias("used_bytes"),
+        available.alias("available_bytes"),
+        percent(used, used + available).alias("used_percent"),
+    )
+
+
 def stream_memory_percent(
     spark: SparkSession,
     data_dir: str,
@@ -87,25 +118,14 @@ def stream_memory_percent(
 ) -> DataFrame:
     """Give each Azure VM's memory load per minute, once its used and available counters are in.
 
-    Each counter is summed up per minute before they are paired, so no sample meets another.
+    Both are summed into the same stored row, so they pair up without a join between streams.
     """
     run = StreamRun(spark, data_dir, "memory_percent", output_dir, files_per_batch, poll_seconds)
-    is_used = F.col("metric").isin(*DEFAULT_COUNTERS["used_memory"])
-    is_available = F.col("metric").isin(*DEFAULT_COUNTERS["available_memory"])
     minutes = run.table("minutes")
-    run.consume_samples(
-        in_namespace(AZURE_GUEST) & has_value() & (is_used | is_available),
-        partial(add_to_statistics, table=minutes, keys=SERIES, length=MINUTE),
-    )
 
-    def mean(kind: Column) -> Column:
-        return F.sum(F.when(kind, F.col("total"))) / F.sum(F.when(kind, F.col("samples")))
+    def update(batch: DataFrame, batch_id: int) -> None:
+        minutes.merge(memory_minutes(batch), utc_day("ts"), _add_up_minutes, batch_id)
 
-    paired = (
-        minutes.read()
-        .groupBy("resource_id", F.col("period_start").alias("ts"))
-        .agg(mean(is_used).alias("used_bytes"), mean(is_available).alias("available_bytes"))
-        .dropna()
-    )
-    capacity = F.col("used_bytes") + F.col("available_bytes")
-    return paired.withColumn("used_percent", percent("used_bytes", capacity))
+    is_memory = F.col("metric").isin([name for pair in _MEMORY_COUNTERS.values() for name in pair])
+    run.consume_samples(in_namespace(AZURE_GUEST) & has_value() & is_memory, update)
+    return memory_percent(minutes.read())

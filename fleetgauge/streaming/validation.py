@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import utc_day
-from fleetgauge.operators.samples import CPU_UTILIZATION, USER_CONNECTED
+from fleetgauge.operators.samples import CPU_UTILIZATION, USER_CONNECTED, distinct_samples
 from fleetgauge.sinks.tables import replace_partitions
 from fleetgauge.sources.schemas import SCHEMAS
 from fleetgauge.streaming.runner import FILES_PER_BATCH, StreamRun
@@ -47,7 +47,7 @@ def stream_sample_ingest(
     path = run.path("samples")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        checked = batch.distinct().withColumn("outcome", sample_outcome())
+        checked = distinct_samples(batch).withColumn("outcome", sample_outcome())
         places = {
             "status": F.when(F.col("outcome") == ACCEPTED, ACCEPTED).otherwise(QUARANTINED),
             "day": utc_day("ts"),

@@ -124,7 +124,9 @@ def write_tables(folder: Path, **tables) -> str:
             path.mkdir(parents=True, exist_ok=True)
             schema = to_arrow_schema(StructType.fromDDL(table.ddl))
             rows = pa.Table.from_pylist(tables.get(name, []), schema)
-            pq.write_table(rows, path / f"{uuid.uuid4().hex}.parquet")
+            # A running stream must not see the file before it is whole.
+            pq.write_table(rows, path / "_incoming")
+            (path / "_incoming").rename(path / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

@@ -28,6 +28,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         runtime.shared_folder(session_on("yarn", {}))
 
 
+def test_shuffles_grow_with_the_input_unless_their_size_is_configured(spark, sample_dir):
+    sizes = [runtime.shuffle_partitions_for(size, cores=8) for size in (0, 2**40, 2**50)]
+    assert sizes == [8, 32_768, runtime.MAX_SHUFFLE_PARTITIONS]
+    configured = spark.conf.get(runtime.SHUFFLE_PARTITIONS_SETTING)
+    runtime.size_shuffles(spark, sample_dir)
+    assert spark.conf.get(runtime.SHUFFLE_PARTITIONS_SETTING) == configured
+
+
 def test_concurrent_actions_keep_their_order_and_their_failures(spark):
     counts = runtime.concurrently(spark, [spark.range(size).count for size in (3, 1, 2)])
     assert counts == [3, 1, 2]

@@ -25,7 +25,9 @@ def values_by_series(data_dir):
     return series
 
 
-def test_rolling_peaks_match_brute_force(spark, data_dir):
+@pytest.mark.parametrize("max_group_rows", [1_000_000, 30])
+def test_rolling_peaks_match_brute_force(spark, data_dir, configure, max_group_rows):
+    configure({MAX_GROUP_ROWS_SETTING: max_group_rows})
     expected = {}
     for key, readings in values_by_series(data_dir).items():
         times, values, _ = zip(*readings)

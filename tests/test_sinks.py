@@ -1,9 +1,11 @@
 """Stored tables under replays, failures and competing writers."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from fleetgauge.sinks.folders import Folder
+from fleetgauge.folders import Folder
 from fleetgauge.sinks.merged import MergedTable
 from tests.comparison import assert_rows
 
@@ -53,8 +55,13 @@ def test_replacing_can_empty_a_partition_while_readers_keep_their_version(table,
     assert_rows(table.read(), [("b", 9)])
     assert_rows(table.read(["a"]), [])
     assert_rows(before, [("a", 1), ("b", 1)])
-    (superseded,) = table.superseded_folders()
-    assert all(superseded in path for path in before.inputFiles())
+
+
+def test_superseded_folders_can_go_without_harming_the_table(table, counts):
+    table.merge(counts(b=2, c=5), F.col("key"), add_up, batch_id=1)
+    superseded = table.superseded_folders()
+    assert [Path(folder).name for folder in superseded] == ["part=b", "part=b"]
+    assert not [path for path in table.read().inputFiles() for old in superseded if old in path]
 
 
 def test_a_table_that_was_never_written_cannot_be_read(spark, out):

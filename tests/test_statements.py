@@ -1,5 +1,6 @@
 """Every job with a SQL statement returns what DuckDB computes from it."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -29,6 +30,14 @@ CASES = [
 ]
 
 
+def assert_plan_scales(result):
+    """No pairing of all rows, no Python per row, and copies are thinned out before any shuffle."""
+    plan = result._jdf.queryExecution().sparkPlan().toString()
+    assert not [node for node in UNSCALABLE_NODES if node in plan]
+    for below_window in re.findall(r"Window \[row_number.* AS place#.*\n(.*)", plan):
+        assert "WindowGroupLimit" in below_window
+
+
 @pytest.fixture(scope="module")
 def comparisons(request, spark, sample_dir, awkward_dir):
     """The selected cases, already running side by side: one at a time they leave the cores idle."""
@@ -41,8 +50,7 @@ def comparisons(request, spark, sample_dir, awkward_dir):
             session.conf.set(MAX_GROUP_ROWS_SETTING, GROUP_LIMITS[name])
         data_dir = sample_dir if variant == "sample" else awkward_dir
         result = JOBS[name](session, data_dir)
-        plan = result._jdf.queryExecution().sparkPlan().toString()
-        assert not [node for node in UNSCALABLE_NODES if node in plan]
+        assert_plan_scales(result)
         return assert_matches_sql(result, statement(JOBS[name]), data_dir)
 
     selected = [test for test in request.session.items if "comparisons" in test.fixturenames]

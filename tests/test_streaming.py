@@ -1,11 +1,14 @@
 """Streams give the batch result whatever the arrival order, and wherever they are stopped."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetgauge.jobs import JOBS
+from fleetgauge.sinks.merged import MergedTable
 from fleetgauge.statements import statement
 from fleetgauge.streaming.alerts import stream_cpu_alerts, stream_silent_resources
 from fleetgauge.streaming.daily_cpu import stream_instance_cpu
@@ -148,6 +151,23 @@ def test_final_grains_wait_for_the_watermark_and_are_never_revised(spark, land,
     assert_rows(grains(counter("01-10 10:45", 1)), closed)
 
 
+def test_a_polling_stream_keeps_its_table_current_until_it_is_stopped(spark, land, out):
+    data_dir = land(cloud_samples=[counter("01-10", 1)])
+    grains = MergedTable(spark, f"{out}/counters_PT1M/grains")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(stream_counter_rollups, spark, data_dir, output_dir=out, poll_seconds=1)
+        while not (grains.exists() or job.done()):
+            sleep(0.1)
+        (running,) = spark.streams.active
+        try:
+            land(cloud_samples=[counter("01-10", 2)])
+            running.processAllAvailable()
+            assert_rows(grains.read(), [(2, 3.0)], "samples", "total")
+        finally:
+            running.stop()
+    assert job.result().count() == 1
+
+
 @pytest.mark.parametrize("job", [stream_cpu_alerts, stream_sample_ingest])
 def test_a_stream_without_any_files_has_no_rows(spark, tmp_path, job):
     (tmp_path / "cloud_samples.parquet").mkdir()
