@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from fleetgauge.jobs import JOBS
 from fleetgauge.parameters import ParameterError
-from fleetgauge.runtime import build_session, size_shuffles
+from fleetgauge.runtime import build_session, shuffles_fitted_to
 
 _NUMBER_TYPES = {int: int, int | None: int, float: float}
 
@@ -57,12 +57,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("fleetgauge").setLevel(logging.INFO)
     spark = build_session(name)
-    size_shuffles(spark, data_dir)
-    try:
-        result = JOBS[name](spark, data_dir, **options)
-    except ParameterError as error:
-        parser.exit(2, f"{name}: {error}\n")
-    if save:
-        result.write.parquet(save)
-    elif show:
-        result.show(show, truncate=48)
+    with shuffles_fitted_to(spark, data_dir):
+        try:
+            result = JOBS[name](spark, data_dir, **options)
+        except ParameterError as error:
+            parser.exit(2, f"{name}: {error}\n")
+        if save:
+            result.write.parquet(save)
+        elif show:
+            result.show(show, truncate=48)

@@ -10,7 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path_of = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._path_of(path)
+        self._path = self._path_of(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
@@ -29,6 +29,10 @@ class Folder:
         """Whether the folder holds an entry at this relative path."""
         return self._files.exists(self._path_of(self._path, name))
 
+    def has_file(self, name: str) -> bool:
+        """Whether the entry at this relative path is a plain file."""
+        return self._files.isFile(self._path_of(self._path, name))
+
     def read(self, name: str) -> str:
         """The text of a small file."""
         stream = self._files.open(self._path_of(self._path, name))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.resources import entry_count, is_true
-from fleetgauge.functions.times import DAY, elapsed, shift_time
+from fleetgauge.functions.times import DAY, HOUR, elapsed, shift_time
 from fleetgauge.operators.current import current_rows, latest_fetch
 from fleetgauge.parameters import TimeRange
 
@@ -21,6 +21,8 @@ MEMORY_USED = "memory:memory-used"
 POINT_STEP = timedelta(seconds=20)
 POINTS_PER_DAY = DAY // POINT_STEP
 
+MAX_WINDOW_HOURS_SETTING = "spark.fleetgauge.maxWindowHours"
+
 INSTANCE = ("account_id", "instance_href")
 WINDOW = (*INSTANCE, "metric", "window_start")
 
@@ -43,10 +45,18 @@ def cpu_from_idle(idle: Column | str) -> Column:
 
 
 def select_windows(monitoring: DataFrame, period: TimeRange | None, *metrics: str) -> DataFrame:
-    """The fetches of these metrics (by default all) that can have points in ``period``."""
+    """The fetches of these metrics (by default all) that can have points in ``period``.
+
+    Any earlier window might reach into the period. Where :data:`MAX_WINDOW_HOURS_SETTING` says how
+    long the collector's windows can be, the scan skips the history before that.
+    """
     if metrics:
         monitoring = monitoring.where(F.col("metric").isin(*metrics))
-    return monitoring.where(F.col("window_start") < period.end) if period else monitoring
+    if period is None:
+        return monitoring
+    if hours := monitoring.sparkSession.conf.get(MAX_WINDOW_HOURS_SETTING, None):
+        monitoring = monitoring.where(F.col("window_start") >= period.start - float(hours) * HOUR)
+    return monitoring.where(F.col("window_start") < period.end)
 
 
 def current_windows(monitoring: DataFrame, period: TimeRange | None, *metrics: str) -> DataFrame:

@@ -11,7 +11,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
     """Follow ``links`` (one ``node`` and its ``parent`` per row) until a node has no parent.
 
     Returns each row's ``node``, its ``root`` and the ``depth`` between them. A node whose parents
-    go round in a cycle has neither. Every pass replaces a node's ancestor with that ancestor's
+    lead into a cycle has neither. Every pass replaces a node's ancestor with that ancestor's
     own, doubling the distance covered; nodes that have arrived are not rewritten.
     """
     climbing = materialize(

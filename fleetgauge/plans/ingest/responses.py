@@ -9,7 +9,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fleetgauge.functions.resources import ATTRIBUTES, entry_count
 from fleetgauge.functions.times import parse_timestamp
@@ -32,9 +31,8 @@ def store_tables(
     """Run the scans side by side, and store each with the columns and types of its table."""
 
     def store(name: str) -> DataFrame:
-        fields = StructType.fromDDL(SCHEMAS[name].ddl)
-        rows = scans[name]().select([F.col(f.name).cast(f.dataType) for f in fields])
-        return write_table(rows, folder, name)
+        columns = [F.col(field.name).cast(field.dataType) for field in SCHEMAS[name].struct]
+        return write_table(scans[name]().select(columns), folder, name)
 
     return dict(zip(scans, concurrently(spark, [partial(store, name) for name in scans])))
 

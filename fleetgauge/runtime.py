@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,7 @@ SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 # Parquet is several times smaller than the same rows in a shuffle, so this makes tasks of some
 # 100 MB. Adaptive execution merges them again where a job shuffles less.
 INPUT_BYTES_PER_PARTITION = 32 * 2**20
+MIN_CLUSTER_PARTITIONS = 200
 MAX_SHUFFLE_PARTITIONS = 200_000
 
 _STARTUP_SETTINGS = {
@@ -40,13 +42,6 @@ _SQL_DEFAULTS = {
 }
 
 
-def _set_unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    configured = spark.sparkContext.getConf()
-    for key, value in settings.items():
-        if not configured.contains(key):
-            spark.conf.set(key, value)
-
-
 def build_session(
     name: str = "fleetgauge", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -57,20 +52,36 @@ def build_session(
     at_startup = {**_STARTUP_SETTINGS, **(settings or {})}
     builder = SparkSession.builder.appName(name).config(map=at_startup)
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_unless_configured(spark, _SQL_DEFAULTS)
+    for key, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
-def shuffle_partitions_for(input_bytes: int, cores: int) -> int:
-    """Enough shuffle partitions to use every core and to keep each one small enough for memory."""
-    return max(cores, min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS))
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
-def size_shuffles(spark: SparkSession, data_dir: str) -> None:
-    """Fit the number of shuffle partitions to the input, unless the cluster names a number."""
-    cores = spark.sparkContext.defaultParallelism
-    partitions = shuffle_partitions_for(Folder(spark, data_dir).size(), cores)
-    _set_unless_configured(spark, {SHUFFLE_PARTITIONS_SETTING: str(partitions)})
+def shuffle_partitions_for(spark: SparkSession, input_bytes: int) -> int:
+    """Enough shuffle partitions to use every core and to keep each one small enough for memory."""
+    needed = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    # A cluster may not have all its executors yet, and a stream keeps this number for good.
+    fewest = 1 if _is_local(spark) else MIN_CLUSTER_PARTITIONS
+    return max(needed, fewest, spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def shuffles_fitted_to(spark: SparkSession, data_dir: str) -> Iterator[None]:
+    """Fit the number of shuffle partitions to the input for a while, unless one is configured."""
+    if spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) is not None:
+        yield
+        return
+    partitions = shuffle_partitions_for(spark, Folder(spark, data_dir).size())
+    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, partitions)
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS_SETTING)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -82,7 +93,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetgauge-"))
     return context.getCheckpointDir()

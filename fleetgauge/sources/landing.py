@@ -24,7 +24,7 @@ class Landing:
         self.spark = spark
         self._landing_dir = landing_dir
         self._quarantine = f"{output_dir}/quarantine.parquet"
-        self._sources = Folder(spark, str(landing_dir)).names()
+        self._sources = Folder(spark, landing_dir).names()
         if not self._sources:
             raise ParameterError(f"nothing has been landed in {landing_dir}")
 

@@ -5,6 +5,9 @@ be fetched again, and the row with the greatest ``fetch_id`` of an identity is i
 """
 
 from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql.types import StructType
 
 LINKS = "array<struct<rel:string,href:string>>"
 STRING_MAP = "map<string,string>"
@@ -23,6 +26,11 @@ class TableSchema:
     identity: tuple[str, ...]
     also_required: tuple[str, ...] = ()
 
+    @cached_property
+    def struct(self) -> StructType:
+        """The columns and their types."""
+        return StructType.fromDDL(self.ddl)
+
     @property
     def required(self) -> tuple[str, ...]:
         """All columns without which a row cannot be used."""

@@ -4,11 +4,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from fleetgauge.folders import Folder
 from fleetgauge.sources.schemas import SCHEMAS
 
 
+def _scan(reader: DataFrameReader | DataStreamReader, name: str, path: str) -> DataFrame:
+    """The declared columns of a table, without any others that its folders are partitioned by."""
+    schema = SCHEMAS[name].struct
+    rows = reader.schema(schema).parquet(path)
+    return rows if rows.columns == schema.names else rows.select(schema.names)
+
+
 def _table(name: str) -> property:
     return property(lambda tables: tables.read(name), doc=f"The ``{name}`` table as landed.")
 
@@ -40,14 +49,16 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """One table with its declared schema, copies and superseded fetches included."""
-        rows = self.spark.read.schema(SCHEMAS[name].ddl).parquet(f"{self.data_dir}/{name}.parquet")
+        rows = _scan(self.spark.read, name, f"{self.data_dir}/{name}.parquet")
         if self.account_ids is None or "account_id" not in SCHEMAS[name].identity:
             return rows
         return rows.join(self.account_ids, "account_id", "left_semi")
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """One table as a stream of the files that land in it."""
-        reader = self.spark.readStream.schema(SCHEMAS[name].ddl)
-        # A stream source takes a single file only if it is named by a pattern.
-        pattern = f"{self.data_dir}/{{{name}.parquet}}"
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        entry = f"{name}.parquet"
+        if Folder(self.spark, self.data_dir).has_file(entry):
+            # A stream source takes a single file only if it is named by a pattern.
+            entry = f"{{{entry}}}"
+        return _scan(reader, name, f"{self.data_dir}/{entry}")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetgauge.folders import Folder
-from fleetgauge.runtime import output_folder
+from fleetgauge.runtime import output_folder, shuffles_fitted_to
 from fleetgauge.sinks.merged import MergedTable
 from fleetgauge.sources.tables import Tables
 from fleetgauge.streaming.ledger import drop_seen_samples
@@ -53,7 +53,9 @@ class StreamRun:
             writer = writer.trigger(processingTime=f"{self._poll_seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        query = writer.option("checkpointLocation", self.path("checkpoint")).start()
+        # Adaptive execution cannot merge state partitions, and each one costs time in every batch.
+        with shuffles_fitted_to(self.spark, self.tables.data_dir):
+            query = writer.option("checkpointLocation", self.path("checkpoint")).start()
         try:
             query.awaitTermination()
         finally:

@@ -263,7 +263,7 @@ class _Generator(Random):
                         yield from self.burst(place | {"metric": metric}, values)
         for hour in range(240):
             ts = at("01-08") + timedelta(hours=hour)
-            load = 30 if ts.weekday() < 5 and 8 <= ts.hour < 18 else 1
+            load = (30 if ts.weekday() < 5 and 8 <= ts.hour < 18 else 1) + ts.day / 8
             series = {"namespace": "AWS/EC2", "region": "far", "metric": "CPUUtilization"}
             reading = {"resource_id": "office", "ts": ts, "value": load, "received_at": ts}
             yield series | reading | {"sample_id": self.new_id()}

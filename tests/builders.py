@@ -9,7 +9,6 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from fleetgauge.sources.schemas import SCHEMAS
 
@@ -122,7 +121,7 @@ def write_tables(folder: Path, **tables) -> str:
         path = folder / f"{name}.parquet"
         if name in tables or not path.exists():
             path.mkdir(parents=True, exist_ok=True)
-            schema = to_arrow_schema(StructType.fromDDL(table.ddl))
+            schema = to_arrow_schema(table.struct)
             rows = pa.Table.from_pylist(tables.get(name, []), schema)
             # A running stream must not see the file before it is whole.
             pq.write_table(rows, path / "_incoming")

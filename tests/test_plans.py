@@ -5,11 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from fleetgauge.operators.agent import MAX_WINDOW_HOURS_SETTING
 from fleetgauge.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup
 from fleetgauge.plans.aws.ec2 import off_hours_candidates
+from fleetgauge.plans.compute.cpu import fleet_idle_machines
 from fleetgauge.plans.compute.utilization import instance_utilization_report
 from fleetgauge.plans.storage.reports import old_snapshots_report, unattached_volumes_report
 from fleetgauge.plans.storage.volumes import largest_unattached_volumes
+from fleetgauge.statements import statement
+from tests.comparison import assert_matches_sql
 
 
 @pytest.fixture
@@ -68,6 +72,16 @@ def test_utilization_scans_the_points_once_and_never_unnests_them(spark, sample_
     assert "Generate" not in plan and "Broadcast" not in plan
 
 
+def test_a_known_window_length_lets_the_scan_skip_older_history(
+    spark, awkward_dir, configure, plan_of
+):
+    configure({MAX_WINDOW_HOURS_SETTING: "0.25"})
+    result = fleet_idle_machines(spark, awkward_dir)
+    (scan,) = scans_of(plan_of(result), "monitoring_data")
+    assert "GreaterThanOrEqual(window_start" in scan
+    assert_matches_sql(result, statement(fleet_idle_machines), awkward_dir)
+
+
 def test_sample_filters_and_columns_reach_the_scan(spark, sample_dir, plan_of):
     (scan,) = scans_of(plan_of(off_hours_candidates(spark, sample_dir)), "cloud_samples")
     pushed = scan.partition("PushedFilters")[2]

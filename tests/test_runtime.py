@@ -13,7 +13,7 @@ from tests.comparison import assert_rows
 
 
 def session_on(master, settings):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master=master, defaultParallelism=8, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
@@ -28,12 +28,23 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         runtime.shared_folder(session_on("yarn", {}))
 
 
-def test_shuffles_grow_with_the_input_unless_their_size_is_configured(spark, sample_dir):
-    sizes = [runtime.shuffle_partitions_for(size, cores=8) for size in (0, 2**40, 2**50)]
-    assert sizes == [8, 32_768, runtime.MAX_SHUFFLE_PARTITIONS]
-    configured = spark.conf.get(runtime.SHUFFLE_PARTITIONS_SETTING)
-    runtime.size_shuffles(spark, sample_dir)
-    assert spark.conf.get(runtime.SHUFFLE_PARTITIONS_SETTING) == configured
+@pytest.mark.parametrize(
+    "master, input_bytes, partitions",
+    [("local[8]", 0, 8), ("yarn", 0, 200), ("yarn", 2**40, 32_768), ("yarn", 2**50, 200_000)],
+)
+def test_shuffles_grow_with_the_input(master, input_bytes, partitions):
+    assert runtime.shuffle_partitions_for(session_on(master, {}), input_bytes) == partitions
+
+
+def test_shuffles_are_fitted_only_while_no_number_is_configured(spark, sample_dir):
+    session, setting = spark.newSession(), runtime.SHUFFLE_PARTITIONS_SETTING
+    session.conf.set(setting, 3)
+    with runtime.shuffles_fitted_to(session, sample_dir):
+        assert session.conf.get(setting) == "3"
+    session.conf.unset(setting)
+    with runtime.shuffles_fitted_to(session, sample_dir):
+        assert session.conf.get(setting) == str(spark.sparkContext.defaultParallelism)
+    assert session.conf.get(setting, None) is None
 
 
 def test_concurrent_actions_keep_their_order_and_their_failures(spark):

@@ -6,9 +6,11 @@ from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from fleetgauge.jobs import JOBS
 from fleetgauge.sinks.merged import MergedTable
+from fleetgauge.sources.tables import Tables
 from fleetgauge.statements import statement
 from fleetgauge.streaming.alerts import stream_cpu_alerts, stream_silent_resources
 from fleetgauge.streaming.daily_cpu import stream_instance_cpu
@@ -20,7 +22,7 @@ from fleetgauge.streaming.unattached import stream_unattached_volumes
 from fleetgauge.streaming.validation import stream_sample_ingest
 from tests import builders as make
 from tests.builders import CPU_IDLE, at, desktop_sample, sample
-from tests.comparison import assert_matches_sql, assert_rows
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
 
 STREAMED_TABLES = {
     "stream_counter_rollups": "cloud_samples",
@@ -168,6 +170,14 @@ def test_a_polling_stream_keeps_its_table_current_until_it_is_stopped(spark, lan
     assert job.result().count() == 1
 
 
+def test_tables_may_be_partitioned_by_their_own_or_other_columns(spark, land, tmp_path):
+    flat = Tables(spark, land(cloud_samples=[counter("01-10", 1), sample("i", "01-11", 2)]))
+    writer = flat.cloud_samples.withColumn("day", F.lit("today")).write
+    writer.partitionBy("namespace", "day").parquet(f"{tmp_path}/cloud_samples.parquet")
+    assert_rows(Tables(spark, str(tmp_path)).cloud_samples, rows_of(flat.cloud_samples))
+    assert_rows(stream_counter_rollups(spark, str(tmp_path)), [("vm", 1.0)], "resource_id", "total")
+
+
 @pytest.mark.parametrize("job", [stream_cpu_alerts, stream_sample_ingest])
 def test_a_stream_without_any_files_has_no_rows(spark, tmp_path, job):
     (tmp_path / "cloud_samples.parquet").mkdir()
