@@ -22,10 +22,12 @@ BOOT_DEVICES = {
 }
 
 
-def instances_in_scope(tables: Tables) -> DataFrame:
-    """The current instances of fully listed clouds, with their cloud's report columns."""
-    clouds = instance_clouds(tables.accounts, tables.clouds)
-    return attach_cloud(current_instances(tables.instances), clouds)
+def instances_in_scope(instances: DataFrame, tables: Tables) -> DataFrame:
+    """Those of ``instances`` that lie in fully listed clouds, with their cloud's report columns.
+
+    Join whatever is keyed by instance first: that shares the shuffle that picked the current rows.
+    """
+    return attach_cloud(instances, instance_clouds(tables.accounts, tables.clouds))
 
 
 def instance_types(catalog: DataFrame) -> DataFrame:
@@ -39,20 +41,20 @@ def attach_instance_type(instances: DataFrame, catalog: DataFrame, *fields: str)
     return follow_link(instances, "instance_type_link", instance_types(catalog), "type", *fields)
 
 
-def attach_advertised_statistics(
-    instances: DataFrame,
-    monitoring: DataFrame,
-    period: TimeRange,
-    drop_zero: bool = True,
-    **metrics: str,
+def measured_instances(
+    tables: Tables, period: TimeRange, drop_zero: bool = True, **metrics: str
 ) -> DataFrame:
-    """Add a struct of statistics per named metric; null unless the instance lists that metric."""
-    listed = instances.withColumns({f"lists_{n}": lists_metric(m) for n, m in metrics.items()})
-    statistics = instance_statistics(monitoring, period, drop_zero, **metrics)
-    return listed.join(statistics, [*RESOURCE], "left").select(
-        *instances.columns,
-        *(F.when(F.col(f"lists_{name}"), F.col(name)).alias(name) for name in metrics),
+    """The current instances in scope with a struct of statistics for each named metric.
+
+    A struct is null unless the instance advertises that metric.
+    """
+    listings = {f"lists_{name}": lists_metric(metric) for name, metric in metrics.items()}
+    instances = current_instances(tables.instances.withColumns(listings))
+    statistics = instance_statistics(tables.monitoring_data, period, drop_zero, **metrics)
+    measured = instances.join(statistics, [*RESOURCE], "left").withColumns(
+        {name: F.when(F.col(f"lists_{name}"), F.col(name)) for name in metrics}
     )
+    return instances_in_scope(measured, tables)
 
 
 def has_managed_disks() -> Column:

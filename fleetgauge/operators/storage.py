@@ -14,10 +14,10 @@ from fleetgauge.functions.resources import (
     non_empty,
 )
 from fleetgauge.functions.times import parse_timestamp
-from fleetgauge.operators.current import current_snapshots, current_volumes
+from fleetgauge.operators.current import current_rows, current_snapshots, current_volumes
 from fleetgauge.operators.joins import follow_link
 from fleetgauge.operators.scope import attach_cloud, snapshot_clouds, volume_clouds
-from fleetgauge.operators.tags import attach_tags, inherit_tags
+from fleetgauge.operators.tags import attach_tags
 from fleetgauge.sources.tables import Tables
 
 # Parts of a resource UID that mark an image's disk, which looks available but is no waste.
@@ -44,10 +44,13 @@ def total_size(where: Column | None = None) -> Column:
     return F.zeroifnull(F.sum("size" if where is None else F.when(where, F.col("size"))))
 
 
+def _flagged_volumes(tables: Tables) -> DataFrame:
+    return current_volumes(tables.disk_volumes.withColumn("unattached", is_unattached()))
+
+
 def volumes_in_scope(tables: Tables) -> DataFrame:
     """The current volumes of fully listed clouds, with the flag ``unattached``."""
-    volumes = current_volumes(tables.disk_volumes.withColumn("unattached", is_unattached()))
-    return attach_cloud(volumes, volume_clouds(tables.accounts, tables.clouds))
+    return attach_cloud(_flagged_volumes(tables), volume_clouds(tables.accounts, tables.clouds))
 
 
 def unattached_in_scope(tables: Tables) -> DataFrame:
@@ -84,14 +87,14 @@ def attach_parent_volume(snapshots: DataFrame, volumes: DataFrame) -> DataFrame:
     return follow_link(snapshots, "parent_volume_link", current_volumes(volumes), "parent")
 
 
-def attach_placement_group(volumes: DataFrame, catalog: DataFrame) -> DataFrame:
+def attach_placement_group(volumes: DataFrame, catalog: DataFrame, tags: DataFrame) -> DataFrame:
     """Add the struct ``group``: the storage account behind an unmanaged AzureRM disk."""
-    groups = catalog.where(F.col("kind") == "placement_group").withColumns(
+    groups = current_rows(catalog.where(F.col("kind") == "placement_group")).withColumns(
         {"account_type": attribute("account_type"), "resource_group": attribute("Resource Group")}
     )
-    linked = follow_link(
-        volumes, "placement_group_link", groups, "group", "account_type", "resource_group"
-    )
+    fields = ("account_type", "resource_group", "tag_names")
+    tagged = attach_tags(groups, tags)
+    linked = follow_link(volumes, "placement_group_link", tagged, "group", *fields)
     return linked.withColumn("group", F.when(F.col("provider") == "azurerm", F.col("group")))
 
 
@@ -101,10 +104,17 @@ def attach_volume_type(volumes: DataFrame, catalog: DataFrame) -> DataFrame:
     return follow_link(volumes, "volume_type_link", types, "type", "name")
 
 
-def attach_volume_tags(volumes: DataFrame, catalog: DataFrame, tags: DataFrame) -> DataFrame:
-    """Add each volume's ``group``, and as ``tag_names`` its own tags followed by the group's."""
-    grouped = attach_placement_group(attach_tags(volumes, tags), catalog)
-    return inherit_tags(grouped, tags, F.col("group.href"))
+def inherit_tags(volumes: DataFrame) -> DataFrame:
+    """Append the tags of each volume's ``group`` to its own ``tag_names``, repeats kept."""
+    inherited = F.coalesce("group.tag_names", F.array())
+    return volumes.withColumn("tag_names", F.concat("tag_names", inherited))
+
+
+def tagged_unattached(tables: Tables) -> DataFrame:
+    """The unattached volumes in scope with their ``group`` and their own and inherited tags."""
+    tagged = attach_tags(_flagged_volumes(tables).where("unattached"), tables.resource_tags)
+    scoped = attach_cloud(tagged, volume_clouds(tables.accounts, tables.clouds))
+    return inherit_tags(attach_placement_group(scoped, tables.cloud_catalog, tables.resource_tags))
 
 
 def classify_disk_storage(volumes: DataFrame) -> DataFrame:

@@ -1,11 +1,10 @@
 """Joining resources to their tags. A resource's tags stay one ordered list, so nothing fans out."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.tags import tag_key, tag_value
 from fleetgauge.operators.current import current_rows
-from fleetgauge.operators.joins import lookup
 from fleetgauge.sources.schemas import RESOURCE
 
 
@@ -15,22 +14,10 @@ def tag_lists(tags: DataFrame) -> DataFrame:
     return current_rows(tags.select("account_id", F.col("resource_href").alias("href"), names))
 
 
-def _or_none(names: str) -> Column:
-    return F.coalesce(names, F.array())
-
-
 def attach_tags(resources: DataFrame, tags: DataFrame) -> DataFrame:
     """Add each resource's own ``tag_names``; an empty list if it has none."""
     tagged = resources.join(tag_lists(tags), [*RESOURCE], "left")
-    return tagged.withColumn("tag_names", _or_none("tag_names"))
-
-
-def inherit_tags(resources: DataFrame, tags: DataFrame, donor: Column) -> DataFrame:
-    """Append the tags of the resource whose href is ``donor`` to ``tag_names``, repeats kept."""
-    donors = tag_lists(tags).toDF("account_id", "donor", "inherited")
-    joined = lookup(resources.withColumn("donor", donor), donors, ["account_id", "donor"])
-    names = F.concat("tag_names", _or_none("inherited"))
-    return joined.withColumn("tag_names", names).drop("donor", "inherited")
+    return tagged.withColumn("tag_names", F.coalesce("tag_names", F.array()))
 
 
 def flatten_tags(tags: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from fleetgauge.functions.tags import OWNER_PREFIX, tag_owners
 from fleetgauge.operators import storage
 from fleetgauge.operators.agent import CPU_IDLE, cpu_from_idle
 from fleetgauge.operators.current import current_resources
-from fleetgauge.operators.instances import attach_advertised_statistics, instances_in_scope
+from fleetgauge.operators.instances import measured_instances
 from fleetgauge.operators.scope import reachable_accounts
 from fleetgauge.operators.tags import attach_tags
 from fleetgauge.parameters import Instant, TimeRange, parse_instant
@@ -26,12 +26,7 @@ def account_waste_scorecard(
 ) -> DataFrame:
     """Sum up each reachable account's idle instances, unattached volumes and old snapshots."""
     tables = Tables(spark, data_dir)
-    measured = attach_advertised_statistics(
-        instances_in_scope(tables),
-        tables.monitoring_data,
-        TimeRange.between(start, end),
-        idle=CPU_IDLE,
-    )
+    measured = measured_instances(tables, TimeRange.between(start, end), idle=CPU_IDLE)
     idle = is_idle(cpu_from_idle("idle.mean"), cpu_from_idle("idle.min"))
     old = storage.snapshots_in_scope(tables, storage.is_older_than(parse_instant(cutoff)))
     parts = [

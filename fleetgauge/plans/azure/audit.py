@@ -44,12 +44,13 @@ def vm_states(
 ) -> DataFrame:
     """The VMs of one subscription, of those in a CSV, or of all, with their extension state.
 
-    The bulky extension settings are dropped here, before anything is shuffled or stored.
+    The bulky extension settings are read this once; the small rows that remain are stored.
     """
     use_csv = subscription_csv and not subscription_id
     listed = scan_subscription_csv(tables.spark, subscription_csv) if use_csv else None
     vms = azure.attach_extension_state(tables.azure_vms).withColumn("running", azure.is_running())
-    return azure.scope_subscriptions(vms.drop("extensions", "statuses"), subscription_id, listed)
+    states = vms.drop("extensions", "statuses")
+    return materialize(azure.scope_subscriptions(states, subscription_id, listed))
 
 
 def _write_lists(reports: ReportFolder, rows: DataFrame, layout: Layout, **lists: Column) -> None:
@@ -85,7 +86,8 @@ def vms_on_audit_list(vms: DataFrame, audit_csv: str) -> DataFrame:
     has_ids = listed.where(non_empty("resource_id").isNull()).isEmpty()
     vm = [F.col("resource_id")] if has_ids else [F.lower("resource_group"), F.lower("name")]
     key = F.array(F.lower("subscription_id"), *vm).alias("listed_as")
-    return vms.select("*", key).join(listed.select(key), "listed_as", "left_semi").drop("listed_as")
+    on_list = vms.select("*", key).join(listed.select(key), "listed_as", "left_semi")
+    return materialize(on_list.drop("listed_as"))
 
 
 def vms_needing_attention(vms: DataFrame) -> DataFrame:
@@ -96,9 +98,7 @@ def vms_needing_attention(vms: DataFrame) -> DataFrame:
 def write_rollout(reports: ReportFolder, candidates: DataFrame) -> DataFrame:
     """Split candidates into those to install on and reboot and those that are powered off."""
     action = F.col("action")
-    plan = materialize(
-        candidates.withColumn("action", F.when(F.col("running"), REBOOT).otherwise(POWERED_OFF))
-    )
+    plan = candidates.withColumn("action", F.when(F.col("running"), REBOOT).otherwise(POWERED_OFF))
     _write_lists(
         reports,
         plan,
@@ -121,9 +121,8 @@ def azure_extension_audit(
     """Find out which VMs have a healthy diagnostics extension, and write both audit lists."""
     reports = ReportFolder(spark, output_dir, report_name)
     vms = vm_states(Tables(spark, data_dir), subscription_id, subscription_csv)
-    audit = materialize(vms.select(*VM_COLUMNS, "extension_installed"))
-    write_audit(reports, audit)
-    return audit
+    write_audit(reports, vms)
+    return vms.select(*VM_COLUMNS, "extension_installed")
 
 
 def azure_rollout_from_audit(
@@ -142,7 +141,7 @@ def azure_rollout_from_audit(
     audit is run and written first.
     """
     reports = ReportFolder(spark, output_dir, report_name)
-    vms = materialize(vm_states(Tables(spark, data_dir), subscription_id, subscription_csv))
+    vms = vm_states(Tables(spark, data_dir), subscription_id, subscription_csv)
     candidates = vms_on_audit_list(vms, audit_csv or write_audit(reports, vms))
     return write_rollout(reports, candidates).select(*VM_COLUMNS, "action")
 

@@ -11,6 +11,7 @@ from fleetgauge.functions.quantities import gib, percent
 from fleetgauge.functions.resources import NOT_APPLICABLE
 from fleetgauge.operators.azure import DEFAULT_COUNTERS, by_os
 from fleetgauge.operators.grains import classify_metric_role, current_grains, mean_of_averages
+from fleetgauge.operators.joins import prefilter
 from fleetgauge.operators.samples import AZURE_GUEST, in_namespace
 from fleetgauge.parameters import Instant, TimeRange
 from fleetgauge.plans.azure.audit import vm_states
@@ -97,7 +98,9 @@ def azure_vm_metrics(
     available memory, to a tenth of a GiB.
     """
     names = [name for pair in DEFAULT_COUNTERS.values() for name in pair] + list(custom.values())
-    statistics = counter_statistics(grains.where(period.holds()), names, skip_null)
+    monitored = vms.where("extension_installed").select("resource_id")
+    wanted = prefilter(grains.where(period.holds()), monitored)
+    statistics = counter_statistics(wanted, names, skip_null)
 
     def counter(name: Column) -> Column:
         return F.when(F.col("extension_installed"), F.try_element_at("counters", name))

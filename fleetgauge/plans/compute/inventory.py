@@ -44,7 +44,8 @@ INVENTORY_LAYOUT = (
 def vm_inventory(tables: Tables, count_disks: bool = True) -> DataFrame:
     """One row per instance in scope, in any state, with its addresses, disks and tags."""
     disks = attached_disk_count() if count_disks else F.lit(None).cast("long")
-    return attach_tags(instances_in_scope(tables), tables.resource_tags).select(
+    tagged = attach_tags(current_instances(tables.instances), tables.resource_tags)
+    return instances_in_scope(tagged, tables).select(
         *LEADING_COLUMNS,
         "resource_uid",
         join_addresses("private_ip_addresses").alias("private_ips"),

@@ -7,11 +7,7 @@ from fleetgauge import defaults
 from fleetgauge.functions.quantities import percent, two_decimals
 from fleetgauge.functions.resources import UNKNOWN, non_empty
 from fleetgauge.operators.agent import CPU_IDLE, MEMORY_USED, POINTS_PER_DAY, cpu_from_idle
-from fleetgauge.operators.instances import (
-    attach_advertised_statistics,
-    attach_instance_type,
-    instances_in_scope,
-)
+from fleetgauge.operators.instances import attach_instance_type, measured_instances
 from fleetgauge.parameters import AccountList, Instant, TimeRange
 from fleetgauge.plans.account_reports import LEADING_COLUMNS, LEADING_FIELDS, tables_for_accounts
 from fleetgauge.sinks.reports import Field, ReportFolder
@@ -37,14 +33,11 @@ def instance_utilization(tables: Tables, period: TimeRange, drop_zero: bool = Tr
     Memory is measured against the instance's type and stays null where that capacity is unknown.
     ``coverage_days`` is the time that the readings add up to, and tells how far to trust a row.
     """
-    instances = instances_in_scope(tables)
-    typed = attach_instance_type(instances, tables.cloud_catalog, "name", "memory_bytes")
-    measured = attach_advertised_statistics(
-        typed, tables.monitoring_data, period, drop_zero, idle=CPU_IDLE, used=MEMORY_USED
-    )
+    measured = measured_instances(tables, period, drop_zero, idle=CPU_IDLE, used=MEMORY_USED)
+    typed = attach_instance_type(measured, tables.cloud_catalog, "name", "memory_bytes")
     capacity = F.col("type.memory_bytes")
     readings = F.greatest("idle.count", F.when(capacity.isNotNull(), F.col("used.count")), F.lit(0))
-    return measured.select(
+    return typed.select(
         *LEADING_COLUMNS,
         "resource_uid",
         F.coalesce(non_empty("type.name"), F.lit(UNKNOWN)).alias("instance_type"),
@@ -92,13 +85,8 @@ def utilization_rollup(
 
     Every measured instance weighs the same, however many readings it has.
     """
-    tables = Tables(spark, data_dir)
-    instances = attach_advertised_statistics(
-        instances_in_scope(tables),
-        tables.monitoring_data,
-        TimeRange.between(start, end),
-        idle=CPU_IDLE,
-    )
+    period = TimeRange.between(start, end)
+    instances = measured_instances(Tables(spark, data_dir), period, idle=CPU_IDLE)
     hierarchy = ("org_id", "account_id", "cloud_href")
     levels = F.lit(["cloud", "account", "organization", "total"])
     rolled_up = instances.rollup(*hierarchy).agg(

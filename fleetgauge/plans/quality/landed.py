@@ -7,6 +7,7 @@ from fleetgauge.functions.resources import ATTRIBUTES, OTHER_PROVIDER, classify_
 from fleetgauge.operators import current
 from fleetgauge.operators.joins import lookup, stack, union_all
 from fleetgauge.operators.scope import INSTANCE_STAGES, offers, stage_failed
+from fleetgauge.runtime import materialize
 from fleetgauge.sources.schemas import CLOUD, RESOURCE
 from fleetgauge.sources.tables import Tables
 
@@ -70,12 +71,10 @@ def dangling_links(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     links = union_all(map(_links_of, [instances, *disks.values()]))
     catalog = tables.cloud_catalog.where(~F.col("kind").isin(*disks)).select("kind", *CLOUD, "href")
-    targets = catalog.unionByName(stack(disks, "kind", *CLOUD, "href")).select(
-        "kind", *CLOUD, F.lower("href").alias("key")
-    )
-    dangling = lookup(
-        links.withColumn("key", F.lower("target")), targets.distinct(), targets.columns, "left_anti"
-    )
+    existing = catalog.unionByName(stack(disks, "kind", *CLOUD, "href"))
+    targets = materialize(existing.select("kind", *CLOUD, F.lower("href").alias("key")).distinct())
+    keyed = links.withColumn("key", F.lower("target"))
+    dangling = lookup(keyed, targets, targets.columns, "left_anti")
     holders = targets.groupBy("kind", "key").agg(
         F.min("account_id").alias("first_holder"), F.max("account_id").alias("last_holder")
     )

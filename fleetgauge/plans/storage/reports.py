@@ -69,10 +69,8 @@ UNDATED_LAYOUT = (
 
 def unattached_volumes(tables: Tables) -> DataFrame:
     """One row per unattached volume in scope, with its Azure storage class and all its tags."""
-    catalog = tables.cloud_catalog
-    volumes = storage.unattached_in_scope(tables)
-    tagged = storage.attach_volume_tags(volumes, catalog, tables.resource_tags)
-    return storage.classify_disk_storage(storage.attach_volume_type(tagged, catalog)).select(
+    volumes = storage.attach_volume_type(storage.tagged_unattached(tables), tables.cloud_catalog)
+    return storage.classify_disk_storage(volumes).select(
         *LEADING_COLUMNS,
         "description",
         "resource_uid",

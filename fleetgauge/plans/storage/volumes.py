@@ -10,11 +10,12 @@ from fleetgauge.functions.resources import equals_ignoring_case, is_true
 from fleetgauge.functions.tags import folded_tags
 from fleetgauge.functions.times import DAY, elapsed, parse_timestamp
 from fleetgauge.operators import storage
-from fleetgauge.operators.current import current_volumes
+from fleetgauge.operators.current import current_instances, current_volumes
 from fleetgauge.operators.instances import instances_in_scope
 from fleetgauge.operators.joins import follow_link, lookup
 from fleetgauge.operators.storage import has_status, total_size
 from fleetgauge.parameters import Instant, TimeRange, parse_instant
+from fleetgauge.runtime import materialize
 from fleetgauge.sources.schemas import RESOURCE
 from fleetgauge.sources.tables import Tables
 
@@ -48,7 +49,7 @@ def storage_waste_rollup(
 
 def largest_unattached_volumes(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
     """Rank each organization's largest unattached volumes, with their share of its idle storage."""
-    volumes = (
+    volumes = materialize(
         storage.unattached_in_scope(Tables(spark, data_dir))
         .where(F.col("size") > 0)
         .select(F.zeroifnull("org_id").alias("org_id"), *RESOURCE, "name", "size")
@@ -116,7 +117,7 @@ def stopped_instance_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     hrefs = F.transform("volume_attachments.volume_href", lambda href: F.lower(href))
     attachments = (
-        instances_in_scope(tables)
+        instances_in_scope(current_instances(tables.instances), tables)
         .where(equals_ignoring_case("state", "stopped"))
         .select(*RESOURCE, "cloud_href", "name", F.explode(F.array_distinct(hrefs)).alias("link"))
     )
@@ -131,10 +132,7 @@ def stopped_instance_storage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unattached_storage_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute unattached storage to tags, own and inherited. A volume counts under each."""
-    tables = Tables(spark, data_dir)
-    volumes = storage.attach_volume_tags(
-        storage.unattached_in_scope(tables), tables.cloud_catalog, tables.resource_tags
-    )
+    volumes = storage.tagged_unattached(Tables(spark, data_dir))
     return (
         volumes.withColumn("tag", F.explode_outer(folded_tags("tag_names")))
         .groupBy("account_id", F.coalesce("tag", F.lit(UNTAGGED)).alias("tag"))

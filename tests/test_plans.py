@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.agent import MAX_WINDOW_HOURS_SETTING
-from fleetgauge.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup
+from fleetgauge.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup, prefilter
 from fleetgauge.plans.aws.ec2 import off_hours_candidates
 from fleetgauge.plans.compute.cpu import fleet_idle_machines
 from fleetgauge.plans.compute.utilization import instance_utilization_report
@@ -57,9 +57,10 @@ def test_a_lookup_next_to_aggregations_still_splits_a_hot_key(spark, configure,
 
 def test_nothing_beyond_the_row_limit_is_broadcast(spark, plan_of):
     def plan_for(count):
-        return plan_of(spark.range(9).join(broadcast_if_small(spark.range(count), count), "id"))
+        keys = spark.range(count)
+        return plan_of(prefilter(spark.range(9), keys).join(broadcast_if_small(keys, count), "id"))
 
-    assert "Broadcast" in plan_for(MAX_BROADCAST_ROWS)
+    assert plan_for(MAX_BROADCAST_ROWS).count("BroadcastHashJoin") == 2
     assert "Broadcast" not in plan_for(MAX_BROADCAST_ROWS + 1)
 
 
