@@ -25,8 +25,20 @@ def _fold_sightings(sightings: DataFrame) -> DataFrame:
     )
 
 
+def inventory_table(spark: SparkSession, output_dir: str | None) -> MergedTable:
+    """The stored current instances. They are split by account, as fetches come by account."""
+    path = f"{output_folder(spark, output_dir)}/instance_inventory"
+    return MergedTable(spark, path, hash_bucket("account_id"), _fold_sightings)
+
+
+def history_table(spark: SparkSession, output_dir: str | None) -> MergedTable:
+    """The stored current grains, split by day."""
+    path = f"{output_folder(spark, output_dir)}/grain_history"
+    return MergedTable(spark, path, utc_day("ts"), current_grains)
+
+
 def upsert_instances(inventory: MergedTable, fetches: DataFrame) -> None:
-    """Apply fetched instances. The table is split by account, as fetches come by account."""
+    """Insert the fetched instances that are new, and update those that are known."""
     sightings = fetches.withColumns(
         {
             "instance_type_href": link("instance_type"),
@@ -34,21 +46,20 @@ def upsert_instances(inventory: MergedTable, fetches: DataFrame) -> None:
             "last_seen": F.col("fetched_at"),
         }
     )
-    inventory.merge(_fold_sightings(sightings), hash_bucket("account_id"), _fold_sightings)
+    inventory.merge(_fold_sightings(sightings))
 
 
 def merge_grains(history: MergedTable, grains: DataFrame) -> None:
-    """Apply new and revised grains, rewriting only the days that they fall on."""
+    """Insert the grains that are new, and replace those that have been revised."""
     statistics = ("average", "maximum", "minimum", "total", "sample_count")
-    latest = current_grains(grains.select(*GRAIN, "fetch_id", *statistics))
-    history.merge(latest, utc_day("ts"), current_grains)
+    history.merge(current_grains(grains.select(*GRAIN, "fetch_id", *statistics)))
 
 
 def instance_inventory_upsert(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored table of current instances up to date with a landed batch of fetches."""
-    inventory = MergedTable(spark, f"{output_folder(spark, output_dir)}/instance_inventory")
+    inventory = inventory_table(spark, output_dir)
     upsert_instances(inventory, Tables(spark, data_dir).instances)
     return inventory.read()
 
@@ -57,6 +68,6 @@ def metric_grains_merge(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Merge a landed batch of grains into stored history, so that no minute counts twice."""
-    history = MergedTable(spark, f"{output_folder(spark, output_dir)}/grain_history")
+    history = history_table(spark, output_dir)
     merge_grains(history, Tables(spark, data_dir).metric_grains)
     return history.read()

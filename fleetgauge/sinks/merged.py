@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from fleetgauge.folders import Folder
 
+# A partition is rewritten once its pending updates reach this share of its size, or this number.
+MAX_PENDING_SHARE = 0.5
+MAX_PENDING_UPDATES = 32
+
 _PARTITION = "part"
 
 
@@ -30,24 +34,37 @@ def days_around(days: Iterable[date | str], before: int = 0, after: int = 0) ->
 
 @dataclass(frozen=True)
 class _Version:
+    """Per partition, its main folder followed by those of its pending updates."""
+
     number: int = 0
     schema: str | None = None
-    folders: dict[str, str] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
     changed: list[str] = field(default_factory=list)
     batch_id: int | None = None
 
 
 class MergedTable:
-    """A table with one writer at a time, of which an update rewrites only touched partitions.
+    """A table with one writer at a time, in which ``combine`` reduces rows to one per key.
 
-    Rewritten partitions go to new folders, and one small version file then switches readers over.
-    A job that stops at any point therefore leaves the previous version whole.
+    An update is stored beside the partitions that it touches and combined with them on reading,
+    until enough has gathered to be worth a rewrite. A few late rows thus never rewrite a whole
+    day. All writes go to new folders and one small version file then switches readers over, so a
+    job that stops at any point leaves the previous version whole.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition: Column,
+        combine: Callable[[DataFrame], DataFrame] = DataFrame.distinct,
+    ):
+        self.partition = partition
+        self._combine = combine
         self._spark = spark
-        self._path = path
+        self._data = f"{path}/data"
         self._versions = Folder(spark, f"{path}/versions")
+        self._last_number = 0
 
     def exists(self) -> bool:
         """Whether any update has been completed."""
@@ -57,83 +74,97 @@ class MergedTable:
         """The latest version of the table, or of some of its partitions."""
         version = self._latest()
         if version.schema is None:
-            raise FileNotFoundError(f"no table has been written at {self._path}")
-        names = set(version.folders)
-        if partitions is not None:
-            names &= set(map(str, partitions))
-        return self._scan(version.schema, [version.folders[name] for name in names])
+            raise FileNotFoundError(f"no table has been written to {self._data}")
+        return self._rows(version, version.folders if partitions is None else map(str, partitions))
 
-    def merge(
-        self,
-        updates: DataFrame,
-        partition: Column,
-        combine: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
-    ) -> list[str]:
-        """Fold ``updates``, one row per key, into the table and name the partitions that changed.
+    def merge(self, updates: DataFrame, batch_id: int | None = None) -> list[str]:
+        """Fold in ``updates``, one row per key, and name the partitions that changed.
 
-        In partitions that already exist, ``combine`` reduces stored and new rows to one per key;
-        other partitions are adopted as they are. Repeating the last ``batch_id`` changes nothing,
-        which makes even counting updates safe when a stream replays a batch.
+        Repeating the last ``batch_id`` changes nothing, which makes even counting updates safe
+        when a stream replays a batch.
         """
-        version = self._latest()
-        if batch_id is not None and batch_id == version.batch_id:
-            return version.changed
-        schema = updates.schema.toNullable().toDDL()
-        arrived = self._write(updates, partition)
-        folders = {name: at for name, at in arrived.items() if name not in version.folders}
-        if known := arrived.keys() & version.folders.keys():
-            both = [side[name] for side in (version.folders, arrived) for name in known]
-            folders |= self._write(combine(self._scan(schema, both)), partition)
-        return self._commit(version, schema, arrived.keys(), folders, batch_id)
-
-    def replace(self, rows: DataFrame, partition: Column, partitions: Collection[object]) -> None:
-        """Make ``rows`` the whole content of ``partitions``, some of which may become empty."""
-        schema = rows.schema.toNullable().toDDL()
-        version = self._latest()
-        self._commit(version, schema, set(map(str, partitions)), self._write(rows, partition), None)
+        last = self._latest()
+        if batch_id is not None and batch_id == last.batch_id:
+            return last.changed
+        arrived = self._write(updates)
+        grown = {name: last.folders.get(name, []) + folders for name, folders in arrived.items()}
+        version = self._next_version(last, updates, grown, changed=grown, batch_id=batch_id)
+        if due := [name for name, folders in grown.items() if self._is_due(folders)]:
+            rewritten = self._write(self._rows(version, due))
+            version = replace(version, folders=version.folders | rewritten)
+        self._publish(version)
+        return version.changed
+
+    def overwrite(self, rows: DataFrame, partitions: Collection[object]) -> None:
+        """Make those ``rows`` that fall into ``partitions`` their whole content, even if none."""
+        written = self._write(rows.where(self.partition.isin(list(partitions))))
+        self._publish(self._next_version(self._latest(), rows, written, set(map(str, partitions))))
 
     def superseded_folders(self) -> list[str]:
         """The partition folders that the latest version does not use.
 
         A retention policy may expire those that are older than any running reader or update.
         """
-        writes = Folder(self._spark, f"{self._path}/data").names()
-        written = {folder for write in writes for folder in self._partitions_of(write).values()}
-        unused = written - set(self._latest().folders.values())
-        return [f"{self._path}/data/{folder}" for folder in sorted(unused)]
-
-    def _latest(self) -> _Version:
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        return _Version(**json.loads(self._versions.read(names[-1]))) if names else _Version()
-
-    def _scan(self, schema: str, folders: list[str]) -> DataFrame:
-        paths = [f"{self._path}/data/{folder}" for folder in sorted(folders)]
-        return self._spark.read.schema(schema).parquet(*paths)
-
-    def _write(self, rows: DataFrame, partition: Column) -> dict[str, str]:
+        used = {folder for folders in self._latest().folders.values() for folder in folders}
+        return [
+            f"{self._data}/{folder}"
+            for write in Folder(self._spark, self._data).names()
+            for (folder,) in self._partitions_of(write).values()
+            if folder not in used
+        ]
+
+    def _rows(self, version: _Version, partitions: Iterable[str]) -> DataFrame:
+        def scan(folders: list[str]) -> DataFrame:
+            paths = [f"{self._data}/{folder}" for folder in folders]
+            return self._spark.read.schema(version.schema).parquet(*paths)
+
+        stored = [version.folders.get(name, []) for name in sorted(set(partitions))]
+        settled = scan([folders[0] for folders in stored if len(folders) == 1])
+        pending = [folder for folders in stored if len(folders) > 1 for folder in folders]
+        return settled.unionByName(self._combine(scan(pending))) if pending else settled
+
+    def _is_due(self, folders: list[str]) -> bool:
+        if len(folders) == 1:
+            return False
+        main, *pending = (Folder(self._spark, f"{self._data}/{name}").size() for name in folders)
+        return sum(pending) >= MAX_PENDING_SHARE * main or len(pending) >= MAX_PENDING_UPDATES
+
+    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         write = uuid.uuid4().hex
         # Rebalancing gathers small partitions into one file and spreads large ones over tasks.
-        balanced = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-        balanced.write.partitionBy(_PARTITION).parquet(f"{self._path}/data/{write}")
+        balanced = rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION)
+        balanced.write.partitionBy(_PARTITION).parquet(f"{self._data}/{write}")
         return self._partitions_of(write)
 
-    def _partitions_of(self, write: str) -> dict[str, str]:
+    def _partitions_of(self, write: str) -> dict[str, list[str]]:
         return {
-            entry.removeprefix(f"{_PARTITION}="): f"{write}/{entry}"
-            for entry in Folder(self._spark, f"{self._path}/data/{write}").names()
+            entry.removeprefix(f"{_PARTITION}="): [f"{write}/{entry}"]
+            for entry in Folder(self._spark, f"{self._data}/{write}").names()
             if entry.startswith(f"{_PARTITION}=")
         }
 
-    def _commit(
-        self,
-        previous: _Version,
-        schema: str,
+    @staticmethod
+    def _next_version(
+        last: _Version,
+        rows: DataFrame,
+        folders: dict[str, list[str]],
         changed: Collection[str],
-        folders: dict[str, str],
-        batch_id: int | None,
-    ) -> list[str]:
-        kept = {name: at for name, at in previous.folders.items() if name not in changed}
-        version = _Version(previous.number + 1, schema, kept | folders, sorted(changed), batch_id)
-        self._versions.publish(f"{version.number:012d}.json", json.dumps(asdict(version)))
-        return version.changed
+        batch_id: int | None = None,
+    ) -> _Version:
+        kept = {name: at for name, at in last.folders.items() if name not in changed}
+        schema = rows.schema.toNullable().toDDL()
+        return _Version(last.number + 1, schema, kept | folders, sorted(changed), batch_id)
+
+    def _latest(self) -> _Version:
+        # A long-running stream leaves many versions, so only the first look lists them all.
+        if not self._last_number:
+            names = [name for name in self._versions.names() if name.isdigit()]
+            self._last_number = max(map(int, names), default=0)
+        while self._versions.has(str(self._last_number + 1)):
+            self._last_number += 1
+        if not self._last_number:
+            return _Version()
+        return _Version(**json.loads(self._versions.read(str(self._last_number))))
+
+    def _publish(self, version: _Version) -> None:
+        self._versions.publish(str(version.number), json.dumps(asdict(version)))

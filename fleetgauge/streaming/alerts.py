@@ -1,16 +1,19 @@
 """Watching the feed for machines that stay overloaded, stay idle or fall silent."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import HOUR, elapsed, shift_time, utc_day
 from fleetgauge.operators.aws import AWS_RESOURCE
-from fleetgauge.operators.samples import combine_statistics, has_value, is_ec2_cpu
-from fleetgauge.sinks.merged import days_around, hash_bucket
+from fleetgauge.operators.samples import (
+    combine_statistics,
+    has_value,
+    is_ec2_cpu,
+    period_statistics,
+)
+from fleetgauge.sinks.merged import MergedTable, days_around, hash_bucket
 from fleetgauge.streaming.runner import FILES_PER_BATCH, StreamRun
-from fleetgauge.streaming.statistics import add_to_statistics
+from fleetgauge.streaming.statistics import statistics_table
 
 # An alert needs this many samples in a window of this many hours, all of them beyond one load.
 ALERT_HOURS = 6
@@ -38,6 +41,11 @@ def cpu_alerts(hours: DataFrame) -> DataFrame:
     )
 
 
+def alert_table(spark: SparkSession, path: str) -> MergedTable:
+    """The stored :func:`cpu_alerts`, split by day."""
+    return MergedTable(spark, path, utc_day("window_start"))
+
+
 def stream_cpu_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -52,13 +60,13 @@ def stream_cpu_alerts(
     raise an alert or withdraw one.
     """
     run = StreamRun(spark, data_dir, "cpu_alerts", output_dir, files_per_batch, poll_seconds)
-    hours, alerts = run.table("hours"), run.table("alerts")
+    hours = statistics_table(spark, run.path("hours"), AWS_RESOURCE)
+    alerts = alert_table(spark, run.path("alerts"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        changed = add_to_statistics(batch, batch_id, hours, AWS_RESOURCE, HOUR)
-        affected, day = days_around(changed, before=1), utc_day("window_start")
-        current = cpu_alerts(hours.read(days_around(affected, after=1)))
-        alerts.replace(current.where(day.isin(affected)), day, affected)
+        changed = hours.merge(period_statistics(batch, AWS_RESOURCE, HOUR), batch_id)
+        affected = days_around(changed, before=1)
+        alerts.overwrite(cpu_alerts(hours.read(days_around(affected, after=1))), affected)
 
     run.consume_samples(is_ec2_cpu() & has_value(), update)
     return alerts.read()
@@ -69,6 +77,11 @@ def last_reports(reports: DataFrame) -> DataFrame:
     return reports.groupBy("namespace", "resource_id").agg(F.max("last_ts").alias("last_ts"))
 
 
+def last_seen_table(spark: SparkSession, path: str) -> MergedTable:
+    """The stored :func:`last_reports`."""
+    return MergedTable(spark, path, hash_bucket("resource_id"), last_reports)
+
+
 def silent_resources(last_seen: DataFrame, silent_hours: float) -> DataFrame:
     """Those of :func:`last_reports` that have been silent for longer than ``silent_hours``.
 
@@ -91,8 +104,7 @@ def stream_silent_resources(
 ) -> DataFrame:
     """List the resources that have stopped reporting. The state is one time per resource."""
     run = StreamRun(spark, data_dir, "silent_resources", output_dir, files_per_batch, poll_seconds)
-    last_seen = run.table("last_seen")
+    last_seen = last_seen_table(spark, run.path("last_seen"))
     reports = run.source("cloud_samples").where(has_value()).withColumnRenamed("ts", "last_ts")
-    store = partial(last_seen.merge, partition=hash_bucket("resource_id"), combine=last_reports)
-    run.consume_changes(last_reports(reports), store)
+    run.consume_changes(last_reports(reports), last_seen.merge)
     return silent_resources(last_seen.read(), silent_hours)

@@ -10,7 +10,7 @@ from fleetgauge.operators import agent
 from fleetgauge.operators.agent import CPU_IDLE, INSTANCE, POINT_STEP, WINDOW, cpu_from_idle
 from fleetgauge.operators.current import current_rows, latest_fetch
 from fleetgauge.operators.joins import lookup
-from fleetgauge.sinks.merged import days_around
+from fleetgauge.sinks.merged import MergedTable, days_around
 from fleetgauge.streaming.runner import FILES_PER_BATCH, StreamRun
 
 
@@ -44,6 +44,11 @@ def daily_cpu(summaries: DataFrame) -> DataFrame:
     )
 
 
+def daily_cpu_table(spark: SparkSession, path: str) -> MergedTable:
+    """The stored :func:`daily_cpu`, split by day."""
+    return MergedTable(spark, path, F.col("day"))
+
+
 def _latest_windows(summaries: DataFrame) -> DataFrame:
     return latest_fetch(summaries, WINDOW)
 
@@ -68,15 +73,14 @@ def stream_instance_cpu(
     contributed and a stale fetch changes nothing.
     """
     run = StreamRun(spark, data_dir, "instance_cpu", output_dir, files_per_batch, poll_seconds)
-    windows, days = run.table("windows"), run.table("days")
+    windows = MergedTable(spark, run.path("windows"), utc_day("window_start"), _latest_windows)
+    days = daily_cpu_table(spark, run.path("days"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        summaries = _latest_windows(summarize_by_day(batch))
-        changed = windows.merge(summaries, utc_day("window_start"), _latest_windows, batch_id)
+        changed = windows.merge(_latest_windows(summarize_by_day(batch)), batch_id)
         reach = _longest_reach(Folder(spark, run.path("reach")), windows.read(changed))
         affected = days_around(changed, after=reach)
-        current = daily_cpu(windows.read(days_around(affected, before=reach)))
-        days.replace(current.where(F.col("day").isin(affected)), F.col("day"), affected)
+        days.overwrite(daily_cpu(windows.read(days_around(affected, before=reach))), affected)
 
     run.consume(agent.select_windows(run.source("monitoring_data"), None, CPU_IDLE), update)
     instances = current_rows(run.tables.instances).where(agent.lists_metric(CPU_IDLE))

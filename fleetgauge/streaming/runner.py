@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetgauge.folders import Folder
 from fleetgauge.runtime import output_folder, shuffles_fitted_to
-from fleetgauge.sinks.merged import MergedTable
 from fleetgauge.sources.tables import Tables
 from fleetgauge.streaming.ledger import drop_seen_samples
 
@@ -39,10 +38,6 @@ class StreamRun:
         """A place in the stream's own folder."""
         return f"{self._folder}/{name}"
 
-    def table(self, name: str) -> MergedTable:
-        """One of the stream's stored tables."""
-        return MergedTable(self.spark, self.path(name))
-
     def source(self, name: str) -> DataFrame:
         """A landed table as a stream."""
         return self.tables.stream(name, self._files_per_batch)

@@ -9,6 +9,7 @@ from fleetgauge.functions.times import utc_day
 from fleetgauge.operators.aws import AWS_RESOURCE
 from fleetgauge.operators.intervals import merge_across_days, merge_within_days, time_cells
 from fleetgauge.operators.samples import distinct_values, is_connection
+from fleetgauge.sinks.merged import MergedTable
 from fleetgauge.streaming.runner import FILES_PER_BATCH, StreamRun
 
 # A session ends when the next connected sample is more than this much later.
@@ -20,6 +21,11 @@ def session_pieces(stretches: DataFrame) -> DataFrame:
     return merge_within_days(stretches, AWS_RESOURCE, SESSION_GAP, {"samples": F.sum})
 
 
+def pieces_table(spark: SparkSession, path: str) -> MergedTable:
+    """The stored :func:`session_pieces`, split by day."""
+    return MergedTable(spark, path, utc_day("started"), session_pieces)
+
+
 def whole_sessions(pieces: DataFrame) -> DataFrame:
     """Join the :func:`session_pieces` that continue each other across midnight."""
     return merge_across_days(pieces, AWS_RESOURCE, SESSION_GAP, {"samples": F.sum})
@@ -35,15 +41,15 @@ def stream_workspace_sessions(
 ) -> DataFrame:
     """Build desktop sessions from connection samples. A late sample can join two sessions.
 
-    Sessions are stored in pieces of at most a day, so a batch rewrites only the days it touches.
+    Sessions are stored in pieces of at most a day, so a sample affects only its own day.
     """
     run = StreamRun(spark, data_dir, "sessions", output_dir, files_per_batch, poll_seconds)
-    pieces = run.table("pieces")
+    pieces = pieces_table(spark, run.path("pieces"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         connections = distinct_values(batch, *AWS_RESOURCE, "ts")
         cells = time_cells(connections, AWS_RESOURCE, SESSION_GAP, F.count("*").alias("samples"))
-        pieces.merge(session_pieces(cells), utc_day("started"), session_pieces, batch_id)
+        pieces.merge(session_pieces(cells), batch_id)
 
     run.consume_samples(is_connection(), update)
     return whole_sessions(pieces.read())

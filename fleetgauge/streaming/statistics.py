@@ -1,11 +1,10 @@
 """Statistics per period that stay exact however late and however often samples arrive.
 
 Counts, sums and extremes can be merged, so each micro-batch is summed up on its own and folded
-into the stored days that it touches. Raw samples are never read twice.
+into the stored statistics. The samples of earlier batches are never read again.
 """
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge import defaults
 from fleetgauge.functions.quantities import percent
-from fleetgauge.functions.times import EPOCH, MINUTE, floor_time, utc_day
+from fleetgauge.functions.times import MINUTE, floor_time, utc_day
 from fleetgauge.operators import samples
 from fleetgauge.operators.azure import DEFAULT_COUNTERS
 from fleetgauge.operators.samples import AWS_NAMESPACES, AZURE_GUEST, has_value, in_namespace
@@ -26,18 +25,10 @@ _MEMORY_COUNTERS = {role: DEFAULT_COUNTERS[role] for role in ("used_memory", "av
 _VM_MINUTE = ("resource_id", "ts")
 
 
-def add_to_statistics(
-    batch: DataFrame,
-    batch_id: int,
-    table: MergedTable,
-    keys: Sequence[str],
-    length: timedelta,
-    origin: datetime = EPOCH,
-) -> list[str]:
-    """Fold new samples into stored statistics per key and period; name the days that changed."""
-    statistics = samples.period_statistics(batch, keys, length, origin)
+def statistics_table(spark: SparkSession, path: str, keys: Sequence[str]) -> MergedTable:
+    """Stored statistics per key and ``period_start``, split by the day that periods start on."""
     combine = partial(samples.combine_statistics, keys=[*keys, "period_start"])
-    return table.merge(statistics, utc_day("period_start"), combine, batch_id)
+    return MergedTable(spark, path, utc_day("period_start"), combine)
 
 
 def stream_counter_rollups(
@@ -52,8 +43,11 @@ def stream_counter_rollups(
     """Keep the one-minute (``PT1M``) or one-hour (``PT1H``) grains of Azure counters current."""
     length = samples.grain_length(grain)
     run = StreamRun(spark, data_dir, f"counters_{grain}", output_dir, files_per_batch, poll_seconds)
-    grains = run.table("grains")
-    update = partial(add_to_statistics, table=grains, keys=SERIES, length=length)
+    grains = statistics_table(spark, run.path("grains"), SERIES)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        grains.merge(samples.period_statistics(batch, SERIES, length), batch_id)
+
     run.consume_samples(in_namespace(AZURE_GUEST) & has_value(), update)
     return grains.read().withColumnRenamed("period_start", "ts")
 
@@ -72,11 +66,14 @@ def stream_period_statistics(
     origin, length = parse_instant(start), positive_days(period_days)
     name = f"aws_{period_days}d_from_{origin:%Y%m%dT%H%M%S}"
     run = StreamRun(spark, data_dir, name, output_dir, files_per_batch, poll_seconds)
-    periods, keys = run.table("periods"), ["region", *SERIES]
-    run.consume_samples(
-        in_namespace(*AWS_NAMESPACES) & has_value() & (F.col("ts") >= origin),
-        partial(add_to_statistics, table=periods, keys=keys, length=length, origin=origin),
-    )
+    keys = ["region", *SERIES]
+    periods = statistics_table(spark, run.path("periods"), keys)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        periods.merge(samples.period_statistics(batch, keys, length, origin), batch_id)
+
+    wanted = in_namespace(*AWS_NAMESPACES) & has_value() & (F.col("ts") >= origin)
+    run.consume_samples(wanted, update)
     return periods.read()
 
 
@@ -97,6 +94,11 @@ def memory_minutes(counters: DataFrame) -> DataFrame:
     return _add_up_minutes(values.select(*_VM_MINUTE, *columns))
 
 
+def memory_table(spark: SparkSession, path: str) -> MergedTable:
+    """The stored :func:`memory_minutes`, split by day."""
+    return MergedTable(spark, path, utc_day("ts"), _add_up_minutes)
+
+
 def memory_percent(minutes: DataFrame) -> DataFrame:
     """The memory load in those :func:`memory_minutes` that have both counters."""
     used, available = (F.col(f"{r}_total") / F.col(f"{r}_samples") for r in _MEMORY_COUNTERS)
@@ -121,10 +123,10 @@ def stream_memory_percent(
     Both are summed into the same stored row, so they pair up without a join between streams.
     """
     run = StreamRun(spark, data_dir, "memory_percent", output_dir, files_per_batch, poll_seconds)
-    minutes = run.table("minutes")
+    minutes = memory_table(spark, run.path("minutes"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        minutes.merge(memory_minutes(batch), utc_day("ts"), _add_up_minutes, batch_id)
+        minutes.merge(memory_minutes(batch), batch_id)
 
     is_memory = F.col("metric").isin([name for pair in _MEMORY_COUNTERS.values() for name in pair])
     run.consume_samples(in_namespace(AZURE_GUEST) & has_value() & is_memory, update)

@@ -5,11 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.operators.current import latest_fetch
 from fleetgauge.operators.scope import attach_cloud, volume_clouds
 from fleetgauge.operators.storage import is_unattached
-from fleetgauge.sinks.merged import hash_bucket
+from fleetgauge.sinks.merged import MergedTable, hash_bucket
 from fleetgauge.sources.schemas import RESOURCE
 from fleetgauge.streaming.runner import FILES_PER_BATCH, StreamRun
 
 
+def unattached_table(spark: SparkSession, path: str) -> MergedTable:
+    """The stored list. It is split by account, as fetches come by account."""
+    return MergedTable(spark, path, hash_bucket("account_id"))
+
+
 def stream_unattached_volumes(
     spark: SparkSession,
     data_dir: str,
@@ -24,17 +29,17 @@ def stream_unattached_volumes(
     can never bring a withdrawn entry back.
     """
     run = StreamRun(spark, data_dir, "unattached", output_dir, files_per_batch, poll_seconds)
-    listed, bucket = run.table("list"), hash_bucket("account_id")
+    listed = unattached_table(spark, run.path("list"))
 
     def update(changes: DataFrame) -> None:
-        touched = [number for (number,) in changes.select(bucket).distinct().collect()]
+        touched = [bucket for (bucket,) in changes.select(listed.partition).distinct().collect()]
         clouds = volume_clouds(run.tables.accounts, run.tables.clouds)
         entries = attach_cloud(changes.where("unattached"), clouds).select(
             *RESOURCE, "fetch_id", "cloud", "name", "size"
         )
         if listed.exists():
             entries = entries.union(listed.read(touched).join(changes, [*RESOURCE], "left_anti"))
-        listed.replace(entries, bucket, touched)
+        listed.overwrite(entries, touched)
 
     fetches = run.source("disk_volumes").select(
         *RESOURCE, "fetch_id", "cloud_href", "name", "size", is_unattached().alias("unattached")

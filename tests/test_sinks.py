@@ -1,4 +1,4 @@
-"""Stored tables under replays, failures and competing writers."""
+"""Stored tables under updates, replays, failures and competing writers."""
 
 from pathlib import Path
 
@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.folders import Folder
+from fleetgauge.sinks import merged
 from fleetgauge.sinks.merged import MergedTable
 from tests.comparison import assert_rows
 
@@ -14,6 +15,11 @@ def add_up(rows):
     return rows.groupBy("key").agg(F.sum("count").alias("count"))
 
 
+def open_table(spark, path, combine=add_up):
+    """A table of counts, split by the first letter of their keys."""
+    return MergedTable(spark, str(path), F.substring("key", 1, 1), combine)
+
+
 @pytest.fixture
 def counts(spark):
     return lambda **pairs: spark.createDataFrame(list(pairs.items()), "key string, count bigint")
@@ -21,44 +27,56 @@ def counts(spark):
 
 @pytest.fixture
 def table(spark, counts, out):
-    table = MergedTable(spark, str(out))
-    table.merge(counts(a=1, b=1), F.col("key"), add_up, batch_id=0)
+    table = open_table(spark, out)
+    table.merge(counts(a=1, b=1), batch_id=0)
     return table
 
 
 def test_a_merge_rewrites_only_the_partitions_that_it_touches(table, counts):
     untouched = table.read(["a"]).inputFiles()
-    assert table.merge(counts(b=2, c=5), F.col("key"), add_up, batch_id=1) == ["b", "c"]
+    assert table.merge(counts(b=2, c=5), batch_id=1) == ["b", "c"]
     assert_rows(table.read(), [("a", 1), ("b", 3), ("c", 5)])
     assert table.read(["a"]).inputFiles() == untouched
 
 
-def test_a_replayed_batch_is_not_counted_again(table, counts):
-    assert table.merge(counts(a=1, b=1), F.col("key"), add_up, batch_id=0) == ["a", "b"]
+def test_small_updates_gather_before_they_rewrite_a_partition(spark, counts, out, monkeypatch):
+    monkeypatch.setattr(merged, "MAX_PENDING_UPDATES", 3)
+    table = open_table(spark, out)
+    table.merge(counts(**{f"a{number}": number for number in range(5_000)}))
+    (main,) = table.read().inputFiles()
+    for number, files in [(1, 2), (2, 3), (3, 1)]:
+        table.merge(counts(a0=1))
+        rows = table.read()
+        assert_rows(rows.where("key IN ('a0', 'a7')"), [("a0", number), ("a7", 7)])
+        assert (len(rows.inputFiles()), main in rows.inputFiles()) == (files, files > 1)
+
+
+def test_a_replayed_batch_is_not_counted_again(spark, table, counts, out):
+    assert open_table(spark, out).merge(counts(a=1, b=1), batch_id=0) == ["a", "b"]
     assert_rows(table.read(), [("a", 1), ("b", 1)])
 
 
-def test_a_failed_merge_leaves_the_previous_version_readable(table, counts):
+def test_a_failed_merge_leaves_the_previous_version_readable(spark, table, counts, out):
     def fail(rows):
         return add_up(rows).where(F.raise_error("stopped on purpose").isNull())
 
     with pytest.raises(Exception, match="stopped on purpose"):
-        table.merge(counts(b=2, c=5), F.col("key"), fail, batch_id=1)
+        open_table(spark, out, fail).merge(counts(b=2, c=5), batch_id=1)
     assert_rows(table.read(), [("a", 1), ("b", 1)])
-    table.merge(counts(b=2, c=5), F.col("key"), add_up, batch_id=1)
+    open_table(spark, out).merge(counts(b=2, c=5), batch_id=1)
     assert_rows(table.read(), [("a", 1), ("b", 3), ("c", 5)])
 
 
-def test_replacing_can_empty_a_partition_while_readers_keep_their_version(table, counts):
+def test_overwriting_can_empty_a_partition_while_readers_keep_their_version(table, counts):
     before = table.read()
-    table.replace(counts(b=9), F.col("key"), ["a", "b"])
+    table.overwrite(counts(b=9, elsewhere=1), ["a", "b"])
     assert_rows(table.read(), [("b", 9)])
     assert_rows(table.read(["a"]), [])
     assert_rows(before, [("a", 1), ("b", 1)])
 
 
 def test_superseded_folders_can_go_without_harming_the_table(table, counts):
-    table.merge(counts(b=2, c=5), F.col("key"), add_up, batch_id=1)
+    table.merge(counts(b=2, c=5), batch_id=1)
     superseded = table.superseded_folders()
     assert [Path(folder).name for folder in superseded] == ["part=b", "part=b"]
     assert not [path for path in table.read().inputFiles() for old in superseded if old in path]
@@ -66,7 +84,7 @@ def test_superseded_folders_can_go_without_harming_the_table(table, counts):
 
 def test_a_table_that_was_never_written_cannot_be_read(spark, out):
     with pytest.raises(FileNotFoundError):
-        MergedTable(spark, str(out)).read()
+        open_table(spark, out).read()
 
 
 def test_a_published_file_is_never_overwritten(spark, out):

@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from fleetgauge.jobs import JOBS
-from fleetgauge.sinks.merged import MergedTable
+from fleetgauge.sinks import merged
+from fleetgauge.sources.schemas import SERIES
 from fleetgauge.sources.tables import Tables
 from fleetgauge.statements import statement
 from fleetgauge.streaming.alerts import stream_cpu_alerts, stream_silent_resources
@@ -17,7 +18,7 @@ from fleetgauge.streaming.daily_cpu import stream_instance_cpu
 from fleetgauge.streaming.finalized import stream_final_counter_grains
 from fleetgauge.streaming.runner import StreamRun
 from fleetgauge.streaming.sessions import stream_workspace_sessions
-from fleetgauge.streaming.statistics import stream_counter_rollups
+from fleetgauge.streaming.statistics import statistics_table, stream_counter_rollups
 from fleetgauge.streaming.unattached import stream_unattached_volumes
 from fleetgauge.streaming.validation import stream_sample_ingest
 from tests import builders as make
@@ -55,6 +56,8 @@ def test_a_stream_survives_a_crash_between_storing_and_committing(
 
         consume(run, stream, handle_then_crash, mode)
 
+    # Updates stay pending here, as in a large table. In the tests below they are folded in.
+    monkeypatch.setattr(merged, "MAX_PENDING_SHARE", 100)
     rows = awkward_rows[table]
     land(**(awkward_rows | {table: rows[::2]}))
     data_dir = land(**{table: rows[1::2]})
@@ -155,7 +158,7 @@ def test_final_grains_wait_for_the_watermark_and_are_never_revised(spark, land,
 
 def test_a_polling_stream_keeps_its_table_current_until_it_is_stopped(spark, land, out):
     data_dir = land(cloud_samples=[counter("01-10", 1)])
-    grains = MergedTable(spark, f"{out}/counters_PT1M/grains")
+    grains = statistics_table(spark, f"{out}/counters_PT1M/grains", SERIES)
     with ThreadPoolExecutor() as pool:
         job = pool.submit(stream_counter_rollups, spark, data_dir, output_dir=out, poll_seconds=1)
         while not (grains.exists() or job.done()):
