@@ -1,7 +1,6 @@
 """Every job with a SQL statement returns what DuckDB computes from it."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,6 +8,7 @@ from fleetgauge.jobs import JOBS
 from fleetgauge.operators.groups import MAX_GROUP_ROWS_SETTING
 from fleetgauge.statements import statement, statement_path
 from tests.comparison import assert_matches_sql, assert_rows
+from tests.parallel import side_by_side
 
 STATED_JOBS = [name for name, job in JOBS.items() if statement_path(job).exists()]
 
@@ -40,8 +40,6 @@ def assert_plan_scales(result):
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, sample_dir, awkward_dir):
-    """The selected cases, already running side by side: one at a time they leave the cores idle."""
-
     def compare(name, variant):
         session = spark.newSession()
         if variant == "awkward":
@@ -53,11 +51,8 @@ def comparisons(request, spark, sample_dir, awkward_dir):
         assert_plan_scales(result)
         return assert_matches_sql(result, statement(JOBS[name]), data_dir)
 
-    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
-    cases = [(test.callspec.params["name"], test.callspec.params["variant"]) for test in selected]
-    pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(compare, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with side_by_side(request, compare) as outcomes:
+        yield outcomes
 
 
 @pytest.mark.parametrize("name, variant", CASES)

@@ -22,8 +22,9 @@ from fleetgauge.streaming.statistics import statistics_table, stream_counter_rol
 from fleetgauge.streaming.unattached import stream_unattached_volumes
 from fleetgauge.streaming.validation import stream_sample_ingest
 from tests import builders as make
-from tests.builders import CPU_IDLE, at, desktop_sample, sample
+from tests.builders import CPU_IDLE, at, desktop_sample, sample, write_tables
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
+from tests.parallel import side_by_side
 
 STREAMED_TABLES = {
     "stream_counter_rollups": "cloud_samples",
@@ -42,30 +43,42 @@ def counter(time, value):
     return sample("vm", time, value, namespace="Azure/Guest")
 
 
-@pytest.mark.parametrize("name, table", STREAMED_TABLES.items())
-def test_a_stream_survives_a_crash_between_storing_and_committing(
-    spark, awkward_rows, land, monkeypatch, out, name, table
-):
-    consume = StreamRun.consume
+@pytest.fixture(scope="class")
+def crashes(request, spark, awkward_rows, tmp_path_factory):
+    consume, crashed = StreamRun.consume, set()
 
-    def crash_after_second_batch(run, stream, handle, mode="append"):
+    def crash_once_after_second_batch(run, stream, handle, mode="append"):
         def handle_then_crash(batch, batch_id):
             handle(batch, batch_id)
-            if batch_id == 1:
+            if batch_id == 1 and run.path("") not in crashed:
+                crashed.add(run.path(""))
                 raise RuntimeError("crashed on purpose")
 
         consume(run, stream, handle_then_crash, mode)
 
-    # Updates stay pending here, as in a large table. In the tests below they are folded in.
-    monkeypatch.setattr(merged, "MAX_PENDING_SHARE", 100)
-    rows = awkward_rows[table]
-    land(**(awkward_rows | {table: rows[::2]}))
-    data_dir = land(**{table: rows[1::2]})
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
-        patch.setattr(StreamRun, "consume", crash_after_second_batch)
-        JOBS[name](spark, data_dir, output_dir=out, files_per_batch=1)
-    result = JOBS[name](spark, data_dir, output_dir=out, files_per_batch=1)
-    assert_matches_sql(result, statement(JOBS[name]), data_dir)
+    def crash_and_resume(name, table):
+        job, rows, folder = JOBS[name], awkward_rows[table], root / name
+        write_tables(folder, **(awkward_rows | {table: rows[::2]}))
+        data_dir = write_tables(folder, **{table: rows[1::2]})
+        with pytest.raises(StreamingQueryException, match="crashed on purpose"):
+            job(spark, data_dir, output_dir=folder / "out", files_per_batch=1)
+        result = job(spark, data_dir, output_dir=folder / "out", files_per_batch=1)
+        return assert_matches_sql(result, statement(job), data_dir)
+
+    root = tmp_path_factory.mktemp("crashes")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StreamRun, "consume", crash_once_after_second_batch)
+        # Updates stay pending here, as in a large table. In the other tests they are folded in.
+        patch.setattr(merged, "MAX_PENDING_SHARE", 100)
+        with side_by_side(request, crash_and_resume) as outcomes:
+            yield outcomes
+
+
+class TestACrashBetweenStoringAndCommitting:
+    @pytest.mark.parametrize("name, table", STREAMED_TABLES.items())
+    def test_loses_and_doubles_nothing(self, crashes, name, table):
+        rows_compared = crashes[name, table].result()
+        assert rows_compared > 0
 
 
 def test_hour_grains_take_in_late_samples_and_ignore_late_copies(spark, land, out):
