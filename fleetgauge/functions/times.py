@@ -23,7 +23,7 @@ def micros(span: timedelta) -> int:
 def parse_timestamp(column: str) -> Column:
     """Date text as an instant, in UTC unless it has an offset.
 
-    Other text and impossible dates give null; nothing is rolled forward.
+    Other text and impossible dates, such as 30 February or any in the year 0, give null.
     """
     text = F.col(column)
     in_utc = (
@@ -32,7 +32,7 @@ def parse_timestamp(column: str) -> Column:
         .otherwise(text)
     )
     instant = F.replace(in_utc, F.lit("/"), F.lit("-")).try_cast("timestamp_ltz")
-    return F.when(text.rlike(rf"\A({_SLASHED_DATE}|{_ISO_DATE})\z"), instant)
+    return F.when(text.rlike(rf"\A(?!0000)({_SLASHED_DATE}|{_ISO_DATE})\z"), instant)
 
 
 def floor_time(ts: Column | str, step: timedelta, origin: datetime = EPOCH) -> Column:

@@ -133,6 +133,14 @@ def test_one_subscription_overrides_the_csv_and_steps_run_alone(spark, vms, subs
         azure_subscription_run(spark, vms, audit=False, rollout=False, metrics=False)
 
 
+@pytest.mark.parametrize("header", ["subscriptionId", '"SubscriptionID"'])
+def test_a_subscription_csv_may_come_from_a_spreadsheet(spark, vms, tmp_path, header):
+    path = tmp_path / "saved.csv"
+    path.write_bytes(f"{header},location\r\nsub-b,north\r\n".encode("utf-8-sig"))
+    result = audit.azure_extension_audit(spark, vms, subscription_csv=str(path))
+    assert_rows(result, [("unknown",)], "name")
+
+
 def test_a_subscription_csv_needs_its_id_column(spark, vms, tmp_path):
     (tmp_path / "wrong.csv").write_text("id\nsub-a\n")
     with pytest.raises(ParameterError, match="subscriptionId"):
@@ -153,7 +161,7 @@ def test_counters_are_found_at_any_depth_and_broken_settings_give_none(spark, la
           <PerformanceCounterConfiguration sampleRate="often"><x><annotation displayName="no"/></x>
           </PerformanceCounterConfiguration>
         </c:PerformanceCounterConfiguration></c:Root>"""
-    # These settings are corrupted on purpose, each in another layer of the encoding.
+    # Made up for the test: settings that are each corrupted in another layer of the encoding.
     broken = [None, "[]", '{"xmlCfg": 1}', '{"xmlCfg": "%%"}', settings_of(document)[:-1]]
     broken += [settings_of(b"<a b='\xff'/>"), settings_of(document[:-1]), settings_of("")]
     extensions = [None, *(extension(settings=text) for text in [*broken, settings_of(document)])]

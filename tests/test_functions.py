@@ -30,6 +30,7 @@ def test_date_text_has_four_valid_forms_in_any_session_zone(spark, configure):
     invalid = [None, "", "pending", "2023/02/29", "0000/00/00", "2024/1/5", "2024-01-05"]
     invalid += [" 2024/01/05", "2024/01/05\n", "2024/01/05 24:00:00", "2024/01/05 10:20:60"]
     invalid += ["2024/01/05 +0000", "2024-01-05T10:20:30", "2024/01/05 10:20:30 +9999"]
+    invalid += ["0000/01/01"]
     check(spark, times.parse_timestamp("x"), valid | dict.fromkeys(invalid))
 
 

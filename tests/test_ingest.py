@@ -33,7 +33,7 @@ def land_json(tmp_path):
 
 def test_broken_lines_are_quarantined_and_a_reload_changes_nothing(spark, land_json, out):
     disk = FETCH | {"href": "v", "name": "", "created_at": "2020/01/02"}
-    # These lines are corrupted on purpose. The first would otherwise be the current row.
+    # Corrupted lines, made up for the test. The first would otherwise be the current row.
     cut_short = json.dumps(disk | {"fetch_id": 9})[:-1]
     malformed = [cut_short, "<html>", json.dumps(disk | {"size": "x"})]
     incomplete = json.dumps({"account_id": 1, "name": "no href"})
