@@ -41,18 +41,22 @@ class Folder:
         finally:
             stream.close()
 
-    def write(self, name: str, text: str = "") -> None:
+    def write(self, name: str, content: str | bytes = "") -> None:
         """Write a small file, by default an empty marker."""
         stream = self._files.create(self._path_of(self._path, name))
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 
+    def rename(self, old: str, new: str) -> None:
+        """Give an entry a name that is still free."""
+        source, target = self._path_of(self._path, old), self._path_of(self._path, new)
+        if self.has(new) or not self._files.rename(source, target):
+            raise FileExistsError(f"{target.toString()} was written by another job")
+
     def publish(self, name: str, text: str) -> None:
         """Add a new small file that readers see either whole or not at all."""
         draft = f"_{uuid.uuid4().hex}"
         self.write(draft, text)
-        source, target = self._path_of(self._path, draft), self._path_of(self._path, name)
-        if self.has(name) or not self._files.rename(source, target):
-            raise FileExistsError(f"{target.toString()} was written by another job")
+        self.rename(draft, name)
