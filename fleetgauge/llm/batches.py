@@ -68,15 +68,18 @@ def map_partitions(
     _ship_package(rows.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     types = {field.name: to_arrow_type(field.dataType) for field in struct}
+    given = rows.columns
 
     def as_array(values: pa.Array | np.ndarray | list, kind: pa.DataType) -> pa.Array:
         return values if isinstance(values, pa.Array) else pa.array(values, kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(chunks(batches, sized_by)):
+        named = (batch.rename_columns(given) for batch in batches)
+        for columns in function(chunks(named, sized_by)):
             yield pa.record_batch({name: as_array(columns[name], types[name]) for name in types})
 
-    return rows.mapInArrow(run, struct)
+    # Spark would read a dot in a column's name as the path to a field.
+    return rows.toDF(*(f"column_{n}" for n in range(len(given)))).mapInArrow(run, struct)
 
 
 def with_results(

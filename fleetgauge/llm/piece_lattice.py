@@ -1,78 +1,53 @@
-"""The lattice of all vocabulary pieces in a text, found with a suffix array, and paths through it."""
+"""The lattice of all vocabulary pieces in a text, found with a suffix array, and paths through it.
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+Wherever no piece spans a position, the lattice falls into independent stretches. Edges are relaxed
+in the order of their position within the stretch, for all stretches at once.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+from functools import cached_property
 from math import inf
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from fleetgauge.llm.words import bounds_of, owners_of, positions_in
+from fleetgauge.llm.words import GOLDEN, bounds_of, owners_of, positions_in
 
 # Two bytes that UTF-8 never uses: one parts the words, and the other sorts after any suffix.
 SEPARATOR, _AFTER_ALL = b"\xfe", b"\xff"
 
-_SUFFIXES_PER_INDEX = 2**18
-_REMEMBERED_PAIRS = 2**19
+SUFFIXES_PER_INDEX = 2**17
+_REMEMBERED_PAIR_BITS = 21
 _UNKNOWN_PENALTY = 10
 
-Edges = Iterable[tuple[int, int, int]]
-
-
-class PieceMatcher:
-    """Finds every occurrence of the ``pieces``, which are UTF-8 strings with their ids."""
-
-    def __init__(self, pieces: Mapping[bytes, int], unknown: int):
-        ordered = sorted(pieces)
-        self._width = max(map(len, ordered)) + 1
-        self._lowest = np.array(ordered, f"S{self._width}")
-        self._highest = np.array([piece + _AFTER_ALL for piece in ordered], f"S{self._width}")
-        self._sizes = np.array([len(piece) for piece in ordered])
-        self._ids = np.array([pieces[piece] for piece in ordered])
-        self._unknown = unknown
-
-    def edges(self, text: bytes) -> Iterator[tuple[int, int, int]]:
-        """The start, end and id of each occurrence, by start. A character with no piece is unknown."""
-        data = np.frombuffer(text + SEPARATOR * self._width, np.uint8)
-        characters = np.flatnonzero(data[: len(text) + 1] & 0xC0 != 0x80)
-        for first in range(0, len(characters) - 1, _SUFFIXES_PER_INDEX):
-            yield from self._edges_from(data, characters[first : first + _SUFFIXES_PER_INDEX + 1])
 
-    def _edges_from(self, data: np.ndarray, characters: np.ndarray) -> Edges:
-        starts, ends = characters[:-1], characters[1:]
-        # Suffixes need to be ordered only as deep as the longest piece.
-        suffixes = sliding_window_view(data, self._width)[starts].view(self._lowest.dtype).ravel()
-        suffix_array = np.argsort(suffixes, kind="stable")
-        ordered = suffixes[suffix_array]
-        firsts = np.searchsorted(ordered, self._lowest)
-        ranges = bounds_of(np.searchsorted(ordered, self._highest) - firsts)
-        piece = owners_of(ranges)
-        at = suffix_array[firsts[piece] + positions_in(ranges)]
-        reach = starts[at] + self._sizes[piece]
+class Edges(NamedTuple):
+    """Occurrences of pieces, by their byte positions."""
 
-        unmatched = data[starts] != SEPARATOR[0]
-        unmatched[at[reach == ends[at]]] = False
-        unknown = [starts[unmatched], ends[unmatched], np.full(unmatched.sum(), self._unknown)]
-        edges = np.hstack([[starts[at], reach, self._ids[piece]], unknown])
-        return zip(*edges[:, np.argsort(edges[0], kind="stable")].tolist())
+    starts: np.ndarray
+    ends: np.ndarray
+    ids: np.ndarray
 
 
-class BestScorePath:
+class BestScore:
     """Relaxation for unigram models: the path with the greatest sum of scores (Viterbi)."""
 
-    def __init__(self, scores: Mapping[int, float], unknown: int):
-        self._scores = {**scores, unknown: min(scores.values()) - _UNKNOWN_PENALTY}
+    def __init__(self, scores: Mapping[int, float], vocabulary_size: int):
+        self._scores = np.full(vocabulary_size, min(scores.values()) - _UNKNOWN_PENALTY)
+        self._scores[list(scores)] = list(scores.values())
 
-    def relax(self, edges: Edges, size: int) -> tuple[list[int], list[int]]:
-        """For each position, the id and the start of the last piece of the path that ends there."""
-        last, origin, total = [-1] * (size + 1), [0] * (size + 1), [0.0] * (size + 1)
-        for start, end, piece in edges:
-            score = total[start] + self._scores[piece]
-            if last[end] < 0 or score > total[end]:
-                last[end], origin[end], total[end] = piece, start, score
-        return last, origin
+    def relax(self, edges: Edges, levels: Sequence[np.ndarray], arrival: np.ndarray) -> None:
+        """Set the ``arrival`` of each position to the last edge of the path that ends there."""
+        total = np.full(len(arrival), -inf)
+        for depth, level in enumerate(levels):
+            ends = edges.ends[level]
+            scores = self._scores[edges.ids[level]] + (total[edges.starts[level]] if depth else 0)
+            better = scores > total[ends]
+            total[ends[better]], arrival[ends[better]] = scores[better], level[better]
 
 
-class MergeOrderPath:
+class MergeOrder:
     """Relaxation for BPE models, whose scores are an order of merges and do not add up.
 
     Merging yields the one path on which every two neighbours, merged on their own, come out as
@@ -83,25 +58,32 @@ class MergeOrderPath:
     def __init__(self, scores: Mapping[int, float], surfaces: Sequence[bytes]):
         self._surfaces = {piece: surfaces[piece].decode() for piece in scores}
         self._scores = {self._surfaces[piece]: score for piece, score in scores.items()}
-        self._fitting: dict[int, bool] = {}
-
-    def relax(self, edges: Edges, size: int) -> tuple[list[int], list[int]]:
-        """For each position, the id and the start of the last piece of the path that ends there."""
-        last, origin, fitting = [-1] * (size + 1), [0] * (size + 1), self._fitting
-        for start, end, piece in edges:
-            if last[end] < 0:
-                pair = last[start] << 32 | piece
-                fits = fitting.get(pair)
-                if fits is None:
-                    if len(fitting) == _REMEMBERED_PAIRS:
-                        fitting.clear()
-                    fits = fitting[pair] = self._fit(last[start], piece)
-                if fits:
-                    last[end], origin[end] = piece, start
-        return last, origin
+
+    def relax(self, edges: Edges, levels: Sequence[np.ndarray], arrival: np.ndarray) -> None:
+        """Set the ``arrival`` of each position to the last edge of the path that ends there."""
+        for depth, level in enumerate(levels):
+            level = level[arrival[edges.ends[level]] < 0]
+            previous = edges.ids[arrival[edges.starts[level]]] if depth else -1
+            level = level[self._fitting(previous << 32 | edges.ids[level])]
+            arrival[edges.ends[level]] = level
+
+    @cached_property
+    def _verdicts(self) -> np.ndarray:
+        """A hash table of recent pairs, each doubled and with 1 added if it fits."""
+        return np.full(2**_REMEMBERED_PAIR_BITS, np.iinfo(np.int64).min)
+
+    def _fitting(self, pairs: np.ndarray) -> np.ndarray:
+        places = (pairs.view(np.uint64) * GOLDEN >> 64 - _REMEMBERED_PAIR_BITS).view(np.int64)
+        verdicts = self._verdicts[places]
+        unseen = np.flatnonzero(verdicts >> 1 != pairs)
+        if len(unseen):
+            distinct, which = np.unique(pairs[unseen], return_inverse=True)
+            fits = [self._fit(*divmod(pair, 2**32)) for pair in distinct.tolist()]
+            self._verdicts[places[unseen]] = verdicts[unseen] = (2 * distinct + fits)[which]
+        return verdicts & 1 == 1
 
     def _fit(self, left: int, right: int) -> bool:
-        """Whether the pair survives merging. Word starts and unknown characters merge with nothing."""
+        """Whether a pair survives merging. Neither a start nor an unknown character takes part."""
         pieces = [self._surfaces[piece] for piece in (left, right) if piece in self._surfaces]
         symbols = list("".join(pieces))
         while len(symbols) > 1:
@@ -111,3 +93,74 @@ class MergeOrderPath:
                 break
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         return symbols == pieces
+
+
+class Segmenter:
+    """Cuts text into ``pieces``, which are UTF-8 strings with their ids, by the given ``rule``."""
+
+    def __init__(self, pieces: Mapping[bytes, int], unknown: int, rule: BestScore | MergeOrder):
+        ordered = sorted(pieces)
+        self._width = max(8, max(map(len, ordered)) + 1)
+        self._lowest = np.array(ordered, f"S{self._width}")
+        self._highest = np.array([piece + _AFTER_ALL for piece in ordered], f"S{self._width}")
+        self._sizes = np.array([len(piece) for piece in ordered])
+        self._ids = np.array([pieces[piece] for piece in ordered])
+        self._unknown, self._rule = unknown, rule
+
+    def paths(self, text: bytes) -> Iterator[Edges]:
+        """The chosen edges, in order and some at a time. A character with no piece is unknown."""
+        data = np.frombuffer(text + SEPARATOR * self._width, np.uint8)
+        characters = np.flatnonzero(data[: len(text) + 1] & 0xC0 != 0x80)
+        span = SUFFIXES_PER_INDEX
+        while len(characters) > 1:
+            base = characters[0]
+            window = characters[: span + 1] - base
+            path = self._path(self._occurrences(data[base:], window), window[-1])
+            if len(path.ids):
+                yield Edges(path.starts + base, path.ends + base, path.ids)
+                characters = characters[np.searchsorted(window, path.ends[-1]) :]
+            span = SUFFIXES_PER_INDEX if len(path.ids) else 2 * span
+
+    def _occurrences(self, data: np.ndarray, characters: np.ndarray) -> Edges:
+        """All edges that start at one of the characters but the last, sorted by their start."""
+        starts, ends = characters[:-1], characters[1:]
+        # Suffixes need to be ordered only as deep as the longest piece. Ordering their first eight
+        # bytes as numbers leaves little for the slower comparison of strings.
+        rough = np.argsort(sliding_window_view(data, 8)[starts].view(">u8").ravel().astype("u8"))
+        suffixes = sliding_window_view(data, self._width)[starts[rough]].view(self._lowest.dtype)
+        fine = np.argsort(suffixes.ravel(), kind="stable")
+        suffix_array, suffixes = rough[fine], suffixes.ravel()[fine]
+
+        firsts = np.searchsorted(suffixes, self._lowest)
+        ranges = bounds_of(np.searchsorted(suffixes, self._highest) - firsts)
+        piece = owners_of(ranges)
+        at = suffix_array[firsts[piece] + positions_in(ranges)]
+        reach = starts[at] + self._sizes[piece]
+
+        unmatched = np.ones(len(starts), bool)
+        unmatched[at[reach == ends[at]]] = False
+        unknown = [starts[unmatched], ends[unmatched], np.full(unmatched.sum(), self._unknown)]
+        edges = np.hstack([[starts[at], reach, self._ids[piece]], unknown])
+        by_start = np.sort(edges[0] << 32 | np.arange(edges.shape[1])) & 0xFFFFFFFF
+        return Edges(*edges.take(by_start, axis=1))
+
+    def _path(self, edges: Edges, limit: int) -> Edges:
+        """The chosen edges of the stretches that end by ``limit``."""
+        reach = np.maximum.accumulate(edges.ends)
+        closing = np.flatnonzero(reach == np.append(edges.starts[1:], limit))
+        if not len(closing):
+            return Edges(*(column[:0] for column in edges))
+        stretches = np.insert(closing + 1, 0, 0)
+        openings = np.repeat(edges.starts[stretches[:-1]], np.diff(stretches))
+        depths = edges.starts[: len(openings)] - openings
+        by_depth = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
+        levels = np.split(by_depth, np.flatnonzero(np.diff(depths[by_depth])) + 1)
+
+        arrival = np.full(limit + 1, -1)
+        self._rule.relax(edges, levels, arrival)
+        chosen, positions = np.zeros(len(edges.ids), bool), reach[closing]
+        while len(positions):
+            last = arrival[positions]
+            chosen[last] = True
+            positions = edges.starts[last[depths[last] > 0]]
+        return Edges(*(column[chosen] for column in edges))

@@ -1,7 +1,6 @@
 """SentencePiece encoding and decoding of whole corpora, for BPE and unigram models."""
 
-from array import array
-from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +13,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from fleetgauge.llm.batches import Columns, with_results
 from fleetgauge.llm.corpus import read_texts, tokenizer_file
-from fleetgauge.llm.piece_lattice import SEPARATOR, BestScorePath, MergeOrderPath, PieceMatcher
+from fleetgauge.llm.piece_lattice import SEPARATOR, BestScore, MergeOrder, Segmenter
 from fleetgauge.llm.words import WordCache, Words, as_lists, bounds_of, from_bytes, to_bytes
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -44,14 +43,13 @@ class PieceCodec:
         self._surfaces = pa.array(surfaces, pa.large_binary())
         numbered = list(enumerate(model.pieces))
         self._unknown = trainer.unk_id
-        self._byte_ids = {surfaces[n][0]: n for n, piece in numbered if piece.type == _Piece.BYTE}
+        fallbacks = [n for n, piece in numbered if piece.type == _Piece.BYTE]
+        self._byte_ids = np.array(sorted(fallbacks, key=surfaces.__getitem__))
         scores = {n: piece.score for n, piece in numbered if piece.type == _Piece.NORMAL}
         self._within_words = all(b" " not in surfaces[n].lstrip(b" ") for n in scores)
-        self._matcher = PieceMatcher({surfaces[n]: n for n in scores}, self._unknown)
-        if trainer.model_type == TrainerSpec.BPE:
-            self._path = MergeOrderPath(scores, surfaces)
-        else:
-            self._path = BestScorePath(scores, self._unknown)
+        merges = trainer.model_type == TrainerSpec.BPE
+        rule = MergeOrder(scores, surfaces) if merges else BestScore(scores, len(surfaces))
+        self._segmenter = Segmenter({surfaces[n]: n for n in scores}, self._unknown, rule)
         self._cache = WordCache(self._encode_words)
 
     @staticmethod
@@ -94,23 +92,23 @@ class PieceCodec:
             texts = pa.array(map(self._normalizer.normalize, texts.to_pylist()), pa.string())
         return pc.replace_substring(texts, SPACE_MARK, " ")
 
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        text = SEPARATOR.join(words)
-        last, origin = self._path.relax(self._matcher.edges(text), len(text))
-        first = 0
-        for word in words:
-            ids, end = array("i"), first + len(word)
-            while end > first:
-                piece, start = last[end], origin[end]
-                if piece != self._unknown:
-                    ids.append(piece)
-                elif self._byte_ids:
-                    ids.extend(self._byte_ids[byte] for byte in reversed(text[start:end]))
-                elif not ids or ids[-1] != piece:
-                    ids.append(piece)
-                end = start
-            yield ids[::-1].tobytes()
-            first += len(word) + len(SEPARATOR)
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """The packed ids of each word, from one lattice over them all."""
+        text = SEPARATOR.join([b"", *words, b""])
+        data = np.frombuffer(text, np.uint8)
+        id_at, unknown = np.full(len(data), -1, np.int32), np.zeros(len(data), bool)
+        for starts, ends, ids in self._segmenter.paths(text):
+            id_at[starts] = ids
+            unknown[starts[0] : ends[-1]] = np.repeat(ids == self._unknown, ends - starts)
+        separators = np.flatnonzero(data == SEPARATOR[0])
+        id_at[separators], unknown[separators] = -1, False
+        if len(self._byte_ids):
+            id_at[unknown] = self._byte_ids[data[unknown]]
+        else:
+            id_at[1:][unknown[1:] & unknown[:-1]] = -1
+        places = np.flatnonzero(id_at >= 0)
+        packed, bounds = id_at[places].tobytes(), np.searchsorted(places, separators) * 4
+        return [packed[first:end] for first, end in pairwise(bounds.tolist())]
 
 
 def _shared_codec(rows: DataFrame, model_path: str | None) -> Broadcast:

@@ -15,22 +15,20 @@ import json
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import cached_property
 from itertools import accumulate, pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetgauge.folders import Folder
 from fleetgauge.llm.batches import Columns, map_partitions
-from fleetgauge.llm.corpus import SMALL_ROW_GROUPS, read_texts, tokenizer_file
+from fleetgauge.llm.corpus import SMALL_ROW_GROUPS, read_texts, stored, tokenizer_file
 from fleetgauge.llm.huffman import HuffmanCode
-from fleetgauge.llm.words import WordCache, Words, as_lists, bounds_of
+from fleetgauge.llm.words import WordCache, Words, as_lists, bounds_of, to_bytes
 from fleetgauge.runtime import output_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -40,62 +38,81 @@ _SEGMENTS = (
     "part int, offset long, doc_ids array<long>, lengths array<long>, checkpoints array<long>,"
     " bits binary"
 )
-_SPACING_PROBE = " It's  12 o'clock,\tand\n\nall is\r\nwell .\x0b(so\x0cfar) "
+_DIVIDER, _WORDS_PER_CALL = b" ~ ", 200
+_SPACING_PROBE = b" It's  12 o'clock,\tand\n\nall is\r\nwell .\x0b(so\x0cfar) "
 
 
 class _TextEncoder:
     """Turns batches of texts into ids, with ``end_id`` after each text."""
 
     def __init__(self, tokenizer_path: str, end_id: int):
-        self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
-        self._end_id = end_id
-        self._cache = WordCache(self._encode_each)
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
+        self._tokenizer, self._end_id = Tokenizer.from_file(tokenizer_path), end_id
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self.id_type = np.min_scalar_type(max(end_id, *self._tokenizer.get_vocab().values()))
+        self._by_word = self._drops_white_space()
+        self._cache = WordCache(self._encode_words if self._by_word else self._encode_each)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text, packed as ``id_type``."""
+        if self._by_word:
+            passages = Words.split(texts)
+        else:
+            passages = Words.of(texts.fill_null(""), np.arange(len(texts) + 1))
+        ids, bounds = self._cache.expand(passages)
+        ids = np.insert(ids.astype(self.id_type), bounds[1:], self._end_id)
+        return [ids[a:b].tobytes() for a, b in pairwise(bounds + np.arange(len(bounds)))]
+
     def _drops_white_space(self) -> bool:
         """Whether a text's ids are those of its words, so that each word is tokenized only once."""
         added = self._tokenizer.get_added_tokens_decoder().values()
-        probe = _SPACING_PROBE.encode()
-        whole, *words = self._encode_each([probe, *probe.split()])
+        whole, *words = self._encode_each([_SPACING_PROBE, *_SPACING_PROBE.split()])
         return whole == b"".join(words) and all([t.content] == t.content.split() for t in added)
 
     def _encode_each(self, passages: list[bytes]) -> Iterator[bytes]:
         for passage in passages:
             text = passage.decode(errors="replace")
-            yield array("i", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            yield array("i", encoding.ids).tobytes()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts one after another, and how many each text has."""
-        if self._drops_white_space:
-            passages = Words.split(texts)
-        else:
-            passages = Words.of(texts.fill_null(""), np.arange(len(texts) + 1))
-        ids, bounds = self._cache.expand(passages)
-        return np.insert(ids, bounds[1:], self._end_id), np.diff(bounds) + 1
+    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """As ``_encode_each``, but in few calls, with a divider after each word to find its ids."""
+        (divider,) = self._encode_each([_DIVIDER])
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL]
+            (together,) = self._encode_each([_DIVIDER.join(some)])
+            parts = together.split(divider)
+            sound = len(parts) == len(some) and not any(len(part) % 4 for part in parts)
+            yield from parts if sound else self._encode_each(some)
 
 
-def _id_counts(texts: DataFrame, encoder: Broadcast) -> dict[int, int]:
+def _id_counts(tokenized: DataFrame, id_type: np.dtype) -> dict[int, int]:
     """How often each id occurs in all texts. A task hands on one count per id of the vocabulary."""
 
     def count(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts = np.zeros(0, np.int64)
         for piece in pieces:
-            more = np.bincount(encoder.value.encode(piece["text"])[0], minlength=len(counts))
+            more = np.bincount(to_bytes(piece["ids"])[0].view(id_type), minlength=len(counts))
             more[: len(counts)] += counts
             counts = more
         yield {"id": np.flatnonzero(counts), "count": counts[counts > 0]}
 
-    partial = map_partitions(texts.select("text"), count, "id long, count long")
+    partial = map_partitions(tokenized.select("ids"), count, "id long, count long", sized_by="ids")
     return dict(partial.groupBy("id").sum("count").collect())
 
 
+def _tokenized(docs: DataFrame, encoder: _TextEncoder) -> DataFrame:
+    """Each ``doc_id`` with its packed ``ids``, stored so that they can be counted and then coded."""
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+
+    def tokenize(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for piece in pieces:
+            yield {"doc_id": piece["doc_id"], "ids": shared.value.encode(piece["text"])}
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return stored(map_partitions(texts, tokenize, "doc_id long, ids binary"))
+
+
 def write_token_files(
     docs: DataFrame,
     path: str,
@@ -106,36 +123,37 @@ def write_token_files(
 ) -> None:
     """Tokenize ``docs`` with a ``tokenizers`` file, and store the ids in the new folder ``path``.
 
-    The texts are read twice: to count the ids of the whole corpus for the code, and after one
-    shuffle into ranges of ``doc_id``, to write them. No code is longer than ``max_bits``.
+    Texts are tokenized once, where they are read. Their ids are counted over the whole corpus for
+    a code of at most ``max_bits`` bits, and shuffled once, into ranges of ``doc_id``.
 
     Every row is stored whole, with ``end_id`` after it, so a null or empty text is just that id.
-    Repeated rows are all stored. Null ids come last, and equal ids in the order of their texts.
+    Repeated rows are all stored. Null ids come last, and equal ids are ordered by their tokens.
     Other columns are ignored. No rows give a folder that reads as no rows.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    encoder = spark.sparkContext.broadcast(_TextEncoder(tokenizer_path, end_id))
-    code = HuffmanCode.from_counts(_id_counts(texts, encoder), max_bits, block_size)
+    encoder = _TextEncoder(tokenizer_path, end_id)
+    tokenized, id_type = _tokenized(docs, encoder), encoder.id_type
+    code = HuffmanCode.from_counts(_id_counts(tokenized, id_type), max_bits, block_size)
 
     def compress(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         offset = 0
         for piece in pieces:
-            ids, lengths = encoder.value.encode(piece["text"])
+            packed, bounds = to_bytes(piece["ids"])
+            ids = packed.view(id_type)
             bits, checkpoints = code.encode(ids)
             yield {
                 "part": [TaskContext.get().partitionId()],
                 "offset": [offset],
                 "doc_ids": [piece["doc_id"].to_pylist()],
-                "lengths": [lengths],
+                "lengths": [np.diff(bounds) // id_type.itemsize],
                 "checkpoints": [checkpoints],
                 "bits": [bits],
             }
             offset += len(ids)
 
     by_id = F.asc_nulls_last("doc_id")
-    ordered = texts.repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
-    segments = map_partitions(ordered, compress, _SEGMENTS)
+    ordered = tokenized.repartitionByRange(by_id).sortWithinPartitions(by_id, "ids")
+    segments = map_partitions(ordered, compress, _SEGMENTS, sized_by="ids")
     segments.write.options(**SMALL_ROW_GROUPS).parquet(f"{path}/segments", compression="none")
 
     documents = _segments(spark, path).select("part", F.explode("lengths").alias("length"))

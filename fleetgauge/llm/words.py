@@ -14,8 +14,7 @@ from xxhash import xxh3_64_intdigest
 GOLDEN = 0x9E3779B97F4A7C15
 _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
-_CACHE_BYTES = 128 * 2**20
-_CACHE_ENTRY_BYTES = 130
+CACHE_BYTES = 80 * 2**20
 
 
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -98,7 +97,11 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word that is the same in every batch."""
-        return np.fromiter(map(xxh3_64_intdigest, self.spellings()), np.uint64)[self.codes]
+        return _hash_each(self.spellings())[self.codes]
+
+
+def _hash_each(spellings: np.ndarray) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)
 
 
 class WordCache:
@@ -109,19 +112,35 @@ class WordCache:
 
     def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]]):
         self._compute = compute
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words = self._values = pa.array([], pa.binary())
+        # The words' hashes in ascending order, each with the place of its word and value.
+        self._hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
 
     def expand(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The integers of all words one after another, and the bounds of each text in them."""
-        if self._bytes > _CACHE_BYTES:
-            self._known, self._bytes = {}, 0
+        held = (self._words, self._values, self._hashes, self._places)
+        if sum(part.nbytes for part in held) > CACHE_BYTES:
+            self._forget()
         spellings = words.spellings()
-        packed = list(map(self._known.get, spellings))
-        unseen = [code for code, value in enumerate(packed) if value is None]
-        new_words = spellings[unseen].tolist()
-        for code, word, value in zip(unseen, new_words, self._compute(new_words), strict=True):
-            packed[code] = self._known[word] = value
-            self._bytes += len(word) + len(value) + _CACHE_ENTRY_BYTES
-        data, word_bounds = to_bytes(pa.array(packed, pa.large_binary()).take(words.codes))
+        hashes = _hash_each(spellings)
+        by_hash = np.argsort(hashes)
+        vocabulary = words.vocabulary.cast(pa.binary()).take(by_hash)
+        ranks = np.searchsorted(self._hashes, hashes[by_hash])
+        places, unseen = np.empty(len(hashes), np.int32), np.arange(len(hashes))
+        if len(self._words):
+            places[by_hash] = nearest = self._places.take(ranks, mode="clip")
+            unseen = np.flatnonzero(pc.not_equal(self._words.take(nearest), vocabulary))
+
+        codes = by_hash[unseen]
+        places[codes] = len(self._words) + np.arange(len(codes))
+        values = pa.array(list(self._compute(spellings[codes].tolist())), pa.binary())
+        self._words = pa.concat_arrays([self._words, vocabulary.take(unseen)])
+        self._values = pa.concat_arrays([self._values, values])
+        self._hashes = np.insert(self._hashes, ranks[unseen], hashes[codes])
+        self._places = np.insert(self._places, ranks[unseen], places[codes])
+
+        data, word_bounds = to_bytes(self._values.take(places).take(words.codes))
         return data.view(np.int32), word_bounds[words.bounds] // 4
