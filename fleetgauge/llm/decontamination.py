@@ -156,7 +156,7 @@ def _with_findings(
         passes.append(spare_name(docs, f"evidence_{len(passes)}"))
         # Storing the previous pass keeps a task from holding two automata.
         docs = _scan(stored(docs) if passes[1:] else docs, _Scanner(items, limits), passes[-1])
-    return with_fields(docs, record({name: _combined(F.array(*passes))})).drop(*passes)
+    return docs.withColumn(name, _combined(F.array(*passes))).drop(*passes)
 
 
 def find_contamination(

@@ -6,6 +6,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.llm.corpus import spare_name
+
 _RUN_LENGTH = 256
 
 
@@ -23,13 +25,11 @@ def record(fields: Mapping[str, Column]) -> Column:
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a costly ``struct`` as columns, in place of any with the same names.
-
-    The struct is computed once per row, also when the result is filtered on one of its fields.
-    """
-    fields = F.inline(F.array(struct))
-    kept = rows.drop(*rows.select(fields).columns).columns
-    return rows.select(*(f"`{name.replace('`', '``')}`" for name in kept), fields)
+    """Add the fields of a costly ``struct``, computed once, in place of columns with their names."""
+    name = spare_name(rows, "fields")
+    computed = rows.withColumn(name, struct)
+    fields = computed.schema[name].dataType.names
+    return computed.drop(*fields).select("*", f"{name}.*").drop(name)
 
 
 def integer_table(values: Sequence[int]) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.corpus import read_texts, text_or_empty
-from fleetgauge.llm.expressions import integer_table, let, record, totals_before, with_fields
+from fleetgauge.llm.expressions import integer_table, let, record, totals_before
 
 # The characters of keys and identifiers. Symbol 0 stands for the start and for any other character.
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
@@ -182,7 +182,7 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float = 0.5)
         F.sort_array(F.concat(*known, unknown)),
         lambda match: record({name: match[name] for name in ("kind", "start", "end")}),
     )
-    return with_fields(docs, record({"secrets": spans}))
+    return docs.withColumn("secrets", spans)
 
 
 def document_secrets(spark: SparkSession, data_dir: str, *, max_phrases: int = 20_000) -> DataFrame:
