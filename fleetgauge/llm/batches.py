@@ -85,7 +85,7 @@ def map_partitions(
 def with_results(
     rows: DataFrame, function: Callable[[pa.Array], Columns], results: str, source: str = "text"
 ) -> DataFrame:
-    """Add the columns ``results`` that ``function`` computes from ``source``, replacing namesakes."""
+    """Add, or replace, the columns ``results`` that ``function`` computes from ``source``."""
     added = StructType.fromDDL(results)
     schema = StructType([*rows.drop(*added.names).schema, *added])
 

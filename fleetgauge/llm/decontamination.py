@@ -31,7 +31,7 @@ _EVIDENCE = (
 
 @dataclass(frozen=True)
 class Limits:
-    """A passage is a leak once it has ``words`` words or the share ``item_coverage`` of its item."""
+    """A passage is a leak from ``words`` words on, or the share ``item_coverage`` of its item."""
 
     words: int = 10
     item_coverage: float = 1.0
@@ -100,7 +100,8 @@ class _Scanner:
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, str]]]:
     """The distinct items, fetched in one or more blocks that are measured first."""
-    items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text").distinct()
+    named = benchmark.select(F.col("item_id").cast("string"), "text")
+    items = named.dropna(subset="text").distinct()
     bucket = F.pmod(F.xxhash64("item_id", "text"), F.lit(_BUCKETS))
     first = filled = 0
     for number, size in sorted(items.groupBy(bucket).agg(F.sum(F.octet_length("text"))).collect()):

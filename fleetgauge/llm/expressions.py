@@ -25,7 +25,7 @@ def record(fields: Mapping[str, Column]) -> Column:
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a costly ``struct``, computed once, in place of columns with their names."""
+    """Add, or replace, a column for each field of a costly ``struct``, which is computed once."""
     name = spare_name(rows, "fields")
     computed = rows.withColumn(name, struct)
     fields = computed.schema[name].dataType.names

@@ -75,11 +75,12 @@ class HuffmanCode:
 
     @cached_property
     def _table(self) -> np.ndarray:
-        """For each pattern of bits, the id that it begins with, times 32, plus that code's length."""
-        return np.repeat(self._coded << 5 | self.lengths[self._coded], self._patterns).astype(np.int32)
+        """For each pattern of bits, 32 times the id that it begins with plus its code's length."""
+        entries = self._coded << 5 | self.lengths[self._coded]
+        return np.repeat(entries.astype(np.int32), self._patterns)
 
     def decode(self, bits: bytes, checkpoints: np.ndarray, count: int) -> np.ndarray:
-        """The first ``count`` ids of the blocks that begin at ``checkpoints``, decoded side by side."""
+        """The first ``count`` ids of the blocks at ``checkpoints``, decoded side by side."""
         # A short last block runs on into the padding.
         words = np.frombuffer(bits + bytes(4 * self.block_size + 4), ">u4").astype(np.uint64)
         windows = words[:-1] << 32 | words[1:]

@@ -90,7 +90,7 @@ class LineSimilarity:
 
 
 def normalised_words(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words in lower case, without punctuation and with 0 for digits; their bounds."""
+    """Hashes and bounds of the words in lower case, without punctuation and with 0 for digits."""
     words = Words.split(lines)
     bare = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM\pN]+", "")
     words = words.respelled(pc.replace_substring_regex(bare, "[1-9]", "0"))
@@ -115,7 +115,7 @@ def _block(features: np.ndarray, bounds: np.ndarray, block: int) -> np.ndarray:
 
 
 def _count_ones(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Per run and bit, how many hashes have it set. Each byte of a sum counts one bit, up to 255."""
+    """Per run and bit, how many hashes have it set. A byte of a sum counts one bit, up to 255."""
     cuts = np.union1d(bounds, np.arange(0, len(hashes), 255))
     sums = [
         np.add.reduceat(hashes >> shift & _LOW_BIT_OF_EACH_BYTE, cuts[:-1])
@@ -195,9 +195,8 @@ def _surplus_lines(docs: DataFrame, similarity: LineSimilarity, slice_bytes: int
     memberships = occurrences.select(F.explode("buckets").alias("bucket"), "node")
     linked = linked_groups(memberships, texts_of, similarity, slice_bytes)
     repeated = places.groupBy("node").count().where(F.col("count") > 1)
-    contested = materialize(
-        repeated.join(linked, "node", "full").select("node", F.coalesce("group", "node").alias("group"))
-    )
+    group = F.coalesce("group", "node").alias("group")
+    contested = materialize(repeated.join(linked, "node", "full").select("node", group))
     firsts = first_places(contested).join(contested, "node")
     keepers = firsts.groupBy("group").agg(F.min("place").alias("keeper"))
     return (
@@ -213,7 +212,9 @@ def _wanted_lines(lines: Column) -> Column:
     return F.transform("wanted", lambda each: record({"node": each.node, "text": lines[each.line]}))
 
 
-def _shortened(docs: DataFrame, similarity: LineSimilarity, slice_bytes: int, count: str) -> DataFrame:
+def _shortened(
+    docs: DataFrame, similarity: LineSimilarity, slice_bytes: int, count: str
+) -> DataFrame:
     """``docs`` without their surplus lines, and with the number of those in column ``count``."""
     key, lost = spare_name(docs, "document"), spare_name(docs, "lines")
 

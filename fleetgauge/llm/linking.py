@@ -52,7 +52,9 @@ def linked_groups(
     ``memberships`` has the integers ``bucket`` and ``node``, and is read twice. ``texts_of`` is
     given the nodes that share a bucket and returns each ``node`` with its ``text``.
     """
-    spans = memberships.groupBy("bucket").agg(F.min("node").alias("anchor"), F.max("node").alias("last"))
+    spans = memberships.groupBy("bucket").agg(
+        F.min("node").alias("anchor"), F.max("node").alias("last")
+    )
     shared = materialize(spans.where(F.col("anchor") < F.col("last")).drop("last"))
     in_shared = narrowed(memberships, shared, "bucket").join(shared, "bucket")
     neighbours = materialize(in_shared.select("anchor", "node").distinct())
@@ -102,7 +104,9 @@ def _remaining_tiles(members: DataFrame, links: DataFrame) -> DataFrame:
     own = F.when(inside, F.col("outer") + _slice_among("inner")).otherwise(_slice_among("outer"))
     partners = F.sequence(F.lit(0), F.when(inside, F.col("outer")).otherwise(slices) - 1)
     tiles = F.transform(
-        F.array_remove(partners, own), lambda other: F.least(own, other) * slices + F.greatest(own, other)
+        F.array_remove(
+            partners, own
+        ), lambda other: F.least(own, other) * slices + F.greatest(own, other)
     )
     laid_out = grouped.join(materialize(layouts.where(F.col("outer") > 0)), "anchor")
     return laid_out.select("anchor", F.explode(tiles).alias("tile"), "node", "group")

@@ -146,7 +146,7 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
 def quality_verdict(
     rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS
 ) -> Column:
-    """A struct of the ``text`` column's ``COUNTS``, its ``failed_rules`` and whether it is ``kept``."""
+    """A struct of the text's ``COUNTS``, its ``failed_rules`` and whether it is ``kept``."""
 
     def judge(counts: Column) -> Column:
         names = [F.when(rule.broken_by(counts), rule.measure) for rule in rules]

@@ -152,6 +152,8 @@ def decode_pieces(encoded: DataFrame, model_path: str | None = None) -> DataFram
     )
 
 
-def document_pieces(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
+def document_pieces(
+    spark: SparkSession, data_dir: str, *, model_path: str | None = None
+) -> DataFrame:
     """Each document as SentencePiece ids, checked by decoding them again."""
     return encode_pieces(read_texts(spark, data_dir), model_path).drop("text")

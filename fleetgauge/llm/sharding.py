@@ -97,7 +97,7 @@ def balance(
 def _best_move(
     held: list[list[tuple[int, int]]], loads: list[int], slack: float
 ) -> tuple[int, int, int] | None:
-    """The heaviest shard with a slot that narrows its gap to the lightest, that slot, the lightest."""
+    """The heaviest shard that gains by a move, the place of its slot, and the lightest shard."""
     target, *sources = sorted(range(len(loads)), key=loads.__getitem__)
     for source in reversed(sources):
         gap, slots = loads[source] - loads[target], held[source]
@@ -170,7 +170,7 @@ def assign_shards(
 
 
 def write_shards(placed: DataFrame, path: str) -> DataFrame:
-    """Store the result of ``assign_shards`` as one new folder per shard, and return it as stored."""
+    """Store the result of ``assign_shards`` as a new folder per shard, and read it back."""
     placed.write.options(**SMALL_ROW_GROUPS).parquet(path, partitionBy="shard", compression="zstd")
     return placed.sparkSession.read.schema(placed.schema).parquet(path)
 

@@ -102,7 +102,7 @@ def _id_counts(tokenized: DataFrame, id_type: np.dtype) -> dict[int, int]:
 
 
 def _tokenized(docs: DataFrame, encoder: _TextEncoder) -> DataFrame:
-    """Each ``doc_id`` with its packed ``ids``, stored so that they can be counted and then coded."""
+    """Each ``doc_id`` with its packed ``ids``, stored to be counted and then coded."""
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
     def tokenize(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

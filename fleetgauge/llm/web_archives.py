@@ -65,12 +65,12 @@ def _records(files: DataFrame, read: Callable[[str, bytes], Iterator[Record]]) -
 
 
 def arc_records(files: DataFrame) -> DataFrame:
-    """A row for each ``Record`` of ARC ``files`` (``path``, ``content``), with ``payload_bytes``."""
+    """Each ``Record`` of ARC ``files`` (``path``, ``content``), with ``payload_bytes``."""
     return _records(files, read_arc)
 
 
 def warc_records(files: DataFrame) -> DataFrame:
-    """A row for each ``Record`` of WARC ``files`` (``path``, ``content``), with ``payload_bytes``."""
+    """Each ``Record`` of WARC ``files`` (``path``, ``content``), with ``payload_bytes``."""
     return _records(files, read_warc)
 
 
@@ -95,7 +95,8 @@ def _archives(records: DataFrame, archive_bytes: int, level: int) -> DataFrame:
 
     def dated_members(pieces: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
         for piece in pieces:
-            for *fields, original in zip(*(c.to_numpy(zero_copy_only=False) for c in piece.columns)):
+            columns = (column.to_numpy(zero_copy_only=False) for column in piece.columns)
+            for *fields, original in zip(*columns):
                 record = Record(*fields)
                 yield record.date, member(_as_stored(record, original))
 
@@ -182,7 +183,8 @@ def capture_index(records: DataFrame) -> DataFrame:
     ``target_uri``, ``date`` and ``head``; both are null if the response is not among the records.
     """
     is_response = F.col("record_type") == "response"
-    captures = materialize(records.where(is_response | (F.col("record_type") == "revisit")).drop("payload"))
+    is_capture = F.col("record_type").isin("response", "revisit")
+    captures = materialize(records.where(is_capture).drop("payload"))
     responses = captures.where(is_response)
     originals = responses.dropDuplicates(["record_id"]).select(
         F.col("record_id").alias("refers_to"),

@@ -63,7 +63,9 @@ def frame(spark: SparkSession, rows: Iterable[tuple], key: str = "doc_id") -> Da
     return spark.createDataFrame(_table(rows, key)).repartition(3)
 
 
-def write_corpus(folder: object, documents: Iterable[tuple], benchmark: Iterable[tuple] = ()) -> str:
+def write_corpus(
+    folder: object, documents: Iterable[tuple], benchmark: Iterable[tuple] = ()
+) -> str:
     """Store pairs of an id and a text as the tables of a corpus, and return its folder."""
     pq.write_table(_table(documents, "doc_id"), f"{folder}/documents.parquet")
     pq.write_table(_table(benchmark, "item_id"), f"{folder}/benchmark.parquet")
@@ -72,7 +74,9 @@ def write_corpus(folder: object, documents: Iterable[tuple], benchmark: Iterable
 
 def sample_rows(data_dir: str, table: str = "documents") -> list[tuple]:
     """The first two columns of a table."""
-    return [tuple(row.values())[:2] for row in pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()]
+    return [
+        tuple(row.values())[:2] for row in pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+    ]
 
 
 def sql_rows(data_dir: str, sql: str) -> list[tuple]:

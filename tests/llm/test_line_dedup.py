@@ -60,7 +60,8 @@ def test_groups_equal_those_of_all_pairs(spark):
     links = [
         (a, b)
         for a, b in combinations(range(len(lines)), 2)
-        if (blocks[a] == blocks[b]).any() and table_distance(lines[a].split(), lines[b].split()) <= 3
+        if (blocks[a] == blocks[b]).any()
+        and table_distance(lines[a].split(), lines[b].split()) <= 3
     ]
     first = least_reachable(range(len(lines)), links)
     docs = frame(spark, [(i, "\n".join(lines[i : i + 3])) for i in range(0, 240, 3)])

@@ -40,14 +40,24 @@ def exact_groups(rows):
         for shingle in found:
             holders[shingle].append(doc_id)
     pairs = {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}
-    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
-    return [(i, len(sets[i]), least, i == least) for i, least in least_reachable(sets, links).items()]
+    links = [
+        (a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
+    ]
+    return [
+        (i, len(sets[i]), least, i == least) for i, least in least_reachable(sets, links).items()
+    ]
 
 
 def test_sample_and_odd_texts_equal_brute_force(spark, sample_dir, tmp_path):
     words = [f"w{i}" for i in range(104)]
     on_threshold = [" ".join(words), " ".join(words[:79]), " ".join(words[26:])]
-    short = ["two words", "Ä b", "ä B", "same same same same same", edited(ODD_TEXTS[-1], 5, 29_999)]
+    short = [
+        "two words",
+        "Ä b",
+        "ä B",
+        "same same same same same",
+        edited(ODD_TEXTS[-1], 5, 29_999),
+    ]
     rows = [*sample_rows(sample_dir), *enumerate([*ODD_TEXTS, *on_threshold, *short], start=-50)]
     assert_rows(near_duplicate_groups(spark, write_corpus(tmp_path, rows)), exact_groups(rows))
 
@@ -64,10 +74,19 @@ def test_hot_groups_and_shared_passages_equal_brute_force(spark):
 def test_repeated_rows_and_null_ids(spark):
     text, other = prose(1, 80), prose(2, 80)
     rows = [(3, text), (3, text), (None, text), (4, edited(text, 0)), (4, other), (None, None)]
-    expected = [(3, 3, True)] * 2 + [(None, 3, False), (4, 3, False), (4, 4, True), (None, None, True)]
-    assert_rows(group_near_duplicates(frame(spark, rows)), expected, "doc_id", "component_id", "kept")
-
-    docs = frame(spark, rows).withColumns({name: F.lit(0) for name in ("document", "leader", "node")})
+    expected = [(3, 3, True)] * 2 + [
+        (None, 3, False),
+        (4, 3, False),
+        (4, 4, True),
+        (None, None, True),
+    ]
+    assert_rows(
+        group_near_duplicates(frame(spark, rows)), expected, "doc_id", "component_id", "kept"
+    )
+
+    docs = frame(spark, rows).withColumns(
+        {name: F.lit(0) for name in ("document", "leader", "node")}
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(kept, [(*row, 0, 0, 0) for row in [(3, text), (4, other), (None, None)]])
@@ -94,7 +113,9 @@ def test_estimates_are_unbiased_and_vary_less_than_those_of_plain_min_hash():
     pairs, size = 2000, 128
     union = np.random.default_rng(5).integers(2**64, size=(pairs, 40), dtype=np.uint64)
     bounds = np.arange(pairs + 1) * 30
-    one, other = (super_min_hash(part.ravel(), bounds, size) for part in (union[:, :30], union[:, 10:]))
+    one, other = (
+        super_min_hash(part.ravel(), bounds, size) for part in (union[:, :30], union[:, 10:])
+    )
     estimates = (one == other).mean(axis=1)
     assert abs(estimates.mean() - 0.5) < 0.005
     assert estimates.var() < 0.65 * 0.25 / size

@@ -64,7 +64,9 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
 
 def test_a_measure_on_its_bound_passes(spark):
     docs = frame(spark, [(1, "a b c # #"), (2, "a b # # #"), (3, None)])
-    assert_rows(drop_low_quality(docs, [Rule("symbols_per_word", most=0.4)]), [(1,), (3,)], "doc_id")
+    assert_rows(
+        drop_low_quality(docs, [Rule("symbols_per_word", most=0.4)]), [(1,), (3,)], "doc_id"
+    )
     with pytest.raises(ValueError, match="none of"):
         Rule("charm")
 

@@ -17,8 +17,12 @@ from fleetgauge.llm.secret_scan import (
 from tests.comparison import assert_rows
 from tests.llm.samples import frame, odd_rows, prose, runs_without_python, sample_rows, write_corpus
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-KINDS = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
+KINDS = [
+    ("assign", ASSIGNMENT, 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 TEXTS = [
     '😀 é "API_KEY" : \'made.up=\' and Token=short',
     "token=" + "ab" * 12 + " " + "c" * 23 + " G" + "0" * 24,

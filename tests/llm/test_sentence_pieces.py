@@ -38,7 +38,9 @@ def jumbles(library, count):
 def test_ids_equal_the_librarys(spark, sample_dir, tmp_path, library):
     rows = [*odd_rows(), (200, "a ▁ b"), *sample_rows(sample_dir)]
     ids = [library.encode(text or "") for _, text in rows]
-    expected = [(i, found, len(found), "▁" not in (text or "")) for (i, text), found in zip(rows, ids)]
+    expected = [
+        (i, found, len(found), "▁" not in (text or "")) for (i, text), found in zip(rows, ids)
+    ]
     assert_rows(document_pieces(spark, write_corpus(tmp_path, rows)), expected)
 
 
@@ -47,13 +49,16 @@ def test_small_indexes_and_caches_change_nothing(library, monkeypatch):
     monkeypatch.setattr(words, "CACHE_BYTES", 100_000)
     codec, texts = PieceCodec(tokenizer_file(MODEL_FILE)), [*jumbles(library, 3000), "a" * 9000]
     for batch in (texts[:500], texts[:900], texts, texts[:10], [""], []):
-        assert codec.encode(pa.array(batch, pa.string())).to_pylist() == list(map(library.encode, batch))
+        encoded = codec.encode(pa.array(batch, pa.string()))
+        assert encoded.to_pylist() == list(map(library.encode, batch))
 
 
 @pytest.mark.parametrize("plain", [True, False])
 def test_unigram_models_take_the_best_scoring_path(library, tmp_path, plain):
     # The same pieces with made-up scores that add up exactly.
-    model, draw = ModelProto.FromString(Path(tokenizer_file(MODEL_FILE)).read_bytes()), random.Random(2)
+    model, draw = ModelProto.FromString(
+        Path(tokenizer_file(MODEL_FILE)).read_bytes()
+    ), random.Random(2)
     model.trainer_spec.model_type = TrainerSpec.UNIGRAM
     for piece in model.pieces[259:]:
         piece.score = -draw.randint(8, 60) / 4
@@ -78,7 +83,13 @@ def test_decoding_restores_texts_and_other_columns_pass_through(spark):
 
 def test_decoding_odd_ids(spark, library):
     word = library.encode("word")
-    rows = [(0, None), (1, []), (2, [1, *word, 2]), (3, [*word, None, 99_999, -1]), (4, [*word, 258])]
+    rows = [
+        (0, None),
+        (1, []),
+        (2, [1, *word, 2]),
+        (3, [*word, None, 99_999, -1]),
+        (4, [*word, 258]),
+    ]
     decoded = decode_pieces(spark.createDataFrame(rows, "doc_id long, token_ids array<int>"))
     expected = ["", "", "word", "word" + " ⁇ " * 3, "word�"]
     assert_rows(decoded, list(enumerate(expected)), "doc_id", "text")

@@ -76,8 +76,12 @@ def test_rebalancing_moves_about_one_share(shards):
 
 def test_clashing_columns_are_replaced_and_others_pass_through(spark, tmp_path):
     extra = {name: F.lit("mine") for name in ("Shard", "cell", "rows", "bytes")}
-    placed = assign_shards(frame(spark, [(1, "a")]).withColumns(extra), 1, SlotMaps(spark, tmp_path))
-    assert_rows(placed, [(0, 0, "mine", "mine", "mine")], "shard", "position", "cell", "rows", "bytes")
+    placed = assign_shards(
+        frame(spark, [(1, "a")]).withColumns(extra), 1, SlotMaps(spark, tmp_path)
+    )
+    assert_rows(
+        placed, [(0, 0, "mine", "mine", "mine")], "shard", "position", "cell", "rows", "bytes"
+    )
 
 
 def test_no_documents(spark, tmp_path):

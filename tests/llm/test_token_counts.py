@@ -30,10 +30,13 @@ def greedy_model(pieces):
 def test_the_automaton_counts_what_greedy_matching_cuts(seed):
     draw = random.Random(seed)
     pieces = {
-        draw.choice(["", "##"]) + "".join(draw.choices("ab", k=draw.randint(1, 5))) for _ in range(24)
+        draw.choice(["", "##"]) + "".join(
+            draw.choices("ab", k=draw.randint(1, 5))
+        ) for _ in range(24)
     }
     counter, model = LongestMatchCounter(pieces), greedy_model(pieces)
-    for word in ("".join(letters) for size in range(1, 10) for letters in product("ab", repeat=size)):
+    words = ["".join(letters) for size in range(1, 10) for letters in product("ab", repeat=size)]
+    for word in words:
         assert counter.pieces_in(word) == sum(token.id > 0 for token in model.tokenize(word))
 
 
@@ -49,7 +52,9 @@ def test_counts_equal_the_tokenizers(spark, sample_dir, tmp_path):
 def test_a_vocabulary_file_and_clashing_columns(spark, tmp_path):
     path = tmp_path / "vocab.txt"
     path.write_text("un\n##aff\n##able\n,\n")
-    docs = frame(spark, [(1, "unaffable, unfit")]).withColumns({"N_Tokens": F.lit("x"), "y": F.lit(1)})
+    docs = frame(spark, [(1, "unaffable, unfit")]).withColumns(
+        {"N_Tokens": F.lit("x"), "y": F.lit(1)}
+    )
     counted = count_tokens(docs, read_word_pieces(str(path)))
     assert_rows(counted, [(3, 5, 1, 1)], "n_words", "n_tokens", "n_unknown", "y")
 

@@ -21,7 +21,9 @@ from tests.llm.samples import frame, odd_rows, sample_rows, write_corpus
 
 
 @pytest.mark.parametrize("max_bits", [3, 4, 5])
-@pytest.mark.parametrize("counts", [[1, 1, 2, 3, 5, 80], [7] * 6, [40, 1, 20, 2, 9, 4], [3, 9], [5]])
+@pytest.mark.parametrize(
+    "counts", [[1, 1, 2, 3, 5, 80], [7] * 6, [40, 1, 20, 2, 9, 4], [3, 9], [5]]
+)
 def test_code_lengths_are_the_best_within_the_limit(counts, max_bits):
     codes = product(range(1, max_bits + 1), repeat=len(counts))
     best = min(np.dot(counts, code) for code in codes if sum(0.5**bits for bits in code) <= 1)
@@ -38,7 +40,9 @@ def test_codes_are_canonical():
 
 def test_blocks_decode_on_their_own():
     ids = np.random.default_rng(1).zipf(1.3, 10_007) % 3000
-    code = HuffmanCode.from_counts(dict(zip(*np.unique(ids, return_counts=True))), 11, block_size=100)
+    code = HuffmanCode.from_counts(
+        dict(zip(*np.unique(ids, return_counts=True))), 11, block_size=100
+    )
     bits, checkpoints = code.encode(ids)
     assert (code.decode(bits, checkpoints, len(ids)) == ids).all()
     assert (code.decode(bits, checkpoints[42:43], 100) == ids[4200:4300]).all()
@@ -68,12 +72,15 @@ def test_odd_rows_come_back_in_order_from_several_parts(spark, tmp_path, configu
     docs = frame(spark, odd_rows()).withColumns({"ids": F.lit("x"), "part": F.lit("y")})
     write_token_files(docs, str(tmp_path), tokenizer_file(name), end_id=70_000)
     stored = read_token_files(spark, str(tmp_path))
-    expected = [(i, [*tokenizer.encode(t or "", add_special_tokens=False).ids, 70_000]) for i, t in odd_rows()]
+    expected = [
+        (i, [*tokenizer.encode(t or "", add_special_tokens=False).ids, 70_000])
+        for i, t in odd_rows()
+    ]
     assert_rows(stored, expected, "doc_id", "token_ids")
 
-    rows = stored.orderBy("start").collect()
-    assert [row.start for row in rows] == np.cumsum([0] + [row.n_tokens for row in rows[:-1]]).tolist()
-    assert [row.doc_id for row in rows] == sorted(i for i, _ in odd_rows() if i is not None) + [None] * 2
+    ids, starts, sizes, *_ = zip(*stored.orderBy("start").collect())
+    assert starts == tuple(np.cumsum([0, *sizes[:-1]]))
+    assert ids == (*sorted(ids[:-2]), None, None)
     assert len(list(tmp_path.glob("segments/*.parquet"))) > 1
 
 

@@ -15,7 +15,7 @@ from tests.comparison import assert_rows
 
 HEAD = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
 # A payload that looks like the end of one record and the start of another, in both formats.
-DECEPTIVE = b"\r\n\r\nWARC/1.1\r\n\nhttp://x.test/ 1.2.3.4 19990101000000 text/html 3\nabc\n\xff\x00"
+DECEPTIVE = b"\r\n\r\nWARC/1.1\r\n\nhttp://x.test/ 0 19990101000000 text/html 3\nabc\n\xff\x00"
 
 
 def entry(version, url, block, date="19961104142103", kind="text/html"):
@@ -46,16 +46,27 @@ def test_headers_of_each_version_become_warc_fields(version, pack):
     assert (page.offset, page.head, page.payload) == (len(entries[0]), HEAD, DECEPTIVE)
     assert page.payload_digest == "sha1:" + b32encode(hashlib.sha1(DECEPTIVE).digest()).decode()
     assert re.fullmatch("<urn:uuid:[0-9a-f-]{36}>", page.record_id)
-    assert (lookup.date, lookup.content_type) == ("1996-11-04T14:21:00Z", "application/octet-stream")
+    assert lookup.date == "1996-11-04T14:21:00Z"
+    assert lookup.content_type == "application/octet-stream"
     assert list(read_warc("crawl.arc", warc_bytes(page))) == [page._replace(offset=0)]
 
 
 def test_damage_is_reported_and_reading_goes_on():
     about, undated, good, cut = crawl(
-        1, ("http://a.test/", HEAD, "19961399000000"), ("http://b.test/", HEAD), ("http://c.test/", HEAD)
+        1, (
+            "http://a.test/",
+            HEAD,
+            "19961399000000",
+        ), ("http://b.test/", HEAD), ("http://c.test/", HEAD)
     )
     content = about + b"junk\nmore junk\n" + undated + good + cut[:-9]
-    problems = [None, "not a version 1 header line", "impossible date", None, "shorter than declared"]
+    problems = [
+        None,
+        "not a version 1 header line",
+        "impossible date",
+        None,
+        "shorter than declared",
+    ]
     assert [record.problem for record in read_arc(None, content)] == problems
     assert list(read_arc(None, gzip.compress(content)[:-12]))[-1].problem == "damaged compression"
 
@@ -72,13 +83,18 @@ def test_equal_payloads_revisit_the_earliest_capture(spark, tmp_path):
     (tmp_path / "arc/1.arc").write_bytes(b"".join(crawl(1, *copies[30:], *others)))
     (tmp_path / "arc/2.arc.gz").write_bytes(b"".join(map(gzip.compress, crawl(2, *copies[:30]))))
     folder = tmp_path / "warc"
-    assert convert_to_warc(archive_files(spark, f"{tmp_path}/arc"), str(folder), archive_bytes=9000).isEmpty()
+    legacy = archive_files(spark, f"{tmp_path}/arc")
+    assert convert_to_warc(legacy, str(folder), archive_bytes=9000).isEmpty()
 
     first, size = "http://copy.test/0", len(DECEPTIVE)
     expected = [(url, "revisit", size, first) for url, *_ in copies[1:]]
-    expected += [(url, "response", len(block) - len(HEAD), None) for url, block, *_ in [copies[0], *others]]
+    expected += [
+        (url, "response", len(block) - len(HEAD), None) for url, block, *_ in [copies[0], *others]
+    ]
     index = capture_index(warc_records(archive_files(spark, str(folder))))
-    assert_rows(index, expected, "target_uri", "record_type", "payload_bytes", "original.target_uri")
+    assert_rows(
+        index, expected, "target_uri", "record_type", "payload_bytes", "original.target_uri"
+    )
 
     archives = [file.read_bytes() for file in folder.glob("*.warc.gz")]
     assert len(archives) > 2 and sum(gzip.decompress(a).count(DECEPTIVE) for a in archives) == 1
@@ -91,7 +107,9 @@ def test_equal_payloads_revisit_the_earliest_capture(spark, tmp_path):
 
 
 def test_nulls_repeated_rows_and_small_payloads(spark, tmp_path):
-    content = b"".join(crawl(1, *[("http://a.test/", HEAD + b"tiny"), ("http://b.test/", HEAD + b"larger")] * 2))
+    content = b"".join(
+        crawl(1, *[("http://a.test/", HEAD + b"tiny"), ("http://b.test/", HEAD + b"larger")] * 2)
+    )
     rows = [(None, content), (None, content), ("null", None), ("empty", b""), ("bad", b"junk")]
     given = files(spark, *rows).withColumn("payload", F.lit(1))
     problems = convert_to_warc(given, str(tmp_path / "warc"), min_revisit_bytes=5)
