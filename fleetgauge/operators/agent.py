@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.resources import entry_count, is_true
-from fleetgauge.functions.times import DAY, HOUR, elapsed, shift_time
+from fleetgauge.functions.times import DAY, EPOCH, HOUR, elapsed, micros, shift_time
 from fleetgauge.operators.current import current_rows, latest_fetch
 from fleetgauge.parameters import TimeRange
 
@@ -21,8 +21,6 @@ MEMORY_USED = "memory:memory-used"
 POINT_STEP = timedelta(seconds=20)
 POINTS_PER_DAY = DAY // POINT_STEP
 
-MAX_WINDOW_HOURS_SETTING = "spark.fleetgauge.maxWindowHours"
-
 INSTANCE = ("account_id", "instance_href")
 WINDOW = (*INSTANCE, "metric", "window_start")
 
@@ -44,19 +42,29 @@ def cpu_from_idle(idle: Column | str) -> Column:
     return 100 - (F.col(idle) if isinstance(idle, str) else idle)
 
 
+def last_point_time() -> Column:
+    """The time of a window's last point, or its start if it has none."""
+    longest = F.array_max(F.transform("variables_data.points", entry_count))
+    return shift_time("window_start", POINT_STEP, F.greatest(longest - 1, F.lit(0)))
+
+
 def select_windows(monitoring: DataFrame, period: TimeRange | None, *metrics: str) -> DataFrame:
-    """The fetches of these metrics (by default all) that can have points in ``period``.
+    """The fetches of these metrics (by default all) that can bear on the points in ``period``.
 
-    Any earlier window might reach into the period. Where :data:`MAX_WINDOW_HOURS_SETTING` says how
-    long the collector's windows can be, the scan skips the history before that.
+    A window of any age might reach into the period, so the lengths of the earlier ones are measured
+    right away. Of those, only the hours in which a reaching one starts are selected. They include
+    its shorter refetches, which must still supersede it.
     """
     if metrics:
         monitoring = monitoring.where(F.col("metric").isin(*metrics))
     if period is None:
         return monitoring
-    if hours := monitoring.sparkSession.conf.get(MAX_WINDOW_HOURS_SETTING, None):
-        monitoring = monitoring.where(F.col("window_start") >= period.start - float(hours) * HOUR)
-    return monitoring.where(F.col("window_start") < period.end)
+    start, hour = F.col("window_start"), F.floor(F.unix_micros("window_start") / micros(HOUR))
+    reaching = monitoring.where((start < period.start) & (last_point_time() >= period.start))
+    hours = [number for (number,) in reaching.select(hour).distinct().collect()]
+    earliest = EPOCH + min(hours) * HOUR if hours else period.start
+    in_reach = (start >= earliest) & ((start >= period.start) | hour.isin(hours))
+    return monitoring.where(in_reach & (start < period.end))
 
 
 def current_windows(monitoring: DataFrame, period: TimeRange | None, *metrics: str) -> DataFrame:

@@ -6,7 +6,7 @@ billion times leaves each scan task only once.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.resources import link
@@ -25,17 +25,22 @@ def latest_fetch(rows: DataFrame, identity: Sequence[str] = RESOURCE) -> DataFra
     return latest.select(rows.columns)
 
 
-def current_rows(rows: DataFrame, identity: Sequence[str] = RESOURCE) -> DataFrame:
-    """One row per identity: the latest fetch, or any copy in a table that is not refetched.
+def first_rows(rows: DataFrame, identity: Sequence[str], *order: Column | str) -> DataFrame:
+    """The first row of each identity in the given order.
 
     Spark runs this as a limit of one per group on both sides of the shuffle, which for rows with
     text and lists is about twice as fast as aggregating them.
     """
-    newest_first = F.desc("fetch_id") if "fetch_id" in rows.columns else identity[0]
-    place = F.row_number().over(Window.partitionBy(*identity).orderBy(newest_first))
+    place = F.row_number().over(Window.partitionBy(*identity).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
 
 
+def current_rows(rows: DataFrame, identity: Sequence[str] = RESOURCE) -> DataFrame:
+    """One row per identity: the latest fetch, or any copy in a table that is not refetched."""
+    newest_first = F.desc("fetch_id") if "fetch_id" in rows.columns else identity[0]
+    return first_rows(rows, identity, newest_first)
+
+
 def resolve_links(rows: DataFrame, *rels: str) -> DataFrame:
     """Add a column ``<rel>_link`` with the href of each relation.
 

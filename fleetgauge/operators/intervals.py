@@ -120,37 +120,28 @@ def peak_overlap(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def trailing_means(parts: DataFrame, keys: Sequence[str], length: timedelta) -> DataFrame:
-    """For each distinct ``ts`` of a key, the ``samples`` and ``mean`` in ``(ts - length, ts]``.
+def trailing_means(instants: DataFrame, keys: Sequence[str], length: timedelta) -> DataFrame:
+    """For each ``ts`` of a key, the ``samples`` and their ``mean`` in ``(ts - length, ts]``.
 
-    Each of ``parts`` holds some ``samples`` with their ``total``. A window is the difference of
-    two running sums, so its cost does not depend on how much it holds. A key goes to one task.
+    ``instants`` has one row per key and ``ts``, with its ``samples`` and their ``total``. Time is
+    cut into blocks of one length, so a window is the end of one block and the beginning of the
+    next. Those two are added and nothing is subtracted, so no value outside a window can touch
+    its mean. A task needs only two blocks of a key at a time.
     """
-    so_far = Window.partitionBy(*keys).orderBy("at")
-    expired = so_far.rangeBetween(Window.unboundedPreceding, -micros(length))
-    sums = {
-        name: F.sum(name).over(so_far) - F.zeroifnull(F.sum(name).over(expired))
-        for name in ("samples", "total")
-    }
-    is_repeat = F.lag("ts").over(so_far).eqNullSafe(F.col("ts"))
-    timed = parts.withColumn("at", F.unix_micros("ts"))
-    windows = timed.withColumns(sums | {"repeat": is_repeat}).where(~F.col("repeat"))
-    return windows.select(*keys, "ts", "samples", F.try_divide("total", "samples").alias("mean"))
-
-
-def trailing_means_in_blocks(
-    values: DataFrame, keys: Sequence[str], length: timedelta
-) -> DataFrame:
-    """The :func:`trailing_means` of the column ``value``, for keys too large for one task.
-
-    Values are summed per instant, and time is cut into blocks of a few window lengths, each of
-    which also gets a copy of the end of the block before.
-    """
-    instants = values.groupBy(*keys, "ts").agg(
-        F.count("value").alias("samples"), F.sum("value").alias("total")
+    at = F.unix_micros("ts")
+    offset = F.pmod(at, F.lit(micros(length)))
+    spread = instants.withColumn("carried", F.explode(F.lit([0, 1]))).withColumns(
+        {"block": at - offset + F.col("carried").cast("long") * micros(length), "offset": offset}
     )
-    own_block = floor_time("ts", 4 * length)
-    blocks = F.array(own_block, floor_time(shift_time("ts", length), 4 * length))
-    spread = instants.withColumn("block", F.explode(F.array_distinct(blocks)))
-    windows = trailing_means(spread, [*keys, "block"], length)
-    return windows.where(F.col("block") == own_block).drop("block")
+    block = Window.partitionBy(*keys, "block").rowsBetween(Window.unboundedPreceding, 0)
+    # At equal offsets a carried instant sorts after the window's own, as it lies just outside.
+    forwards, backwards = block.orderBy("offset"), block.orderBy(F.desc("offset"), "carried")
+    is_own = F.col("carried") == 0
+
+    def in_window(name: str) -> Column:
+        beginning = F.sum(F.when(is_own, F.col(name))).over(forwards)
+        return beginning + F.zeroifnull(F.sum(F.when(~is_own, F.col(name))).over(backwards))
+
+    windows = spread.withColumns({name: in_window(name) for name in ("samples", "total")})
+    mean = F.try_divide("total", "samples").alias("mean")
+    return windows.where(is_own).select(*keys, "ts", "samples", mean)

@@ -24,6 +24,11 @@ def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
+def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that match one of the narrow, already computed ``keys``."""
+    return rows.join(broadcast_if_small(keys, keys.count()), keys.columns, "left_semi")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table`` so that adaptive execution can always split a hot key.
 

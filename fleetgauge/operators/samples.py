@@ -88,9 +88,25 @@ def combine_statistics(parts: DataFrame, keys: Sequence[Column | str]) -> DataFr
     )
 
 
+def summarize_cells(samples: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """The :data:`STATISTICS` of the distinct samples per key, for keys that each hold little.
+
+    Copies agree in every column, so one shuffle by the keys serves both to drop and to sum them.
+    """
+    values = samples.where(has_value()).select(*keys, "sample_id", "value")
+    cell = values.columns[: len(keys)]
+    return summarize(values.repartition(*cell).distinct(), cell)
+
+
 def period_statistics(
     samples: DataFrame, keys: Sequence[str], length: timedelta, origin: datetime = EPOCH
 ) -> DataFrame:
-    """The :data:`STATISTICS` per key and ``period_start``, for periods counted from ``origin``."""
+    """The :data:`STATISTICS` per key and ``period_start``, for periods counted from ``origin``.
+
+    A long period of a hot resource would be too much for one task, so there the copies are dropped
+    by id and the sums are combined from partial ones.
+    """
     period_start = floor_time("ts", length, origin).alias("period_start")
+    if length <= HOUR:
+        return summarize_cells(samples, [*keys, period_start])
     return summarize(distinct_values(samples, *keys, period_start), [*keys, "period_start"])

@@ -26,9 +26,9 @@ def _fold_sightings(sightings: DataFrame) -> DataFrame:
 
 
 def inventory_table(spark: SparkSession, output_dir: str | None) -> MergedTable:
-    """The stored current instances. They are split by account, as fetches come by account."""
+    """The stored current instances, spread evenly however large an account is."""
     path = f"{output_folder(spark, output_dir)}/instance_inventory"
-    return MergedTable(spark, path, hash_bucket("account_id"), _fold_sightings)
+    return MergedTable(spark, path, hash_bucket(*RESOURCE), _fold_sightings)
 
 
 def history_table(spark: SparkSession, output_dir: str | None) -> MergedTable:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import HOUR, utc_hour
 from fleetgauge.operators.groups import Groups, per_group
-from fleetgauge.operators.samples import has_value
+from fleetgauge.operators.intervals import trailing_means
+from fleetgauge.operators.samples import has_value, summarize_cells
 from fleetgauge.sources.schemas import SERIES
 from fleetgauge.sources.tables import Tables
 
@@ -40,17 +41,13 @@ def series_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_hour_peak(spark: SparkSession, data_dir: str, *, min_samples: int = 3) -> DataFrame:
     """Find each series' busiest sliding hour, a peak that single spikes do not dominate."""
-
-    def busiest_hours(samples: DataFrame, groups: Groups) -> DataFrame:
-        values = groups.without_copies(samples, "sample_id")
-        windows = groups.trailing_means(values, HOUR).where(F.col("samples") >= min_samples)
-        return windows.groupBy(*SERIES).agg(
-            F.count("*").alias("windows"),
-            F.max("mean").alias("peak_mean"),
-            F.max_by("ts", "mean").alias("peak_at"),
-        )
-
-    return per_group(_measurements(Tables(spark, data_dir)), SERIES, busiest_hours)
+    instants = summarize_cells(Tables(spark, data_dir).cloud_samples, [*SERIES, "ts"])
+    windows = trailing_means(instants, SERIES, HOUR).where(F.col("samples") >= min_samples)
+    return windows.groupBy(*SERIES).agg(
+        F.count("*").alias("windows"),
+        F.max("mean").alias("peak_mean"),
+        F.max_by("ts", "mean").alias("peak_at"),
+    )
 
 
 def metric_outliers(

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.folders import Folder
 
-# A partition is rewritten once its pending updates reach this share of its size, or this number.
+# A folder is rewritten, together with all later ones, once those reach this share of its size.
 MAX_PENDING_SHARE = 0.5
-MAX_PENDING_UPDATES = 32
 
 _PARTITION = "part"
 
@@ -48,8 +47,9 @@ class MergedTable:
 
     An update is stored beside the partitions that it touches and combined with them on reading,
     until enough has gathered to be worth a rewrite. A few late rows thus never rewrite a whole
-    day. All writes go to new folders and one small version file then switches readers over, so a
-    job that stops at any point leaves the previous version whole.
+    day, and a row is rewritten only a logarithmic number of times. All writes go to new folders
+    and one small version file then switches readers over, so a job that stops at any point leaves
+    the previous version whole.
     """
 
     def __init__(
@@ -70,6 +70,10 @@ class MergedTable:
         """Whether any update has been completed."""
         return self._latest().number > 0
 
+    def partitions(self) -> list[str]:
+        """The names of the partitions that hold rows."""
+        return list(self._latest().folders)
+
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """The latest version of the table, or of some of its partitions."""
         version = self._latest()
@@ -89,9 +93,10 @@ class MergedTable:
         arrived = self._write(updates)
         grown = {name: last.folders.get(name, []) + folders for name, folders in arrived.items()}
         version = self._next_version(last, updates, grown, changed=grown, batch_id=batch_id)
-        if due := [name for name, folders in grown.items() if self._is_due(folders)]:
-            rewritten = self._write(self._rows(version, due))
-            version = replace(version, folders=version.folders | rewritten)
+        if due := {name: at for name, folders in grown.items() if (at := self._due(folders))}:
+            rewritten = self._write(self._rows(replace(version, folders=due), due))
+            folded = {name: grown[name][: -len(due[name])] + rewritten[name] for name in due}
+            version = replace(version, folders=version.folders | folded)
         self._publish(version)
         return version.changed
 
@@ -123,11 +128,15 @@ class MergedTable:
         pending = [folder for folders in stored if len(folders) > 1 for folder in folders]
         return settled.unionByName(self._combine(scan(pending))) if pending else settled
 
-    def _is_due(self, folders: list[str]) -> bool:
+    def _due(self, folders: list[str]) -> list[str]:
+        """The last few of a partition's folders, if they are worth rewriting as one."""
         if len(folders) == 1:
-            return False
-        main, *pending = (Folder(self._spark, f"{self._data}/{name}").size() for name in folders)
-        return sum(pending) >= MAX_PENDING_SHARE * main or len(pending) >= MAX_PENDING_UPDATES
+            return []
+        sizes = [Folder(self._spark, f"{self._data}/{name}").size() for name in folders]
+        for first, size in enumerate(sizes[:-1]):
+            if sum(sizes[first + 1 :]) >= MAX_PENDING_SHARE * size:
+                return folders[first:]
+        return []
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         write = uuid.uuid4().hex

@@ -1,16 +1,19 @@
 """Watching the feed for machines that stay overloaded, stay idle or fall silent."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import HOUR, elapsed, shift_time, utc_day
 from fleetgauge.operators.aws import AWS_RESOURCE
+from fleetgauge.operators.joins import only_keys
 from fleetgauge.operators.samples import (
     combine_statistics,
     has_value,
     is_ec2_cpu,
     period_statistics,
 )
+from fleetgauge.runtime import materialize
+from fleetgauge.sinks.keyed import KeyedTable
 from fleetgauge.sinks.merged import MergedTable, days_around, hash_bucket
 from fleetgauge.streaming.runner import FILES_PER_BATCH, StreamRun
 from fleetgauge.streaming.statistics import statistics_table
@@ -21,14 +24,20 @@ ALERT_SAMPLES = 5
 OVERLOADED_FROM = 80
 IDLE_BELOW = 5
 
+_ALERT = (*AWS_RESOURCE, "window_start")
+_WHOLE_LIST = "all"
+
+
+def _each_hour(first: int, last: int) -> Column:
+    """A row for each of these numbers of hours after ``period_start``."""
+    offsets = F.sequence(F.lit(first), F.lit(last))
+    return F.explode(F.transform(offsets, lambda offset: shift_time("period_start", HOUR, offset)))
+
 
 def cpu_alerts(hours: DataFrame) -> DataFrame:
     """The alerts of the windows that start at each full hour, from hourly CPU statistics."""
-    hours_back = F.explode(F.sequence(F.lit(0), F.lit(ALERT_HOURS - 1)))
-    window_start = shift_time("period_start", -HOUR, F.col("hours_back")).alias("window_start")
-    windows = combine_statistics(
-        hours.withColumn("hours_back", hours_back), [*AWS_RESOURCE, window_start]
-    )
+    in_windows = hours.withColumn("window_start", _each_hour(1 - ALERT_HOURS, 0))
+    windows = combine_statistics(in_windows, _ALERT)
     alert = F.when(F.col("minimum") >= OVERLOADED_FROM, "overloaded").when(
         F.col("maximum") < IDLE_BELOW, "idle"
     )
@@ -41,9 +50,9 @@ def cpu_alerts(hours: DataFrame) -> DataFrame:
     )
 
 
-def alert_table(spark: SparkSession, path: str) -> MergedTable:
+def alert_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored :func:`cpu_alerts`, split by day."""
-    return MergedTable(spark, path, utc_day("window_start"))
+    return KeyedTable(spark, path, utc_day("window_start"), _ALERT)
 
 
 def stream_cpu_alerts(
@@ -56,17 +65,24 @@ def stream_cpu_alerts(
 ) -> DataFrame:
     """Keep a table of the six-hour windows in which an EC2 instance stayed overloaded or idle.
 
-    Alerts around the days that a batch touches are worked out again, so that a late sample can
-    raise an alert or withdraw one.
+    Only the windows that hold one of a batch's samples are worked out again, so that a late sample
+    can raise an alert or withdraw one.
     """
     run = StreamRun(spark, data_dir, "cpu_alerts", output_dir, files_per_batch, poll_seconds)
     hours = statistics_table(spark, run.path("hours"), AWS_RESOURCE)
     alerts = alert_table(spark, run.path("alerts"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        changed = hours.merge(period_statistics(batch, AWS_RESOURCE, HOUR), batch_id)
-        affected = days_around(changed, before=1)
-        alerts.overwrite(cpu_alerts(hours.read(days_around(affected, after=1))), affected)
+        arrived = materialize(period_statistics(batch, AWS_RESOURCE, HOUR))
+        days, reach = hours.merge(arrived, batch_id), ALERT_HOURS - 1
+        windows = arrived.select(*AWS_RESOURCE, _each_hour(-reach, 0).alias("window_start"))
+        nearby = arrived.select(*AWS_RESOURCE, _each_hour(-reach, reach).alias("period_start"))
+        around = only_keys(hours.read(days_around(days, before=1, after=1)), nearby)
+        entries = only_keys(cpu_alerts(around), windows)
+        if alerts.exists():
+            earlier = only_keys(alerts.read(days_around(days, before=1)).select(*_ALERT), windows)
+            entries = entries.join(earlier, [*_ALERT], "full")
+        alerts.revise(entries.withColumn("withdrawn", F.isnull("alert")), batch_id)
 
     run.consume_samples(is_ec2_cpu() & has_value(), update)
     return alerts.read()
@@ -93,6 +109,11 @@ def silent_resources(last_seen: DataFrame, silent_hours: float) -> DataFrame:
     return silences.where(F.col("silent_hours") > silent_hours)
 
 
+def silent_table(spark: SparkSession, path: str) -> MergedTable:
+    """The stored :func:`silent_resources`."""
+    return MergedTable(spark, path, F.lit(_WHOLE_LIST))
+
+
 def stream_silent_resources(
     spark: SparkSession,
     data_dir: str,
@@ -102,9 +123,19 @@ def stream_silent_resources(
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """List the resources that have stopped reporting. The state is one time per resource."""
+    """Keep a table of the resources that have stopped reporting.
+
+    The state is one time per resource. All silences grow with the clock, so each batch replaces
+    the whole list.
+    """
     run = StreamRun(spark, data_dir, "silent_resources", output_dir, files_per_batch, poll_seconds)
     last_seen = last_seen_table(spark, run.path("last_seen"))
+    silent = silent_table(spark, run.path("silent"))
+
+    def update(changes: DataFrame, batch_id: int) -> None:
+        last_seen.merge(changes, batch_id)
+        silent.overwrite(silent_resources(last_seen.read(), silent_hours), [_WHOLE_LIST])
+
     reports = run.source("cloud_samples").where(has_value()).withColumnRenamed("ts", "last_ts")
-    run.consume_changes(last_reports(reports), last_seen.merge)
-    return silent_resources(last_seen.read(), silent_hours)
+    run.consume_changes(last_reports(reports), update)
+    return silent.read()

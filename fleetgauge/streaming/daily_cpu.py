@@ -3,22 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.folders import Folder
-from fleetgauge.functions.resources import entry_count
 from fleetgauge.functions.times import DAY, floor_time, shift_time, utc_day
 from fleetgauge.operators import agent
-from fleetgauge.operators.agent import CPU_IDLE, INSTANCE, POINT_STEP, WINDOW, cpu_from_idle
+from fleetgauge.operators.agent import CPU_IDLE, INSTANCE, WINDOW, cpu_from_idle
 from fleetgauge.operators.current import current_rows, latest_fetch
-from fleetgauge.operators.joins import lookup
-from fleetgauge.sinks.merged import MergedTable, days_around
+from fleetgauge.operators.joins import lookup, only_keys, prefilter
+from fleetgauge.runtime import materialize
+from fleetgauge.sinks.keyed import KeyedTable
+from fleetgauge.sinks.merged import MergedTable
 from fleetgauge.streaming.runner import FILES_PER_BATCH, StreamRun
 
 
 def summarize_by_day(windows: DataFrame) -> DataFrame:
     """Replace each window's points with ``days``: a summary of its readings on each day."""
-    longest = F.array_max(F.transform("variables_data.points", entry_count))
-    last_point = shift_time("window_start", POINT_STEP, F.greatest(longest - 1, F.lit(0)))
-    midnights_crossed = F.datediff(utc_day(last_point), utc_day("window_start"))
+    midnights_crossed = F.datediff(utc_day(agent.last_point_time()), utc_day("window_start"))
     first_midnight = floor_time("window_start", DAY)
 
     def readings_of(day_number: Column) -> Column:
@@ -30,33 +28,35 @@ def summarize_by_day(windows: DataFrame) -> DataFrame:
     return windows.select(*WINDOW, "fetch_id", days.alias("days"))
 
 
-def daily_cpu(summaries: DataFrame) -> DataFrame:
+def daily_cpu(parts: DataFrame) -> DataFrame:
     """The number of readings and the mean and peak load per instance and day."""
-    parts = summaries.select(*WINDOW, F.posexplode("days").alias("day_number", "part"))
-    return (
-        parts.where(F.col("part.count") > 0)
-        .groupBy(*INSTANCE, F.date_add(utc_day("window_start"), "day_number").alias("day"))
-        .agg(
-            F.sum("part.count").alias("readings"),
-            cpu_from_idle(F.sum("part.total") / F.sum("part.count")).alias("cpu_avg"),
-            cpu_from_idle(F.min("part.min")).alias("cpu_max"),
-        )
+    mean_idle = F.try_divide(F.sum("summary.total"), F.sum("summary.count"))
+    return parts.groupBy(*INSTANCE, "day").agg(
+        F.zeroifnull(F.sum("summary.count")).alias("readings"),
+        cpu_from_idle(mean_idle).alias("cpu_avg"),
+        cpu_from_idle(F.min("summary.min")).alias("cpu_max"),
     )
 
 
-def daily_cpu_table(spark: SparkSession, path: str) -> MergedTable:
-    """The stored :func:`daily_cpu`, split by day."""
-    return MergedTable(spark, path, F.col("day"))
+def daily_cpu_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored :func:`daily_cpu` with each instance's name, split by day."""
+    return KeyedTable(spark, path, F.col("day"), [*INSTANCE, "day"])
+
+
+def _furthest(fetches: DataFrame) -> DataFrame:
+    """Per window, its latest ``fetch_id`` and the most days (``reach``) that any fetch covered."""
+    return fetches.groupBy(*WINDOW).agg(*(F.max(c).alias(c) for c in ("fetch_id", "reach")))
 
 
-def _latest_windows(summaries: DataFrame) -> DataFrame:
-    return latest_fetch(summaries, WINDOW)
+def _latest_parts(parts: DataFrame) -> DataFrame:
+    return latest_fetch(parts, [*WINDOW, "day"])
 
 
-def _longest_reach(marks: Folder, summaries: DataFrame) -> int:
-    """The most midnights that any window has crossed, remembered between batches as file names."""
-    marks.write(str(summaries.agg(F.max(F.size("days") - 1)).first()[0] or 0))
-    return max(map(int, marks.names()))
+def _day_parts(summaries: DataFrame) -> DataFrame:
+    """A window's ``summary`` of each day within its ``reach``; null beyond the fetch's days."""
+    parts = F.transform(F.sequence(F.lit(0), F.col("reach") - 1), lambda n: F.get("days", n))
+    numbered = summaries.select(*WINDOW, "fetch_id", F.posexplode(parts).alias("day", "summary"))
+    return numbered.withColumn("day", F.date_add(utc_day("window_start"), "day"))
 
 
 def stream_instance_cpu(
@@ -70,21 +70,27 @@ def stream_instance_cpu(
     """Keep daily CPU figures current for the instances that advertise their CPU metric.
 
     A summary of every window's latest fetch is stored, so a refetch replaces what the earlier one
-    contributed and a stale fetch changes nothing.
+    contributed and a stale fetch changes nothing. A batch rewrites only the days of the instances
+    that its windows cover.
     """
     run = StreamRun(spark, data_dir, "instance_cpu", output_dir, files_per_batch, poll_seconds)
-    windows = MergedTable(spark, run.path("windows"), utc_day("window_start"), _latest_windows)
+    windows = MergedTable(spark, run.path("windows"), utc_day("window_start"), _furthest)
+    parts = MergedTable(spark, run.path("parts"), F.col("day"), _latest_parts)
     days = daily_cpu_table(spark, run.path("days"))
+    listing = current_rows(run.tables.instances).where(agent.lists_metric(CPU_IDLE))
+    names = materialize(listing.select("account_id", F.col("href").alias("instance_href"), "name"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        changed = windows.merge(_latest_windows(summarize_by_day(batch)), batch_id)
-        reach = _longest_reach(Folder(spark, run.path("reach")), windows.read(changed))
-        affected = days_around(changed, after=reach)
-        days.overwrite(daily_cpu(windows.read(days_around(affected, before=reach))), affected)
+        fetched = materialize(latest_fetch(summarize_by_day(batch), WINDOW))
+        started = windows.merge(_furthest(fetched.withColumn("reach", F.size("days"))), batch_id)
+        known = prefilter(windows.read(started), fetched.select(*WINDOW))
+        fresh = materialize(_day_parts(fetched.join(known, [*WINDOW, "fetch_id"])))
+        changed = parts.merge(fresh, batch_id)
+        touched = only_keys(parts.read(changed), fresh.select(*INSTANCE, "day"))
+        figures = lookup(daily_cpu(touched), names, INSTANCE, "inner").select(
+            *INSTANCE, "day", "name", "readings", "cpu_avg", "cpu_max"
+        )
+        days.revise(figures.withColumn("withdrawn", F.col("readings") == 0), batch_id)
 
     run.consume(agent.select_windows(run.source("monitoring_data"), None, CPU_IDLE), update)
-    instances = current_rows(run.tables.instances).where(agent.lists_metric(CPU_IDLE))
-    names = instances.select("account_id", F.col("href").alias("instance_href"), "name")
-    return lookup(days.read(), names, INSTANCE, "inner").select(
-        *INSTANCE, "day", "name", "readings", "cpu_avg", "cpu_max"
-    )
+    return days.read()

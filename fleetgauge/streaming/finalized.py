@@ -1,8 +1,7 @@
 """Grains that are written once and never revised, for consumers that can only append.
 
-This trades completeness for finality: a grain is written when the feed has moved on by the allowed
-lateness, and samples that come later still are left out. :mod:`fleetgauge.streaming.statistics`
-makes the opposite choice.
+A grain is appended once the feed has moved on by the allowed lateness. Samples that come later
+still are appended as further rows of their grain, marked ``late``, so nothing is ever dropped.
 """
 
 from datetime import timedelta
@@ -10,22 +9,27 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.folders import Folder
+from fleetgauge.functions.times import EPOCH, micros
 from fleetgauge.operators import samples
+from fleetgauge.operators.joins import stack
+from fleetgauge.operators.samples import AZURE_GUEST, has_value, in_namespace
 from fleetgauge.parameters import positive_days
+from fleetgauge.runtime import materialize
+from fleetgauge.sinks.merged import MergedTable
 from fleetgauge.sources.schemas import SERIES
 from fleetgauge.streaming.runner import FILES_PER_BATCH, StreamRun
+from fleetgauge.streaming.statistics import statistics_table
 
+# A horizon is the instant, in microseconds, before which all grains are closed.
+_NOTHING_CLOSED = micros(EPOCH.replace(year=1) - EPOCH)
 
-def _interval(span: timedelta) -> str:
-    return f"{span // timedelta(seconds=1)} seconds"
 
-
-def rollup_counters(stream: DataFrame, grain: timedelta, lateness: timedelta) -> DataFrame:
-    """Statistics per series and grain. The watermark expires both sample ids and open grains."""
-    values = stream.where(samples.has_value()).withWatermark("ts", _interval(lateness))
-    once = values.dropDuplicates(["sample_id", "ts"])
-    grains = samples.summarize(once, [*SERIES, F.window("ts", _interval(grain))])
-    return grains.select(*SERIES, F.col("window.start").alias("ts"), *samples.STATISTICS)
+def _closing(grains: MergedTable, before: int, now: int) -> DataFrame:
+    """The grains that start between two horizons."""
+    first, last = (str((EPOCH + timedelta(microseconds=at)).date()) for at in (before, now))
+    days = [day for day in grains.partitions() if first <= day <= last and before < now]
+    return grains.read(days).where(F.unix_micros("period_start").between(before, now - 1))
 
 
 def stream_final_counter_grains(
@@ -38,11 +42,32 @@ def stream_final_counter_grains(
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Append each grain of the Azure counters to a Parquet table once it can no longer change."""
-    length, lateness = samples.grain_length(grain), positive_days(lateness_days)
+    """Append each grain of the Azure counters to a Parquet table once it is unlikely to change.
+
+    A grain is ``closed`` when it starts over ``lateness_days`` before the newest one. The table
+    ``appended`` then gets its ``first`` entry, and a ``late`` one from each batch that adds to it.
+    Returns every grain whole: the closed ones as their entries add up, and the open ones so far.
+    """
+    length, lateness = samples.grain_length(grain), micros(positive_days(lateness_days))
     name = f"final_counters_{grain}"
     run = StreamRun(spark, data_dir, name, output_dir, files_per_batch, poll_seconds)
-    counters = run.source("cloud_samples").where(samples.in_namespace(samples.AZURE_GUEST))
-    grains = rollup_counters(counters, length, lateness)
-    run.run(grains.writeStream.format("parquet").option("path", run.path("grains")))
-    return spark.read.schema(grains.schema).parquet(run.path("grains"))
+    grains = statistics_table(spark, run.path("grains"), SERIES)
+    horizons, start = Folder(spark, run.path("horizons")), F.unix_micros("period_start")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(samples.period_statistics(batch, SERIES, length))
+        grains.merge(arrived, batch_id)
+        before = int(horizons.read(str(batch_id - 1))) if batch_id > 0 else _NOTHING_CLOSED
+        now = arrived.agg(F.greatest(F.max(start) - lateness, F.lit(before))).first()[0]
+        entries = {"first": _closing(grains, before, now), "late": arrived.where(start < before)}
+        writer = stack(entries, "entry").write.mode("overwrite")
+        writer.parquet(run.path(f"appended/batch={batch_id}"))
+        horizons.write(str(batch_id), str(now))
+
+    run.consume_samples(in_namespace(AZURE_GUEST) & has_value(), update)
+    horizon = int(horizons.read(max(horizons.names(), key=int)))
+    still_open = grains.read().where(start >= horizon)
+    appended = spark.read.schema(still_open.schema).parquet(run.path("appended"))
+    closed = samples.combine_statistics(appended, [*SERIES, "period_start"])
+    whole = closed.unionByName(still_open).withColumn("closed", start < horizon)
+    return whole.withColumnRenamed("period_start", "ts")

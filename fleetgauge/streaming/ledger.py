@@ -1,49 +1,58 @@
 """Recognizing samples that an earlier micro-batch has already delivered.
 
 Copies can arrive any time apart, so no watermark may expire a sample's id, and in the state store
-the ids would pile up for ever. They are kept in Parquet instead, indexed by the days on which they
-were first received. A copy repeats its original's ``received_at``, so a batch has to look only at
-the hours that its own rows name, however late they are and however long the history is.
+the ids would pile up for ever. They are appended to a plain Parquet table instead, partitioned by
+when they were first received. A copy repeats its original's ``received_at``, so Spark prunes the
+table to the times that a batch's own rows name, however long the history is.
 """
 
+from collections import Counter
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.folders import Folder
 from fleetgauge.functions.times import HOUR, micros
-from fleetgauge.operators.samples import distinct_samples
+from fleetgauge.operators.joins import broadcast_if_small
+from fleetgauge.runtime import materialize
+
+# A backfill with more hours of one day than this writes them as one partition, sorted by hour.
+_MAX_HOURLY_PARTITIONS = 3
+_WHOLE_DAY = -1
+
+_SCHEMA = "sample_id bigint, received bigint, batch bigint, day bigint, hour bigint"
+
+
+def ids_received_in(spark: SparkSession, path: str, hours: Collection[int]) -> DataFrame:
+    """The ledger's entries of these hours since the epoch, each of whose days must have some."""
+    days = {f"{path}/day={hour // 24}" for hour in hours}
+    entries = spark.read.schema(_SCHEMA).option("basePath", path).parquet(*days)
+    return entries.where(F.col("hour").isin(_WHOLE_DAY, *hours) & F.col("received").isin(*hours))
 
 
-def _batches_on(spark: SparkSession, index: str, days: set[int]) -> set[int]:
-    """The batches that are indexed under a span ``<first day>_<last day>`` with one of ``days``."""
-    batches = set()
-    for span in Folder(spark, index).names():
-        first, last = map(int, span.split("_"))
-        if any(first <= day <= last for day in days):
-            batches.update(map(int, Folder(spark, f"{index}/{span}").names()))
-    return batches
+def _append(ids: DataFrame, path: str, hours: Collection[int]) -> None:
+    hours_per_day = Counter(hour // 24 for hour in hours)
+    whole_days = [day for day, count in hours_per_day.items() if count > _MAX_HOURLY_PARTITIONS]
+    day = F.floor(F.col("received") / 24)
+    hour = F.when(day.isin(whole_days), _WHOLE_DAY).otherwise(F.col("received"))
+    placed = ids.withColumns({"day": day, "hour": hour}).hint("rebalance", "day", "hour")
+    in_order = placed.sortWithinPartitions("day", "hour", "received")
+    in_order.write.partitionBy("day", "hour").mode("append").parquet(path)
 
 
 def drop_seen_samples(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
     """Enter a batch in the ledger at ``path``, and return the samples that are new to it.
 
-    A replayed batch replaces its own entry and is not compared with it, so it gets the same answer
-    again. Copies within the batch may remain.
+    A batch is compared only with earlier ones, so a replay gets the same answer again. Copies
+    within the batch remain. Only ids are shuffled, unless the repeats are too many to broadcast.
     """
-    spark, index = batch.sparkSession, f"{path}/index"
-    received = F.floor(F.unix_micros("received_at") / micros(HOUR)).alias("hour")
-    ids = batch.select("sample_id", received)
-    ids.write.mode("overwrite").parquet(f"{path}/ids/{batch_id}")
-
-    def entries(*batches: int) -> DataFrame:
-        return spark.read.schema(ids.schema).parquet(*(f"{path}/ids/{n}" for n in batches))
-
-    hours = [row.hour for row in entries(batch_id).select("hour").distinct().collect()]
-    days = {hour // 24 for hour in hours}
-    if days:
-        Folder(spark, index).write(f"{min(days)}_{max(days)}/{batch_id}")
-    earlier = _batches_on(spark, index, days) - {batch_id}
-    if not earlier:
+    received = F.floor(F.unix_micros("received_at") / micros(HOUR)).alias("received")
+    ids = batch.select("sample_id", received, F.lit(batch_id).cast("long").alias("batch"))
+    hours = [hour for (hour,) in ids.select("received").distinct().collect()]
+    _append(ids, path, hours)
+    if batch_id <= 0 or not hours:
         return batch
-    seen = entries(*earlier).where(F.col("hour").isin(hours)).select("sample_id").distinct()
-    return distinct_samples(batch).join(seen, "sample_id", "left_anti")
+    entries = ids_received_in(batch.sparkSession, path, hours).groupBy("sample_id")
+    is_repeat = (F.min("batch") < batch_id) & (F.max("batch") == batch_id)
+    repeats = materialize(entries.agg(is_repeat.alias("repeat")).where("repeat").drop("repeat"))
+    return batch.join(broadcast_if_small(repeats, repeats.count()), "sample_id", "left_anti")

@@ -71,7 +71,7 @@ class StreamRun:
 
         self.consume(self.source("cloud_samples").where(wanted), handle_new)
 
-    def consume_changes(self, aggregate: DataFrame, handle: Callable[[DataFrame], object]) -> None:
+    def consume_changes(self, aggregate: DataFrame, handle: BatchHandler) -> None:
         """Pass the rows of a stateful aggregate that each micro-batch changed to ``handle``.
 
         They go through a table, so that the state is updated once however often they are read, and
@@ -80,6 +80,6 @@ class StreamRun:
 
         def handle_stored(changes: DataFrame, batch_id: int) -> None:
             changes.write.mode("overwrite").parquet(self.path("changes"))
-            handle(self.spark.read.schema(changes.schema).parquet(self.path("changes")))
+            handle(self.spark.read.schema(changes.schema).parquet(self.path("changes")), batch_id)
 
         self.consume(aggregate, handle_stored, mode="update")

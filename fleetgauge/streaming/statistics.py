@@ -90,8 +90,8 @@ def memory_minutes(counters: DataFrame) -> DataFrame:
         has_role = F.col("metric").isin(*names)
         columns.append(F.when(has_role, F.col("value")).alias(f"{role}_total"))
         columns.append(F.when(has_role, 1).alias(f"{role}_samples"))
-    values = samples.distinct_values(counters, *SERIES, minute)
-    return _add_up_minutes(values.select(*_VM_MINUTE, *columns))
+    values = counters.where(has_value()).select("resource_id", minute, "sample_id", *columns)
+    return _add_up_minutes(values.repartition(*_VM_MINUTE).distinct().drop("sample_id"))
 
 
 def memory_table(spark: SparkSession, path: str) -> MergedTable:

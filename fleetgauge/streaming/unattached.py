@@ -1,18 +1,22 @@
 """A live list of unattached volumes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetgauge.functions.resources import is_true
 from fleetgauge.operators.current import latest_fetch
-from fleetgauge.operators.scope import attach_cloud, volume_clouds
+from fleetgauge.operators.joins import lookup
+from fleetgauge.operators.scope import volume_clouds
 from fleetgauge.operators.storage import is_unattached
-from fleetgauge.sinks.merged import MergedTable, hash_bucket
-from fleetgauge.sources.schemas import RESOURCE
+from fleetgauge.sinks.keyed import KeyedTable
+from fleetgauge.sinks.merged import hash_bucket
+from fleetgauge.sources.schemas import CLOUD, RESOURCE
 from fleetgauge.streaming.runner import FILES_PER_BATCH, StreamRun
 
 
-def unattached_table(spark: SparkSession, path: str) -> MergedTable:
-    """The stored list. It is split by account, as fetches come by account."""
-    return MergedTable(spark, path, hash_bucket("account_id"))
+def unattached_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored list, spread evenly however large an account is."""
+    return KeyedTable(spark, path, hash_bucket(*RESOURCE), RESOURCE)
 
 
 def stream_unattached_volumes(
@@ -31,15 +35,11 @@ def stream_unattached_volumes(
     run = StreamRun(spark, data_dir, "unattached", output_dir, files_per_batch, poll_seconds)
     listed = unattached_table(spark, run.path("list"))
 
-    def update(changes: DataFrame) -> None:
-        touched = [bucket for (bucket,) in changes.select(listed.partition).distinct().collect()]
-        clouds = volume_clouds(run.tables.accounts, run.tables.clouds)
-        entries = attach_cloud(changes.where("unattached"), clouds).select(
-            *RESOURCE, "fetch_id", "cloud", "name", "size"
-        )
-        if listed.exists():
-            entries = entries.union(listed.read(touched).join(changes, [*RESOURCE], "left_anti"))
-        listed.overwrite(entries, touched)
+    def update(changes: DataFrame, batch_id: int) -> None:
+        placed = lookup(changes, volume_clouds(run.tables.accounts, run.tables.clouds), CLOUD)
+        withdrawn = ~is_true(F.col("unattached")) | F.col("provider").isNull()
+        columns = (*RESOURCE, "fetch_id", "cloud", "name", "size", withdrawn.alias("withdrawn"))
+        listed.revise(placed.select(*columns), batch_id)
 
     fetches = run.source("disk_volumes").select(
         *RESOURCE, "fetch_id", "cloud_href", "name", "size", is_unattached().alias("unattached")

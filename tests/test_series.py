@@ -25,9 +25,7 @@ def values_by_series(data_dir):
     return series
 
 
-@pytest.mark.parametrize("max_group_rows", [1_000_000, 30])
-def test_rolling_peaks_match_brute_force(spark, data_dir, configure, max_group_rows):
-    configure({MAX_GROUP_ROWS_SETTING: max_group_rows})
+def test_rolling_peaks_match_brute_force(spark, data_dir):
     expected = {}
     for key, readings in values_by_series(data_dir).items():
         times, values, _ = zip(*readings)
@@ -145,3 +143,14 @@ def test_noisy_resources_include_all_loud_and_no_quiet_ones(spark, sketched_dir)
         else:
             assert rows < 0.01 * total
     assert not found
+
+
+@pytest.mark.parametrize("outlier", [1e18, -1e18])
+def test_a_value_outside_a_window_leaves_its_mean_unchanged(spark, land, outlier):
+    hour = {"01-10 10:50": 10.1, "01-10 11:00": 20.2, "01-10 11:20": 30.3}
+    outside = ("01-02", "01-10 09:20", "01-10 10:20")
+    samples = [sample(when, time, value) for when in outside for time, value in hour.items()]
+    samples += [sample(when, when, outlier) for when in outside]
+    samples += [sample(when, "01-10 11:20", 20.2) for when in outside]
+    result = peaks.rolling_hour_peak(spark, land(cloud_samples=samples), min_samples=4)
+    assert_rows(result, [(1, 20.2, at("01-10 11:20"))] * 3, "windows", "peak_mean", "peak_at")

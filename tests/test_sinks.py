@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.folders import Folder
-from fleetgauge.sinks import merged
+from fleetgauge.sinks.keyed import KeyedTable
 from fleetgauge.sinks.merged import MergedTable
 from tests.comparison import assert_rows
 
@@ -39,16 +39,26 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(table, counts):
     assert table.read(["a"]).inputFiles() == untouched
 
 
-def test_small_updates_gather_before_they_rewrite_a_partition(spark, counts, out, monkeypatch):
-    monkeypatch.setattr(merged, "MAX_PENDING_UPDATES", 3)
-    table = open_table(spark, out)
-    table.merge(counts(**{f"a{number}": number for number in range(5_000)}))
+def test_small_updates_gather_before_they_rewrite_a_partition(spark, counts, out):
+    table, many = open_table(spark, out), {f"a{number}": number for number in range(5_000)}
+    table.merge(counts(**many))
     (main,) = table.read().inputFiles()
-    for number, files in [(1, 2), (2, 3), (3, 1)]:
+    for number in (1, 2, 3):
         table.merge(counts(a0=1))
         rows = table.read()
         assert_rows(rows.where("key IN ('a0', 'a7')"), [("a0", number), ("a7", 7)])
-        assert (len(rows.inputFiles()), main in rows.inputFiles()) == (files, files > 1)
+        assert len(rows.inputFiles()) == 2 and main in rows.inputFiles()
+    table.merge(counts(**many))
+    assert len(table.read().inputFiles()) == 1
+    assert_rows(table.read().where("key IN ('a0', 'a7')"), [("a0", 3), ("a7", 14)])
+
+
+def test_a_withdrawal_outlives_the_folding_of_later_updates(spark, counts, out):
+    table = KeyedTable(spark, str(out), F.lit(0), ["key"])
+    revisions = [{f"a{number}": 1 for number in range(5_000)}, {"a0": 0, "a1": 2}, {"a1": 3}]
+    for revision, entries in enumerate(revisions):
+        table.revise(counts(**entries).withColumn("withdrawn", F.col("count") == 0), revision)
+    assert_rows(table.read().where("key IN ('a0', 'a1', 'a2')"), [("a1", 3), ("a2", 1)])
 
 
 def test_a_replayed_batch_is_not_counted_again(spark, table, counts, out):

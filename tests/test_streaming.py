@@ -1,7 +1,7 @@
 """Streams give the batch result whatever the arrival order, and wherever they are stopped."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import UTC, date
 from time import sleep
 
 import pytest
@@ -13,9 +13,10 @@ from fleetgauge.sinks import merged
 from fleetgauge.sources.schemas import SERIES
 from fleetgauge.sources.tables import Tables
 from fleetgauge.statements import statement
-from fleetgauge.streaming.alerts import stream_cpu_alerts, stream_silent_resources
-from fleetgauge.streaming.daily_cpu import stream_instance_cpu
+from fleetgauge.streaming.alerts import silent_table, stream_cpu_alerts, stream_silent_resources
+from fleetgauge.streaming.daily_cpu import daily_cpu_table, stream_instance_cpu
 from fleetgauge.streaming.finalized import stream_final_counter_grains
+from fleetgauge.streaming.ledger import drop_seen_samples, ids_received_in
 from fleetgauge.streaming.runner import StreamRun
 from fleetgauge.streaming.sessions import stream_workspace_sessions
 from fleetgauge.streaming.statistics import statistics_table, stream_counter_rollups
@@ -30,6 +31,7 @@ STREAMED_TABLES = {
     "stream_counter_rollups": "cloud_samples",
     "stream_period_statistics": "cloud_samples",
     "stream_memory_percent": "cloud_samples",
+    "stream_final_counter_grains": "cloud_samples",
     "stream_sample_ingest": "cloud_samples",
     "stream_workspace_sessions": "cloud_samples",
     "stream_cpu_alerts": "cloud_samples",
@@ -156,17 +158,100 @@ def test_bad_samples_are_stored_apart_with_their_reason(spark, land, out):
     assert_rows(quarantined, [("null_value",), ("future_time",), ("out_of_range",)], "outcome")
 
 
-def test_final_grains_wait_for_the_watermark_and_are_never_revised(spark, land, out):
+def test_final_grains_are_never_revised_and_lose_no_late_sample(spark, land, out):
     def grains(*samples):
         data_dir = land(cloud_samples=list(samples))
         rows = stream_final_counter_grains(spark, data_dir, lateness_days=1, output_dir=out)
-        return rows.select("ts", "samples")
+        return rows.select("ts", "samples", "closed")
+
+    first, hour = counter("01-10 10:00", 1), at("01-10 10:00")
+    later = [(at("01-11 10:00"), 1, False), (at("01-11 11:00"), 1, False)]
+    assert_rows(grains(first, counter("01-11 10:00", 1)), [(hour, 1, False), later[0]])
+    closing = grains(first, counter("01-10 10:30", 1), counter("01-11 11:00", 1))
+    assert_rows(closing, [(hour, 2, True), *later])
+    assert_rows(grains(first, counter("01-10 10:45", 1)), [(hour, 3, True), *later])
+    appended = spark.read.parquet(f"{out}/final_counters_PT1H/appended")
+    expected = [(1, "first", hour, 2), (2, "late", hour, 1)]
+    assert_rows(appended, expected, "batch", "entry", "period_start", "samples")
+
+
+def test_a_small_batch_after_a_backfill_reads_only_its_own_times(spark, tmp_path_factory, out):
+    def new_among(batch_id, samples):
+        data_dir = write_tables(tmp_path_factory.mktemp("batch"), cloud_samples=samples)
+        return drop_seen_samples(Tables(spark, data_dir).cloud_samples, batch_id, str(out))
+
+    backfill = [counter(f"01-1{day} 0{hour}:00", 1) for day in range(5) for hour in range(6)]
+    assert new_among(0, backfill).count() == 30
+    assert new_among(1, [counter("01-10 09:00", 1)]).count() == 1
+    small = [backfill[2], counter("01-10 02:30", 7)]
+    for _ in ("first run", "replay"):
+        assert_rows(new_among(2, small), [(7.0,)], "value")
+
+    hour = int(at("01-10 02:00").replace(tzinfo=UTC).timestamp()) // 3600
+    needed = [f"{out}/day={hour // 24}/hour={number}" for number in (-1, hour)]
+    for file in out.rglob("*.parquet"):
+        if str(file.parent) not in needed:
+            file.write_text("Corrupted for the test, so that reading this file would fail.")
+    assert ids_received_in(spark, str(out), [hour]).select("sample_id").distinct().count() == 2
+
+
+FLEETS = {
+    "cpu_alerts/alerts": (
+        stream_cpu_alerts,
+        "resource_id",
+        lambda name: {"cloud_samples": [sample(name, f"01-10 10:0{m}", 90) for m in range(5)]},
+    ),
+    "instance_cpu/days": (
+        stream_instance_cpu,
+        "instance_href",
+        lambda name: {"monitoring_data": [make.window(name, CPU_IDLE, [50])]},
+    ),
+    "unattached/list": (
+        stream_unattached_volumes,
+        "href",
+        lambda name: {"disk_volumes": [make.volume(name)]},
+    ),
+}
+
 
-    first = counter("01-10 10:00", 1)
-    assert_rows(grains(first, counter("01-11 10:00", 1)), [])
-    closed = [(at("01-10 10:00"), 2)]
-    assert_rows(grains(first, counter("01-10 10:30", 1), counter("01-11 11:00", 1)), closed)
-    assert_rows(grains(counter("01-10 10:45", 1)), closed)
+@pytest.mark.parametrize("table", FLEETS)
+def test_a_batch_about_one_resource_writes_only_its_rows(spark, land, out, monkeypatch, table):
+    # In files this small the footers outweigh the rows, and would make every update look large.
+    monkeypatch.setattr(merged, "MAX_PENDING_SHARE", 100)
+    job, key, news_of = FLEETS[table]
+    names, (source,) = [f"r{number}" for number in range(40)], news_of("r0")
+    land(accounts=[make.account()], clouds=[make.cloud()], instances=[*map(make.instance, names)])
+    job(spark, land(**{source: [r for n in names for r in news_of(n)[source]]}), output_dir=out)
+    before = set((out / table).rglob("*.parquet"))
+    result = job(spark, land(**news_of("r7")), output_dir=out)
+    written = spark.read.parquet(*map(str, set((out / table).rglob("*.parquet")) - before))
+    assert_rows(written.select(key).distinct(), [("r7",)])
+    assert_rows(result.select(key).distinct(), [(name,) for name in names])
+
+
+def test_the_stored_daily_cpu_table_is_the_result(spark, land, out):
+    data_dir = land(
+        instances=[make.instance("listed", name="web"), make.instance("unlisted", metrics=())],
+        monitoring_data=[make.window(i, CPU_IDLE, [70]) for i in ("listed", "unlisted", "gone")],
+    )
+    expected = [(1, "listed", date(2024, 1, 10), "web", 1, 30.0, 30.0)]
+    assert_rows(stream_instance_cpu(spark, data_dir, output_dir=out), expected)
+    assert_rows(daily_cpu_table(spark, f"{out}/instance_cpu/days").read(), expected)
+
+
+def test_a_polling_stream_publishes_its_silent_list(spark, land, out):
+    data_dir = land(cloud_samples=[sample("gone", "01-01", 1), sample("live", "01-04", 1)])
+    silent = silent_table(spark, f"{out}/silent_resources/silent")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(stream_silent_resources, spark, data_dir, output_dir=out, poll_seconds=1)
+        while not (silent.exists() or job.done()):
+            sleep(0.1)
+        (running,) = spark.streams.active
+        try:
+            running.processAllAvailable()
+            assert_rows(silent.read(), [("AWS/EC2", "gone", at("01-01"), 72.0)])
+        finally:
+            running.stop()
 
 
 def test_a_polling_stream_keeps_its_table_current_until_it_is_stopped(spark, land, out):
