@@ -81,6 +81,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int, seed: int) -> DataFrame
         misplaced = _nearest(centres)["number"] != _nearest(means)["number"]
         if profiles.agg(F.avg(misplaced.cast("int"))).first()[0] <= MAX_MISPLACED:
             break
+    else:
+        raise RuntimeError(f"the clusters have not settled after {_MAX_PASSES} passes")
     assigned = profiles.withColumn("cluster", _nearest(centres)["number"])
     return assigned.withColumn("distance", _distance(F.get(F.lit(means), "cluster")))
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetgauge.plans.models import owners
+from fleetgauge.plans.models import owners, shapes
 from fleetgauge.plans.models.disuse import workspace_disuse_risk
 from fleetgauge.plans.models.forecast import cpu_daily_forecast
 from fleetgauge.plans.models.shapes import workload_shape_clusters
@@ -150,3 +150,10 @@ def test_owners_spread_by_names_and_links_and_only_if_allowed_across_accounts(sp
     assert_rows(apart, [*near, ("far", None, None)], *columns)
     together = owners.owner_tag_suggestions(spark, data_dir)
     assert_rows(together, [*near, ("far", "ann", "name billing in the fleet")], *columns)
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(shapes, "MAX_MISPLACED", -1)
+    monkeypatch.setattr(shapes, "_MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        workload_shape_clusters(spark, sample_dir)
