@@ -1,7 +1,8 @@
 """From landed JSON to the Parquet tables that all other jobs read.
 
 These jobs take a folder of JSON folders, and their ``output_dir`` is a valid ``data_dir`` for the
-others. Each replaces the tables that it writes, so loading the same files again changes nothing.
+others. What a landed source holds replaces what its last landing held, and sources that were not
+landed keep theirs. Loading the same files again thus changes nothing.
 """
 
 from collections.abc import Callable, Mapping
@@ -20,21 +21,24 @@ from fleetgauge.sinks.tables import write_table
 from fleetgauge.sources import management_api, provider_apis
 from fleetgauge.sources.landing import Landing
 from fleetgauge.sources.schemas import CLOUD, LINKS, RESOURCE, SCHEMAS, SERIES
+from fleetgauge.sources.tables import Tables
 
 RESOURCE_TABLES = ("cloud_catalog", "instances", "disk_volumes", "volume_snapshots")
 INVENTORY_TABLES = ("accounts", "clouds", *RESOURCE_TABLES)
 
 
 def store_tables(
-    spark: SparkSession, folder: str, scans: Mapping[str, Callable[[], DataFrame]]
+    landing: Landing, scans: Mapping[str, Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:
-    """Run the scans side by side, and store each with the columns and types of its table."""
+    """Run the scans of the tables that a landing affects side by side; return all as stored."""
 
     def store(name: str) -> DataFrame:
+        if not landing.rebuilds(name):
+            return Tables(landing.spark, landing.output_dir).read(name)
         columns = [F.col(field.name).cast(field.dataType) for field in SCHEMAS[name].struct]
-        return write_table(scans[name]().select(columns), folder, name)
+        return write_table(scans[name]().select(columns), landing.output_dir, name)
 
-    return dict(zip(scans, concurrently(spark, [partial(store, name) for name in scans])))
+    return dict(zip(scans, concurrently(landing.spark, [partial(store, name) for name in scans])))
 
 
 def table_census(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -77,15 +81,15 @@ def landed_inventory_load(
 
     Broken lines are quarantined. Returns an overview of the resources that were stored.
     """
-    folder = output_folder(spark, output_dir)
-    landing = Landing(spark, landing_dir, folder)
+    sources = {name: [name] for name in INVENTORY_TABLES}
+    landing = Landing(spark, landing_dir, output_folder(spark, output_dir), sources)
 
     def scan(name: str) -> DataFrame:
         table = SCHEMAS[name]
         return current_rows(landing.read(name, table.ddl, table.required), table.identity)
 
     scans = {name: partial(scan, name) for name in INVENTORY_TABLES}
-    return inventory_overview(store_tables(spark, folder, scans))
+    return inventory_overview(store_tables(landing, scans))
 
 
 def management_responses_load(
@@ -96,7 +100,7 @@ def management_responses_load(
     Every fetch is kept, for the jobs that look at history. Returns the size of each table.
     """
     folder = output_folder(spark, output_dir)
-    landing = Landing(spark, landing_dir, folder)
+    landing = Landing(spark, landing_dir, folder, management_api.SOURCES)
     errors = management_api.scan_fetch_errors(landing)
     scans = {
         "accounts": partial(management_api.scan_accounts, landing, errors),
@@ -108,7 +112,7 @@ def management_responses_load(
         "resource_tags": partial(management_api.scan_tags, landing),
         "monitoring_data": partial(management_api.scan_metric_windows, landing),
     }
-    return table_census(store_tables(spark, folder, scans))
+    return table_census(store_tables(landing, scans))
 
 
 def provider_listings_load(
@@ -116,12 +120,12 @@ def provider_listings_load(
 ) -> DataFrame:
     """Assemble the tables of Azure VMs and AWS listings from the providers' raw responses."""
     folder = output_folder(spark, output_dir)
-    landing = Landing(spark, landing_dir, folder)
+    landing = Landing(spark, landing_dir, folder, provider_apis.LISTING_SOURCES)
     scans = {
         "azure_vms": partial(provider_apis.scan_azure_vms, landing),
         "aws_listings": partial(provider_apis.scan_aws_listings, landing),
     }
-    return table_census(store_tables(spark, folder, scans))
+    return table_census(store_tables(landing, scans))
 
 
 def metric_responses_load(
@@ -132,11 +136,11 @@ def metric_responses_load(
     Returns a summary of each stored series.
     """
     folder = output_folder(spark, output_dir)
-    landing = Landing(spark, landing_dir, folder)
+    landing = Landing(spark, landing_dir, folder, provider_apis.METRIC_SOURCES)
     scans = (provider_apis.scan_azure_metrics, provider_apis.scan_metric_datapoints)
     azure, aws = concurrently(spark, [partial(scan, landing) for scan in scans])
     grains = current_grains(azure.unionByName(aws, allowMissingColumns=True))
-    stored = store_tables(spark, folder, {"metric_grains": lambda: grains})["metric_grains"]
+    stored = store_tables(landing, {"metric_grains": lambda: grains})["metric_grains"]
     return stored.groupBy(*SERIES).agg(
         F.count("*").alias("grains"),
         F.min("ts").alias("first_ts"),

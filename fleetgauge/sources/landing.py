@@ -1,11 +1,13 @@
 """Folders of JSON lines as a collector lands them, one folder per kind of response."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.folders import Folder
+from fleetgauge.operators.current import first_rows
 from fleetgauge.parameters import ParameterError
 from fleetgauge.runtime import materialize
 
@@ -13,31 +15,78 @@ _UNPARSED = "_unparsed"
 _LINE = "_line"
 
 
+def recency() -> Column:
+    """Orders responses by ``fetch_id``, and those without one by the load that brought them."""
+    return F.struct("fetch_id", "load")
+
+
+def latest_responses(responses: DataFrame, *identity: str) -> DataFrame:
+    """The most recent response about each thing. Content settles ties, so file order never does."""
+    return first_rows(responses, identity, recency().desc(), F.xxhash64(F.to_json(F.struct("*"))))
+
+
 class Landing:
-    """Reads landed responses and sets the lines that cannot be used aside.
+    """Reads the landed responses that some ``tables`` are made of, each from the sources it lists.
 
-    Those go to ``<output_dir>/quarantine.parquet`` with their source, raw text and a reason.
-    Reading a source again replaces its part of the quarantine.
+    A landing need not hold every source. Where a table has several, their latest responses are
+    kept in ``<output_dir>/responses``, to stand in for those that a later landing lacks.
+
+    Lines that cannot be used go to ``<output_dir>/quarantine.parquet`` with their source, raw text
+    and a reason. Landing a source again replaces its part of the quarantine.
     """
 
-    def __init__(self, spark: SparkSession, landing_dir: str, output_dir: str):
-        self.spark = spark
-        self._landing_dir = landing_dir
-        self._quarantine = f"{output_dir}/quarantine.parquet"
-        self._sources = Folder(spark, landing_dir).names()
-        if not self._sources:
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing_dir: str,
+        output_dir: str,
+        tables: Mapping[str, Collection[str]],
+    ):
+        self.spark, self.output_dir = spark, output_dir
+        self._landing_dir, self._tables = landing_dir, tables
+        self._landed = set(Folder(spark, landing_dir).names())
+        if not self._landed:
             raise ParameterError(f"nothing has been landed in {landing_dir}")
+        self._kept = set(Folder(spark, f"{output_dir}/responses").names())
+        for table, sources in tables.items():
+            missing = sorted(set(sources) - self._landed - self._kept)
+            if missing and self._is_stored(table) and self.rebuilds(table):
+                raise ParameterError(f"the stored {table} would lose what came from {missing}")
+        loads = Folder(spark, f"{output_dir}/responses/_loads")
+        self._load = len(loads.names())
+        loads.write(str(self._load), landing_dir)
+        self._locks = {source: Lock() for sources in tables.values() for source in sources}
+        self._responses: dict[str, DataFrame] = {}
 
-    def has(self, source: str) -> bool:
-        """Whether any responses of this kind were landed."""
-        return source in self._sources
+    def rebuilds(self, table: str) -> bool:
+        """Whether to write a table: one of its sources was landed, or it is not there yet."""
+        return not (self._landed.isdisjoint(self._tables[table]) and self._is_stored(table))
 
     def read(self, source: str, schema: str, required: Sequence[Column | str] = ()) -> DataFrame:
         """The lines of ``source`` that fit ``schema`` and have all ``required`` values.
 
-        Every line is parsed once. A source without a folder has no lines.
+        Each has the number of its ``load``, and is parsed once however often it is asked for.
         """
-        paths = [f"{self._landing_dir}/{source}"] if self.has(source) else []
+        with self._locks[source]:
+            if source not in self._responses:
+                self._responses[source] = self._latest_landing(source, schema, required)
+            return self._responses[source]
+
+    def _is_stored(self, table: str) -> bool:
+        return Folder(self.spark, self.output_dir).has(f"{table}.parquet")
+
+    def _latest_landing(
+        self, source: str, schema: str, required: Sequence[Column | str]
+    ) -> DataFrame:
+        if not any(source in sources and len(sources) > 1 for sources in self._tables.values()):
+            return self._parse(source, schema, required)
+        kept = f"{self.output_dir}/responses/{source}"
+        if source in self._landed or source not in self._kept:
+            self._parse(source, schema, required).write.mode("overwrite").parquet(kept)
+        return self.spark.read.schema(f"{schema}, load int").parquet(kept)
+
+    def _parse(self, source: str, schema: str, required: Sequence[Column | str]) -> DataFrame:
+        paths = [f"{self._landing_dir}/{source}"] if source in self._landed else []
         record = F.from_json(
             "value", f"{schema}, {_UNPARSED} string", {"columnNameOfCorruptRecord": _UNPARSED}
         )
@@ -50,5 +99,6 @@ class Landing:
         judged = parsed.withColumn(_LINE, F.when(fault.isNotNull(), rejection)).drop(_UNPARSED)
         judged = materialize(judged)
         rejected = judged.where(F.col(_LINE).isNotNull()).select(f"{_LINE}.*")
-        rejected.write.mode("overwrite").parquet(f"{self._quarantine}/source={source}")
-        return judged.where(F.col(_LINE).isNull()).drop(_LINE)
+        quarantine = f"{self.output_dir}/quarantine.parquet/source={source}"
+        rejected.write.mode("overwrite").parquet(quarantine)
+        return judged.where(F.col(_LINE).isNull()).drop(_LINE).withColumn("load", F.lit(self._load))

@@ -1,7 +1,8 @@
 """Scans of a cloud management API's raw responses, each shaped into one of the landed tables.
 
 Every line holds one resource as the API returned it, beside the scope of the request that fetched
-it (``account_id``, ``cloud_href``, ``fetch_id``). A resource's href is its ``self`` link.
+it (``account_id``, ``cloud_href``, ``fetch_id``). A resource's href is its ``self`` link. Where
+something was fetched again, the response or failure with the greatest ``fetch_id`` counts.
 """
 
 from collections.abc import Iterable
@@ -10,14 +11,29 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.resources import ATTRIBUTES, classify_provider, link
+from fleetgauge.functions.resources import ATTRIBUTES, classify_provider, is_true, link
 from fleetgauge.operators.joins import lookup
-from fleetgauge.sources.landing import Landing
-from fleetgauge.sources.schemas import CLOUD, LINKS, SCHEMAS, STRING_MAP
+from fleetgauge.operators.scope import SESSION_STAGE
+from fleetgauge.runtime import concurrently, materialize
+from fleetgauge.sources.landing import Landing, latest_responses, recency
+from fleetgauge.sources.schemas import CLOUD, LINKS, RESOURCE, SCHEMAS, STRING_MAP
 
 # Tenants are looked up only for accounts that have a cloud of one of these providers.
 TENANT_PROVIDERS = ("aws", "azure", "azurerm", "google")
 
+# The folders of responses that each table is made of.
+_CLOUD_LISTINGS = ("instances", "instance_types", "volumes")
+SOURCES = {
+    "accounts": ("projects", "account_names", "clouds", "fetch_errors"),
+    "clouds": ("clouds", "cloud_accounts", "fetch_errors", *_CLOUD_LISTINGS),
+    "cloud_catalog": ("instance_types", "volume_types", "placement_groups"),
+    "instances": ("instances", "volume_attachments", "metric_catalog"),
+    "disk_volumes": ("volumes",),
+    "volume_snapshots": ("snapshots",),
+    "resource_tags": ("tags",),
+    "monitoring_data": ("metric_data",),
+}
+
 _FETCH = "fetch_id bigint, fetched_at timestamp"
 _DISK = f"""name string, description string, resource_uid string, size bigint, created_at string,
     updated_at string, {ATTRIBUTES} {STRING_MAP}"""
@@ -33,41 +49,63 @@ def _scan_resources(landing: Landing, source: str, payload: str, *required: str)
     return resources.withColumn("href", link("self"))
 
 
+def _scan_names(landing: Landing) -> DataFrame:
+    schema = "account_id bigint, fetch_id bigint, name string"
+    return landing.read("account_names", schema, ["account_id"])
+
+
+def _scan_cloud_listings(landing: Landing) -> DataFrame:
+    schema = f"account_id bigint, fetch_id bigint, display_name string, links {LINKS}"
+    return landing.read("clouds", schema, ["account_id", link("self")])
+
+
 def scan_fetch_errors(landing: Landing) -> DataFrame:
-    """The requests that failed: for one cloud, or without ``cloud_href`` for a whole account."""
-    schema = "account_id bigint, cloud_href string, stage string"
-    return landing.read("fetch_errors", schema, ["account_id", "stage"])
+    """The failed requests that no later one made good, each for a cloud or else a whole account."""
+    answers = [
+        (SESSION_STAGE, _scan_names),
+        (SESSION_STAGE, _scan_cloud_listings),
+        ("clouds", _scan_cloud_listings),
+        *zip(_CLOUD_LISTINGS, (_scan_instance_fetches, scan_instance_types, scan_volumes)),
+    ]
+    schema = "account_id bigint, cloud_href string, stage string, fetch_id bigint"
+    scan_failures = partial(landing.read, "fetch_errors", schema, ["account_id", "stage"])
+    scans = [scan_failures, *(partial(scan, landing) for _, scan in answers)]
+    failures, *responses = concurrently(landing.spark, scans)
+    outcomes = [failures.select(*CLOUD, "stage", recency().alias("failed"))]
+    for (stage, _), rows in zip(answers, responses):
+        scope = [name for name in CLOUD if name in rows.columns]
+        outcomes.append(rows.select(*scope, F.lit(stage).alias("stage"), recency().alias("worked")))
+    made_good = is_true(F.max("worked") > F.max("failed"))
+    stands = (F.count("failed") > 0) & ~made_good
+    requests = _union_padded(outcomes).groupBy(*CLOUD, "stage").agg(stands.alias("stands"))
+    return materialize(requests.where("stands").drop("stands"))
 
 
 def scan_accounts(landing: Landing, errors: DataFrame) -> DataFrame:
     """Every account that the project listing, a name lookup or a failed request mentions."""
-    schema = "id string, links struct<org:struct<id:string>>, legacy struct<account_url:string>"
+    schema = """id string, fetch_id bigint, links struct<org:struct<id:string>>,
+        legacy struct<account_url:string>"""
     account_id = F.col("id").try_cast("long")
-    projects = landing.read("projects", schema, [account_id]).select(
-        account_id.alias("account_id"),
-        F.col("links.org.id").try_cast("long").alias("org_id"),
-        "legacy.account_url",
+    listed = landing.read("projects", schema, [account_id]).withColumn("account_id", account_id)
+    projects = latest_responses(listed, "account_id").select(
+        "account_id", F.col("links.org.id").try_cast("long").alias("org_id"), "legacy.account_url"
     )
-    names = landing.read("account_names", "account_id bigint, name string", ["account_id"])
-    failures = errors.where(F.col("cloud_href").isNull())
-    facts = _union_padded([projects, names, failures])
-    return facts.groupBy("account_id").agg(
-        F.max("org_id").alias("org_id"),
-        F.max("name").alias("account_name"),
-        F.max("account_url").alias("account_url"),
-        # A failed session sorts after a failed cloud listing, and explains it.
-        F.max("stage").alias("failed_stage"),
+    names = latest_responses(_scan_names(landing), "account_id").select(
+        "account_id", F.col("name").alias("account_name")
     )
+    # A failed session sorts after a failed cloud listing, and explains it.
+    stage = F.max("stage").alias("failed_stage")
+    failures = errors.where(F.col("cloud_href").isNull()).groupBy("account_id").agg(stage)
+    return projects.join(names, "account_id", "full").join(failures, "account_id", "full")
 
 
 def scan_cloud_accounts(landing: Landing) -> DataFrame:
     """The account's ``tenant_uid`` at the provider of each cloud."""
-    schema = "account_id bigint, tenant_uid string, links struct<cloud:struct<href:string>>"
-    return (
-        landing.read("cloud_accounts", schema, ["account_id", "links.cloud.href"])
-        .groupBy("account_id", F.col("links.cloud.href").alias("cloud_href"))
-        .agg(F.max("tenant_uid").alias("tenant_uid"))
-    )
+    schema = """account_id bigint, fetch_id bigint, tenant_uid string,
+        links struct<cloud:struct<href:string>>"""
+    responses = landing.read("cloud_accounts", schema, ["account_id", "links.cloud.href"])
+    placed = responses.withColumn("cloud_href", F.col("links.cloud.href"))
+    return latest_responses(placed, *CLOUD).select(*CLOUD, "tenant_uid")
 
 
 def attach_tenant(clouds: DataFrame, cloud_accounts: DataFrame) -> DataFrame:
@@ -79,9 +117,8 @@ def attach_tenant(clouds: DataFrame, cloud_accounts: DataFrame) -> DataFrame:
 
 def scan_clouds(landing: Landing, errors: DataFrame) -> DataFrame:
     """Each cloud of each account once, with its tenant and its failed listings."""
-    schema = f"account_id bigint, display_name string, links {LINKS}"
-    listed = landing.read("clouds", schema, ["account_id", link("self")])
-    clouds = listed.withColumn("cloud_href", link("self")).dropDuplicates([*CLOUD])
+    listed = _scan_cloud_listings(landing).withColumn("cloud_href", link("self"))
+    clouds = latest_responses(listed, *CLOUD)
     stages = F.sort_array(F.collect_set("stage")).alias("failed_stages")
     failures = errors.groupBy(*CLOUD).agg(stages)
     return lookup(attach_tenant(clouds, scan_cloud_accounts(landing)), failures, CLOUD)
@@ -90,18 +127,19 @@ def scan_clouds(landing: Landing, errors: DataFrame) -> DataFrame:
 def scan_instance_types(landing: Landing) -> DataFrame:
     """The instance types of each cloud, deleted ones included."""
     payload = """name string, resource_uid string, description string, memory string,
-        cpu_count bigint, cpu_architecture string, cpu_speed string"""
+        cpu_count bigint, cpu_architecture string, cpu_speed string, fetch_id bigint"""
     return _scan_resources(landing, "instance_types", payload)
 
 
 def scan_volume_types(landing: Landing) -> DataFrame:
     """The storage types of managed disks."""
-    return _scan_resources(landing, "volume_types", "name string, resource_uid string")
+    payload = "name string, resource_uid string, fetch_id bigint"
+    return _scan_resources(landing, "volume_types", payload)
 
 
 def scan_placement_groups(landing: Landing) -> DataFrame:
     """The storage accounts behind unmanaged disks."""
-    payload = f"name string, resource_uid string, {ATTRIBUTES} {STRING_MAP}"
+    payload = f"name string, resource_uid string, {ATTRIBUTES} {STRING_MAP}, fetch_id bigint"
     return _scan_resources(landing, "placement_groups", payload)
 
 
@@ -112,7 +150,8 @@ def scan_catalog(landing: Landing) -> DataFrame:
         "volume_type": scan_volume_types(landing),
         "placement_group": scan_placement_groups(landing),
     }
-    return _union_padded(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
+    entries = _union_padded(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
+    return latest_responses(entries, *RESOURCE)
 
 
 def scan_volume_attachments(landing: Landing) -> DataFrame:
@@ -134,14 +173,18 @@ def scan_metric_catalog(landing: Landing) -> DataFrame:
     return landing.read("metric_catalog", schema, ["fetch_id"]).dropDuplicates(["fetch_id"])
 
 
-def scan_instances(landing: Landing) -> DataFrame:
-    """Every fetch of an instance, with the devices and metrics that were fetched along with it."""
+def _scan_instance_fetches(landing: Landing) -> DataFrame:
     payload = f"""{_FETCH}, name string, resource_uid string, state string, os_platform string,
         private_ip_addresses array<string>, public_ip_addresses array<string>,
         {ATTRIBUTES} {STRING_MAP}"""
-    instances = _scan_resources(landing, "instances", payload, "fetch_id", "fetched_at")
+    return _scan_resources(landing, "instances", payload, "fetch_id", "fetched_at")
+
+
+def scan_instances(landing: Landing) -> DataFrame:
+    """Every fetch of an instance, with the devices and metrics that were fetched along with it."""
     return (
-        instances.dropDuplicates(["fetch_id"])
+        _scan_instance_fetches(landing)
+        .dropDuplicates(["fetch_id"])
         .join(scan_volume_attachments(landing), "fetch_id", "left")
         .join(scan_metric_catalog(landing), "fetch_id", "left")
     )
@@ -156,12 +199,15 @@ def scan_volumes(landing: Landing) -> DataFrame:
 
 def scan_snapshots(landing: Landing) -> DataFrame:
     """The snapshots of each cloud, with the tenant that owns them on AWS."""
-    return _scan_resources(landing, "snapshots", f"{_DISK}, aws_owner_id string, state string")
+    payload = f"{_DISK}, aws_owner_id string, state string, fetch_id bigint"
+    return latest_responses(_scan_resources(landing, "snapshots", payload), *RESOURCE)
 
 
 def scan_tags(landing: Landing) -> DataFrame:
     """The ordered tags of each resource."""
-    return landing.read("tags", SCHEMAS["resource_tags"].ddl, SCHEMAS["resource_tags"].required)
+    table = SCHEMAS["resource_tags"]
+    responses = landing.read("tags", f"{table.ddl}, fetch_id bigint", table.required)
+    return latest_responses(responses, *table.identity)
 
 
 def scan_metric_windows(landing: Landing) -> DataFrame:

@@ -1,12 +1,23 @@
-"""Scans of raw Azure and AWS responses, which keep their providers' field names."""
+"""Scans of raw Azure and AWS responses, which keep their providers' field names.
+
+Where something was fetched again, the response with the greatest ``fetch_id`` counts.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.joins import lookup
-from fleetgauge.sources.landing import Landing
+from fleetgauge.sources.landing import Landing, latest_responses
 from fleetgauge.sources.schemas import SERIES, STRING_MAP
 
+# The folders of responses that each table is made of.
+LISTING_SOURCES = {
+    "azure_vms": ("subscriptions", "vms", "vm_extensions"),
+    "aws_listings": ("regions", "ec2_instances", "workspaces"),
+}
+METRIC_SOURCES = {"metric_grains": ("azure_metrics", "aws_metrics")}
+
+_PAGE = ("page_id", "region")
 _METRIC_REQUEST = ("fetch_id", "namespace", "region", *SERIES)
 
 # The statistics in each provider's metric responses, and the columns that they become.
@@ -20,26 +31,26 @@ _AWS_STATISTICS = _AZURE_STATISTICS | {
 
 def scan_subscriptions(landing: Landing) -> DataFrame:
     """The name of each Azure subscription, under its lower-cased id as ``subscription_key``."""
-    schema = "SubscriptionId string, SubscriptionName string"
-    return (
-        landing.read("subscriptions", schema, ["SubscriptionId"])
-        .groupBy(F.lower("SubscriptionId").alias("subscription_key"))
-        .agg(F.max("SubscriptionName").alias("subscription_name"))
-    )
+    schema = "fetch_id bigint, SubscriptionId string, SubscriptionName string"
+    responses = landing.read("subscriptions", schema, ["SubscriptionId"])
+    keyed = responses.withColumn("subscription_key", F.lower("SubscriptionId"))
+    name = F.col("SubscriptionName").alias("subscription_name")
+    return latest_responses(keyed, "subscription_key").select("subscription_key", name)
 
 
 def scan_vm_extensions(landing: Landing) -> DataFrame:
     """The ``extensions`` of each VM that has any."""
-    schema = """resource_id string,
+    schema = """fetch_id bigint, resource_id string,
         Extensions array<struct<Name:string,ProvisioningState:string,PublicSettings:string>>"""
     responses = landing.read("vm_extensions", schema, ["resource_id"])
-    return responses.toDF("resource_id", "extensions").dropDuplicates(["resource_id"])
+    latest = latest_responses(responses, "resource_id")
+    return latest.select("resource_id", F.col("Extensions").alias("extensions"))
 
 
 def scan_azure_vms(landing: Landing) -> DataFrame:
     """Each Azure VM once, with its subscription's name and its extensions."""
     schema = f"""Id string, subscription_id string, ResourceGroupName string, Name string,
-        Location string,
+        Location string, fetch_id bigint,
         OSProfile struct<WindowsConfiguration:{STRING_MAP},LinuxConfiguration:{STRING_MAP}>,
         Statuses array<struct<DisplayStatus:string>>"""
     renames = {
@@ -49,9 +60,8 @@ def scan_azure_vms(landing: Landing) -> DataFrame:
         "Location": "location",
     }
     vms = (
-        landing.read("vms", schema, ["subscription_id", *renames])
+        latest_responses(landing.read("vms", schema, ["subscription_id", *renames]), "Id")
         .withColumnsRenamed(renames | {"OSProfile": "os_profile", "Statuses": "statuses"})
-        .dropDuplicates(["resource_id"])
         .join(scan_vm_extensions(landing), "resource_id", "left")
         .withColumn("subscription_key", F.lower("subscription_id"))
     )
@@ -67,29 +77,25 @@ def scan_regions(landing: Landing) -> DataFrame:
 def scan_ec2_pages(landing: Landing) -> DataFrame:
     """The pages of EC2 ``reservations``; only of enabled regions, if a list of those was landed."""
     reservation = "struct<ReservationId:string,Instances:array<struct<InstanceId:string>>>"
-    schema = f"page_id bigint, region string, Reservations array<{reservation}>"
-    responses = landing.read("ec2_instances", schema, ["page_id", "region"])
-    pages = responses.toDF("page_id", "region", "reservations")
-    if not landing.has("regions"):
-        return pages
-    return lookup(pages, scan_regions(landing), ["region"], "left_semi")
+    pages = _scan_pages(landing, "ec2_instances", "Reservations", reservation)
+    regions = scan_regions(landing)
+    return pages if regions.isEmpty() else lookup(pages, regions, ["region"], "left_semi")
 
 
 def scan_workspace_pages(landing: Landing) -> DataFrame:
     """The pages of virtual desktop listings, as ``workspaces``."""
-    schema = "page_id bigint, region string, Workspaces array<struct<WorkspaceId:string>>"
-    pages = landing.read("workspaces", schema, ["page_id", "region"])
-    return pages.toDF("page_id", "region", "workspaces")
+    return _scan_pages(landing, "workspaces", "Workspaces", "struct<WorkspaceId:string>")
+
+
+def _scan_pages(landing: Landing, source: str, field: str, entry: str) -> DataFrame:
+    schema = f"fetch_id bigint, page_id bigint, region string, {field} array<{entry}>"
+    pages = latest_responses(landing.read(source, schema, _PAGE), *_PAGE)
+    return pages.select(*_PAGE, F.col(field).alias(field.lower()))
 
 
 def scan_aws_listings(landing: Landing) -> DataFrame:
     """Each page of either listing once."""
-    page = ["page_id", "region"]
-    return (
-        scan_ec2_pages(landing)
-        .dropDuplicates(page)
-        .join(scan_workspace_pages(landing).dropDuplicates(page), page, "full")
-    )
+    return scan_ec2_pages(landing).join(scan_workspace_pages(landing), [*_PAGE], "full")
 
 
 def _scan_grains(

@@ -19,14 +19,15 @@ FETCH = {"account_id": 1, "cloud_href": "/c", "fetch_id": 5, "fetched_at": "2024
 
 
 @pytest.fixture
-def land_json(tmp_path):
+def land_json(tmp_path_factory):
     def write(**sources):
+        landing = tmp_path_factory.mktemp("json")
         for source, documents in sources.items():
-            folder = tmp_path / "json" / source
+            folder = landing / source
             folder.mkdir(parents=True)
             lines = [line if isinstance(line, str) else json.dumps(line) for line in documents]
             (folder / "responses.jsonl").write_text("\n".join(lines))
-        return str(tmp_path / "json")
+        return str(landing)
 
     return write
 
@@ -181,3 +182,69 @@ def test_batches_may_come_in_any_order_and_twice(
     for number in (2, 0, 1, 2):
         result = job(spark, batches[number], output_dir=out)
     assert_matches_sql(result, statement(job), awkward_dir)
+
+
+def azure_vm(fetch_id, power):
+    names = {"Id": "/vm", "Name": "vm", "ResourceGroupName": "g", "Location": "north"}
+    statuses = [{}, {"DisplayStatus": power}]
+    return names | {"subscription_id": "sub", "fetch_id": fetch_id, "Statuses": statuses}
+
+
+def test_a_partial_landing_keeps_what_it_does_not_replace(spark, land_json, out):
+    def desktops(name):
+        return [{"page_id": 2, "region": "r", "Workspaces": [{"WorkspaceId": name}]}]
+
+    ec2 = [{"page_id": 1, "region": "r", "Reservations": [{"Instances": [{"InstanceId": "i"}]}]}]
+    whole = land_json(vms=[azure_vm(1, "VM running")], ec2_instances=ec2, workspaces=desktops("a"))
+    responses.provider_listings_load(spark, whole, output_dir=out)
+    part = land_json(workspaces=desktops("b"))
+    census = responses.provider_listings_load(spark, part, output_dir=out)
+    assert_rows(census, [("azure_vms", 1, 1), ("aws_listings", 2, 2)])
+    assert_rows(flat_tables.aws_resources_load(spark, str(out)), [("i",), ("b",)], "resource_id")
+
+
+def test_a_partial_landing_spares_or_refuses_tables_from_elsewhere(spark, land_json, out):
+    write_tables(out, accounts=[make.account()], azure_vms=[make.vm("a")])
+    volumes = land_json(disk_volumes=[FETCH | {"href": "v"}])
+    loaded = responses.landed_inventory_load(spark, volumes, output_dir=out)
+    assert_rows(loaded, [("v", "account 1")], "href", "account_name")
+    with pytest.raises(ParameterError, match="azure_vms would lose"):
+        responses.provider_listings_load(spark, land_json(subscriptions=[]), output_dir=out)
+    assert spark.read.parquet(f"{out}/azure_vms.parquet").count() == 1
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_the_latest_fetch_of_a_vm_counts(spark, land_json, out, order):
+    def extensions(fetch_id, name):
+        return {"resource_id": "/vm", "fetch_id": fetch_id, "Extensions": [{"Name": name}]}
+
+    landing_dir = land_json(
+        vms=[azure_vm(1, "VM stopped"), azure_vm(2, "VM running")][::order],
+        vm_extensions=[extensions(3, "removed"), extensions(4, "added")][::order],
+    )
+    responses.provider_listings_load(spark, landing_dir, output_dir=out)
+    vms = spark.read.parquet(f"{out}/azure_vms.parquet")
+    expected = [([None, "VM running"], ["added"])]
+    assert_rows(vms, expected, "statuses.display_status", "extensions.name")
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_a_later_success_makes_good_a_failure(spark, land_json, out, order):
+    def about(account_id, fetch_id, **fields):
+        return {"account_id": account_id, "fetch_id": fetch_id} | fields
+
+    errors = [about(1, 1, stage="session"), about(2, 9, stage="session")]
+    errors += [about(1, 4, stage=stage, cloud_href="/c") for stage in ("volumes", "instances")]
+    clouds = [about(1, n, display_name=f"AWS {9 - n}", links=links(self="/c")) for n in (2, 3)]
+    names = [about(1, 2, name="old"), about(1, 3, name="new"), about(2, 8, name="two")]
+    landing_dir = land_json(
+        fetch_errors=errors[::order],
+        account_names=names[::order],
+        clouds=clouds[::order],
+        volumes=[FETCH | {"links": links(self="/v")}],
+    )
+    responses.management_responses_load(spark, landing_dir, output_dir=out)
+    accounts = spark.read.parquet(f"{out}/accounts.parquet")
+    assert_rows(accounts, [("new", None), ("two", "session")], "account_name", "failed_stage")
+    stored = spark.read.parquet(f"{out}/clouds.parquet")
+    assert_rows(stored, [("AWS 6", ["instances"])], "display_name", "failed_stages")
