@@ -56,6 +56,14 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / micros(DAY)).cast("int"))
 
 
+def utc_text(ts: Column) -> Column:
+    """An instant as ISO 8601 text in UTC, to the second."""
+    second = F.pmod(F.unix_seconds(ts), F.lit(3600))
+    clock = (utc_hour(ts), F.floor(second / 60), second % 60)
+    text = F.format_string("%sT%02d:%02d:%02dZ", utc_day(ts).cast("string"), *clock)
+    return F.when(ts.isNotNull(), text)
+
+
 def utc_hour(ts: Column | str) -> Column:
     """The UTC hour of day of an instant, from 0 to 23."""
     return F.pmod(F.floor(F.unix_micros(ts) / micros(HOUR)), F.lit(24)).cast("int")

@@ -4,15 +4,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from fleetgauge.plans.accounts import organizations, scorecard, tenants
+from fleetgauge.plans.accounts import organizations, scorecard, snapshot_requests, tenants
 from fleetgauge.plans.aws import ec2, workspaces
 from fleetgauge.plans.azure import audit, counters, metrics, subscriptions
-from fleetgauge.plans.compute import cpu, inventory, memory, sizing, utilization
+from fleetgauge.plans.compute import cpu, inventory, memory, sizing, usage, utilization
 from fleetgauge.plans.ingest import flat_tables, responses, upserts
 from fleetgauge.plans.models import disuse, forecast, owners, shapes
 from fleetgauge.plans.quality import landed, monitoring
 from fleetgauge.plans.series import feed, peaks, rollups, sketches
-from fleetgauge.plans.storage import lineage, reports, snapshots, volumes
+from fleetgauge.plans.storage import cleanup, lineage, reports, snapshots, volumes
 from fleetgauge.streaming import (
     alerts,
     daily_cpu,
@@ -31,6 +31,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         inventory.vm_inventory_report,
         inventory.instance_history,
         inventory.instance_type_capacity,
+        usage.instance_usage_hours,
         cpu.hidden_cpu_saturation,
         cpu.cpu_percentiles,
         cpu.sustained_cpu_episodes,
@@ -50,6 +51,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         volumes.unattached_volume_changes,
         volumes.stopped_instance_storage,
         volumes.unattached_storage_by_tag,
+        cleanup.volume_cleanup_plan,
         snapshots.snapshot_account_counts,
         snapshots.snapshot_growth,
         snapshots.snapshot_retention_plan,
@@ -62,6 +64,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         metrics.azure_vm_metrics_report,
         metrics.azure_custom_metrics_report,
         metrics.azure_null_grain_bias,
+        subscriptions.azure_chosen_counters_run,
         subscriptions.azure_subscription_run,
         counters.diagnostics_counter_catalog,
         counters.default_counter_gaps,
@@ -74,6 +77,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         workspaces.unused_workspaces,
         workspaces.workspace_peak_concurrency,
         organizations.organization_report_run,
+        snapshot_requests.snapshot_requests_run,
         scorecard.account_waste_scorecard,
         scorecard.tag_coverage,
         tenants.double_listed_resources,

@@ -19,6 +19,10 @@ DEFAULT_COUNTERS = {
     "available_memory": (r"\Memory\Available Bytes", r"\Memory\AvailableMemory"),
     "used_memory": (r"\Memory\Committed Bytes", r"\Memory\UsedMemory"),
 }
+WINDOWS_COUNTERS, LINUX_COUNTERS = zip(*DEFAULT_COUNTERS.values())
+
+# The CPU counter that the standard Windows settings collect, which is not the default one.
+INSTALLED_WINDOWS_CPU = r"\Processor(_Total)\% Processor Time"
 
 
 def by_os(windows: Column | str, linux: Column | str) -> Column:

@@ -46,6 +46,12 @@ def child_accounts(parents: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def with_children(named: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The :func:`distinct_accounts` of requests, and the children of the parents among them."""
+    children = child_accounts(named.where(F.col("role") == "parent"), accounts)
+    return named.unionByName(children, allowMissingColumns=True)
+
+
 def open_accounts(accounts: DataFrame) -> DataFrame:
     """The accounts that accept a login."""
     return accounts.where(~F.col("failed_stage").eqNullSafe(SESSION_STAGE))
@@ -58,8 +64,7 @@ def account_scope(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     accounts = open_accounts(accounts)
     named = lookup(distinct_accounts(requests), accounts, ["account_id"], "left_semi")
-    children = child_accounts(named.where(F.col("role") == "parent"), accounts)
-    return named.unionByName(children, allowMissingColumns=True)
+    return with_children(named, accounts)
 
 
 def reachable_accounts(accounts: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from fleetgauge.operators.current import current_rows, current_snapshots, curren
 from fleetgauge.operators.joins import follow_link
 from fleetgauge.operators.scope import attach_cloud, snapshot_clouds, volume_clouds
 from fleetgauge.operators.tags import attach_tags
+from fleetgauge.sources.schemas import RESOURCE
 from fleetgauge.sources.tables import Tables
 
 # Parts of a resource UID that mark an image's disk, which looks available but is no waste.
@@ -44,28 +45,40 @@ def total_size(where: Column | None = None) -> Column:
     return F.zeroifnull(F.sum("size" if where is None else F.when(where, F.col("size"))))
 
 
-def _flagged_volumes(tables: Tables) -> DataFrame:
-    return current_volumes(tables.disk_volumes.withColumn("unattached", is_unattached()))
+def _unattached_volumes(tables: Tables) -> DataFrame:
+    """The volumes whose current row is unattached. Other rows are shuffled as bare identities."""
+    volumes = tables.disk_volumes
+    payload = [name for name in volumes.columns if name not in (*RESOURCE, "fetch_id")]
+    blanked = volumes.withColumn("unattached", is_unattached()).withColumns(
+        {name: F.when(F.col("unattached"), F.col(name)) for name in payload}
+    )
+    return current_volumes(blanked).where("unattached")
 
 
 def volumes_in_scope(tables: Tables) -> DataFrame:
     """The current volumes of fully listed clouds, with the flag ``unattached``."""
-    return attach_cloud(_flagged_volumes(tables), volume_clouds(tables.accounts, tables.clouds))
+    flagged = current_volumes(tables.disk_volumes.withColumn("unattached", is_unattached()))
+    return attach_cloud(flagged, volume_clouds(tables.accounts, tables.clouds))
 
 
 def unattached_in_scope(tables: Tables) -> DataFrame:
     """Those of :func:`volumes_in_scope` that are unattached."""
-    return volumes_in_scope(tables).where("unattached")
+    return attach_cloud(_unattached_volumes(tables), volume_clouds(tables.accounts, tables.clouds))
 
 
-def snapshots_in_scope(tables: Tables, where: Column | None = None) -> DataFrame:
+def snapshots_in_scope(
+    tables: Tables, where: Column | None = None, tagged: bool = False
+) -> DataFrame:
     """The accounts' own snapshots in fully listed clouds, with the instant ``created``.
 
     AWS also lists other owners' public snapshots; they are left out wherever the account's tenant
-    is known. ``where`` is applied in the scan, ahead of the shuffle that removes copies.
+    is known. ``where`` is applied in the scan, ahead of the shuffle that removes copies. If they
+    are to be ``tagged``, that same shuffle serves to add their ``tag_names``.
     """
     dated = tables.volume_snapshots.withColumn("created", parse_timestamp("created_at"))
     snapshots = current_snapshots(dated if where is None else dated.where(where))
+    if tagged:
+        snapshots = attach_tags(snapshots, tables.resource_tags)
     listed = attach_cloud(snapshots, snapshot_clouds(tables.accounts, tables.clouds))
     owner_is_checked = (F.col("provider") == "aws") & F.col("cloud_account_id").isNotNull()
     is_own = F.lower("aws_owner_id") == F.lower("cloud_account_id")
@@ -87,21 +100,28 @@ def attach_parent_volume(snapshots: DataFrame, volumes: DataFrame) -> DataFrame:
     return follow_link(snapshots, "parent_volume_link", current_volumes(volumes), "parent")
 
 
-def attach_placement_group(volumes: DataFrame, catalog: DataFrame, tags: DataFrame) -> DataFrame:
-    """Add the struct ``group``: the storage account behind an unmanaged AzureRM disk."""
-    groups = current_rows(catalog.where(F.col("kind") == "placement_group")).withColumns(
-        {"account_type": attribute("account_type"), "resource_group": attribute("Resource Group")}
-    )
-    fields = ("account_type", "resource_group", "tag_names")
-    tagged = attach_tags(groups, tags)
-    linked = follow_link(volumes, "placement_group_link", tagged, "group", *fields)
-    return linked.withColumn("group", F.when(F.col("provider") == "azurerm", F.col("group")))
-
+def attach_group_or_type(volumes: DataFrame, catalog: DataFrame, tags: DataFrame) -> DataFrame:
+    """Give AzureRM disks their storage account as struct ``group``, or their managed ``type``.
 
-def attach_volume_type(volumes: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add the struct ``type`` with the name of each volume's linked type."""
-    types = catalog.where(F.col("kind") == "volume_type")
-    return follow_link(volumes, "volume_type_link", types, "type", "name")
+    A link to a group rules out the type, so one lookup finds either. Other volumes bypass it.
+    """
+    kinds = ("placement_group", "volume_type")
+    entries = attach_tags(current_rows(catalog.where(F.col("kind").isin(*kinds))), tags)
+    targets = entries.withColumns(
+        {
+            "href": F.concat_ws(" ", "kind", "href"),
+            "account_type": attribute("account_type"),
+            "resource_group": attribute("Resource Group"),
+        }
+    )
+    wanted = F.coalesce(*(F.concat(F.lit(f"{kind} "), f"{kind}_link") for kind in kinds))
+    is_azure_rm = F.col("provider") == "azurerm"
+    disks = volumes.where(is_azure_rm).withColumn("entry_link", wanted)
+    fields = ("kind", "name", "account_type", "resource_group", "tag_names")
+    linked = follow_link(disks, "entry_link", targets, "entry", *fields)
+    group, managed = (F.when(F.col("entry.kind") == kind, F.col("entry")) for kind in kinds)
+    found = linked.withColumns({"group": group, "type": managed}).drop("entry", "entry_link")
+    return found.unionByName(volumes.where(~is_azure_rm), allowMissingColumns=True)
 
 
 def inherit_tags(volumes: DataFrame) -> DataFrame:
@@ -111,10 +131,10 @@ def inherit_tags(volumes: DataFrame) -> DataFrame:
 
 
 def tagged_unattached(tables: Tables) -> DataFrame:
-    """The unattached volumes in scope with their ``group`` and their own and inherited tags."""
-    tagged = attach_tags(_flagged_volumes(tables).where("unattached"), tables.resource_tags)
+    """The unattached volumes in scope with ``group`` or ``type``, and own and inherited tags."""
+    tagged = attach_tags(_unattached_volumes(tables), tables.resource_tags)
     scoped = attach_cloud(tagged, volume_clouds(tables.accounts, tables.clouds))
-    return inherit_tags(attach_placement_group(scoped, tables.cloud_catalog, tables.resource_tags))
+    return inherit_tags(attach_group_or_type(scoped, tables.cloud_catalog, tables.resource_tags))
 
 
 def classify_disk_storage(volumes: DataFrame) -> DataFrame:

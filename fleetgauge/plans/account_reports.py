@@ -23,17 +23,25 @@ LEADING_FIELDS = (
 
 def tables_for_accounts(
     spark: SparkSession, data_dir: str, accounts: AccountList | None, organization: int | None
+) -> Tables:
+    """The :func:`requested_tables` of a report, which needs an account that accepts a login."""
+    tables = requested_tables(spark, data_dir, accounts, organization)
+    if accounts is None and open_accounts(tables.accounts).isEmpty():
+        raise ParameterError("no account is left to report on")
+    return tables
+
+
+def requested_tables(
+    spark: SparkSession, data_dir: str, accounts: AccountList | None, organization: int | None
 ) -> Tables:
     """The tables cut down to a list of accounts, or to a parent and its organization's children.
 
-    Without ``accounts``, all are covered. Fails if none of them accepts a login.
+    Without ``accounts``, all are covered. Fails if none of those named accepts a login.
     """
     tables = Tables(spark, data_dir)
     if accounts is None:
         if organization:
             raise ParameterError("an organization is reached through its parent account; name it")
-        if open_accounts(tables.accounts).isEmpty():
-            raise ParameterError("no account is left to report on")
         return tables
     request = spark.range(1).select(
         F.col("id").alias("request_id"),

@@ -50,12 +50,14 @@ def organization_report_run(
 
     By default every organization is requested. ``requests_csv`` instead names the reports to
     make, each for a list of accounts or for a parent with its organization. Requests that reach no
-    account go to a report of their own and do not hold up the others.
+    account go to a report of their own and do not hold up the others. That report can be passed as
+    ``requests_csv`` to retry them; reports that are not requested, or fail, stay as they are.
     """
     reports = ReportFolder(spark, output_dir, report_name)
     tables = Tables(spark, data_dir)
     if requests_csv:
-        requests = scan_requests(spark, requests_csv)
+        # The list may be the very one that this run replaces.
+        requests = materialize(scan_requests(spark, requests_csv))
     else:
         requests = organization_requests(tables.accounts)
     scope = materialize(account_scope(requests, tables.accounts))
@@ -63,9 +65,10 @@ def organization_report_run(
     inventory = materialize(
         lookup(vm_inventory(tables), scope.select(*covered), ["account_id"], "inner")
     )
-    failed = requests.join(scope.select("request_id").distinct(), "request_id", "left_anti")
+    served = scope.select("request_id").distinct()
+    failed = requests.join(served, "request_id", "left_anti")
     writes = [
-        partial(reports.write_each, inventory, "vm_inventories", INVENTORY_LAYOUT, "request_id"),
+        partial(reports.write_each, inventory, "vm_inventories", INVENTORY_LAYOUT, served),
         partial(reports.write, failed, "failed_requests", REQUEST_LAYOUT),
     ]
     concurrently(spark, writes)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetgauge import defaults
 from fleetgauge.functions.resources import non_empty
 from fleetgauge.operators import azure
+from fleetgauge.operators.current import current_rows
 from fleetgauge.runtime import concurrently, materialize
 from fleetgauge.sinks.reports import Field, Layout, ReportFolder, true_or_false
 from fleetgauge.sources.csv import scan_csv_by_header, scan_subscription_csv
@@ -75,7 +76,7 @@ def write_audit(reports: ReportFolder, vms: DataFrame) -> str:
 def vms_on_audit_list(vms: DataFrame, audit_csv: str) -> DataFrame:
     """Those of ``vms`` that a written audit lists under their subscription.
 
-    They are matched by resource id, or by group and name if the list does not give every id.
+    Each line is matched by its resource id, or if it gives none, by its group and name.
     """
     listed = scan_csv_by_header(
         vms.sparkSession,
@@ -83,11 +84,12 @@ def vms_on_audit_list(vms: DataFrame, audit_csv: str) -> DataFrame:
         required={field.header: field.column for field in _VM_NAME_FIELDS},
         optional={"ResourceId": "resource_id"},
     )
-    has_ids = listed.where(non_empty("resource_id").isNull()).isEmpty()
-    vm = [F.col("resource_id")] if has_ids else [F.lower("resource_group"), F.lower("name")]
-    key = F.array(F.lower("subscription_id"), *vm).alias("listed_as")
-    on_list = vms.select("*", key).join(listed.select(key), "listed_as", "left_semi")
-    return materialize(on_list.drop("listed_as"))
+    by_id = F.array(F.lower("subscription_id"), "resource_id")
+    by_name = F.array(*map(F.lower, ("subscription_id", "resource_group", "name")))
+    line = F.when(non_empty("resource_id").isNull(), by_name).otherwise(by_id).alias("listed_as")
+    either_way = vms.withColumn("listed_as", F.explode(F.array(by_id, by_name)))
+    on_list = either_way.join(listed.select(line), "listed_as", "left_semi").drop("listed_as")
+    return materialize(current_rows(on_list, ["resource_id"]))
 
 
 def vms_needing_attention(vms: DataFrame) -> DataFrame:
@@ -95,10 +97,15 @@ def vms_needing_attention(vms: DataFrame) -> DataFrame:
     return vms.where(~F.col("running") | ~F.col("extension_installed"))
 
 
+def rollout_action() -> Column:
+    """What a rollout does with a VM on its list."""
+    return F.when(F.col("running"), REBOOT).otherwise(POWERED_OFF)
+
+
 def write_rollout(reports: ReportFolder, candidates: DataFrame) -> DataFrame:
     """Split candidates into those to install on and reboot and those that are powered off."""
     action = F.col("action")
-    plan = candidates.withColumn("action", F.when(F.col("running"), REBOOT).otherwise(POWERED_OFF))
+    plan = candidates.withColumn("action", rollout_action())
     _write_lists(
         reports,
         plan,

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetgauge import defaults
 from fleetgauge.functions.quantities import gib, percent
 from fleetgauge.functions.resources import NOT_APPLICABLE
-from fleetgauge.operators.azure import DEFAULT_COUNTERS, by_os
+from fleetgauge.operators.azure import DEFAULT_COUNTERS, LINUX_COUNTERS, WINDOWS_COUNTERS, by_os
 from fleetgauge.operators.grains import classify_metric_role, current_grains, mean_of_averages
 from fleetgauge.operators.joins import prefilter
 from fleetgauge.operators.samples import AZURE_GUEST, in_namespace
@@ -25,22 +26,44 @@ Counters = Sequence[str] | Mapping[str, str]
 
 VM_FIELDS = ("resource_id", "subscription_name", "subscription_id", "name", "location")
 
-NETWORK_AND_SPOOLER_COUNTERS = {
+NETWORK_COUNTERS = {
     "avg_packets_sent": r"\NetworkInterface\PacketsTransmitted",
     "avg_packets_received": r"\NetworkInterface\PacketsReceived",
-    "avg_backlog": r"\Spooler(_Total)\Avg. Backlog",
 }
+NETWORK_AND_SPOOLER_COUNTERS = NETWORK_COUNTERS | {"avg_backlog": r"\Spooler(_Total)\Avg. Backlog"}
 
 
-def counter_columns(counters: Counters) -> dict[str, str]:
-    """The counters by column. Plain names get numbered columns, as they may differ only in case."""
-    if isinstance(counters, Mapping):
-        return dict(counters)
-    names = [counters] if isinstance(counters, str) else dict.fromkeys(counters)
-    return {
-        "_".join(["avg", str(number), *re.findall(r"[a-z0-9]+", name.lower())]): name
-        for number, name in enumerate(names, start=1)
-    }
+@dataclass(frozen=True)
+class CounterChoice:
+    """Which counters a report reads: ``extra`` ones to average, and those of CPU and memory.
+
+    The latter are listed per operating system in order of preference. A counter's name tells its
+    role, and of each role a VM uses the first that it reported.
+    """
+
+    extra: Counters = ()
+    windows: Sequence[str] = WINDOWS_COUNTERS
+    linux: Sequence[str] = LINUX_COUNTERS
+
+    @property
+    def columns(self) -> dict[str, str]:
+        """The extra counters by column. Names are numbered, as they may differ only in case."""
+        if isinstance(self.extra, Mapping):
+            return dict(self.extra)
+        names = [self.extra] if isinstance(self.extra, str) else dict.fromkeys(self.extra)
+        return {
+            "_".join(["avg", str(number), *re.findall(r"[a-z0-9]+", name.lower())]): name
+            for number, name in enumerate(names, start=1)
+        }
+
+    def preferred(self, role: str) -> Column:
+        """The name of the counter that fills a role for a VM with the map ``counters``."""
+
+        def fills_it(name: Column) -> Column:
+            return (classify_metric_role(name) == role) & F.map_contains_key("counters", name)
+
+        names = by_os(F.lit(list(self.windows)), F.lit(list(self.linux))).cast("array<string>")
+        return F.get(F.filter(names, fills_it), 0)
 
 
 def metrics_layout(custom: Mapping[str, str]) -> Layout:
@@ -89,7 +112,7 @@ def azure_vm_metrics(
     vms: DataFrame,
     grains: DataFrame,
     period: TimeRange,
-    custom: Mapping[str, str],
+    choice: CounterChoice = CounterChoice(),
     skip_null: bool = False,
 ) -> DataFrame:
     """One row per VM with its measures in ``period``, all null without a healthy extension.
@@ -97,7 +120,7 @@ def azure_vm_metrics(
     No counter gives a VM's memory size, so it is inferred from the first reading of used and of
     available memory, to a tenth of a GiB.
     """
-    names = [name for pair in DEFAULT_COUNTERS.values() for name in pair] + list(custom.values())
+    names = [*choice.windows, *choice.linux, *choice.columns.values()]
     monitored = vms.where("extension_installed").select("resource_id")
     wanted = prefilter(grains.where(period.holds()), monitored)
     statistics = counter_statistics(wanted, names, skip_null)
@@ -105,22 +128,38 @@ def azure_vm_metrics(
     def counter(name: Column) -> Column:
         return F.when(F.col("extension_installed"), F.try_element_at("counters", name))
 
-    default = {role: counter(by_os(*pair)) for role, pair in DEFAULT_COUNTERS.items()}
+    default = {role: counter(choice.preferred(role)) for role in DEFAULT_COUNTERS}
     cpu, used, available = default["cpu"], default["used_memory"], default["available_memory"]
     capacity = F.bround(gib(used["earliest"] + available["earliest"]), 1)
     return vms.join(statistics, "resource_id", "left").select(
         *VM_FIELDS,
         F.lit(period.label).alias("timespan"),
         "extension_installed",
+        "running",
+        F.when(F.col("extension_installed"), choice.preferred("cpu")).alias("cpu_counter"),
         cpu["mean"].alias("avg_cpu"),
         cpu["peak"].alias("max_cpu"),
         percent(gib(used["mean"]), capacity).alias("avg_mem_percent"),
         gib(used["mean"]).alias("avg_mem_gb"),
         gib(used["peak"]).alias("max_mem_gb"),
-        *(counter(F.lit(name))["mean"].alias(column) for column, name in custom.items()),
+        *(counter(F.lit(name))["mean"].alias(column) for column, name in choice.columns.items()),
     )
 
 
+def export_metrics(
+    reports: ReportFolder,
+    vms: DataFrame,
+    grains: DataFrame,
+    period: TimeRange,
+    choice: CounterChoice,
+    skip_null: bool = False,
+) -> DataFrame:
+    """Write the report of :func:`azure_vm_metrics`. The rows are computed once and returned."""
+    rows = materialize(azure_vm_metrics(vms, grains, period, choice, skip_null))
+    reports.write(rows, "vm_metrics", metrics_layout(choice.columns))
+    return rows
+
+
 def azure_vm_metrics_report(
     spark: SparkSession,
     data_dir: str,
@@ -131,20 +170,24 @@ def azure_vm_metrics_report(
     as_of: Instant = defaults.RUN_TIME,
     days: int = defaults.LOOKBACK_DAYS,
     counters: Counters = (),
+    windows_counters: Sequence[str] = WINDOWS_COUNTERS,
+    linux_counters: Sequence[str] = LINUX_COUNTERS,
     skip_null: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Report every VM's CPU and memory use, and the mean of any further counters.
 
     A minute without data counts as 0 in a mean, unless ``skip_null`` leaves it out.
+    ``windows_counters`` and ``linux_counters`` list those of CPU, available and used memory, in
+    order of preference.
     """
     reports = ReportFolder(spark, output_dir, report_name)
-    period, custom = TimeRange.lookback(as_of, days), counter_columns(counters)
+    period = TimeRange.lookback(as_of, days)
+    choice = CounterChoice(counters, windows_counters, linux_counters)
     tables = Tables(spark, data_dir)
     vms = vm_states(tables, subscription_id, subscription_csv)
-    rows = materialize(azure_vm_metrics(vms, tables.metric_grains, period, custom, skip_null))
-    reports.write(rows, "vm_metrics", metrics_layout(custom))
-    return rows
+    rows = export_metrics(reports, vms, tables.metric_grains, period, choice, skip_null)
+    return rows.drop("running", "cpu_counter")
 
 
 def azure_custom_metrics_report(
@@ -171,9 +214,8 @@ def azure_custom_metrics_report(
         counters=counters,
         output_dir=output_dir,
     )
-    return rows.select(
-        "resource_id", "subscription_id", "name", "extension_installed", *counter_columns(counters)
-    )
+    means = CounterChoice(counters).columns
+    return rows.select("resource_id", "subscription_id", "name", "extension_installed", *means)
 
 
 def azure_null_grain_bias(

@@ -1,18 +1,22 @@
 """Audit, rollout plan and metrics for a list of subscriptions in one run."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge import defaults
+from fleetgauge.operators.azure import INSTALLED_WINDOWS_CPU, LINUX_COUNTERS, WINDOWS_COUNTERS
 from fleetgauge.parameters import Instant, ParameterError, TimeRange
 from fleetgauge.plans.azure.audit import (
+    rollout_action,
     vm_states,
     vms_needing_attention,
     vms_on_audit_list,
     write_audit,
     write_rollout,
 )
-from fleetgauge.plans.azure.metrics import azure_vm_metrics, metrics_layout
+from fleetgauge.plans.azure.metrics import NETWORK_COUNTERS, CounterChoice, Counters, export_metrics
 from fleetgauge.sinks.reports import ReportFolder
 from fleetgauge.sources.tables import Tables
 
@@ -29,12 +33,16 @@ def azure_subscription_run(
     metrics: bool = True,
     as_of: Instant = defaults.RUN_TIME,
     days: int = defaults.LOOKBACK_DAYS,
+    counters: Counters = (),
+    windows_counters: Sequence[str] = WINDOWS_COUNTERS,
+    linux_counters: Sequence[str] = LINUX_COUNTERS,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Run any of audit, rollout plan and metrics, and count the unmonitored VMs per subscription.
 
     A single ``subscription_id`` overrides the CSV. With the audit, the rollout continues from its
-    written list; without it, the rollout is planned directly.
+    written list; without it, the rollout is planned directly. The options for counters are those
+    of the metrics report.
     """
     if not (audit or rollout or metrics):
         raise ParameterError("choose at least one of audit, rollout and metrics")
@@ -48,8 +56,8 @@ def azure_subscription_run(
         candidates = vms_on_audit_list(vms, audit_csv) if audit else vms_needing_attention(vms)
         write_rollout(reports, candidates)
     if metrics:
-        measured = azure_vm_metrics(vms, tables.metric_grains, period, custom={})
-        reports.write(measured, "vm_metrics", metrics_layout(custom={}))
+        choice = CounterChoice(counters, windows_counters, linux_counters)
+        export_metrics(reports, vms, tables.metric_grains, period, choice)
 
     unmonitored, running = ~F.col("extension_installed"), F.col("running")
     return vms.groupBy("subscription_id").agg(
@@ -58,3 +66,34 @@ def azure_subscription_run(
         F.count_if(unmonitored & running).alias("reboot"),
         F.count_if(unmonitored & ~running).alias("powered_off"),
     )
+
+
+def azure_chosen_counters_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    report_name: str = defaults.REPORT_NAME,
+    subscription_id: str | None = None,
+    subscription_csv: str | None = None,
+    as_of: Instant = defaults.RUN_TIME,
+    days: int = defaults.LOOKBACK_DAYS,
+    counters: Counters = NETWORK_COUNTERS,
+    windows_counters: Sequence[str] = (*WINDOWS_COUNTERS, INSTALLED_WINDOWS_CPU),
+    linux_counters: Sequence[str] = LINUX_COUNTERS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run audit, rollout plan and metrics, and give each VM's next action and its figures.
+
+    By default a Windows VM without the usual CPU counter falls back on the one that the extension
+    installs; ``cpu_counter`` says which was used.
+    """
+    reports = ReportFolder(spark, output_dir, report_name)
+    period = TimeRange.lookback(as_of, days)
+    choice = CounterChoice(counters, windows_counters, linux_counters)
+    tables = Tables(spark, data_dir)
+    vms = vm_states(tables, subscription_id, subscription_csv)
+    write_rollout(reports, vms_on_audit_list(vms, write_audit(reports, vms)))
+    action = F.when(F.col("extension_installed"), "monitored").otherwise(rollout_action())
+    figures = ("cpu_counter", "avg_cpu", "max_cpu", "avg_mem_gb", *choice.columns)
+    measured = export_metrics(reports, vms, tables.metric_grains, period, choice)
+    return measured.select("resource_id", "subscription_id", action.alias("action"), *figures)

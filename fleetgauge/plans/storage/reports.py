@@ -15,7 +15,12 @@ from fleetgauge.operators.current import current_volumes
 from fleetgauge.operators.joins import stack
 from fleetgauge.operators.tags import attach_tags
 from fleetgauge.parameters import AccountList, Instant, parse_instant
-from fleetgauge.plans.account_reports import LEADING_COLUMNS, LEADING_FIELDS, tables_for_accounts
+from fleetgauge.plans.account_reports import (
+    LEADING_COLUMNS,
+    LEADING_FIELDS,
+    requested_tables,
+    tables_for_accounts,
+)
 from fleetgauge.runtime import concurrently
 from fleetgauge.sinks.reports import Field, ReportFolder
 from fleetgauge.sources.csv import scan_report_csv
@@ -69,8 +74,7 @@ UNDATED_LAYOUT = (
 
 def unattached_volumes(tables: Tables) -> DataFrame:
     """One row per unattached volume in scope, with its Azure storage class and all its tags."""
-    volumes = storage.attach_volume_type(storage.tagged_unattached(tables), tables.cloud_catalog)
-    return storage.classify_disk_storage(volumes).select(
+    return storage.classify_disk_storage(storage.tagged_unattached(tables)).select(
         *LEADING_COLUMNS,
         "description",
         "resource_uid",
@@ -88,8 +92,7 @@ def unattached_volumes(tables: Tables) -> DataFrame:
 
 def old_snapshots(tables: Tables, cutoff: datetime) -> DataFrame:
     """One row per snapshot in scope from before ``cutoff``, whether or not its volume exists."""
-    snapshots = storage.snapshots_in_scope(tables, storage.is_older_than(cutoff))
-    tagged = attach_tags(snapshots, tables.resource_tags)
+    tagged = storage.snapshots_in_scope(tables, storage.is_older_than(cutoff), tagged=True)
     parent = F.when(F.col("parent").isNotNull(), F.col("parent_volume_link"))
     return storage.attach_parent_volume(tagged, tables.disk_volumes).select(
         *LEADING_COLUMNS,
@@ -162,9 +165,15 @@ def old_snapshots_report(
     return _export_snapshots(reports, tables, cutoff)
 
 
-def undated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def undated_snapshots(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    accounts: AccountList | None = None,
+    organization: int | None = None,
+) -> DataFrame:
     """List the snapshots that no age rule can judge, as their date is missing or unreadable."""
-    return snapshots_without_date(Tables(spark, data_dir))
+    return snapshots_without_date(requested_tables(spark, data_dir, accounts, organization))
 
 
 def storage_reports_run(

@@ -1,5 +1,7 @@
 """Snapshots: how they pile up, which have lost their volume, and which can go."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,24 +16,35 @@ from fleetgauge.operators.storage import (
     snapshots_in_scope,
     total_size,
 )
-from fleetgauge.parameters import Instant, parse_instant
+from fleetgauge.parameters import AccountList, Instant, parse_instant
+from fleetgauge.plans.account_reports import requested_tables
 from fleetgauge.runtime import materialize
 from fleetgauge.sources.schemas import CLOUD, RESOURCE
 from fleetgauge.sources.tables import Tables
 
 
 def snapshot_account_counts(
-    spark: SparkSession, data_dir: str, *, cutoff: Instant = defaults.SNAPSHOT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    accounts: AccountList | None = None,
+    organization: int | None = None,
+    cutoff: Instant = defaults.SNAPSHOT_CUTOFF,
 ) -> DataFrame:
     """Count per reachable account the snapshots found, the undated and the old ones."""
-    tables = Tables(spark, data_dir)
+    tables = requested_tables(spark, data_dir, accounts, organization)
+    return account_counts(tables, parse_instant(cutoff))
+
+
+def account_counts(tables: Tables, cutoff: datetime) -> DataFrame:
+    """The snapshots ``found``, ``undated`` and old (``old_count``) of each reachable account."""
     counts = (
         snapshots_in_scope(tables)
         .groupBy("account_id")
         .agg(
             F.count("*").alias("found"),
             F.count_if(is_undated()).alias("undated"),
-            F.count_if(is_older_than(parse_instant(cutoff))).alias("old_count"),
+            F.count_if(is_older_than(cutoff)).alias("old_count"),
         )
     )
     accounts = reachable_accounts(tables.accounts).select("account_id")

@@ -65,7 +65,11 @@ def largest_unattached_volumes(spark: SparkSession, data_dir: str, *, top: int =
 
 def volume_idle_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell since when each unattached volume has been seen available without a break."""
-    tables = Tables(spark, data_dir)
+    return idle_runs(Tables(spark, data_dir))
+
+
+def idle_runs(tables: Tables) -> DataFrame:
+    """Each unattached volume in scope, with the start and length of its last available run."""
     fetches = tables.disk_volumes
     pasts = fetches.groupBy(*RESOURCE).agg(
         F.max(F.when(~has_status("available"), F.col("fetch_id"))).alias("last_break"),

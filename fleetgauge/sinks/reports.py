@@ -7,13 +7,15 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.folders import Folder
 from fleetgauge.parameters import check_folder_name
 from fleetgauge.runtime import materialize, output_folder
-from fleetgauge.sinks.tables import replace_days
+from fleetgauge.sinks.tables import replace_days, replace_partitions
 
 log = logging.getLogger(__name__)
 
@@ -82,9 +84,12 @@ class ReportFolder:
         return self.path(title)
 
     def export(self, rows: DataFrame, title: str, layout: Layout) -> DataFrame:
-        """Write a quoted report unless it is empty. The rows are computed once and returned."""
+        """Write a quoted report unless it is empty. The rows are computed once and returned.
+
+        An empty one does replace an earlier report, which would otherwise pass for the current.
+        """
         rows = materialize(rows)
-        if rows.isEmpty():
+        if rows.isEmpty() and not Folder(rows.sparkSession, self.path(title)).names():
             log.info("no rows for %s; nothing written", self.path(title))
         else:
             self.write(rows, title, layout)
@@ -104,8 +109,16 @@ class ReportFolder:
         replace_days(rendered, self.path(title), RUN_DATE, days, partial(csv_writer, quoted=False))
         log.info("wrote %d run dates to %s", len(days), self.path(title))
 
-    def write_each(self, rows: DataFrame, title: str, layout: Layout, key: str) -> None:
-        """Write one quoted report per value of ``key`` in one pass over ``rows``."""
+    def write_each(self, rows: DataFrame, title: str, layout: Layout, covered: DataFrame) -> None:
+        """Write a quoted report for each value in the one column of ``covered``, in one pass.
+
+        Each is written as by :meth:`export`. The reports of other values stay as they are.
+        """
+        (key,) = covered.columns
+        earlier = {unquote(n): n for n in Folder(rows.sparkSession, self.path(title)).names()}
         rendered = render_report(rows, layout, key).hint("rebalance", key)
-        csv_writer(rendered).partitionBy(key).save(self.path(title))
+        replace_partitions(rendered, self.path(title), key, writer=csv_writer)
+        for (value,) in covered.subtract(rows.select(key)).toLocalIterator() if earlier else ():
+            if stale := earlier.get(f"{key}={value}"):
+                self.write(rows.limit(0), f"{title}/{stale}", layout)
         log.info("wrote one report per %s to %s", key, self.path(title))

@@ -3,15 +3,16 @@
 import base64
 import json
 import re
+from functools import partial
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
 import pytest
 
-from fleetgauge.operators.azure import DEFAULT_COUNTERS
+from fleetgauge.operators.azure import DEFAULT_COUNTERS, INSTALLED_WINDOWS_CPU
 from fleetgauge.parameters import ParameterError
 from fleetgauge.plans.azure import audit, counters, metrics
-from fleetgauge.plans.azure.subscriptions import azure_subscription_run
+from fleetgauge.plans.azure.subscriptions import azure_chosen_counters_run, azure_subscription_run
 from tests import builders as make
 from tests.builders import GIB, csv_column, csv_lines, csv_rows, extension
 from tests.comparison import assert_rows, query
@@ -228,3 +229,48 @@ def test_counter_gaps_match_a_plain_loop(spark, sample_dir):
         needed = [pair[0 if windows else 1] for pair in DEFAULT_COUNTERS.values()]
         expected += [(vm_id, n, subscription, reason) for n in needed if n.lower() not in names]
     assert_rows(counters.default_counter_gaps(spark, sample_dir), expected)
+
+
+def test_each_line_of_an_audit_list_is_matched_on_its_own(spark, land, tmp_path):
+    data_dir = land(azure_vms=[make.vm("web"), make.vm("WEB", extension()), make.vm("db")])
+    listed = tmp_path / "audit.csv"
+    lines = ["web,group,sub-a,/vms/web", "DB,GROUP,sub-a,", "db,group,sub-a,/vms/db"]
+    listed.write_text("\n".join(["Name,ResourceGroupName,SubscriptionId,ResourceId", *lines]))
+    plan = audit.azure_rollout_from_audit(spark, data_dir, audit_csv=str(listed))
+    assert_rows(plan, [("web",), ("db",)], "name")
+
+
+def test_a_vm_uses_the_first_cpu_counter_that_it_reported(spark, land, out):
+    usual, installed = DEFAULT_COUNTERS["cpu"][0], INSTALLED_WINDOWS_CPU
+    monitored = partial(make.vm, extensions=[extension("IaaSDiagnostics")], os_profile=WINDOWS)
+    data_dir = land(
+        azure_vms=[monitored("both"), monitored("other"), make.vm("linux", extension())]
+        + [make.vm("bare", os_profile=WINDOWS), make.vm("off", power=None)],
+        metric_grains=[
+            make.grain("/vms/both", usual, "01-20", None),
+            make.grain("/vms/other", usual, "01-17 11:59", 1, 1),
+            make.grain("/vms/other", r"\NetworkInterface\PacketsReceived", "01-20", 7),
+            *(make.grain(f"/vms/{vm}", installed, "01-20", 30, 60) for vm in ("both", "other")),
+            *(make.grain(f"/vms/{vm}", installed, "01-20", 30, 60) for vm in ("linux", "bare")),
+        ],
+    )
+    expected = [
+        ("/vms/both", "monitored", usual, 0.0, None, None),
+        ("/vms/other", "monitored", installed, 30.0, 60.0, 7.0),
+        ("/vms/linux", "monitored", None, None, None, None),
+        ("/vms/bare", "reboot", None, None, None, None),
+        ("/vms/off", "powered_off", None, None, None, None),
+    ]
+    result = azure_chosen_counters_run(spark, data_dir, output_dir=out)
+    assert_rows(result.drop("subscription_id", "avg_mem_gb", "avg_packets_sent"), expected)
+    assert len(list(out.iterdir())) == 5
+    assert csv_lines(out / "fleet_vm_metrics")[0].endswith('\\PacketsReceived"')
+
+
+def test_the_combined_run_takes_default_and_extra_counters(spark, land, out):
+    grains = [make.grain("/vms/a", name, "01-20", 5) for name in (r"\Processor\Mine", "Queue")]
+    data_dir = land(azure_vms=[make.vm("a", extension())], metric_grains=grains)
+    chosen = {"counters": ["Queue"], "linux_counters": [r"\Processor\Mine"]}
+    azure_subscription_run(spark, data_dir, audit=False, rollout=False, output_dir=out, **chosen)
+    (row,) = csv_rows(out / "fleet_vm_metrics")
+    assert (row["Avg-CPU%"], row["Avg-Queue"]) == ("5.0", "5.0")

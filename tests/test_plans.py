@@ -5,15 +5,20 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from fleetgauge.operators.agent import MAX_WINDOW_HOURS_SETTING
+from fleetgauge.functions.times import DAY, MINUTE
+from fleetgauge.operators.agent import select_windows
 from fleetgauge.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup, prefilter
+from fleetgauge.operators.samples import period_statistics
+from fleetgauge.parameters import TimeRange
 from fleetgauge.plans.aws.ec2 import off_hours_candidates
 from fleetgauge.plans.compute.cpu import fleet_idle_machines
 from fleetgauge.plans.compute.utilization import instance_utilization_report
 from fleetgauge.plans.storage.reports import old_snapshots_report, unattached_volumes_report
 from fleetgauge.plans.storage.volumes import largest_unattached_volumes
-from fleetgauge.statements import statement
-from tests.comparison import assert_matches_sql
+from fleetgauge.sources.schemas import SERIES
+from fleetgauge.sources.tables import Tables
+from tests.builders import CPU_IDLE, window
+from tests.comparison import assert_rows
 
 
 @pytest.fixture
@@ -73,14 +78,52 @@ def test_utilization_scans_the_points_once_and_never_unnests_them(spark, sample_
     assert "Generate" not in plan and "Broadcast" not in plan
 
 
-def test_a_known_window_length_lets_the_scan_skip_older_history(
-    spark, awkward_dir, configure, plan_of
-):
-    configure({MAX_WINDOW_HOURS_SETTING: "0.25"})
-    result = fleet_idle_machines(spark, awkward_dir)
+def test_only_windows_that_can_bear_on_the_range_are_shuffled(spark, land, plan_of):
+    two_days_and_a_point = [90] * 8_641
+    data_dir = land(
+        monitoring_data=[
+            window("long", CPU_IDLE, two_days_and_a_point, "01-15"),
+            window("shortened", CPU_IDLE, two_days_and_a_point, "01-15 06:00", fetch_id=1),
+            window("shortened", CPU_IDLE, [90], "01-15 06:00", fetch_id=2),
+            window("old", CPU_IDLE, [90], "01-02"),
+            window("just short", CPU_IDLE, [90] * 180, "01-16 23:00"),
+        ]
+    )
+    period = TimeRange.between("2024-01-17", "2024-01-31")
+    selected = select_windows(Tables(spark, data_dir).monitoring_data, period)
+    assert_rows(selected, [("long",), ("shortened",), ("shortened",)], "instance_href")
+    result = fleet_idle_machines(spark, data_dir)
     (scan,) = scans_of(plan_of(result), "monitoring_data")
     assert "GreaterThanOrEqual(window_start" in scan
-    assert_matches_sql(result, statement(fleet_idle_machines), awkward_dir)
+    assert_rows(result, [("long", 1)], "machine", "readings")
+
+
+@pytest.mark.parametrize("length, shuffles", [(MINUTE, 1), (14 * DAY, 2)])
+def test_short_grains_take_a_single_shuffle(spark, sample_dir, plan_of, length, shuffles):
+    grains = period_statistics(Tables(spark, sample_dir).cloud_samples, SERIES, length)
+    assert plan_of(grains).count("Exchange") == shuffles
+
+
+def wide_shuffles(plan):
+    """For each scan of descriptions in a physical plan, how many shuffles carry them upwards."""
+    if plan.nodeName() == "ReusedExchange":
+        return wide_shuffles(plan.child())
+    children = [plan.children().apply(number) for number in range(plan.children().size())]
+    if "description" not in plan.output().toString():
+        return []
+    below = [count for child in children for count in wide_shuffles(child)] if children else [0]
+    return [count + (plan.nodeName() == "Exchange") for count in below]
+
+
+@pytest.mark.parametrize(
+    "report, shuffles", [(unattached_volumes_report, [3, 2]), (old_snapshots_report, [3])]
+)
+def test_storage_reports_shuffle_their_wide_rows_little(
+    spark, sample_dir, configure, report, shuffles
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    result = report(spark, sample_dir, export_csv=False)
+    assert wide_shuffles(result._jdf.queryExecution().executedPlan()) == shuffles
 
 
 def test_sample_filters_and_columns_reach_the_scan(spark, sample_dir, plan_of):

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from fleetgauge.jobs import JOBS
 from fleetgauge.operators.groups import MAX_GROUP_ROWS_SETTING
+from fleetgauge.runtime import materialize
 from fleetgauge.statements import statement, statement_path
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.parallel import side_by_side
@@ -39,7 +41,24 @@ def assert_plan_scales(result):
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, awkward_dir):
+def guarded_plans():
+    """Also checks every plan that is checkpointed or written, which a job's result would hide."""
+
+    def guarded(action):
+        def check_first(rows):
+            assert_plan_scales(rows)
+            return action(rows)
+
+        return check_first
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", guarded(DataFrame.checkpoint))
+        patch.setattr(DataFrame, "write", property(guarded(DataFrame.write.fget)))
+        yield
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, guarded_plans, sample_dir, awkward_dir):
     def compare(name, variant):
         session = spark.newSession()
         if variant == "awkward":
@@ -61,6 +80,12 @@ def test_job_matches_its_statement(comparisons, name, variant):
     assert rows_compared > 0
 
 
+@pytest.mark.parametrize("store", [materialize, lambda rows: rows.write])
+def test_the_guard_sees_plans_before_they_are_stored(spark, guarded_plans, store):
+    with pytest.raises(AssertionError):
+        store(spark.range(2).crossJoin(spark.range(2)))
+
+
 @pytest.mark.parametrize(
     "wrong", [[], [(1, 0.5, None)] * 2, [(2, 0.5, None)], [(1, 0.500001, None)], [(1, 0.5, "")]]
 )
