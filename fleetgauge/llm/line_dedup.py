@@ -88,6 +88,17 @@ class LineSimilarity:
         allowed = (100 - self.min_percent) * len(longer) // 100
         return len(longer) - len(shorter) <= allowed and edit_distance(shorter, longer) <= allowed
 
+    def feature_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each line's words, with repeats told apart by their count, and the lines' bounds."""
+        words, bounds = normalised_words(texts)
+        words = words[np.lexsort((words, owners_of(bounds)))]
+        runs = np.union1d(np.flatnonzero(words[1:] != words[:-1]) + 1, bounds)
+        return words + positions_in(runs).view(np.uint64), bounds
+
+    def min_overlap(self, size: Column, smallest: Column) -> Column:
+        """How many of a line's words the edits to any similar line leave in place."""
+        return F.ceil(size * self.min_percent / 100)
+
 
 def normalised_words(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and bounds of the words in lower case, without punctuation and with 0 for digits."""

@@ -4,10 +4,13 @@ Every bucket is named after its least member, its *anchor*. The buckets of one a
 *neighbourhood*, so texts that share many buckets travel only once. A task compares one *tile* of
 bounded size at a time and returns at most one link per member.
 
-1. A neighbourhood is cut into tiles, each with the anchor. Most fit into one and are then done,
-   and any number of near copies of the anchor are connected at linear cost.
-2. Where a neighbourhood was cut, the members outside its largest group meet all other members,
-   slice by slice. No candidate is dropped: two members are either compared or already connected.
+Most neighbourhoods fit into one tile. A crowded one is settled in two steps, and loses no link:
+
+1. It is cut into slices, and each meets its most central members. That connects any number of near
+   copies of one text at linear cost.
+2. Whoever is still outside its largest group probes with its rarest features, of which a similar
+   text must have one (prefix filtering), and meets all holders of those, slice by slice. A text
+   that merely shares a passage with the others has enough features of its own to meet nobody.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -16,16 +19,18 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.batches import Columns, map_partitions
+from fleetgauge.llm.batches import Columns, map_partitions, with_results
 from fleetgauge.llm.corpus import narrowed, stored
-from fleetgauge.llm.words import bounds_of
+from fleetgauge.llm.words import as_lists, bounds_of
+from fleetgauge.operators.joins import lookup, stack
 from fleetgauge.runtime import materialize
 
 SLICE_BYTES = 2 * 2**20
 _SLICE_MEMBERS = 1024
+_CENTRAL_MEMBERS = 3
 
 
 class Similarity(Protocol):
@@ -40,6 +45,12 @@ class Similarity(Protocol):
     def confirm(self, one: object, other: object) -> bool:
         """Whether a pair of candidates is similar."""
 
+    def feature_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct 64-bit features of all texts one after another, and their bounds."""
+
+    def min_overlap(self, size: Column, smallest: Column) -> Column:
+        """How many of a text's ``size`` features any similar one with ``smallest`` or more has."""
+
 
 def linked_groups(
     memberships: DataFrame,
@@ -52,12 +63,12 @@ def linked_groups(
     ``memberships`` has the integers ``bucket`` and ``node``, and is read twice. ``texts_of`` is
     given the nodes that share a bucket and returns each ``node`` with its ``text``.
     """
-    spans = memberships.groupBy("bucket").agg(
-        F.min("node").alias("anchor"), F.max("node").alias("last")
+    buckets = memberships.groupBy("bucket").agg(
+        F.min("node").alias("anchor"), F.max("node").alias("last"), F.count("*").alias("company")
     )
-    shared = materialize(spans.where(F.col("anchor") < F.col("last")).drop("last"))
+    shared = materialize(buckets.where(F.col("anchor") < F.col("last")).drop("last"))
     in_shared = narrowed(memberships, shared, "bucket").join(shared, "bucket")
-    neighbours = materialize(in_shared.select("anchor", "node").distinct())
+    neighbours = materialize(in_shared.groupBy("anchor", "node").agg(_total("company")))
 
     size = F.greatest(F.octet_length("text"), F.lit(max(1, slice_bytes // _SLICE_MEMBERS)))
     texts = texts_of(neighbours.select("node"))
@@ -66,50 +77,103 @@ def linked_groups(
     slices = weighed.groupBy("anchor").agg(F.ceil(F.sum("weight")).alias("slices"))
     cut = materialize(slices.where(F.col("slices") > 1))
 
-    links = _stars(_verified_links(_anchor_tiles(neighbours, cut), texts, similarity))
-    if not cut.isEmpty():
-        tiles = _remaining_tiles(weighed.join(cut, "anchor", "left_semi"), links)
-        links = _stars(links.unionByName(_verified_links(tiles, texts, similarity)))
+    def first_links(tiles: DataFrame) -> DataFrame:
+        return _stars(_verified_links(tiles.withColumn("group", F.col("node")), texts, similarity))
+
+    whole = neighbours.select("anchor", F.lit(0).alias("tile"), "node")
+    if cut.isEmpty():
+        links = first_links(whole)
+    else:
+        crowded = materialize(neighbours.join(cut, "anchor"))
+        links = first_links(whole.join(cut, "anchor", "left_anti").union(_central_tiles(crowded)))
+        probing = _probing_tiles(crowded, _features(crowded, links, texts, similarity), similarity)
+        links = _stars(links.unionByName(_verified_links(probing, texts, similarity)))
     return links.unionByName(links.select(F.col("group").alias("node"), "group").distinct())
 
 
+def _total(column: str) -> Column:
+    return F.sum(column).alias(column)
+
+
 def _slice_among(slices: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(slices))
 
 
-def _anchor_tiles(neighbours: DataFrame, cut: DataFrame) -> DataFrame:
-    """Each member in one tile of its neighbourhood, and the anchor in all of them."""
-    all_tiles = F.sequence(F.lit(0), F.col("slices") - 1)
-    own_tile = F.array(_slice_among("slices"))
-    tiles = F.when(F.col("node") == F.col("anchor"), all_tiles).otherwise(own_tile)
-    return (
-        neighbours.join(cut, "anchor", "left")
-        .fillna({"slices": 1})
-        .select("anchor", F.explode(tiles).alias("tile"), "node", F.col("node").alias("group"))
+def _every(slices: str) -> Column:
+    return F.sequence(F.lit(0), F.col(slices) - 1)
+
+
+def _central_tiles(crowded: DataFrame) -> DataFrame:
+    """Each member in one slice, and those with the most company in their buckets in all slices."""
+    ranked = crowded.drop("company").join(crowded.groupBy("node").agg(_total("company")), "node")
+    rank = F.row_number().over(Window.partitionBy("anchor").orderBy(F.desc("company"), "node"))
+    central = ranked.withColumn("rank", rank).where(F.col("rank") <= _CENTRAL_MEMBERS)
+    everywhere = central.select("anchor", F.explode(_every("slices")).alias("tile"), "node")
+    return everywhere.union(crowded.select("anchor", _slice_among("slices"), "node"))
+
+
+def _features(
+    members: DataFrame, links: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The ``features`` of each member, their ``size``, and the ``group`` that it is in so far."""
+
+    def extract(some: pa.Array) -> Columns:
+        features, bounds = similarity.feature_sets(some)
+        return {"features": as_lists(features.view(np.int64), bounds), "size": np.diff(bounds)}
+
+    grouped = texts.join(members, "node", "left_semi").join(links, "node", "left")
+    grouped = grouped.withColumn("group", F.coalesce("group", "node"))
+    return stored(with_results(grouped, extract, "features array<long>, size long").drop("text"))
+
+
+def _outsiders(crowded: DataFrame, features: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node outside the largest group of a neighbourhood, and its number of ``probes``."""
+    members = crowded.join(features.select("node", "group", "size"), "node")
+    largest = (
+        members.groupBy("anchor", "group")
+        .agg(F.count("*").alias("members"), F.min("size").alias("size"))
+        .groupBy("anchor")
+        .agg(F.max(F.struct("members", "group")).alias("largest"), F.min("size").alias("smallest"))
     )
+    may_lack = F.col("size") - similarity.min_overlap(F.col("size"), F.col("smallest"))
+    outside = lookup(members, largest, ["anchor"]).where(F.col("group") != F.col("largest.group"))
+    return outside.groupBy("node").agg(F.max(may_lack + 1).alias("probes"))
 
 
-def _remaining_tiles(members: DataFrame, links: DataFrame) -> DataFrame:
-    """A tile for every two slices of a neighbourhood that are not both from its largest group."""
-    grouped = materialize(
-        members.join(links, "node", "left").withColumn("group", F.coalesce("group", "node"))
+def _probing_tiles(crowded: DataFrame, features: DataFrame, similarity: Similarity) -> DataFrame:
+    """A tile for each slice of the outsiders that probe a feature and each slice of its holders.
+
+    Features with the same least holder share their tiles. One that only a single group holds leads
+    to nobody new, and so makes the best probe of all.
+    """
+    member, feature = ("node", "group", "weight"), F.explode("features").alias("feature")
+    held = features.select(*member, feature)
+    leads_out = (F.min("group") < F.max("group")).alias("leads_out")
+    reach = held.groupBy("feature").agg(
+        F.count("*").alias("holders"), F.min("node").alias("anchor"), leads_out
     )
-    weights = grouped.groupBy("anchor", "group").agg(F.sum("weight").alias("weight"))
-    layouts = weights.groupBy("anchor").agg(
-        F.max_by("group", "weight").alias("largest"),
-        F.ceil(F.max("weight")).alias("inner"),
-        F.ceil(F.sum("weight") - F.max("weight")).alias("outer"),
+    rarest_first = Window.partitionBy("node").orderBy(F.asc_nulls_first("holders"), "feature")
+    probes = materialize(
+        features.join(_outsiders(crowded, features, similarity), "node")
+        .select(*member, "probes", feature)
+        .transform(lookup, reach.where("leads_out"), ["feature"])
+        .withColumn("rank", F.row_number().over(rarest_first))
+        .where((F.col("rank") <= F.col("probes")) & F.col("leads_out"))
     )
-    inside, slices = F.col("group") == F.col("largest"), F.col("outer") + F.col("inner")
-    own = F.when(inside, F.col("outer") + _slice_among("inner")).otherwise(_slice_among("outer"))
-    partners = F.sequence(F.lit(0), F.when(inside, F.col("outer")).otherwise(slices) - 1)
-    tiles = F.transform(
-        F.array_remove(
-            partners, own
-        ), lambda other: F.least(own, other) * slices + F.greatest(own, other)
+    holders = lookup(held, probes.select("feature", "anchor").distinct(), ["feature"], "inner")
+    roles = {"probers": probes, "holders": holders}
+    sides = materialize(stack(roles, "side", "anchor", *member).distinct())
+    slices = sides.groupBy("anchor").agg(
+        *(F.ceil(F.sum(F.when(sides.side == role, sides.weight))).alias(role) for role in roles)
     )
-    laid_out = grouped.join(materialize(layouts.where(F.col("outer") > 0)), "anchor")
-    return laid_out.select("anchor", F.explode(tiles).alias("tile"), "node", "group")
+
+    def tile(prober: Column, holder: Column) -> Column:
+        return prober * F.col("holders") + holder
+
+    across = F.transform(_every("holders"), lambda holder: tile(_slice_among("probers"), holder))
+    down = F.transform(_every("probers"), lambda prober: tile(prober, _slice_among("holders")))
+    tiles = F.explode(F.when(F.col("side") == "probers", across).otherwise(down)).alias("tile")
+    return lookup(sides, slices, ["anchor"]).select("anchor", tiles, "node", "group")
 
 
 def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -37,7 +37,7 @@ class Resemblance:
     bands: int = 48
     band_size: int = 5
 
-    def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def feature_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes, and the bounds between texts."""
         words = Words.split(pc.ascii_lower(texts))
         counts, padding = np.diff(words.bounds), self.shingle_words - 1
@@ -64,7 +64,7 @@ class Resemblance:
 
     def describe(self, texts: pa.Array) -> list[np.ndarray]:
         """The whole shingle set of each text."""
-        shingles, bounds = self.shingle_sets(texts)
+        shingles, bounds = self.feature_sets(texts)
         return np.split(shingles, bounds[1:-1])
 
     def candidates(self, members: Sequence[np.ndarray]) -> np.ndarray:
@@ -90,6 +90,11 @@ class Resemblance:
         """Nothing is left to verify, as the candidates come from the whole sets."""
         return True
 
+    def min_overlap(self, size: Column, smallest: Column) -> Column:
+        """How many shingles a set shares with any similar one of at least the size ``smallest``."""
+        with_smallest = (size + smallest) * self.min_percent / (100 + self.min_percent)
+        return F.ceil(F.greatest(with_smallest, size * self.min_percent / 100))
+
 
 def super_min_hash(elements: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
     """A signature of ``size`` values for each set of 64-bit ``elements`` (Ertl, 2017).
@@ -154,7 +159,7 @@ def _sketches(keyed: DataFrame, resemblance: Resemblance) -> DataFrame:
 
     def sketch(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for piece in pieces:
-            shingles, bounds = resemblance.shingle_sets(piece["text"])
+            shingles, bounds = resemblance.feature_sets(piece["text"])
             keys = resemblance.band_keys(shingles, bounds)
             yield {
                 "document": piece["document"],

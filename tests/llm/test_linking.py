@@ -1,56 +1,66 @@
-"""Grouping the members of buckets, with numbers in place of texts."""
+"""Grouping the members of buckets, on texts that are plain sets of words."""
 
 import random
 from itertools import combinations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.linking import linked_groups
+from fleetgauge.llm.near_dedup import Resemblance
 from tests.comparison import assert_rows
-from tests.llm.samples import least_reachable
+from tests.llm.samples import frame, least_reachable
 
 
-def grouped(spark, buckets, value_of, slice_bytes, compared=None):
-    class Adjacent:
-        """Texts are numbers, and similar if they differ by at most 1."""
+def run_of(first, size=7):
+    """Consecutive numbers. Runs of seven are similar if they start at most one apart."""
+    return " ".join(f"{number:06}" for number in range(first, first + size))
 
-        def describe(self, texts):
-            return [int(text) for text in texts.to_pylist()]
 
-        def candidates(self, members):
-            if compared:
-                compared.add(len(members))
-            return np.ones((len(members), len(members)), bool)
+def grouped(spark, buckets, texts, slice_bytes):
+    """The groups, and how many texts were sent to tiles in all."""
+    sent = spark.sparkContext.accumulator(0)
 
-        def confirm(self, one, other):
-            return abs(one - other) <= 1
+    class Counted(Resemblance):
+        def describe(self, some):
+            sent.add(len(some))
+            return super().describe(some)
 
     members = [{"bucket": b, "node": node} for b, nodes in enumerate(buckets) for node in nodes]
-    texts = [{"node": node, "text": f"{value:010}"} for node, value in enumerate(value_of)]
-    memberships, texts = (spark.createDataFrame(pa.Table.from_pylist(r)) for r in (members, texts))
-    return linked_groups(
-        memberships, lambda nodes: texts.join(nodes, "node", "left_semi"), Adjacent(), slice_bytes
+    numbered = frame(spark, enumerate(texts), "node")
+    groups = linked_groups(
+        spark.createDataFrame(pa.Table.from_pylist(members)),
+        lambda nodes: numbered.join(nodes, "node", "left_semi"),
+        Counted(shingle_words=1),
+        slice_bytes,
     )
+    return groups, sent.value
 
 
 def test_a_bucket_that_is_cut_into_tiles_loses_no_link(spark):
-    values = random.Random(1).choices(range(400), k=300)
-    links = [(a, b) for a, b in combinations(range(300), 2) if abs(values[a] - values[b]) <= 1]
+    draw = random.Random(1)
+    texts = [run_of(draw.randrange(500), draw.randint(6, 9)) for _ in range(300)]
+    sets = [set(text.split()) for text in texts]
+    pairs = combinations(enumerate(sets), 2)
+    links = [(i, j) for (i, a), (j, b) in pairs if 4 * len(a & b) >= 3 * len(a | b)]
     expected = least_reachable({node for link in links for node in link}, links)
-    assert_rows(grouped(spark, [range(300)], values, slice_bytes=400), list(expected.items()))
+    groups, _ = grouped(spark, [range(300)], texts, slice_bytes=300)
+    assert_rows(groups, list(expected.items()))
 
 
 def test_a_long_chain_of_buckets_becomes_one_group(spark):
     order = random.Random(2).sample(range(200), 200)
-    values = np.argsort(order).tolist()
-    result = grouped(spark, list(zip(order, order[1:])), values, slice_bytes=10_000)
-    assert_rows(result, [(node, 0) for node in range(200)])
+    texts = [run_of(order.index(node)) for node in range(200)]
+    groups, _ = grouped(spark, list(zip(order, order[1:])), texts, slice_bytes=10_000)
+    assert_rows(groups, [(node, 0) for node in range(200)])
 
 
-def test_a_hot_group_of_near_copies_costs_linear_work(spark):
-    compared = spark.sparkContext.accumulator(0)
-    result = grouped(spark, [range(2000)] * 3, [7] * 2000, 500, compared)
-    assert_rows(result.groupBy("group").agg(F.count("*")), [(0, 2000)])
-    assert compared.value < 2100
+def test_hot_buckets_of_near_copies_and_shared_passages_cost_linear_work(spark):
+    # Each copy is similar only to the original, which alone is in every bucket.
+    original = run_of(0, 12)
+    copies = [f"{original} {run_of(100 + 4 * i, 4)}" for i in range(1500)]
+    quoting = [f"{original} {run_of(10_000 + 8 * i, 8)}" for i in range(1500)]
+    buckets = [[*range(part, 3000, 3), 3000] for part in range(3)]
+    groups, sent = grouped(spark, buckets, [*copies, *quoting, original], slice_bytes=8000)
+    assert_rows(groups.groupBy("group").agg(F.count("*")), [(0, 1501)])
+    assert sent < 3300
