@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,10 @@ BLOCK_BITS = 48
 _MIN_VOTERS = 3
 _LOW_BIT_OF_EACH_BYTE = 0x0101010101010101
 
+# These bound a task's memory where a text has very many lines, or a line very many words.
+_LINES_AT_ONCE = 2**15
+STRIPE_WORDS = 2**12
+
 
 class Line(NamedTuple):
     """The hashes of a line's normalised words, and the blocks of its fingerprint."""
@@ -86,7 +91,15 @@ class LineSimilarity:
         """Whether few enough edits turn one line into the other."""
         shorter, longer = sorted((one.words, other.words), key=len)
         allowed = (100 - self.min_percent) * len(longer) // 100
-        return len(longer) - len(shorter) <= allowed and edit_distance(shorter, longer) <= allowed
+        if len(longer) - len(shorter) > allowed:
+            return False
+        # Editing very long lines part by part takes linear time, and mostly shows that they match.
+        parts = (
+            np.array_split(line, len(longer) // STRIPE_WORDS + 1) for line in (shorter, longer)
+        )
+        if len(longer) > STRIPE_WORDS and sum(map(edit_distance, *parts)) <= allowed:
+            return True
+        return edit_distance(shorter, longer) <= allowed
 
     def feature_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each line's words, with repeats told apart by their count, and the lines' bounds."""
@@ -143,37 +156,51 @@ def edit_distance(one: np.ndarray, other: np.ndarray) -> int:
         shortest = min(len(one), len(other))
         common = np.append(one[:shortest] != other[:shortest], True).argmax()
         one, other = one[common:][::-1], other[common:][::-1]
+    words, steps = one.tolist(), [1] * len(one)
+    for first in range(0, len(other), STRIPE_WORDS):
+        steps = list(_steps_below(other[first : first + STRIPE_WORDS].tolist(), words, steps))
+    return len(other) + sum(steps)
+
+
+def _steps_below(stripe: list[int], words: list[int], steps_above: list[int]) -> Iterator[int]:
+    """How the table of distances changes from column to column, in the last of a stripe of rows."""
     places: dict[int, int] = {}
-    for place, word in enumerate(other.tolist()):
+    for place, word in enumerate(stripe):
         places[word] = places.get(word, 0) | 1 << place
-    # The bits say where the table's current column rises and falls from one row to the next.
-    all_rows = (1 << len(other)) - 1
+    # The bits say where the current column rises and falls from one row to the next.
+    all_rows, last_row = (1 << len(stripe)) - 1, len(stripe) - 1
     rises, falls = all_rows, 0
-    for word in one.tolist():
-        matches = places.get(word, 0)
+    for word, step in zip(words, steps_above):
+        matches = places.get(word, 0) | (step < 0)
         level = (((matches & rises) + rises) ^ rises) | matches | falls
-        grew = (falls | ~(level | rises)) << 1 | 1
-        shrank = (rises & level) << 1
+        grew, shrank = falls | ~(level | rises), rises & level
+        yield (grew >> last_row & 1) - (shrank >> last_row & 1)
+        grew, shrank = grew << 1 | (step > 0), shrank << 1 | (step < 0)
         rises, falls = (shrank | ~(level | grew)) & all_rows, grew & level & all_rows
-    return len(one) + rises.bit_count() - falls.bit_count()
+
+
+def _lines(piece: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """The ``document``, number (``line``) and ``text`` of each line."""
+    lines = pc.split_pattern(piece["text"].fill_null(""), "\n")
+    bounds = bounds_of(lines.value_lengths().to_numpy())
+    columns = [piece["document"].take(owners_of(bounds)), positions_in(bounds), lines.flatten()]
+    return pa.table(columns, ["document", "line", "text"]).to_batches(_LINES_AT_ONCE)
 
 
 def _occurrences(keyed: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each ``line`` with words of each ``document``: its hash as ``node``, and its ``buckets``."""
 
     def fingerprint(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for piece in pieces:
-            lines = pc.split_pattern(piece["text"].fill_null(""), "\n")
-            line_bounds = bounds_of(lines.value_lengths().to_numpy())
-            words, bounds = normalised_words(lines.flatten())
-            worded = np.flatnonzero(np.diff(bounds))
+        for lines in chain.from_iterable(map(_lines, pieces)):
+            words, bounds = normalised_words(lines["text"])
+            worded, bounds = lines.filter(np.diff(bounds) > 0), np.unique(bounds)
             placed_words = mix(words + positions_in(bounds).view(np.uint64))
-            blocks = similarity.fingerprints(words, bounds)[worded]
+            blocks = similarity.fingerprints(words, bounds)
             yield {
-                "document": piece["document"].take(owners_of(line_bounds)[worded]),
-                "line": positions_in(line_bounds)[worded],
-                "node": sums_within(placed_words, bounds)[worded].view(np.int64),
-                "buckets": as_lists(blocks.ravel(), np.arange(len(worded) + 1) * similarity.blocks),
+                "document": worded["document"],
+                "line": worded["line"].cast(pa.int32()),
+                "node": sums_within(placed_words, bounds).view(np.int64),
+                "buckets": as_lists(blocks.ravel(), np.arange(len(bounds)) * similarity.blocks),
             }
 
     key = keyed.schema["document"].dataType.simpleString()

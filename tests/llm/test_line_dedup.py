@@ -5,10 +5,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from fleetgauge.llm import line_dedup
 from fleetgauge.llm.line_dedup import (
     BLOCK_BITS,
+    Line,
     LineSimilarity,
     deduplicated_lines,
     drop_duplicate_lines,
@@ -32,13 +35,22 @@ def fingerprints(lines):
     return np.array([line.blocks for line in LineSimilarity().describe(pa.array(lines))])
 
 
-def test_edit_distance_equals_the_table():
+@pytest.mark.parametrize("stripe_words", [7, 1000])
+def test_edit_distance_equals_the_table(monkeypatch, stripe_words):
+    monkeypatch.setattr(line_dedup, "STRIPE_WORDS", stripe_words)
     draw = random.Random(1)
     for _ in range(300):
         one, other = (draw.choices(range(3), k=draw.randint(0, 80)) for _ in range(2))
         assert edit_distance(np.array(one), np.array(other)) == table_distance(one, other)
 
 
+def test_very_long_lines_are_verified_whole():
+    words = np.arange(10_000)
+    moved = [np.roll(words, places) for places in (0, 1, 1000, 1001)]
+    original, *others = (Line(line, blocks=None) for line in moved)
+    assert [LineSimilarity().confirm(original, other) for other in others] == [True, True, False]
+
+
 def test_fingerprints_are_close_for_edited_lines_and_far_for_others():
     lines = [prose(i, 40) for i in range(500)]
     originals = fingerprints(lines)
