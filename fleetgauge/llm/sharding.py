@@ -1,14 +1,14 @@
 """Sharding through fixed virtual slots and a versioned map from slots to shards.
 
-A document's slot never changes. Rebalancing edits the map, so only the slots that it moves have
-to be rewritten. Rows are handled by built-in functions only.
+Documents hash into slots, whatever the number of shards. Rebalancing edits the map, so only the
+slots that it moves have to be rewritten. Rows are handled by built-in functions only.
 """
 
 import heapq
 import json
 from bisect import bisect_left, insort
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,13 +27,24 @@ _LANES = 16
 
 @dataclass(frozen=True)
 class SlotMap:
-    """Which of ``shards`` shards owns each virtual slot of the hash of the columns ``by``."""
+    """Which of ``shards`` shards owns each of the ``slots`` that the columns ``by`` hash into.
+
+    A slot that once outweighed a whole shard is ``scattered``: its rows hash again, with their ids.
+    """
 
     version: int
     shards: int
+    slots: int
     by: list[str]
+    scattered: list[int]
     owners: list[int]
 
+    def slot(self) -> Column:
+        """A row's virtual slot."""
+        home = F.pmod(F.xxhash64(*self.by), F.lit(self.slots))
+        away = F.pmod(F.xxhash64("doc_id", "text", *self.by), F.lit(self.slots))
+        return F.when(home.isin(self.scattered), away).otherwise(home).cast("int")
+
 
 class SlotMaps:
     """All versions of a map, each a small JSON file in one folder that appears atomically."""
@@ -110,32 +121,42 @@ def _best_move(
     return None
 
 
-def _current_map(maps: SlotMaps, sizes: list[int], shards: int, by: list[str]) -> SlotMap:
-    """The stored map if it still balances these slot sizes, or else a new, edited version."""
-    before = maps.latest() or SlotMap(0, shards, by, [])
-    if before.version and (len(before.owners), before.by) != (len(sizes), by):
-        raise ValueError(f"the stored map has {len(before.owners)} slots of {before.by}")
-    owners = balance(sizes, shards, before.owners)
-    if (owners, shards) == (before.owners, before.shards):
-        return before
-    edited = SlotMap(before.version + 1, shards, by, owners)
-    maps.add(edited)
-    return edited
+def _cell(slot_map: SlotMap) -> Column:
+    return slot_map.slot() * _LANES + F.pmod(F.hash("doc_id"), F.lit(_LANES))
+
+
+def _measure(docs: DataFrame, slot_map: SlotMap) -> tuple[DataFrame, list[int]]:
+    """The ``rows`` of each ``cell``, which is one lane of a slot, and the bytes of each slot."""
+    cells = materialize(
+        docs.groupBy(_cell(slot_map).alias("cell"))
+        .agg(F.count("*").alias("rows"), F.sum(record_size()).alias("bytes"))
+        .withColumn("virtual_slot", F.floor(F.col("cell") / _LANES).cast("int"))
+    )
+    sizes = dict(cells.groupBy("virtual_slot").sum("bytes").collect())
+    return cells, [sizes.get(slot, 0) for slot in range(slot_map.slots)]
+
+
+def _rebalanced(docs: DataFrame, before: SlotMap, shards: int) -> tuple[DataFrame, SlotMap]:
+    """The cells of ``docs``, and the map that balances them: ``before`` or its next version."""
+    cells, sizes = _measure(docs, before)
+    fair_share = sum(sizes) / shards
+    heavy = {slot for slot, size in enumerate(sizes) if size > fair_share}
+    edited = replace(before, shards=shards, scattered=sorted(heavy.union(before.scattered)))
+    if edited.scattered != before.scattered:
+        cells, sizes = _measure(docs, edited)
+    edited = replace(edited, owners=balance(sizes, shards, before.owners))
+    return cells, replace(edited, version=before.version + (edited != before))
 
 
 def assign_shards(
-    docs: DataFrame,
-    shards: int,
-    maps: SlotMaps,
-    slots: int = 8192,
-    by: Sequence[str] = ("doc_id", "text"),
+    docs: DataFrame, shards: int, maps: SlotMaps, slots: int = 8192, by: Sequence[str] = ("text",)
 ) -> DataFrame:
     """Add each row's ``virtual_slot``, ``shard``, ``position`` in it from 0, and ``map_version``.
 
-    Shards get nearly equal bytes. Rows that are equal in the columns ``by`` share a shard; by
-    default copies of a text are spread out. If ``maps`` holds a map it is edited as little as the
-    new sizes and number of shards require. Only one total per slot is collected, and the rows are
-    shuffled once, into ranges of their final order.
+    Shards get nearly equal bytes. Rows that are equal in the columns ``by`` share a shard, so that
+    a held-out shard has no copies elsewhere, unless their slot is too heavy for one. If ``maps``
+    holds a map it is edited as little as the new sizes and number of shards require. Only one
+    total per slot is collected, and the rows are shuffled once, into ranges of their final order.
 
     Nulls hash like any value, and a null text has no bytes. Repeated rows are all kept, in
     neighbouring positions. A text larger than a fair share makes its shard that much heavier. No
@@ -143,22 +164,18 @@ def assign_shards(
     """
     if not 1 <= shards <= slots <= MAX_SLOTS:
         raise ValueError(f"1 <= shards <= slots <= {MAX_SLOTS} must hold")
-    cell = spare_name(docs, "cell")
-    lane = F.pmod(F.hash("doc_id"), F.lit(_LANES))
-    rows = docs.drop("virtual_slot", "shard", "position", "map_version").withColumn(
-        cell, (F.pmod(F.xxhash64(*by), F.lit(slots)) * _LANES + lane).cast("int")
-    )
-    cells = materialize(
-        rows.groupBy(cell)
-        .agg(F.count("*").alias("rows"), F.sum(record_size()).alias("bytes"))
-        .withColumn("virtual_slot", F.floor(F.col(cell) / _LANES).cast("int"))
-    )
-    sizes = dict(cells.groupBy("virtual_slot").sum("bytes").collect())
-    slot_map = _current_map(maps, [sizes.get(slot, 0) for slot in range(slots)], shards, list(by))
+    before = maps.latest() or SlotMap(0, shards, slots, list(by), scattered=[], owners=[])
+    if (before.slots, before.by) != (slots, list(by)):
+        raise ValueError(f"the stored map has {before.slots} slots of {before.by}")
+    cells, slot_map = _rebalanced(docs, before, shards)
+    if slot_map != before:
+        maps.add(slot_map)
 
+    cell = spare_name(docs, "cell")
+    rows = docs.withColumn(cell, _cell(slot_map)).drop("virtual_slot", "shard", "position")
     owned = cells.withColumn("shard", integer_table(slot_map.owners)[F.col("virtual_slot")])
-    first = F.sum("rows").over(Window.partitionBy("shard").orderBy(cell)) - F.col("rows")
-    starts = owned.select(cell, "virtual_slot", "shard", first.alias("position"))
+    first = F.sum("rows").over(Window.partitionBy("shard").orderBy("cell")) - F.col("rows")
+    starts = owned.select(owned.cell.alias(cell), "virtual_slot", "shard", first.alias("position"))
     within_cell = F.row_number().over(Window.partitionBy("shard", cell).orderBy("doc_id", "text"))
     return (
         rows.join(F.broadcast(starts), cell)  # at most MAX_SLOTS * _LANES narrow rows

@@ -40,13 +40,13 @@ def test_odd_rows_are_all_stored(spark, tmp_path):
     assert_gapless(list(map(tuple, result.select("shard", "slot").collect())))
 
 
-def test_copies_spread_out_unless_they_are_to_stay_together(spark, tmp_path):
-    docs = frame(spark, [(i, "copy" if i % 3 == 0 else prose(i, 1)) for i in range(600)])
-    spread = assign_shards(docs, 5, SlotMaps(spark, tmp_path / "spread"))
-    together = assign_shards(docs, 5, SlotMaps(spark, tmp_path / "together"), by=["text"])
-    shards = [rows.where("text = 'copy'").select("shard").distinct() for rows in (spread, together)]
-    assert [rows.count() for rows in shards] == [5, 1]
-    assert runs_without_python(spread)
+def test_copies_share_a_shard_unless_they_outweigh_it(spark, tmp_path):
+    docs = frame(spark, [(i, "hot text" if i % 3 == 0 else f"text {i % 100}") for i in range(900)])
+    placed = assign_shards(docs, 5, SlotMaps(spark, tmp_path))
+    spread = placed.groupBy("text").agg(F.count_distinct("shard").alias("n")).where("n > 1")
+    assert_rows(spread, [("hot text", 5)])
+    assert all(175 < count < 185 for _, count in placed.groupBy("shard").count().collect())
+    assert runs_without_python(placed)
 
 
 def test_the_map_gets_a_version_only_when_it_changes(spark, tmp_path):
