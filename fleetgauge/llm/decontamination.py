@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +15,12 @@ from fleetgauge.llm.corpus import read_table, read_texts, spare_name, stored
 from fleetgauge.llm.expressions import let, record, with_fields
 from fleetgauge.llm.suffix_automaton import SuffixAutomaton
 from fleetgauge.llm.words import Words, from_bytes, to_bytes
+from fleetgauge.operators.joins import union_all
 
 _BETWEEN_WORDS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _FOLDING = re.sub(f"[{_BETWEEN_WORDS}]".encode(), b" ", bytes(range(256))).lower()
 
-# The automaton of this much benchmark text takes some 200 MB in each Python worker.
+# The automaton of this much benchmark text takes some 300 MB in each Python worker.
 BLOCK_BYTES = 2 * 2**20
 _BUCKETS = 4096
 
@@ -98,29 +99,36 @@ class _Scanner:
             yield text, offset, parted[start:end].tolist()
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, str]]]:
-    """The distinct items, fetched in one or more blocks that are measured first."""
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The distinct items, in one or more blocks that are measured to be fit for collecting."""
     named = benchmark.select(F.col("item_id").cast("string"), "text")
     items = named.dropna(subset="text").distinct()
     bucket = F.pmod(F.xxhash64("item_id", "text"), F.lit(_BUCKETS))
-    first = filled = 0
-    for number, size in sorted(items.groupBy(bucket).agg(F.sum(F.octet_length("text"))).collect()):
+    sizes = items.groupBy(bucket).agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns))))
+    firsts, filled = [0], 0
+    for number, size in sorted(sizes.collect()):
         if filled and filled + size > block_bytes:
-            yield items.where(bucket.between(first, number - 1)).collect()
-            first, filled = number, 0
+            firsts, filled = [*firsts, number], 0
         filled += size
-    yield items.where(bucket >= first).collect()
+    return [items.where(bucket.between(a, b - 1)) for a, b in pairwise([*firsts, _BUCKETS])]
 
 
-def _scan(docs: DataFrame, scanner: _Scanner, name: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(scanner)
+def _scan(docs: DataFrame, block: DataFrame, limits: Limits, name: str) -> DataFrame:
+    """Add the column ``name`` with the evidence against one block of items."""
+    scanner = docs.sparkSession.sparkContext.broadcast(_Scanner(block.collect(), limits))
 
     def scan(texts: pa.Array) -> Columns:
-        return {name: shared.value.evidence(texts)}
+        return {name: scanner.value.evidence(texts)}
 
     return with_results(docs, scan, f"{name} {_EVIDENCE}")
 
 
+def _hits(docs: DataFrame, block: DataFrame, limits: Limits) -> DataFrame:
+    """The ``evidence`` of each text that has any, stored under the text's ``digest``."""
+    hit = _scan(docs.select("text"), block, limits, "evidence").where(F.size("evidence.spans") > 0)
+    return stored(hit.select(F.sha1("text").alias("digest"), "evidence").dropDuplicates(["digest"]))
+
+
 def _combined(evidence: Column) -> Column:
     """The fields that ``find_contamination`` adds, from an array of each block's evidence."""
     covered = F.transform(
@@ -152,12 +160,16 @@ def _with_findings(
     docs: DataFrame, benchmark: DataFrame, limits: Limits, block_bytes: int, name: str
 ) -> DataFrame:
     """Add the struct ``name`` with what all blocks of the benchmark find, one pass per block."""
-    passes: list[str] = []
-    for items in _blocks(benchmark, block_bytes):
-        passes.append(spare_name(docs, f"evidence_{len(passes)}"))
-        # Storing the previous pass keeps a task from holding two automata.
-        docs = _scan(stored(docs) if passes[1:] else docs, _Scanner(items, limits), passes[-1])
-    return docs.withColumn(name, _combined(F.array(*passes))).drop(*passes)
+    *earlier, last = _blocks(benchmark, block_bytes)
+    scanned = _scan(docs, last, limits, name)
+    if not earlier:
+        return scanned.withColumn(name, _combined(F.array(name)))
+    digest, more = spare_name(docs, "digest"), spare_name(docs, "evidence")
+    hits = union_all(_hits(docs, block, limits) for block in earlier)
+    by_text = stored(hits.groupBy("digest").agg(F.collect_list("evidence")).toDF(digest, more))
+    joined = scanned.join(by_text, F.sha1("text") == F.col(digest), "left")
+    evidence = F.array_append(F.coalesce(more, F.array()), F.col(name))
+    return joined.withColumn(name, _combined(evidence)).drop(digest, more)
 
 
 def find_contamination(
@@ -169,8 +181,8 @@ def find_contamination(
     strings, and the words of the ``longest_match`` among the leaks. Words are runs of ASCII letters
     and digits and of other scripts' characters; case is ignored from A to Z.
 
-    Documents are never shuffled. The benchmark is broadcast as an automaton, and if it has over
-    ``block_bytes`` of text, as one automaton after another with the same result.
+    The benchmark is broadcast as an automaton, and documents are not shuffled. One with over
+    ``block_bytes`` of text takes a pass per block and a join of their hits, with the same result.
 
     Null and empty texts have no words, and such items match nothing. Every row is scanned on its
     own and as a whole, so repeated rows get equal results. A passage of several items counts for

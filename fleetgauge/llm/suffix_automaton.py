@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Sequence
+from functools import cache
 
 
 class SuffixAutomaton:
@@ -22,20 +23,20 @@ class SuffixAutomaton:
             for token in tokens:
                 state = self._extend(state, token)
 
-        # A state and a length identify a passage.
-        names: dict[int, dict[int, set]] = defaultdict(lambda: defaultdict(set))
+        # A state and a size identify a window.
+        own: dict[int, dict[int, list]] = defaultdict(dict)
         for name, tokens in items:
             size = max(1, min(max_tokens, math.ceil(max_coverage * len(tokens))))
-            for state, matched in self._walk(tokens, at_most=size):
-                if matched == size:
-                    names[state][size].add(name)
-        self.shortest_window = min((min(sizes) for sizes in names.values()), default=max_tokens)
+            for state in {state for state, matched in self._walk(tokens, size) if matched == size}:
+                own[state].setdefault(size, []).append(name)
+        self.shortest_window = min(map(min, own.values()), default=max_tokens)
 
         # Each state lists the windows that its longest passage ends with, one per size at most.
         self._windows: list[tuple[tuple[int, frozenset], ...]] = [()] * len(self._moves)
+        shared_set = cache(frozenset)
         for state in sorted(range(1, len(self._moves)), key=self._length.__getitem__):
-            own = ((size, frozenset(found)) for size, found in names.get(state, {}).items())
-            self._windows[state] = self._windows[self._link[state]] + tuple(own)
+            here = ((size, shared_set(tuple(names))) for size, names in own.pop(state, {}).items())
+            self._windows[state] = self._windows[self._link[state]] + tuple(here)
 
     def matches(self, tokens: Iterable[int]) -> Iterator[tuple[int, int, int, frozenset]]:
         """Each window in ``tokens``: its start, its end, the longest match to there, its items."""
