@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.runtime import output_folder
 
+DOCUMENT_KEY = "struct<unnumbered: boolean, doc_id: long, text_hash: long>"
+
 # This many 8-byte hashes make a broadcast table of some 50 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -39,11 +41,8 @@ def document_key() -> Column:
 
     Keys sort by ``doc_id``, with null ids last.
     """
-    return F.struct(
-        F.col("doc_id").isNull().alias("unnumbered"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64("text").alias("text_hash"),
-    )
+    # In the type that stored keys have, so that a join with those needs no shuffle of its own.
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(DOCUMENT_KEY)
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

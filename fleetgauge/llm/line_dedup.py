@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.batches import Columns, map_partitions
-from fleetgauge.llm.corpus import document_key, narrowed, read_texts, spare_name, stored
+from fleetgauge.llm.corpus import (
+    DOCUMENT_KEY,
+    document_key,
+    narrowed,
+    read_texts,
+    spare_name,
+    stored,
+)
 from fleetgauge.llm.expressions import let, record
 from fleetgauge.llm.linking import SLICE_BYTES, linked_groups
 from fleetgauge.llm.words import (
@@ -203,8 +210,7 @@ def _occurrences(keyed: DataFrame, similarity: LineSimilarity) -> DataFrame:
                 "buckets": as_lists(blocks.ravel(), np.arange(len(bounds)) * similarity.blocks),
             }
 
-    key = keyed.schema["document"].dataType.simpleString()
-    schema = f"document {key}, line int, node long, buckets array<long>"
+    schema = f"document {DOCUMENT_KEY}, line int, node long, buckets array<long>"
     return map_partitions(keyed, fingerprint, schema)
 
 

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from fleetgauge.llm.batches import Columns, map_partitions
-from fleetgauge.llm.corpus import document_key, narrowed, read_texts, spare_name, stored
+from fleetgauge.llm.corpus import (
+    DOCUMENT_KEY,
+    document_key,
+    narrowed,
+    read_texts,
+    spare_name,
+    stored,
+)
 from fleetgauge.llm.linking import SLICE_BYTES, linked_groups
 from fleetgauge.llm.words import GOLDEN, Words, as_lists, bounds_of, mix, owners_of, positions_in
 from fleetgauge.operators.joins import lookup
@@ -168,8 +175,7 @@ def _sketches(keyed: DataFrame, resemblance: Resemblance) -> DataFrame:
                 "buckets": as_lists(keys.ravel(), np.arange(len(bounds)) * resemblance.bands),
             }
 
-    key = keyed.schema["document"].dataType.simpleString()
-    schema = f"document {key}, n_shingles long, digest binary, buckets array<long>"
+    schema = f"document {DOCUMENT_KEY}, n_shingles long, digest binary, buckets array<long>"
     return map_partitions(keyed, sketch, schema)
 
 
