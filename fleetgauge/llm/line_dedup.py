@@ -67,10 +67,6 @@ class LineSimilarity:
     min_percent: int = 80
     blocks: int = 6
 
-    def __post_init__(self) -> None:
-        if not 1 <= self.blocks <= 16:
-            raise ValueError("a fingerprint has 1 to 16 blocks")
-
     def fingerprints(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """A row of blocks per line, each with its own number above its bits."""
         previous = np.insert(words, 0, 0)
@@ -128,17 +124,26 @@ def normalised_words(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes(), words.bounds
 
 
-def _block(features: np.ndarray, bounds: np.ndarray, block: int) -> np.ndarray:
-    """One block of each line's fingerprint: for each bit, the majority of its voters' hashes."""
-    votes = (features >> 2 * block & 3) == 0
+def _voters(features: np.ndarray, bounds: np.ndarray, block: int) -> np.ndarray:
+    """The places of the features that vote in a block: those that draw the lowest lots for it."""
+    lots = features * np.uint32(GOLDEN * (block + 1) >> 32 & 0xFFFFFFFF | 1)
+    votes = lots < 2**32 // 4
     # One or two common word pairs would give unrelated lines the same block.
     too_few = np.diff(np.searchsorted(np.flatnonzero(votes), bounds)) < _MIN_VOTERS
-    voters = np.flatnonzero(votes | np.repeat(too_few, np.diff(bounds)))
+    reserves = np.flatnonzero(np.repeat(too_few, np.diff(bounds)))
+    short_lines = bounds_of(np.diff(bounds)[too_few])
+    by_lot = reserves[np.lexsort((lots[reserves], owners_of(short_lines)))]
+    votes[by_lot[positions_in(short_lines) < _MIN_VOTERS]] = True
     # An odd number of voters cannot tie.
+    voters = np.flatnonzero(votes)
     ends = np.searchsorted(voters, bounds)
-    voters = np.delete(voters, ends[1:][(np.diff(ends) % 2 == 0) & (np.diff(ends) > 0)] - 1)
-    ends = np.searchsorted(voters, bounds)
+    return np.delete(voters, ends[1:][(np.diff(ends) % 2 == 0) & (np.diff(ends) > 0)] - 1)
 
+
+def _block(features: np.ndarray, bounds: np.ndarray, block: int) -> np.ndarray:
+    """One block of each line's fingerprint: for each bit, the majority of its voters' hashes."""
+    voters = _voters(features, bounds, block)
+    ends = np.searchsorted(voters, bounds)
     ones = _count_ones(mix(features[voters].astype(np.uint64), block), ends)
     bits = np.zeros((len(ones), 64), bool)
     bits[:, :BLOCK_BITS] = 2 * ones > np.diff(ends)[:, None]
