@@ -22,6 +22,10 @@ _MILLIBITS = 1000
 _SMOOTHING = 0.5
 _PHRASES_PER_DOCUMENT = 20
 
+# The ordinary model takes this share of its steps at random, so that a few which its samples never
+# showed, as in a word of another language, do not decide a token's score.
+_FOREIGN_STEPS = 0.05
+
 
 @dataclass(frozen=True)
 class Pattern:
@@ -91,14 +95,15 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     if not (totals[True, 0] and totals[False, 0]):
         return RandomnessModel((0,) * _SYMBOLS**2)
 
-    def bits(is_random: bool, last: int, following: int) -> float:
+    def chance(is_random: bool, last: int, following: int) -> float:
         seen = counts[is_random, last, following] + _SMOOTHING
-        return math.log2(seen / (totals[is_random, last] + _SMOOTHING * _SYMBOLS))
+        return seen / (totals[is_random, last] + _SMOOTHING * _SYMBOLS)
 
-    pairs = product(range(_SYMBOLS), repeat=2)
-    return RandomnessModel(
-        tuple(round(_MILLIBITS * (bits(True, *pair) - bits(False, *pair))) for pair in pairs)
-    )
+    def log_ratio(step: tuple[int, int]) -> int:
+        ordinary = (1 - _FOREIGN_STEPS) * chance(False, *step) + _FOREIGN_STEPS / _SYMBOLS
+        return round(_MILLIBITS * math.log2(chance(True, *step) / ordinary))
+
+    return RandomnessModel(tuple(map(log_ratio, product(range(_SYMBOLS), repeat=2))))
 
 
 def _identifier_forms(phrase: Column) -> list[Column]:
