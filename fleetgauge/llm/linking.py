@@ -219,24 +219,19 @@ def _stars(links: DataFrame) -> DataFrame:
     ``links`` lead from a node to a smaller one. A pass unites the groups that claim one node and
     halves all paths. Tiles leave few such conflicts, so two or three stored passes are usual.
     """
-    links = links.withColumn("moved", F.lit(True))
-    while True:
-        claims = materialize(
-            links.groupBy("node").agg(
-                F.collect_set("group").alias("groups"), F.bool_or("moved").alias("moved")
-            )
+    links = materialize(links.distinct().withColumn("moved", F.lit(True)))
+    while not links.where("moved").isEmpty():
+        least = links.groupBy("node").agg(F.min("group").alias("least"))
+        # A node keeps the link to its least group. Its other groups are linked to that one instead.
+        is_other = F.col("group") != F.col("least")
+        united = lookup(links, least, ["node"]).select(
+            F.when(is_other, F.col("group")).otherwise(F.col("node")).alias("node"),
+            F.col("least").alias("group"),
+            is_other.alias("moved"),
         )
-        least, contested = F.array_min("groups"), F.size("groups") > 1
-        if claims.where(F.col("moved") | contested).isEmpty():
-            return claims.select("node", least.alias("group"))
-        united = claims.select(
-            F.explode(F.array_append(F.array_remove("groups", least), F.col("node"))).alias("node"),
-            least.alias("group"),
-            contested.alias("moved"),
-        )
-        above = claims.select(F.col("node").alias("group"), least.alias("above"))
-        links = united.join(above, "group", "left").select(
-            "node",
-            F.coalesce("above", "group").alias("group"),
-            (F.col("moved") | F.col("above").isNotNull()).alias("moved"),
+        links = materialize(
+            lookup(united, least.toDF("group", "above"), ["group"])
+            .groupBy("node", F.coalesce("above", "group").alias("group"))
+            .agg(F.bool_or(F.col("moved") | F.isnotnull("above")).alias("moved"))
         )
+    return links.drop("moved")

@@ -127,7 +127,7 @@ def write_token_files(
     a code of at most ``max_bits`` bits, and shuffled once, into ranges of ``doc_id``.
 
     Every row is stored whole, with ``end_id`` after it, so a null or empty text is just that id.
-    Repeated rows are all stored. Null ids come last, and equal ids are ordered by their tokens.
+    Repeated rows are all stored. Null ids come last, and equal ones by a hash of their tokens.
     Other columns are ignored. No rows give a folder that reads as no rows.
     """
     spark = docs.sparkSession
@@ -151,8 +151,8 @@ def write_token_files(
             }
             offset += len(ids)
 
-    by_id = F.asc_nulls_last("doc_id")
-    ordered = tokenized.repartitionByRange(by_id).sortWithinPartitions(by_id, "ids")
+    order = (F.asc_nulls_last("doc_id"), F.xxhash64("ids"))
+    ordered = tokenized.repartitionByRange(*order).sortWithinPartitions(*order)
     segments = map_partitions(ordered, compress, _SEGMENTS, sized_by="ids")
     segments.write.options(**SMALL_ROW_GROUPS).parquet(f"{path}/segments", compression="none")
 
