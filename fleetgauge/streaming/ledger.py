@@ -9,9 +9,10 @@ table to the times that a batch's own rows name, however long the history is.
 from collections import Counter
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.folders import Folder
 from fleetgauge.functions.times import HOUR, micros
 from fleetgauge.operators.joins import broadcast_if_small
 from fleetgauge.runtime import materialize
@@ -23,36 +24,50 @@ _WHOLE_DAY = -1
 _SCHEMA = "sample_id bigint, received bigint, batch bigint, day bigint, hour bigint"
 
 
-def ids_received_in(spark: SparkSession, path: str, hours: Collection[int]) -> DataFrame:
-    """The ledger's entries of these hours since the epoch, each of whose days must have some."""
-    days = {f"{path}/day={hour // 24}" for hour in hours}
-    entries = spark.read.schema(_SCHEMA).option("basePath", path).parquet(*days)
-    return entries.where(F.col("hour").isin(_WHOLE_DAY, *hours) & F.col("received").isin(*hours))
+def _hour_received() -> Column:
+    return F.floor(F.unix_micros("received_at") / micros(HOUR))
 
 
-def _append(ids: DataFrame, path: str, hours: Collection[int]) -> None:
-    hours_per_day = Counter(hour // 24 for hour in hours)
+def _hours_of(batch: DataFrame) -> list[int]:
+    return [hour for (hour,) in batch.select(_hour_received()).distinct().collect()]
+
+
+def _entries_in(spark: SparkSession, path: str, hours: Collection[int]) -> DataFrame:
+    """The ledger's entries of these hours since the epoch. Other days are not even listed."""
+    ledger, days = Folder(spark, path), {f"day={hour // 24}" for hour in hours}
+    folders = [f"{path}/{day}" for day in days if ledger.has(day)]
+    entries = spark.read.schema(_SCHEMA).option("basePath", path).parquet(*folders)
+    return entries.where(F.col("hour").isin(_WHOLE_DAY, *hours) & F.col("received").isin(hours))
+
+
+def record_samples(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Enter a batch in the ledger at ``path``. Entering it again does no harm."""
+    hours_per_day = Counter(hour // 24 for hour in _hours_of(batch))
     whole_days = [day for day, count in hours_per_day.items() if count > _MAX_HOURLY_PARTITIONS]
-    day = F.floor(F.col("received") / 24)
-    hour = F.when(day.isin(whole_days), _WHOLE_DAY).otherwise(F.col("received"))
-    placed = ids.withColumns({"day": day, "hour": hour}).hint("rebalance", "day", "hour")
-    in_order = placed.sortWithinPartitions("day", "hour", "received")
+    received = _hour_received()
+    day = F.floor(received / 24)
+    entries = batch.select(
+        "sample_id",
+        received.alias("received"),
+        F.lit(batch_id).cast("long").alias("batch"),
+        day.alias("day"),
+        F.when(day.isin(whole_days), _WHOLE_DAY).otherwise(received).alias("hour"),
+    )
+    in_order = entries.hint(
+        "rebalance", "day", "hour"
+    ).sortWithinPartitions("day", "hour", "received")
     in_order.write.partitionBy("day", "hour").mode("append").parquet(path)
 
 
 def drop_seen_samples(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
-    """Enter a batch in the ledger at ``path``, and return the samples that are new to it.
+    """The samples of a batch that no earlier one has entered in the ledger at ``path``.
 
-    A batch is compared only with earlier ones, so a replay gets the same answer again. Copies
-    within the batch remain. Only ids are shuffled, unless the repeats are too many to broadcast.
+    Its own entry does not count, so a replay gets the same answer again. Copies within the batch
+    remain. Only ids are shuffled, unless the repeats are too many to broadcast.
     """
-    received = F.floor(F.unix_micros("received_at") / micros(HOUR)).alias("received")
-    ids = batch.select("sample_id", received, F.lit(batch_id).cast("long").alias("batch"))
-    hours = [hour for (hour,) in ids.select("received").distinct().collect()]
-    _append(ids, path, hours)
-    if batch_id <= 0 or not hours:
+    if batch_id <= 0:
         return batch
-    entries = ids_received_in(batch.sparkSession, path, hours).groupBy("sample_id")
-    is_repeat = (F.min("batch") < batch_id) & (F.max("batch") == batch_id)
-    repeats = materialize(entries.agg(is_repeat.alias("repeat")).where("repeat").drop("repeat"))
+    seen = _entries_in(batch.sparkSession, path, _hours_of(batch)).where(F.col("batch") < batch_id)
+    earlier, present = (rows.select("sample_id").distinct() for rows in (seen, batch))
+    repeats = materialize(earlier.join(present, "sample_id"))
     return batch.join(broadcast_if_small(repeats, repeats.count()), "sample_id", "left_anti")

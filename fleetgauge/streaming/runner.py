@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetgauge.folders import Folder
-from fleetgauge.runtime import output_folder, shuffles_fitted_to
+from fleetgauge.runtime import concurrently, output_folder, shuffles_fitted_to
 from fleetgauge.sources.tables import Tables
-from fleetgauge.streaming.ledger import drop_seen_samples
+from fleetgauge.streaming.ledger import drop_seen_samples, record_samples
 
 # A backlog is worked off in micro-batches of this many files, so that a stop loses little work.
 FILES_PER_BATCH = 10_000
@@ -67,7 +67,12 @@ class StreamRun:
         """Like :meth:`consume`, for the wanted samples that no earlier micro-batch delivered."""
 
         def handle_new(batch: DataFrame, batch_id: int) -> None:
-            handle(drop_seen_samples(batch, batch_id, self.path("ledger")), batch_id)
+            ledger = self.path("ledger")
+            steps = [
+                lambda: record_samples(batch, batch_id, ledger),
+                lambda: handle(drop_seen_samples(batch, batch_id, ledger), batch_id),
+            ]
+            concurrently(batch.sparkSession, steps)
 
         self.consume(self.source("cloud_samples").where(wanted), handle_new)
 

@@ -16,7 +16,7 @@ from fleetgauge.statements import statement
 from fleetgauge.streaming.alerts import silent_table, stream_cpu_alerts, stream_silent_resources
 from fleetgauge.streaming.daily_cpu import daily_cpu_table, stream_instance_cpu
 from fleetgauge.streaming.finalized import stream_final_counter_grains
-from fleetgauge.streaming.ledger import drop_seen_samples, ids_received_in
+from fleetgauge.streaming.ledger import drop_seen_samples, record_samples
 from fleetgauge.streaming.runner import StreamRun
 from fleetgauge.streaming.sessions import stream_workspace_sessions
 from fleetgauge.streaming.statistics import statistics_table, stream_counter_rollups
@@ -178,21 +178,22 @@ def test_final_grains_are_never_revised_and_lose_no_late_sample(spark, land, out
 def test_a_small_batch_after_a_backfill_reads_only_its_own_times(spark, tmp_path_factory, out):
     def new_among(batch_id, samples):
         data_dir = write_tables(tmp_path_factory.mktemp("batch"), cloud_samples=samples)
-        return drop_seen_samples(Tables(spark, data_dir).cloud_samples, batch_id, str(out))
+        batch = Tables(spark, data_dir).cloud_samples
+        record_samples(batch, batch_id, str(out))
+        return drop_seen_samples(batch, batch_id, str(out))
 
     backfill = [counter(f"01-1{day} 0{hour}:00", 1) for day in range(5) for hour in range(6)]
     assert new_among(0, backfill).count() == 30
     assert new_among(1, [counter("01-10 09:00", 1)]).count() == 1
-    small = [backfill[2], counter("01-10 02:30", 7)]
-    for _ in ("first run", "replay"):
-        assert_rows(new_among(2, small), [(7.0,)], "value")
 
     hour = int(at("01-10 02:00").replace(tzinfo=UTC).timestamp()) // 3600
     needed = [f"{out}/day={hour // 24}/hour={number}" for number in (-1, hour)]
     for file in out.rglob("*.parquet"):
         if str(file.parent) not in needed:
             file.write_text("Corrupted for the test, so that reading this file would fail.")
-    assert ids_received_in(spark, str(out), [hour]).select("sample_id").distinct().count() == 2
+    small = [backfill[2], counter("01-10 02:30", 7)]
+    for _ in ("first run", "replay"):
+        assert_rows(new_among(2, small), [(7.0,)], "value")
 
 
 FLEETS = {
