@@ -28,6 +28,10 @@ MAX_SHUFFLE_PARTITIONS = 200_000
 _STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches and repeated reports then find their generated code already compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A task of a report holds several sorters, and each starts by allocating one whole page.
+    "spark.buffer.pageSize": "4m",
 }
 
 _SQL_DEFAULTS = {
