@@ -15,14 +15,10 @@ _UNPARSED = "_unparsed"
 _LINE = "_line"
 
 
-def recency() -> Column:
-    """Orders responses by ``fetch_id``, and those without one by the load that brought them."""
-    return F.struct("fetch_id", "load")
-
-
 def latest_responses(responses: DataFrame, *identity: str) -> DataFrame:
     """The most recent response about each thing. Content settles ties, so file order never does."""
-    return first_rows(responses, identity, recency().desc(), F.xxhash64(F.to_json(F.struct("*"))))
+    content = F.xxhash64(F.to_json(F.struct("*").dropFields("load")))
+    return first_rows(responses, identity, F.desc("fetch_id"), content)
 
 
 class Landing:

@@ -15,7 +15,7 @@ from fleetgauge.functions.resources import ATTRIBUTES, classify_provider, is_tru
 from fleetgauge.operators.joins import lookup
 from fleetgauge.operators.scope import SESSION_STAGE
 from fleetgauge.runtime import concurrently, materialize
-from fleetgauge.sources.landing import Landing, latest_responses, recency
+from fleetgauge.sources.landing import Landing, latest_responses
 from fleetgauge.sources.schemas import CLOUD, LINKS, RESOURCE, SCHEMAS, STRING_MAP
 
 # Tenants are looked up only for accounts that have a cloud of one of these providers.
@@ -60,7 +60,10 @@ def _scan_cloud_listings(landing: Landing) -> DataFrame:
 
 
 def scan_fetch_errors(landing: Landing) -> DataFrame:
-    """The failed requests that no later one made good, each for a cloud or else a whole account."""
+    """The failed requests that no later one made good, each for a cloud or else a whole account.
+
+    Where the failure or the response has no ``fetch_id``, later means landed in a later load.
+    """
     answers = [
         (SESSION_STAGE, _scan_names),
         (SESSION_STAGE, _scan_cloud_listings),
@@ -71,12 +74,13 @@ def scan_fetch_errors(landing: Landing) -> DataFrame:
     scan_failures = partial(landing.read, "fetch_errors", schema, ["account_id", "stage"])
     scans = [scan_failures, *(partial(scan, landing) for _, scan in answers)]
     failures, *responses = concurrently(landing.spark, scans)
-    outcomes = [failures.select(*CLOUD, "stage", recency().alias("failed"))]
+    when = F.struct("fetch_id", "load")
+    outcomes = [failures.select(*CLOUD, "stage", when.alias("failed"))]
     for (stage, _), rows in zip(answers, responses):
         scope = [name for name in CLOUD if name in rows.columns]
-        outcomes.append(rows.select(*scope, F.lit(stage).alias("stage"), recency().alias("worked")))
-    made_good = is_true(F.max("worked") > F.max("failed"))
-    stands = (F.count("failed") > 0) & ~made_good
+        outcomes.append(rows.select(*scope, F.lit(stage).alias("stage"), when.alias("worked")))
+    later = (F.max(f"worked.{by}") > F.max(f"failed.{by}") for by in ("fetch_id", "load"))
+    stands = (F.count("failed") > 0) & ~is_true(F.coalesce(*later))
     requests = _union_padded(outcomes).groupBy(*CLOUD, "stage").agg(stands.alias("stands"))
     return materialize(requests.where("stands").drop("stands"))
 

@@ -248,3 +248,14 @@ def test_a_later_success_makes_good_a_failure(spark, land_json, out, order):
     assert_rows(accounts, [("new", None), ("two", "session")], "account_name", "failed_stage")
     stored = spark.read.parquet(f"{out}/clouds.parquet")
     assert_rows(stored, [("AWS 6", ["instances"])], "display_name", "failed_stages")
+
+
+def test_a_failure_without_a_fetch_id_stands_until_a_later_load(spark, land_json, out):
+    def failed_stage(**sources):
+        responses.management_responses_load(spark, land_json(**sources), output_dir=out)
+        return spark.read.parquet(f"{out}/accounts.parquet").first().failed_stage
+
+    named = [{"account_id": 1, "fetch_id": 7, "name": "one"}]
+    errors = [{"account_id": 1, "stage": "session"}]
+    assert failed_stage(account_names=named, fetch_errors=errors) == "session"
+    assert failed_stage(account_names=named) is None
