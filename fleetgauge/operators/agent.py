@@ -4,13 +4,14 @@ These are the bulk of the data. Wherever a job allows it, each window is boiled
 numbers inside the scan, so that the points themselves are never shuffled.
 """
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.resources import entry_count, is_true
-from fleetgauge.functions.times import DAY, EPOCH, HOUR, elapsed, micros, shift_time
+from fleetgauge.functions.times import DAY, EPOCH, HOUR, elapsed, floor_time, micros, shift_time
 from fleetgauge.operators.current import current_rows, latest_fetch
 from fleetgauge.parameters import TimeRange
 
@@ -92,6 +93,24 @@ def points_between(start: Column | datetime, end: Column | datetime) -> Column:
     return F.flatten(slices)
 
 
+def per_step(
+    step: timedelta, summarize: Callable[[Column], Column], period: TimeRange | None = None
+) -> Column:
+    """``summarize(points)`` for each hour, day or other step that a window touches, in order."""
+    first = floor_time("window_start", step)
+
+    def points_of(number: Column) -> Column:
+        bounds = [shift_time(first, step, number + n) for n in (0, 1)]
+        if period:
+            bounds = [
+                F.least(F.greatest(at, F.lit(period.start)), F.lit(period.end)) for at in bounds
+            ]
+        return points_between(*bounds)
+
+    steps = F.sequence(F.lit(0), F.floor(elapsed(first, last_point_time(), step)))
+    return F.transform(F.transform(steps, points_of), lambda points: summarize(points))
+
+
 def readings(points: Column, drop_zero: bool) -> Column:
     """The points that measured something: not null and, with ``drop_zero``, not zero either."""
     return F.filter(points, lambda point: point != 0) if drop_zero else F.array_compact(points)

@@ -140,7 +140,7 @@ def ec2_cpu_datapoints_report(
     )
     positioned = numbered.withColumn("position", (F.col("number") - 1).cast("int"))
     rows = materialize(_report_columns(positioned, "ts", "position"))
-    in_order = rows.orderBy("region", "instance_id", "ts")
+    in_order = rows.repartition("instance_id").sortWithinPartitions("region", "instance_id", "ts")
     reports.write(in_order, "ec2_cpu_datapoints", EC2_LAYOUT, quoted=False)
     return rows
 

@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from fleetgauge import defaults
 from fleetgauge.functions.quantities import gib, percent
 from fleetgauge.functions.times import DAY, HOUR, elapsed, floor_time, utc_day
-from fleetgauge.operators.agent import INSTANCE, MEMORY_USED, current_windows, explode_points
+from fleetgauge.operators.agent import (
+    INSTANCE,
+    MEMORY_USED,
+    WINDOW,
+    current_windows,
+    explode_points,
+    per_step,
+    select_windows,
+)
 from fleetgauge.operators.current import latest_fetch, resolve_links
 from fleetgauge.operators.groups import Groups, as_of_join, per_group
 from fleetgauge.operators.instances import attach_instance_type
@@ -29,11 +37,15 @@ def account_coincident_peak(
     The difference is what pooling the instances on shared hosts could save.
     """
     period = TimeRange.between(start, end)
-    windows = current_windows(Tables(spark, data_dir).monitoring_data, period, MEMORY_USED)
+    fetches = select_windows(Tables(spark, data_dir).monitoring_data, period, MEMORY_USED)
+    peaks = fetches.select(*WINDOW, "fetch_id", per_step(HOUR, F.array_max, period).alias("peaks"))
+    hour = shift_time(floor_time("window_start", HOUR), HOUR, F.col("number")).alias("hour")
     demands = (
-        explode_points(windows, period)
-        .groupBy(*INSTANCE, floor_time("ts", HOUR).alias("hour"))
-        .agg(F.max("value").alias("demand"))
+        current_rows(peaks, WINDOW)
+        .select(*WINDOW, F.posexplode("peaks").alias("number", "peak"))
+        .where(F.isnotnull("peak"))
+        .groupBy(*INSTANCE, hour)
+        .agg(F.max("peak").alias("demand"))
     )
     hours_and_instances = demands.groupingSets(
         [["account_id", "hour"], [*INSTANCE]], *INSTANCE, "hour"

@@ -1,9 +1,9 @@
 """Daily CPU figures of instances, from agent windows that may be fetched again."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import DAY, floor_time, shift_time, utc_day
+from fleetgauge.functions.times import DAY, utc_day
 from fleetgauge.operators import agent
 from fleetgauge.operators.agent import CPU_IDLE, INSTANCE, WINDOW, cpu_from_idle
 from fleetgauge.operators.current import current_rows, latest_fetch
@@ -16,14 +16,7 @@ from fleetgauge.streaming.runner import FILES_PER_BATCH, StreamRun
 
 def summarize_by_day(windows: DataFrame) -> DataFrame:
     """Replace each window's points with ``days``: a summary of its readings on each day."""
-    midnights_crossed = F.datediff(utc_day(agent.last_point_time()), utc_day("window_start"))
-    first_midnight = floor_time("window_start", DAY)
-
-    def readings_of(day_number: Column) -> Column:
-        start, end = (shift_time(first_midnight, DAY, day_number + n) for n in (0, 1))
-        return agent.readings(agent.points_between(start, end), drop_zero=True)
-
-    readings = F.transform(F.sequence(F.lit(0), midnights_crossed), readings_of)
+    readings = agent.per_step(DAY, lambda points: agent.readings(points, drop_zero=True))
     days = F.transform(readings, agent.summarize_readings)
     return windows.select(*WINDOW, "fetch_id", days.alias("days"))
 
@@ -71,7 +64,7 @@ def stream_instance_cpu(
 
     A summary of every window's latest fetch is stored, so a refetch replaces what the earlier one
     contributed and a stale fetch changes nothing. A batch rewrites only the days of the instances
-    that its windows cover.
+    that its windows cover. Instances are read once, when the stream starts.
     """
     run = StreamRun(spark, data_dir, "instance_cpu", output_dir, files_per_batch, poll_seconds)
     windows = MergedTable(spark, run.path("windows"), utc_day("window_start"), _furthest)
