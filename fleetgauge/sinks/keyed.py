@@ -30,6 +30,10 @@ class KeyedTable:
         entries = self._revisions.read(partitions).where(~F.col("withdrawn"))
         return entries.drop("withdrawn", "revision")
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that a retention policy may expire once no reader uses them."""
+        return self._revisions.superseded_folders()
+
     def revise(self, entries: DataFrame, revision: int) -> None:
         """Store ``entries``, one per key and each ``withdrawn`` or not. This may be repeated."""
         self._revisions.merge(entries.withColumn("revision", F.lit(revision)), revision)
