@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge import defaults
 from fleetgauge.functions.quantities import gib, percent
-from fleetgauge.functions.times import DAY, HOUR, elapsed, floor_time, utc_day
+from fleetgauge.functions.times import DAY, HOUR, elapsed, floor_time, shift_time, utc_day
 from fleetgauge.operators.agent import (
     INSTANCE,
     MEMORY_USED,
@@ -15,7 +15,7 @@ from fleetgauge.operators.agent import (
     per_step,
     select_windows,
 )
-from fleetgauge.operators.current import latest_fetch, resolve_links
+from fleetgauge.operators.current import current_rows, latest_fetch, resolve_links
 from fleetgauge.operators.groups import Groups, as_of_join, per_group
 from fleetgauge.operators.instances import attach_instance_type
 from fleetgauge.operators.joins import lookup
