@@ -36,8 +36,11 @@ from fleetgauge.operators.joins import lookup
 from fleetgauge.runtime import materialize
 
 BLOCK_BITS = 48
-_MIN_VOTERS = 3
-_LOW_BIT_OF_EACH_BYTE = 0x0101010101010101
+
+# With fewer voters, common word pairs would give unrelated lines the same block. With more, a few
+# edits would change every block. Both numbers are odd, so that votes cannot tie.
+_FEW_VOTERS, _MANY_VOTERS = 3, 5
+_LOW_LOT = 2**32 // 4
 
 # These bound a task's memory where a text has very many lines, or a line very many words.
 _LINES_AT_ONCE = 2**15
@@ -58,8 +61,10 @@ class LineSimilarity:
     The fingerprint is a SimHash of a line's distinct word pairs, in ``blocks`` blocks of 48 bits.
     By the pigeonhole principle, lines that differ in fewer than ``blocks`` bits share a block.
     Blocks must be this wide, or unrelated lines of a large corpus would fill their buckets. So
-    that edited lines still meet, the projection is sparse: each pair votes in a random quarter of
-    the blocks, and an edit leaves the others untouched. More blocks find more links.
+    that edited lines still meet, the projection is sparse: every pair draws a lot for each block,
+    and those with the lowest lots vote in it, three in a short line and five in a long one. The
+    chance of sharing a block thus follows the share of a line that was edited, whatever its length.
+    More blocks find more links.
 
     Similarity is 1 less the edit distance in words over the words of the longer line.
     """
@@ -68,7 +73,7 @@ class LineSimilarity:
     blocks: int = 6
 
     def fingerprints(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """A row of blocks per line, each with its own number above its bits."""
+        """For lines with words, a row of blocks each. A block has its number above its bits."""
         previous = np.insert(words, 0, 0)
         previous[bounds] = 0
         pairs = mix(previous[:-1] * GOLDEN + words) >> 32
@@ -124,42 +129,30 @@ def normalised_words(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes(), words.bounds
 
 
-def _voters(features: np.ndarray, bounds: np.ndarray, block: int) -> np.ndarray:
-    """The places of the features that vote in a block: those that draw the lowest lots for it."""
-    lots = features * np.uint32(GOLDEN * (block + 1) >> 32 & 0xFFFFFFFF | 1)
-    votes = lots < 2**32 // 4
-    # One or two common word pairs would give unrelated lines the same block.
-    too_few = np.diff(np.searchsorted(np.flatnonzero(votes), bounds)) < _MIN_VOTERS
-    reserves = np.flatnonzero(np.repeat(too_few, np.diff(bounds)))
-    short_lines = bounds_of(np.diff(bounds)[too_few])
-    by_lot = reserves[np.lexsort((lots[reserves], owners_of(short_lines)))]
-    votes[by_lot[positions_in(short_lines) < _MIN_VOTERS]] = True
-    # An odd number of voters cannot tie.
-    voters = np.flatnonzero(votes)
-    ends = np.searchsorted(voters, bounds)
-    return np.delete(voters, ends[1:][(np.diff(ends) % 2 == 0) & (np.diff(ends) > 0)] - 1)
+def _lowest_lots(lots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A row with each line's lowest lot, one with its second lowest, and so on for all voters."""
+    sizes, gaps = np.diff(bounds), [np.minimum.reduceat(lots, bounds[:-1]) + 1]
+    while len(gaps) < _MANY_VOTERS:
+        # Unsigned numbers wrap around, which turns the lowest lot into the highest.
+        lots = lots - np.repeat(gaps[-1], sizes)
+        gaps.append(np.minimum.reduceat(lots, bounds[:-1]) + 1)
+    return np.cumsum(gaps, axis=0, dtype=np.uint32) - 1
 
 
 def _block(features: np.ndarray, bounds: np.ndarray, block: int) -> np.ndarray:
     """One block of each line's fingerprint: for each bit, the majority of its voters' hashes."""
-    voters = _voters(features, bounds, block)
-    ends = np.searchsorted(voters, bounds)
-    ones = _count_ones(mix(features[voters].astype(np.uint64), block), ends)
-    bits = np.zeros((len(ones), 64), bool)
-    bits[:, :BLOCK_BITS] = 2 * ones > np.diff(ends)[:, None]
-    return np.packbits(bits, bitorder="little").view("<i8") | block << BLOCK_BITS
-
-
-def _count_ones(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Per run and bit, how many hashes have it set. A byte of a sum counts one bit, up to 255."""
-    cuts = np.union1d(bounds, np.arange(0, len(hashes), 255))
-    sums = [
-        np.add.reduceat(hashes >> shift & _LOW_BIT_OF_EACH_BYTE, cuts[:-1])
-        for shift in range(BLOCK_BITS // 8)
-    ]
-    totals = np.zeros((len(cuts), BLOCK_BITS), np.int32)
-    np.cumsum(np.column_stack(sums).view(np.uint8), axis=0, out=totals[1:])
-    return np.diff(totals[np.searchsorted(cuts, bounds)], axis=0)
+    # An odd factor permutes the features, so a lot can stand for the feature that drew it.
+    factor = mix(np.zeros(1, np.uint64), block).astype(np.uint32) | 1
+    lowest, sizes = _lowest_lots(features * factor, bounds), np.diff(bounds)
+    is_long = (sizes >= _MANY_VOTERS) & (lowest[-1] < _LOW_LOT)
+    voters = np.where(is_long, _MANY_VOTERS, np.minimum(sizes, _FEW_VOTERS))
+    # Row n has the bits that more than n voters have set so far.
+    more_than = np.zeros((_MANY_VOTERS // 2 + 1, len(sizes)), np.uint64)
+    for rank, hashes in enumerate(mix(lowest.astype(np.uint64), block) >> 64 - BLOCK_BITS):
+        votes = hashes * (rank < voters)
+        more_than[1:] |= more_than[:-1] & votes
+        more_than[0] |= votes
+    return np.choose(voters // 2, more_than).view(np.int64) | block << BLOCK_BITS
 
 
 def edit_distance(one: np.ndarray, other: np.ndarray) -> int:

@@ -55,12 +55,33 @@ def test_fingerprints_are_close_for_edited_lines_and_far_for_others():
     lines = [prose(i, 40) for i in range(500)]
     originals = fingerprints(lines)
     changed = fingerprints([edited(line, i % 40) for i, line in enumerate(lines)])
-    assert (originals == changed).any(axis=1).mean() > 0.85
+    assert (originals == changed).any(axis=1).mean() > 0.97
     assert np.bitwise_count(originals ^ changed).mean() < 0.15 * BLOCK_BITS
     assert np.bitwise_count(originals[1:] ^ originals[:-1]).mean() > 0.48 * BLOCK_BITS
     assert len(np.unique(originals)) == originals.size
 
 
+@pytest.mark.parametrize("words, edits", [(50, 2), (100, 4), (1000, 40)])
+def test_lines_of_any_length_meet_after_a_small_share_of_edits(words, edits):
+    draw = random.Random(words)
+    lines = [prose(i, words) for i in range(200)]
+    changed = [edited(line, *draw.sample(range(words), edits)) for line in lines]
+    assert (fingerprints(lines) == fingerprints(changed)).any(axis=1).mean() > 0.9
+
+
+def test_the_lowest_lots_equal_those_of_a_sort():
+    draw = np.random.default_rng(3)
+    lines = [draw.integers(2**32, size=size, dtype=np.uint32) for size in (5, 6, 300)]
+    lines.append(np.array([2**32 - 1, 0, 1, 2**32 - 2, 7], np.uint32))
+    lowest = line_dedup._lowest_lots(np.concatenate(lines), np.array([0, 5, 11, 311, 316]))
+    assert lowest.T.tolist() == [sorted(lots)[:5] for lots in lines]
+
+
+def test_a_fingerprint_does_not_depend_on_the_lines_around_it():
+    lines = [prose(words, words) for words in (1, 2, 3, 4, 5, 90, 1)]
+    assert fingerprints(lines).tolist() == [fingerprints([line])[0].tolist() for line in lines]
+
+
 def test_groups_equal_those_of_all_pairs(spark):
     draw = random.Random(2)
     originals = [prose(i, 15) for i in range(6)]
