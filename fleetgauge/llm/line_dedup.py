@@ -2,8 +2,8 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -47,12 +47,18 @@ _LINES_AT_ONCE = 2**15
 STRIPE_WORDS = 2**12
 
 
-class Line(NamedTuple):
+@dataclass(frozen=True, eq=False)
+class Line:
     """The hashes of a line's normalised words, and the blocks of its fingerprint."""
 
     words: np.ndarray
     blocks: np.ndarray
 
+    @cached_property
+    def vocabulary(self) -> frozenset[int]:
+        """The distinct words."""
+        return frozenset(self.words.tolist())
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -101,6 +107,13 @@ class LineSimilarity:
         allowed = (100 - self.min_percent) * len(longer) // 100
         if len(longer) - len(shorter) > allowed:
             return False
+        # Replacing the words that differ and adding the rest is one way to edit a line.
+        if len(longer) - np.count_nonzero(shorter == longer[: len(shorter)]) <= allowed:
+            return True
+        # Every way takes an edit for each word that the other line lacks.
+        most = max(len(one.vocabulary), len(other.vocabulary))
+        if most - len(one.vocabulary & other.vocabulary) > allowed:
+            return False
         # Editing very long lines part by part takes linear time, and mostly shows that they match.
         parts = (
             np.array_split(line, len(longer) // STRIPE_WORDS + 1) for line in (shorter, longer)

@@ -44,6 +44,21 @@ def test_edit_distance_equals_the_table(monkeypatch, stripe_words):
         assert edit_distance(np.array(one), np.array(other)) == table_distance(one, other)
 
 
+def test_verification_agrees_with_the_table_around_the_threshold():
+    draw, verdicts = random.Random(4), []
+    for _ in range(2000):
+        words = range(draw.choice([3, 50]))
+        one = draw.choices(words, k=draw.randint(1, 25))
+        other = list(one)
+        for _ in range(draw.randint(1, 7)):
+            place = draw.randint(0, len(other))
+            other[place : place + draw.randint(0, 1)] = draw.choices(words, k=draw.randint(0, 1))
+        lines = (Line(np.array(line, np.uint64), blocks=None) for line in (one, other))
+        verdicts.append(LineSimilarity().confirm(*lines))
+        assert verdicts[-1] == (5 * table_distance(one, other) <= max(len(one), len(other)))
+    assert 0.3 < np.mean(verdicts) < 0.7
+
+
 def test_very_long_lines_are_verified_whole():
     words = np.arange(10_000)
     moved = [np.roll(words, places) for places in (0, 1, 1000, 1001)]
