@@ -1,7 +1,7 @@
-"""Fuzzy line deduplication: SimHash fingerprints, a join on their blocks, and edit similarity."""
+"""Fuzzy line deduplication: a join on SimHash blocks and word runs, and edit similarity."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import chain
 
@@ -42,6 +42,11 @@ BLOCK_BITS = 48
 _FEW_VOTERS, _MANY_VOTERS = 3, 5
 _LOW_LOT = 2**32 // 4
 
+# Unrelated lines seldom share a run of this many words. A run's key is as wide as a block, and
+# starts with some bits that rank it by its length.
+_RUN_WORDS = 4
+_RANK_BITS = 6
+
 # These bound a task's memory where a text has very many lines, or a line very many words.
 _LINES_AT_ONCE = 2**15
 STRIPE_WORDS = 2**12
@@ -62,7 +67,7 @@ class Line:
 
 @dataclass(frozen=True)
 class LineSimilarity:
-    """Lines are linked if they share a fingerprint block and ``min_percent`` of their words stay.
+    """Lines are linked if, and only if, ``min_percent`` of their words stay.
 
     The fingerprint is a SimHash of a line's distinct word pairs, in ``blocks`` blocks of 48 bits.
     By the pigeonhole principle, lines that differ in fewer than ``blocks`` bits share a block.
@@ -70,7 +75,7 @@ class LineSimilarity:
     that edited lines still meet, the projection is sparse: every pair draws a lot for each block,
     and those with the lowest lots vote in it, three in a short line and five in a long one. The
     chance of sharing a block thus follows the share of a line that was edited, whatever its length.
-    More blocks find more links.
+    Lines that were edited too much to share a block are certain to share one of their ``run_keys``.
 
     Similarity is 1 less the edit distance in words over the words of the longer line.
     """
@@ -89,17 +94,40 @@ class LineSimilarity:
         features = pairs.astype(np.uint32)
         return np.column_stack([_block(features, bounds, block) for block in range(self.blocks)])
 
+    def run_keys(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and their bounds for up to 65,536 lines with words. Similar lines share a key.
+
+        A line is read as a ring, closed by a mark, in overlapping runs of words. An edit breaks
+        only the runs that cover it, and they are so short that the allowed edits cannot break all.
+        Each line takes one run more than it can lose, in an order that is the same for all lines,
+        so two similar lines both take the first run that they have in common (prefix filtering).
+        """
+        edited_percent = 100 - self.min_percent
+        width = min(_RUN_WORDS, 99 // max(edited_percent, 1))
+        runs, bounds = _ranked_runs(words, width)
+        # A longer partner allows more edits, but its added words each break one run fewer.
+        may_lose = width * edited_percent * np.diff(words.bounds) // 100
+        taken = np.minimum(may_lose + 1, np.diff(bounds))
+        keys = runs[positions_in(bounds) < np.repeat(taken, np.diff(bounds))]
+        return keys | self.blocks << BLOCK_BITS, bounds_of(taken)
+
     def describe(self, texts: pa.Array) -> list[Line]:
         """The words and fingerprint of each line."""
         words, bounds = normalised_words(texts)
         return list(map(Line, np.split(words, bounds[1:-1]), self.fingerprints(words, bounds)))
 
     def candidates(self, members: Sequence[Line]) -> np.ndarray:
-        """The pairs that share a block."""
-        sharing = np.zeros((len(members), len(members)), bool)
-        for block in np.column_stack([member.blocks for member in members]):
-            sharing |= np.equal.outer(block, block)
-        return sharing
+        """The pairs that neither their lengths nor the words that one of them lacks rule out."""
+        sizes = np.array([len(member.words) for member in members])
+        words = np.concatenate([member.words for member in members])
+        # Words that fall into one slot can hide a difference, but never feign one.
+        slots = 4 * len(words) // len(members)
+        filled = np.zeros((len(members), slots), np.float32)
+        filled[np.repeat(np.arange(len(members)), sizes), words % slots] = 1
+        allowed = ((100 - self.min_percent) * sizes // 100).astype(np.int32)
+        few_lacking = filled @ (1 - filled).T <= np.maximum.outer(allowed, allowed)
+        possible = few_lacking & np.less_equal.outer(sizes - allowed, sizes)
+        return possible & possible.T
 
     def confirm(self, one: Line, other: Line) -> bool:
         """Whether few enough edits turn one line into the other."""
@@ -134,14 +162,37 @@ class LineSimilarity:
         return F.ceil(size * self.min_percent / 100)
 
 
-def normalised_words(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and bounds of the words in lower case, without punctuation and with 0 for digits."""
+def normalised(lines: pa.Array) -> Words:
+    """The words in lower case, without punctuation and with 0 for digits."""
     words = Words.split(lines)
     bare = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM\pN]+", "")
-    words = words.respelled(pc.replace_substring_regex(bare, "[1-9]", "0"))
+    return words.respelled(pc.replace_substring_regex(bare, "[1-9]", "0"))
+
+
+def normalised_words(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and bounds of the ``normalised`` words."""
+    words = normalised(lines)
     return words.hashes(), words.bounds
 
 
+def _ranked_runs(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and bounds of each ring's distinct runs. Long ones come first, as they are rarer."""
+    letters = pc.binary_length(words.vocabulary).to_numpy()[words.codes]
+    hashes, letters = (np.insert(each, words.bounds[1:], 0) for each in (words.hashes(), letters))
+    rings = words.bounds + np.arange(len(words.bounds))
+    following = np.arange(1, len(hashes) + 1)
+    following[rings[1:] - 1] = rings[:-1]
+    runs, lengths = np.zeros_like(hashes), np.zeros_like(letters)
+    for _ in range(width):
+        runs, lengths = runs[following] * GOLDEN + hashes, lengths[following] + letters
+    ranks = np.maximum(2**_RANK_BITS - 1 - lengths, 0).astype(np.uint64)
+    keys = (ranks << 64 - _RANK_BITS | mix(runs) >> _RANK_BITS) >> 64 - BLOCK_BITS
+    keys = np.sort(owners_of(rings).view(np.uint64) << BLOCK_BITS | keys)
+    keys = np.delete(keys, np.flatnonzero(keys[1:] == keys[:-1]))
+    bounds = np.searchsorted(keys >> BLOCK_BITS, np.arange(len(rings), dtype=np.uint64))
+    return (keys & 2**BLOCK_BITS - 1).view(np.int64), bounds
+
+
 def _lowest_lots(lots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A row with each line's lowest lot, one with its second lowest, and so on for all voters."""
     sizes, gaps = np.diff(bounds), [np.minimum.reduceat(lots, bounds[:-1]) + 1]
@@ -210,15 +261,18 @@ def _occurrences(keyed: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     def fingerprint(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for lines in chain.from_iterable(map(_lines, pieces)):
-            words, bounds = normalised_words(lines["text"])
-            worded, bounds = lines.filter(np.diff(bounds) > 0), np.unique(bounds)
+            spelled = normalised(lines["text"])
+            worded, bounds = lines.filter(np.diff(spelled.bounds) > 0), np.unique(spelled.bounds)
+            words = spelled.hashes()
             placed_words = mix(words + positions_in(bounds).view(np.uint64))
             blocks = similarity.fingerprints(words, bounds)
+            keys, key_bounds = similarity.run_keys(replace(spelled, bounds=bounds))
+            buckets = np.insert(keys, np.repeat(key_bounds[:-1], similarity.blocks), blocks.ravel())
             yield {
                 "document": worded["document"],
                 "line": worded["line"].cast(pa.int32()),
                 "node": sums_within(placed_words, bounds).view(np.int64),
-                "buckets": as_lists(blocks.ravel(), np.arange(len(bounds)) * similarity.blocks),
+                "buckets": as_lists(buckets, bounds_of(np.diff(key_bounds) + similarity.blocks)),
             }
 
     schema = f"document {DOCUMENT_KEY}, line int, node long, buckets array<long>"

@@ -16,6 +16,7 @@ from fleetgauge.llm.line_dedup import (
     deduplicated_lines,
     drop_duplicate_lines,
     edit_distance,
+    normalised,
     remove_duplicate_lines,
 )
 from tests.comparison import assert_rows
@@ -97,6 +98,36 @@ def test_a_fingerprint_does_not_depend_on_the_lines_around_it():
     assert fingerprints(lines).tolist() == [fingerprints([line])[0].tolist() for line in lines]
 
 
+@pytest.mark.parametrize("percent", [0, 40, 60, 75, 80, 90, 100])
+def test_all_similar_lines_share_a_key_and_are_candidates(percent):
+    draw, similarity, similar = random.Random(percent), LineSimilarity(percent), 0
+    for _ in range(1500):
+        words = prose(draw.random(), draw.choice([2, 60])).split()
+        one = draw.choices(words, k=draw.randint(1, 30))
+        other = list(one)
+        # Evenly spread edits break the most runs.
+        for place in reversed(range(draw.randint(0, 4), len(one) + 1, draw.randint(2, 6))):
+            other[place : place + draw.randint(0, 1)] = draw.choices(words, k=draw.randint(0, 1))
+        allowed = (100 - percent) * max(len(one), len(other)) // 100
+        if other and table_distance(one, other) <= allowed:
+            similar += 1
+            lines = pa.array([" ".join(one), " ".join(other)])
+            keys, bounds = similarity.run_keys(normalised(lines))
+            assert set(keys[: bounds[1]]) & set(keys[bounds[1] :])
+            assert similarity.candidates(similarity.describe(lines)).all()
+    assert similar > 50
+
+
+def test_every_line_at_the_threshold_goes_and_none_beyond_it(spark):
+    rows, expected = [], []
+    for number, size in enumerate([5, 9, 10, 19, 20, 49, 50, 200, 1000] * 4):
+        line, beyond = prose(number, size), number % 2
+        copy = edited(line, *range(4, size, 5), *[1] * beyond)
+        rows.append((number, f"{line}\n{copy}"))
+        expected.append((*rows[-1], 0) if beyond else (number, line, 1))
+    assert_rows(remove_duplicate_lines(frame(spark, rows)), expected)
+
+
 def test_groups_equal_those_of_all_pairs(spark):
     draw = random.Random(2)
     originals = [prose(i, 15) for i in range(6)]
@@ -104,12 +135,10 @@ def test_groups_equal_those_of_all_pairs(spark):
         edited(draw.choices(originals, [8, 1, 1, 1, 1, 1])[0], *draw.sample(range(15), i % 4))
         for i in range(240)
     ]
-    blocks = fingerprints(lines)
     links = [
         (a, b)
         for a, b in combinations(range(len(lines)), 2)
-        if (blocks[a] == blocks[b]).any()
-        and table_distance(lines[a].split(), lines[b].split()) <= 3
+        if table_distance(lines[a].split(), lines[b].split()) <= 3
     ]
     first = least_reachable(range(len(lines)), links)
     docs = frame(spark, [(i, "\n".join(lines[i : i + 3])) for i in range(0, 240, 3)])
