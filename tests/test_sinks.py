@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.folders import Folder
 from fleetgauge.sinks.keyed import KeyedTable
-from fleetgauge.sinks.merged import MergedTable
+from fleetgauge.sinks.merged import MAX_PENDING_UPDATES, MergedTable
 from tests.comparison import assert_rows
 
 
@@ -47,12 +47,27 @@ def test_small_updates_gather_before_they_rewrite_a_partition(spark, counts, out
         table.merge(counts(a0=1))
         rows = table.read()
         assert_rows(rows.where("key IN ('a0', 'a7')"), [("a0", number), ("a7", 7)])
-        assert len(rows.inputFiles()) == 2 and main in rows.inputFiles()
+        assert len(rows.inputFiles()) == 1 + number and main in rows.inputFiles()
     table.merge(counts(**many))
     assert len(table.read().inputFiles()) == 1
     assert_rows(table.read().where("key IN ('a0', 'a7')"), [("a0", 3), ("a7", 14)])
 
 
+def test_updates_stay_as_written_until_the_whole_partition_is_rewritten(spark, out):
+    table = KeyedTable(spark, str(out), F.lit(0), ["id"])
+    entry = {"value": F.xxhash64("id"), "withdrawn": F.lit(False)}
+    table.revise(spark.range(50_000).withColumns(entry), 0)
+    files, entry["withdrawn"] = set(), F.lit(True)
+    for revision in range(1, MAX_PENDING_UPDATES + 1):
+        earlier, files = files, set(table.read().inputFiles())
+        assert earlier < files and len(files) == revision
+        table.revise(spark.range(revision - 1, revision).withColumns(entry), revision)
+    rows = table.read()
+    assert len(rows.inputFiles()) == 1
+    expected = [(MAX_PENDING_UPDATES, 50_000 - MAX_PENDING_UPDATES)]
+    assert_rows(rows.agg(F.min("id"), F.count("*")), expected)
+
+
 def test_a_withdrawal_outlives_the_folding_of_later_updates(spark, counts, out):
     table = KeyedTable(spark, str(out), F.lit(0), ["key"])
     revisions = [{f"a{number}": 1 for number in range(5_000)}, {"a0": 0, "a1": 2}, {"a1": 3}]
