@@ -41,8 +41,10 @@ def _ship_package(spark: SparkSession) -> None:
     _contexts_with_package.add(spark.sparkContext)
 
 
-def chunks(batches: Iterable[pa.RecordBatch], sized_by: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into pieces of about ``CHUNK_SIZE``.
+def chunks(
+    batches: Iterable[pa.RecordBatch], sized_by: str, chunk_size: int = CHUNK_SIZE
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows into pieces of about ``chunk_size``.
 
     A row's size is the length of its text or list in column ``sized_by``, or the number there.
     """
@@ -52,7 +54,7 @@ def chunks(batches: Iterable[pa.RecordBatch], sized_by: str) -> Iterator[pa.Reco
             sizes = pc.list_value_length(sizes)
         elif not pa.types.is_integer(sizes.type):
             sizes = pc.binary_length(sizes)
-        piece = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // CHUNK_SIZE
+        piece = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // chunk_size
         firsts = np.flatnonzero(np.diff(piece, prepend=-1))
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
@@ -63,6 +65,7 @@ def map_partitions(
     function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: str | StructType,
     sized_by: str = "text",
+    chunk_size: int = CHUNK_SIZE,
 ) -> DataFrame:
     """Turn the ``chunks`` of each partition into any number of rows, given as columns by name."""
     _ship_package(rows.sparkSession)
@@ -75,7 +78,7 @@ def map_partitions(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         named = (batch.rename_columns(given) for batch in batches)
-        for columns in function(chunks(named, sized_by)):
+        for columns in function(chunks(named, sized_by, chunk_size)):
             yield pa.record_batch({name: as_array(columns[name], types[name]) for name in types})
 
     # Spark would read a dot in a column's name as the path to a field.
@@ -83,11 +86,16 @@ def map_partitions(
 
 
 def with_results(
-    rows: DataFrame, function: Callable[[pa.Array], Columns], results: str, source: str = "text"
+    rows: DataFrame,
+    function: Callable[[pa.Array], Columns],
+    results: str,
+    source: str = "text",
+    keep_source: bool = True,
 ) -> DataFrame:
     """Add, or replace, the columns ``results`` that ``function`` computes from ``source``."""
     added = StructType.fromDDL(results)
-    schema = StructType([*rows.drop(*added.names).schema, *added])
+    kept = rows if keep_source else rows.drop(source)
+    schema = StructType([*kept.drop(*added.names).schema, *added])
 
     def run(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for piece in pieces:

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.parameters import ParameterError
 from fleetgauge.runtime import output_folder
 
 DOCUMENT_KEY = "struct<unnumbered: boolean, doc_id: long, text_hash: long>"
@@ -28,7 +29,10 @@ def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one in ``TOKENIZER_DIR``."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ParameterError(f"pass the path of {name}, or set TOKENIZER_DIR to its folder")
+    return os.path.join(folder, name)
 
 
 def text_or_empty() -> Column:
@@ -53,10 +57,10 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, to be read by single columns."""
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new table, by default in the shared folder, and read it back."""
     spark = rows.sparkSession
-    path = output_folder(spark, None)
+    path = output_folder(spark, path)
     rows.write.options(**SMALL_ROW_GROUPS).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 

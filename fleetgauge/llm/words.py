@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from xxhash import xxh3_64_intdigest
 
 # The increment and multipliers of the SplitMix64 generator.
@@ -46,6 +49,29 @@ def sums_within(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.insert(np.cumsum(values), 0, 0)[bounds])
 
 
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of equal values."""
+    starts = np.ones(len(values) + 1, bool)
+    starts[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(starts)
+
+
+def sha256_of_runs(values: np.ndarray, bounds: np.ndarray) -> list[str]:
+    """The hash of each run's bytes, in hexadecimal."""
+    return [hashlib.sha256(values[first:end]).hexdigest() for first, end in pairwise(bounds)]
+
+
+def pack_integers(values: np.ndarray) -> bytes:
+    """Compress 64-bit integers, byte by byte of their width, so that unused bytes cost nothing."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpack_integers(packed: bytes) -> np.ndarray:
+    """The integers that ``pack_integers`` was given."""
+    by_byte = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    return by_byte.T.ravel().view(np.int64)
+
+
 def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     """The runs as a column of arrays."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
