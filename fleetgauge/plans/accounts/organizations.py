@@ -1,26 +1,19 @@
 """Inventory reports for many organizations in one run."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge import defaults
 from fleetgauge.operators.joins import lookup
 from fleetgauge.operators.scope import account_scope
+from fleetgauge.parameters import Instant, parse_instant
 from fleetgauge.plans.compute.inventory import INVENTORY_LAYOUT, vm_inventory
-from fleetgauge.runtime import concurrently, materialize
-from fleetgauge.sinks.reports import Field, ReportFolder
+from fleetgauge.runtime import materialize
+from fleetgauge.sinks.reports import ReportFolder
+from fleetgauge.sinks.requests import REQUEST_LAYOUT, RequestRun
 from fleetgauge.sources.csv import scan_csv_by_header
 from fleetgauge.sources.tables import Tables
 
-# The headers of a list of requests. Failed requests are written the same way, ready for a retry.
-REQUEST_LAYOUT = (
-    Field("Request", "request_id"),
-    Field("Accounts", "accounts"),
-    Field("Organization_ID", "org_id"),
-)
-
 
 def organization_requests(accounts: DataFrame) -> DataFrame:
     """One request per organization, named after it, with its least account as the parent."""
@@ -44,14 +37,16 @@ def organization_report_run(
     *,
     report_name: str = defaults.REPORT_NAME,
     requests_csv: str | None = None,
+    run_time: Instant = defaults.RUN_TIME,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write one inventory report per organization, and count each covered account's instances.
 
     By default every organization is requested. ``requests_csv`` instead names the reports to
     make, each for a list of accounts or for a parent with its organization. Requests that reach no
-    account go to a report of their own and do not hold up the others. That report can be passed as
-    ``requests_csv`` to retry them; reports that are not requested, or fail, stay as they are.
+    account fail without holding up the others, and their earlier reports are withdrawn. Each
+    request's status is stored with ``run_time``, and the list of all failed ones can be passed as
+    ``requests_csv`` to retry them. Reports that are not requested stay as they are.
     """
     reports = ReportFolder(spark, output_dir, report_name)
     tables = Tables(spark, data_dir)
@@ -60,18 +55,14 @@ def organization_report_run(
         requests = materialize(scan_requests(spark, requests_csv))
     else:
         requests = organization_requests(tables.accounts)
+    run = RequestRun(reports, "requests", requests, parse_instant(run_time))
     scope = materialize(account_scope(requests, tables.accounts))
     covered = ["request_id", "account_id"]
     inventory = materialize(
         lookup(vm_inventory(tables), scope.select(*covered), ["account_id"], "inner")
     )
-    served = scope.select("request_id").distinct()
-    failed = requests.join(served, "request_id", "left_anti")
-    writes = [
-        partial(reports.write_each, inventory, "vm_inventories", INVENTORY_LAYOUT, served),
-        partial(reports.write, failed, "failed_requests", REQUEST_LAYOUT),
-    ]
-    concurrently(spark, writes)
+    run.export(inventory, "vm_inventories", INVENTORY_LAYOUT)
+    run.finish(scope.select("request_id").distinct(), inventory)
     return scope.join(inventory.groupBy(*covered).count(), covered, "left").select(
         "account_id", "org_id", "role", "endpoint", F.zeroifnull("count").alias("instances")
     )

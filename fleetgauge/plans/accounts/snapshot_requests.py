@@ -1,5 +1,6 @@
 """Snapshot reports for many organizations and account lists in one run."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,12 @@ from fleetgauge import defaults
 from fleetgauge.operators.joins import broadcast_if_small, lookup
 from fleetgauge.operators.scope import account_scope, distinct_accounts, with_children
 from fleetgauge.parameters import Instant, parse_instant
-from fleetgauge.plans.accounts.organizations import (
-    REQUEST_LAYOUT,
-    organization_requests,
-    scan_requests,
-)
+from fleetgauge.plans.accounts.organizations import organization_requests, scan_requests
 from fleetgauge.plans.storage import reports as storage_reports
 from fleetgauge.plans.storage.snapshots import account_counts
 from fleetgauge.runtime import concurrently, materialize
 from fleetgauge.sinks.reports import Field, Layout, ReportFolder
+from fleetgauge.sinks.requests import RequestRun, request_statuses, unserved_requests
 from fleetgauge.sources.tables import Tables
 
 COUNTS_LAYOUT = (
@@ -28,6 +26,7 @@ COUNTS_LAYOUT = (
 )
 _COUNTS = [field.column for field in COUNTS_LAYOUT[1:]]
 _MEMBER = ["request_id", "account_id"]
+_RUN_NAME = "snapshot_requests"
 
 
 def requests_for_all(accounts: DataFrame) -> DataFrame:
@@ -40,51 +39,87 @@ def requests_for_all(accounts: DataFrame) -> DataFrame:
     return organization_requests(accounts).unionByName(unorganized)
 
 
-def snapshot_requests_run(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    report_name: str = defaults.REPORT_NAME,
-    requests_csv: str | None = None,
-    cutoff: Instant = defaults.SNAPSHOT_CUTOFF,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Give each request its own reports of old snapshots, undated ones and counts per account.
+def _requests(tables: Tables, requests_csv: str | None) -> DataFrame:
+    """The requests, computed at once, as their list may be the very one that a run replaces."""
+    if requests_csv:
+        return materialize(scan_requests(tables.spark, requests_csv))
+    return materialize(requests_for_all(tables.accounts))
 
-    Requests are as for the organizations' inventories; by default they cover every account. Failed
-    ones go to a report that can be passed as ``requests_csv`` to retry them, which leaves the
-    others' reports as they are. Returns each request's totals.
-    """
-    reports, cutoff = ReportFolder(spark, output_dir, report_name), parse_instant(cutoff)
-    tables = Tables(spark, data_dir)
-    accounts = tables.accounts
-    requests = scan_requests(spark, requests_csv) if requests_csv else requests_for_all(accounts)
-    requests = materialize(requests)
+
+def _serve(
+    tables: Tables, reports: ReportFolder, requests: DataFrame, cutoff: datetime, run_time: datetime
+) -> DataFrame:
+    """Write the reports and statuses of computed ``requests``, reading only their accounts."""
+    run, accounts = RequestRun(reports, _RUN_NAME, requests, run_time), tables.accounts
     served = materialize(account_scope(requests, accounts).select("request_id").distinct())
     named = distinct_accounts(lookup(requests, served, ["request_id"], "left_semi"))
     members = materialize(with_children(named, accounts).select(_MEMBER).distinct())
-    if requests_csv:
-        wanted = broadcast_if_small(members.select("account_id"), members.count())
-        tables = Tables(spark, data_dir, wanted)
+    wanted = broadcast_if_small(members.select("account_id"), members.count())
+    tables = Tables(tables.spark, tables.data_dir, wanted)
 
     def export(title: str, rows: DataFrame, layout: Layout) -> DataFrame:
         requested = materialize(lookup(rows, members, ["account_id"], "inner"))
-        reports.write_each(requested, f"{title}_by_request", layout, served)
+        run.export(requested, f"{title}_by_request", layout)
         return requested
 
     old = storage_reports.old_snapshots(tables, cutoff)
     undated = storage_reports.snapshots_without_date(tables)
-    failed = lookup(requests, served, ["request_id"], "left_anti")
     writes = [
         partial(export, "snapshot_counts", account_counts(tables, cutoff), COUNTS_LAYOUT),
         partial(export, "old_snapshots", old, storage_reports.OLD_SNAPSHOTS_LAYOUT),
         partial(export, "undated_snapshots", undated, storage_reports.UNDATED_LAYOUT),
-        partial(reports.write, failed, "failed_snapshot_requests", REQUEST_LAYOUT),
     ]
-    counts, *_ = concurrently(spark, writes)
+    counts, reported, _ = concurrently(tables.spark, writes)
+    run.finish(served, reported)
     return _request_totals(requests, members.join(counts, _MEMBER, "left"))
 
 
+def snapshot_requests_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    report_name: str = defaults.REPORT_NAME,
+    requests_csv: str | None = None,
+    cutoff: Instant = defaults.SNAPSHOT_CUTOFF,
+    run_time: Instant = defaults.RUN_TIME,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Give each request its own reports of old snapshots, undated ones and counts per account.
+
+    Requests are as for the organizations' inventories; by default they cover every account. Each
+    one's status is stored with ``run_time``. A failed one loses its earlier reports, and is listed
+    until it succeeds. That list can be passed as ``requests_csv`` to retry them, which leaves the
+    others' reports and statuses as they are. Returns each request's totals.
+    """
+    reports, tables = ReportFolder(spark, output_dir, report_name), Tables(spark, data_dir)
+    cutoff, run_time = parse_instant(cutoff), parse_instant(run_time)
+    return _serve(tables, reports, _requests(tables, requests_csv), cutoff, run_time)
+
+
+def snapshot_requests_resume(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    report_name: str = defaults.REPORT_NAME,
+    requests_csv: str | None = None,
+    cutoff: Instant = defaults.SNAPSHOT_CUTOFF,
+    run_time: Instant = defaults.RUN_TIME,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Serve the snapshot requests that still lack reports for ``run_time``, and list all statuses.
+
+    Those are the ones that are new, failed, were interrupted, or were last served for an earlier
+    time. A scheduler can thus call this until nothing is left, and no request is served twice.
+    """
+    reports, tables = ReportFolder(spark, output_dir, report_name), Tables(spark, data_dir)
+    cutoff, run_time = parse_instant(cutoff), parse_instant(run_time)
+    statuses = request_statuses(spark, reports, _RUN_NAME)
+    due = materialize(unserved_requests(_requests(tables, requests_csv), statuses.read(), run_time))
+    if not due.isEmpty():
+        _serve(tables, reports, due, cutoff, run_time)
+    return statuses.read().drop("lines")
+
+
 def _request_totals(requests: DataFrame, members: DataFrame) -> DataFrame:
     """One row per request, from the counts of its members, which are null for skipped ones."""
     totals = members.groupBy("request_id").agg(

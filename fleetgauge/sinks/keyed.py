@@ -34,6 +34,10 @@ class KeyedTable:
         """The folders that a retention policy may expire once no reader uses them."""
         return self._revisions.superseded_folders()
 
-    def revise(self, entries: DataFrame, revision: int) -> None:
-        """Store ``entries``, one per key and each ``withdrawn`` or not. This may be repeated."""
+    def revise(self, entries: DataFrame, revision: int | None = None) -> None:
+        """Store ``entries``, one per key and each ``withdrawn`` or not. This may be repeated.
+
+        A stream numbers its revisions by batch. Other writers leave the numbering to the table.
+        """
+        revision = self._revisions.version() if revision is None else revision
         self._revisions.merge(entries.withColumn("revision", F.lit(revision)), revision)

@@ -70,6 +70,10 @@ class MergedTable:
         """Whether any update has been completed."""
         return self._latest().number > 0
 
+    def version(self) -> int:
+        """How many updates have been completed."""
+        return self._latest().number
+
     def partitions(self) -> list[str]:
         """The names of the partitions that hold rows."""
         return list(self._latest().folders)

@@ -9,12 +9,14 @@ from datetime import date
 from functools import partial
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.folders import Folder
 from fleetgauge.parameters import check_folder_name
 from fleetgauge.runtime import materialize, output_folder
+from fleetgauge.sinks.parts import write_in_parts
 from fleetgauge.sinks.tables import replace_days, replace_partitions
 
 log = logging.getLogger(__name__)
@@ -50,7 +52,7 @@ def render_report(rows: DataFrame, layout: Layout, *keep: str) -> DataFrame:
     return rows.select(*(field.rendered() for field in layout), *keep)
 
 
-def csv_writer(rows: DataFrame, quoted: bool = True) -> DataFrameWriter:
+def csv_writer(rows: DataFrame, quoted: bool = True, part_lines: int = 0) -> DataFrameWriter:
     """A writer of CSV with a header and doubled inner quotes, replacing earlier output.
 
     Without ``quoted``, only values that would break their line are put in quotes.
@@ -58,6 +60,7 @@ def csv_writer(rows: DataFrame, quoted: bool = True) -> DataFrameWriter:
     writer = rows.write.format("csv").mode("overwrite")
     return writer.options(
         header=True,
+        maxRecordsPerFile=part_lines,
         quoteAll=quoted,
         escape='"',
         lineSep="\n",
@@ -66,11 +69,21 @@ def csv_writer(rows: DataFrame, quoted: bool = True) -> DataFrameWriter:
     )
 
 
+def _headers(keys: DataFrame, layout: Layout, *keep: str) -> DataFrame:
+    """For each row, a report's headers as values, followed by the columns in ``keep``."""
+    return keys.select(*(F.lit(f.header).alias(f"header_{n}") for n, f in enumerate(layout)), *keep)
+
+
+def _header_writer(headers: DataFrame) -> DataFrameWriter:
+    return csv_writer(headers).option("header", False)
+
+
 class ReportFolder:
-    """Where one run's reports go: each to a folder of CSV parts called ``<name>_<title>``."""
+    """Where one run's reports go: each to a folder ``<name>_<title>`` of bounded CSV parts."""
 
     def __init__(self, spark: SparkSession, output_dir: str | None, report_name: str):
         name = check_folder_name(report_name, "report name")
+        self._spark = spark
         self._prefix = f"{output_folder(spark, output_dir)}/{name}"
 
     def path(self, title: str) -> str:
@@ -79,9 +92,16 @@ class ReportFolder:
 
     def write(self, rows: DataFrame, title: str, layout: Layout, quoted: bool = True) -> str:
         """Write a report, even one of only a header, and return its folder."""
-        csv_writer(render_report(rows, layout), quoted).save(self.path(title))
-        log.info("wrote %s", self.path(title))
-        return self.path(title)
+        rendered, path = render_report(rows, layout), self.path(title)
+        write_in_parts(rendered, path, lambda lines: csv_writer(rendered, quoted, lines).save(path))
+        log.info("wrote %s", path)
+        return path
+
+    def withdraw(self, title: str, layout: Layout) -> None:
+        """Replace an earlier report, if there is one, by its bare header."""
+        if Folder(self._spark, self.path(title)).names():
+            header = _headers(self._spark.range(1, numPartitions=1), layout)
+            _header_writer(header).save(self.path(title))
 
     def export(self, rows: DataFrame, title: str, layout: Layout) -> DataFrame:
         """Write a quoted report unless it is empty. The rows are computed once and returned.
@@ -106,7 +126,12 @@ class ReportFolder:
     ) -> None:
         """Write the unquoted reports of many run dates in one pass over ``rows``."""
         rendered = render_report(rows, layout, RUN_DATE).hint("rebalance", RUN_DATE)
-        replace_days(rendered, self.path(title), RUN_DATE, days, partial(csv_writer, quoted=False))
+
+        def write(lines: int) -> None:
+            writer = partial(csv_writer, quoted=False, part_lines=lines)
+            replace_days(rendered, self.path(title), RUN_DATE, days, writer)
+
+        write_in_parts(rendered, self.path(title), write)
         log.info("wrote %d run dates to %s", len(days), self.path(title))
 
     def write_each(self, rows: DataFrame, title: str, layout: Layout, covered: DataFrame) -> None:
@@ -114,11 +139,17 @@ class ReportFolder:
 
         Each is written as by :meth:`export`. The reports of other values stay as they are.
         """
-        (key,) = covered.columns
-        earlier = {unquote(n): n for n in Folder(rows.sparkSession, self.path(title)).names()}
+        (key,), path = covered.columns, self.path(title)
+        folders = (unquote(name).partition("=") for name in Folder(self._spark, path).names())
+        earlier = [value for column, _, value in folders if column == key]
         rendered = render_report(rows, layout, key).hint("rebalance", key)
-        replace_partitions(rendered, self.path(title), key, writer=csv_writer)
-        for (value,) in covered.subtract(rows.select(key)).toLocalIterator() if earlier else ():
-            if stale := earlier.get(f"{key}={value}"):
-                self.write(rows.limit(0), f"{title}/{stale}", layout)
-        log.info("wrote one report per %s to %s", key, self.path(title))
+
+        def write(lines: int) -> None:
+            replace_partitions(rendered, path, key, writer=partial(csv_writer, part_lines=lines))
+
+        write_in_parts(rendered, path, write)
+        if earlier:
+            written = self._spark.createDataFrame(pa.table({key: earlier}))
+            stale = covered.subtract(rows.select(key)).join(written, key, "left_semi")
+            replace_partitions(_headers(stale, layout, key), path, key, writer=_header_writer)
+        log.info("wrote one report per %s to %s", key, path)
