@@ -49,23 +49,38 @@ def last_point_time() -> Column:
     return shift_time("window_start", POINT_STEP, F.greatest(longest - 1, F.lit(0)))
 
 
+def with_window_end(windows: DataFrame) -> DataFrame:
+    """Set ``end_micros``, the :func:`last_point_time` by which stored windows can be skipped."""
+    return windows.withColumn("end_micros", F.unix_micros(last_point_time()))
+
+
 def select_windows(monitoring: DataFrame, period: TimeRange | None, *metrics: str) -> DataFrame:
     """The fetches of these metrics (by default all) that can bear on the points in ``period``.
 
-    A window of any age might reach into the period, so the lengths of the earlier ones are measured
-    right away. Of those, only the hours in which a reaching one starts are selected. They include
-    its shorter refetches, which must still supersede it.
+    A window of any age might reach into the period, so the hours in which a reaching one starts are
+    looked up right away. Stored ends let that scan skip all windows that end earlier; a window
+    without one has to be measured by its points. Those hours also hold the shorter refetches of a
+    reaching window, which must still supersede it. Where ends are stored, they come without points.
     """
     if metrics:
         monitoring = monitoring.where(F.col("metric").isin(*metrics))
     if period is None:
         return monitoring
     start, hour = F.col("window_start"), F.floor(F.unix_micros("window_start") / micros(HOUR))
-    reaching = monitoring.where((start < period.start) & (last_point_time() >= period.start))
-    hours = [number for (number,) in reaching.select(hour).distinct().collect()]
-    earliest = EPOCH + min(hours) * HOUR if hours else period.start
-    in_reach = (start >= earliest) & ((start >= period.start) | hour.isin(hours))
-    return monitoring.where(in_reach & (start < period.end))
+    end, first = F.col("end_micros"), micros(period.start - EPOCH)
+    may_reach = end.isNull() | (end >= first)
+    reaches = may_reach & (start < period.start) & (last_point_time() >= period.start)
+    stored_ends = dict(monitoring.where(reaches).groupBy(hour).agg(F.count(end)).collect())
+    if not stored_ends:
+        return monitoring.where(period.holds("window_start") & may_reach)
+    earliest = EPOCH + min(stored_ends) * HOUR
+    in_reach = (start >= earliest) & ((start >= period.start) | hour.isin(list(stored_ends)))
+    selected = monitoring.where(in_reach & (start < period.end))
+    if not any(stored_ends.values()):
+        return selected
+    no_points = F.lit(None).cast(monitoring.schema["variables_data"].dataType)
+    ended = selected.where(end.between(micros(earliest - EPOCH), first - 1))
+    return selected.where(may_reach).union(ended.withColumn("variables_data", no_points))
 
 
 def current_windows(monitoring: DataFrame, period: TimeRange | None, *metrics: str) -> DataFrame:
@@ -93,6 +108,17 @@ def points_between(start: Column | datetime, end: Column | datetime) -> Column:
     return F.flatten(slices)
 
 
+def clip_windows(windows: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Cut each window down to the points that are timed in [start, end), which keep their times."""
+    first, stop = _position_of(start), _position_of(end)
+
+    def clip(variable: Column) -> Column:
+        return F.struct(F.slice(variable["points"], first + 1, stop - first).alias("points"))
+
+    clipped = windows.withColumn("variables_data", F.transform("variables_data", clip))
+    return clipped.withColumn("window_start", shift_time("window_start", POINT_STEP, first))
+
+
 def per_step(
     step: timedelta, summarize: Callable[[Column], Column], period: TimeRange | None = None
 ) -> Column:

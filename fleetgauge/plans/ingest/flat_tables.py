@@ -12,6 +12,7 @@ from fleetgauge.operators.joins import stack
 from fleetgauge.operators.tags import flatten_tags
 from fleetgauge.parameters import Instant, TimeRange, parse_day
 from fleetgauge.runtime import output_folder
+from fleetgauge.sinks.fetches import append_windows
 from fleetgauge.sinks.tables import replace_days, replace_partitions, write_table
 from fleetgauge.sources.tables import Tables
 
@@ -48,6 +49,24 @@ def monitoring_points_load(
     )
 
 
+def monitoring_windows_load(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Add a collector's agent windows to a stored table in which reports can skip the old ones.
+
+    Each window is stored with its end, and fetches that are already there are left out. Returns
+    how many fetches of each metric end on each day, and how far back they start.
+    """
+    landed = Tables(spark, data_dir).monitoring_data
+    stored = append_windows(landed, output_folder(spark, output_dir))
+    end = F.timestamp_micros("end_micros")
+    return stored.groupBy("metric", utc_day(end).alias("day")).agg(
+        F.count_distinct("fetch_id").alias("fetches"),
+        F.min("window_start").alias("first_start"),
+        F.max(end).alias("last_end"),
+    )
+
+
 def aws_resources_load(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

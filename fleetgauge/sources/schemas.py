@@ -85,9 +85,12 @@ SCHEMAS = {
         "account_id bigint, resource_href string, tags array<struct<name:string>>",
         identity=("account_id", "resource_href"),
     ),
+    # Loaders add the time of each window's last point. It is a plain number, as Parquet keeps no
+    # statistics of timestamps in Spark's default format. Other writers may leave it out.
     "monitoring_data": TableSchema(
         """fetch_id bigint, account_id bigint, instance_href string, metric string,
-        window_start timestamp, variables_data array<struct<points:array<double>>>""",
+        window_start timestamp, variables_data array<struct<points:array<double>>>,
+        end_micros bigint""",
         identity=("account_id", "instance_href", "metric", "window_start"),
         also_required=("fetch_id",),
     ),
