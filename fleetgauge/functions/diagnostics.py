@@ -1,7 +1,5 @@
 """The performance counters inside an Azure diagnostics extension's settings."""
 
-import base64
-import json
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -11,12 +9,31 @@ from pyspark.sql import functions as F
 _FIELDS = ("counter", "sample_rate", "unit", "label")
 
 
+def configuration_xml(settings: Column) -> Column:
+    """The text that the settings' ``xmlCfg`` holds as Base64, or null if any layer is broken.
+
+    Spark's parsers forgive single quotes, text after the object, and Base64 with white space or
+    without padding. Those are signs of damage here, so they are ruled out first.
+    """
+    # The second element is only reached if the first is a whole value with nothing after it.
+    followed = F.concat(F.lit("["), settings, F.lit(",{}]"))
+    parsed = F.from_json(followed, "array<struct<xmlCfg:string>>", {"allowSingleQuotes": "false"})
+
+    def decode(values: Column) -> Column:
+        encoded = F.get(values, 0)
+        is_base64 = encoded.rlike(r"\A[A-Za-z0-9+/]*+={0,2}\z") & (F.length(encoded) % 4 == 0)
+        raw = F.when((F.size(values) == 2) & is_base64, F.try_to_binary(encoded, F.lit("base64")))
+        return F.try_validate_utf8(raw.cast("string"))
+
+    return F.get(F.transform(F.array(parsed["xmlCfg"]), decode), 0)
+
+
 def configured_counters(settings: Column) -> Column:
     """The counters that the settings configure, in document order; null if they are unreadable.
 
-    Settings are JSON whose ``xmlCfg`` is Base64 of an XML document. Spark's XML functions need a
-    fixed nesting or fail the task on a broken document, so this is an Arrow UDF. Its helpers are
-    local to it, which lets executors run it without having this package installed.
+    Spark's XML functions need a fixed nesting or fail the task on a broken document, so the
+    :func:`configuration_xml` goes to an Arrow UDF, which parses each different one once per batch.
+    Its helpers are local to it, which lets executors run it without having this package installed.
     """
 
     def is_named(element: ElementTree.Element, name: str) -> bool:
@@ -26,17 +43,17 @@ def configured_counters(settings: Column) -> Column:
         labels = (child.get("displayName") for child in element if is_named(child, "annotation"))
         return *map(element.get, ("counterSpecifier", "sampleRate", "unit")), next(labels, None)
 
-    def read(text: str | None) -> list[tuple[str | None, ...]] | None:
+    def read(document: str) -> list[tuple[str | None, ...]] | None:
         try:
-            document = base64.b64decode(json.loads(text)["xmlCfg"], validate=True).decode()
             elements = ElementTree.fromstring(document).iter()
-        except (TypeError, KeyError, ValueError, RecursionError, ElementTree.ParseError):
+        except (ValueError, ElementTree.ParseError):
             return None
         return [describe(e) for e in elements if is_named(e, "PerformanceCounterConfiguration")]
 
     @F.arrow_udf(f"array<struct<{','.join(f'{field}:string' for field in _FIELDS)}>>")
-    def read_counters(texts: pa.Array) -> pa.Array:
+    def read_counters(documents: pa.Array) -> pa.Array:
         counters = pa.list_(pa.struct([(field, pa.string()) for field in _FIELDS]))
-        return pa.array(map(read, texts.to_pylist()), counters)
+        coded = documents.dictionary_encode()
+        return pa.array(map(read, coded.dictionary.to_pylist()), counters).take(coded.indices)
 
-    return read_counters(settings)
+    return read_counters(configuration_xml(settings))

@@ -1,5 +1,8 @@
 """Statistics that a provider has already computed per minute or per day."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +11,13 @@ from fleetgauge.sources.schemas import SERIES
 
 GRAIN = (*SERIES, "ts")
 
+# The words by which the usual counters' names tell their roles, in the order they are tried.
+ROLE_WORDS = {
+    "cpu": ("processor",),
+    "available_memory": ("memory", "available"),
+    "used_memory": ("memory",),
+}
+
 
 def current_grains(grains: DataFrame, where: Column | None = None) -> DataFrame:
     """The latest revision of each grain, if that revision meets ``where``.
@@ -27,10 +37,6 @@ def mean_of_averages(skip_null: bool = False) -> Column:
 
 def classify_metric_role(metric: Column | str) -> Column:
     """What an Azure counter measures, told from the words in its name."""
-    name = F.lower(metric)
-    return (
-        F.when(name.contains("processor"), "cpu")
-        .when(name.contains("memory") & name.contains("available"), "available_memory")
-        .when(name.contains("memory"), "used_memory")
-        .otherwise("other")
-    )
+    has = F.lower(metric).contains
+    roles = (F.when(reduce(and_, map(has, words)), role) for role, words in ROLE_WORDS.items())
+    return F.coalesce(*roles, F.lit("other"))

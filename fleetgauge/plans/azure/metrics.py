@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from fleetgauge import defaults
 from fleetgauge.functions.quantities import gib, percent
 from fleetgauge.functions.resources import NOT_APPLICABLE
-from fleetgauge.operators.azure import DEFAULT_COUNTERS, LINUX_COUNTERS, WINDOWS_COUNTERS, by_os
+from fleetgauge.operators.azure import (
+    INSTALLED_WINDOWS_CPU,
+    LINUX_COUNTERS,
+    WINDOWS_COUNTERS,
+    by_os,
+)
+from fleetgauge.operators.counter_roles import ROLES, SYSTEMS, CounterRoles, Preferences, fill_roles
 from fleetgauge.operators.grains import classify_metric_role, current_grains, mean_of_averages
 from fleetgauge.operators.joins import prefilter
 from fleetgauge.operators.samples import AZURE_GUEST, in_namespace
@@ -35,15 +41,10 @@ NETWORK_AND_SPOOLER_COUNTERS = NETWORK_COUNTERS | {"avg_backlog": r"\Spooler(_To
 
 @dataclass(frozen=True)
 class CounterChoice:
-    """Which counters a report reads: ``extra`` ones to average, and those of CPU and memory.
-
-    The latter are listed per operating system in order of preference. A counter's name tells its
-    role, and of each role a VM uses the first that it reported.
-    """
+    """Which counters a report reads: ``extra`` ones to average, and those of CPU and memory."""
 
     extra: Counters = ()
-    windows: Sequence[str] = WINDOWS_COUNTERS
-    linux: Sequence[str] = LINUX_COUNTERS
+    roles: CounterRoles = field(default_factory=CounterRoles.of)
 
     @property
     def columns(self) -> dict[str, str]:
@@ -56,15 +57,6 @@ class CounterChoice:
             for number, name in enumerate(names, start=1)
         }
 
-    def preferred(self, role: str) -> Column:
-        """The name of the counter that fills a role for a VM with the map ``counters``."""
-
-        def fills_it(name: Column) -> Column:
-            return (classify_metric_role(name) == role) & F.map_contains_key("counters", name)
-
-        names = by_os(F.lit(list(self.windows)), F.lit(list(self.linux))).cast("array<string>")
-        return F.get(F.filter(names, fills_it), 0)
-
 
 def metrics_layout(custom: Mapping[str, str]) -> Layout:
     """The report's display headers in order, ending with one per custom counter."""
@@ -92,20 +84,33 @@ def metrics_layout(custom: Mapping[str, str]) -> Layout:
     )
 
 
-def counter_statistics(grains: DataFrame, counters: Sequence[str], skip_null: bool) -> DataFrame:
-    """Per VM, the map ``counters`` from each named counter it reported to its statistics."""
-    series = current_grains(grains.where(F.col("metric").isin(*counters))).groupBy(*SERIES)
-    statistics = F.struct(
-        mean_of_averages(skip_null).alias("mean"),
-        F.max("maximum").alias("peak"),
-        F.min_by("maximum", "ts").alias("earliest"),
-    )
-    entries = F.collect_list(F.struct("metric", "statistics"))
-    return (
-        series.agg(statistics.alias("statistics"))
+def attach_counters(
+    vms: DataFrame, grains: DataFrame, choice: CounterChoice, skip_null: bool = False
+) -> DataFrame:
+    """Give each VM the mean of every extra counter, and a struct for each role.
+
+    A struct has the ``metric`` that fills the role, its ``rank``, ``mean`` and ``peak``, and the
+    maximum of its ``earliest`` grain. All are null for a VM without a healthy extension.
+    """
+    metric, extra = F.col("metric"), choice.columns
+    named = grains.where(metric.isin(*choice.roles.counters, *extra.values()))
+    wanted = prefilter(named, vms.where("extension_installed").select("resource_id"))
+    figures = {
+        "mean": mean_of_averages(skip_null),
+        "peak": F.max("maximum"),
+        "earliest": F.min_by("maximum", "ts"),
+    }
+    means = (F.max(F.when(metric == name, F.col("mean"))).alias(at) for at, name in extra.items())
+    per_vm = (
+        current_grains(wanted)
+        .groupBy(*SERIES)
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
         .groupBy("resource_id")
-        .agg(F.map_from_entries(entries).alias("counters"))
+        .agg(*choice.roles.best_series(*figures), *means)
     )
+    installed = F.col("extension_installed")
+    if_monitored = {name: F.when(installed, F.col(name)) for name in (*ROLES, *extra)}
+    return fill_roles(vms.join(per_vm, "resource_id", "left")).withColumns(if_monitored)
 
 
 def azure_vm_metrics(
@@ -120,29 +125,20 @@ def azure_vm_metrics(
     No counter gives a VM's memory size, so it is inferred from the first reading of used and of
     available memory, to a tenth of a GiB.
     """
-    names = [*choice.windows, *choice.linux, *choice.columns.values()]
-    monitored = vms.where("extension_installed").select("resource_id")
-    wanted = prefilter(grains.where(period.holds()), monitored)
-    statistics = counter_statistics(wanted, names, skip_null)
-
-    def counter(name: Column) -> Column:
-        return F.when(F.col("extension_installed"), F.try_element_at("counters", name))
-
-    default = {role: counter(choice.preferred(role)) for role in DEFAULT_COUNTERS}
-    cpu, used, available = default["cpu"], default["used_memory"], default["available_memory"]
+    cpu, used, available = map(F.col, ("cpu", "used_memory", "available_memory"))
     capacity = F.bround(gib(used["earliest"] + available["earliest"]), 1)
-    return vms.join(statistics, "resource_id", "left").select(
+    return attach_counters(vms, grains.where(period.holds()), choice, skip_null).select(
         *VM_FIELDS,
         F.lit(period.label).alias("timespan"),
         "extension_installed",
         "running",
-        F.when(F.col("extension_installed"), choice.preferred("cpu")).alias("cpu_counter"),
+        cpu["metric"].alias("cpu_counter"),
         cpu["mean"].alias("avg_cpu"),
         cpu["peak"].alias("max_cpu"),
         percent(gib(used["mean"]), capacity).alias("avg_mem_percent"),
         gib(used["mean"]).alias("avg_mem_gb"),
         gib(used["peak"]).alias("max_mem_gb"),
-        *(counter(F.lit(name))["mean"].alias(column) for column, name in choice.columns.items()),
+        *choice.columns,
     )
 
 
@@ -170,20 +166,24 @@ def azure_vm_metrics_report(
     as_of: Instant = defaults.RUN_TIME,
     days: int = defaults.LOOKBACK_DAYS,
     counters: Counters = (),
-    windows_counters: Sequence[str] = WINDOWS_COUNTERS,
-    linux_counters: Sequence[str] = LINUX_COUNTERS,
+    windows_counters: Preferences = WINDOWS_COUNTERS,
+    linux_counters: Preferences = LINUX_COUNTERS,
+    counter_csv: str | None = None,
     skip_null: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Report every VM's CPU and memory use, and the mean of any further counters.
 
     A minute without data counts as 0 in a mean, unless ``skip_null`` leaves it out.
-    ``windows_counters`` and ``linux_counters`` list those of CPU, available and used memory, in
-    order of preference.
+    ``windows_counters`` and ``linux_counters`` name the counters of the roles ``cpu``,
+    ``available_memory`` and ``used_memory`` in order of preference, as a mapping or each as
+    ``role=counter``. So can a ``counter_csv`` with the headers OS, Role, Rank and Counter. Roles
+    that are not named keep their default counters.
     """
     reports = ReportFolder(spark, output_dir, report_name)
     period = TimeRange.lookback(as_of, days)
-    choice = CounterChoice(counters, windows_counters, linux_counters)
+    roles = CounterRoles.from_options(spark, windows_counters, linux_counters, counter_csv)
+    choice = CounterChoice(counters, roles)
     tables = Tables(spark, data_dir)
     vms = vm_states(tables, subscription_id, subscription_csv)
     rows = export_metrics(reports, vms, tables.metric_grains, period, choice, skip_null)
@@ -218,6 +218,36 @@ def azure_custom_metrics_report(
     return rows.select("resource_id", "subscription_id", "name", "extension_installed", *means)
 
 
+def azure_counter_roles(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    subscription_id: str | None = None,
+    subscription_csv: str | None = None,
+    as_of: Instant = defaults.RUN_TIME,
+    days: int = defaults.LOOKBACK_DAYS,
+    windows_counters: Preferences = (*WINDOWS_COUNTERS, INSTALLED_WINDOWS_CPU),
+    linux_counters: Preferences = LINUX_COUNTERS,
+    counter_csv: str | None = None,
+) -> DataFrame:
+    """Show which counter fills each role of each monitored VM, to try out a table of counters.
+
+    A ``rank`` above 1 is a fallback, and a null ``counter`` is a blank in the metrics report.
+    """
+    period, tables = TimeRange.lookback(as_of, days), Tables(spark, data_dir)
+    roles = CounterRoles.from_options(spark, windows_counters, linux_counters, counter_csv)
+    vms = vm_states(tables, subscription_id, subscription_csv).where("extension_installed")
+    grains = tables.metric_grains.where(period.holds())
+    by_role = F.map_from_arrays(F.lit(list(ROLES)), F.array(*ROLES))
+    vm = ("resource_id", "subscription_id")
+    return (
+        attach_counters(vms, grains, CounterChoice(roles=roles))
+        .select(*vm, by_os(*SYSTEMS).alias("os"), F.explode(by_role).alias("role", "best"))
+        .withColumn("counter", F.col("best.metric"))
+        .select(*vm, "os", "role", "counter", "best.rank", "best.mean", "best.peak")
+    )
+
+
 def azure_null_grain_bias(
     spark: SparkSession,
     data_dir: str,

@@ -1,12 +1,11 @@
 """Audit, rollout plan and metrics for a list of subscriptions in one run."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge import defaults
 from fleetgauge.operators.azure import INSTALLED_WINDOWS_CPU, LINUX_COUNTERS, WINDOWS_COUNTERS
+from fleetgauge.operators.counter_roles import CounterRoles, Preferences
 from fleetgauge.parameters import Instant, ParameterError, TimeRange
 from fleetgauge.plans.azure.audit import (
     rollout_action,
@@ -34,8 +33,9 @@ def azure_subscription_run(
     as_of: Instant = defaults.RUN_TIME,
     days: int = defaults.LOOKBACK_DAYS,
     counters: Counters = (),
-    windows_counters: Sequence[str] = WINDOWS_COUNTERS,
-    linux_counters: Sequence[str] = LINUX_COUNTERS,
+    windows_counters: Preferences = WINDOWS_COUNTERS,
+    linux_counters: Preferences = LINUX_COUNTERS,
+    counter_csv: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Run any of audit, rollout plan and metrics, and count the unmonitored VMs per subscription.
@@ -56,7 +56,8 @@ def azure_subscription_run(
         candidates = vms_on_audit_list(vms, audit_csv) if audit else vms_needing_attention(vms)
         write_rollout(reports, candidates)
     if metrics:
-        choice = CounterChoice(counters, windows_counters, linux_counters)
+        roles = CounterRoles.from_options(spark, windows_counters, linux_counters, counter_csv)
+        choice = CounterChoice(counters, roles)
         export_metrics(reports, vms, tables.metric_grains, period, choice)
 
     unmonitored, running = ~F.col("extension_installed"), F.col("running")
@@ -78,8 +79,9 @@ def azure_chosen_counters_run(
     as_of: Instant = defaults.RUN_TIME,
     days: int = defaults.LOOKBACK_DAYS,
     counters: Counters = NETWORK_COUNTERS,
-    windows_counters: Sequence[str] = (*WINDOWS_COUNTERS, INSTALLED_WINDOWS_CPU),
-    linux_counters: Sequence[str] = LINUX_COUNTERS,
+    windows_counters: Preferences = (*WINDOWS_COUNTERS, INSTALLED_WINDOWS_CPU),
+    linux_counters: Preferences = LINUX_COUNTERS,
+    counter_csv: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Run audit, rollout plan and metrics, and give each VM's next action and its figures.
@@ -89,7 +91,8 @@ def azure_chosen_counters_run(
     """
     reports = ReportFolder(spark, output_dir, report_name)
     period = TimeRange.lookback(as_of, days)
-    choice = CounterChoice(counters, windows_counters, linux_counters)
+    roles = CounterRoles.from_options(spark, windows_counters, linux_counters, counter_csv)
+    choice = CounterChoice(counters, roles)
     tables = Tables(spark, data_dir)
     vms = vm_states(tables, subscription_id, subscription_csv)
     write_rollout(reports, vms_on_audit_list(vms, write_audit(reports, vms)))
