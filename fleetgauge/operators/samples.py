@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import EPOCH, HOUR, MINUTE, floor_time
+from fleetgauge.operators.cells import reduce_cells
 from fleetgauge.operators.current import current_rows
 from fleetgauge.parameters import ParameterError
 
@@ -89,13 +90,10 @@ def combine_statistics(parts: DataFrame, keys: Sequence[Column | str]) -> DataFr
 
 
 def summarize_cells(samples: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """The :data:`STATISTICS` of the distinct samples per key, for keys that each hold little.
-
-    Copies agree in every column, so one shuffle by the keys serves both to drop and to sum them.
-    """
+    """The :data:`STATISTICS` of the distinct samples per key, for keys that mostly hold little."""
     values = samples.where(has_value()).select(*keys, "sample_id", "value")
     cell = values.columns[: len(keys)]
-    return summarize(values.repartition(*cell).distinct(), cell)
+    return reduce_cells(values, cell, summarize, combine_statistics)
 
 
 def period_statistics(
@@ -103,8 +101,8 @@ def period_statistics(
 ) -> DataFrame:
     """The :data:`STATISTICS` per key and ``period_start``, for periods counted from ``origin``.
 
-    A long period of a hot resource would be too much for one task, so there the copies are dropped
-    by id and the sums are combined from partial ones.
+    Periods of up to an hour take one shuffle, and a second only where they are crowded. In longer
+    ones the copies are dropped by id, and the few sums are combined from partial ones.
     """
     period_start = floor_time("ts", length, origin).alias("period_start")
     if length <= HOUR:

@@ -2,12 +2,17 @@
 
 Copies can arrive any time apart, so no watermark may expire a sample's id, and in the state store
 the ids would pile up for ever. They are appended to a plain Parquet table instead, partitioned by
-when they were first received. A copy repeats its original's ``received_at``, so Spark prunes the
-table to the times that a batch's own rows name, however long the history is.
+when they were first received. A copy repeats its original's ``received_at``, so a batch reads only
+the times that its own rows name, however long the history is.
+
+Every batch adds a file to its hour. Once an hour has many, they are packed into a new folder, its
+next *generation*, which later batches use instead. The entries are a set, so packing or appending
+them twice does no harm, and a generation counts only once it is marked as complete.
 """
 
+import re
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +22,17 @@ from fleetgauge.functions.times import HOUR, micros
 from fleetgauge.operators.joins import broadcast_if_small
 from fleetgauge.runtime import materialize
 
+MAX_WRITES_PER_FOLDER = 16
+
 # A backfill with more hours of one day than this writes them as one partition, sorted by hour.
 _MAX_HOURLY_PARTITIONS = 3
 _WHOLE_DAY = -1
 
-_SCHEMA = "sample_id bigint, received bigint, batch bigint, day bigint, hour bigint"
+_SCHEMA = "sample_id bigint, received bigint, batch bigint, day bigint, hour string"
+_COMPLETE = "_PACKED"
+
+# A day and an hour since the epoch, or the day and ``_WHOLE_DAY``.
+_Partition = tuple[int, int]
 
 
 def _hour_received() -> Column:
@@ -32,31 +43,104 @@ def _hours_of(batch: DataFrame) -> list[int]:
     return [hour for (hour,) in batch.select(_hour_received()).distinct().collect()]
 
 
-def _entries_in(spark: SparkSession, path: str, hours: Collection[int]) -> DataFrame:
-    """The ledger's entries of these hours since the epoch. Other days are not even listed."""
-    ledger, days = Folder(spark, path), {f"day={hour // 24}" for hour in hours}
-    folders = [f"{path}/{day}" for day in days if ledger.has(day)]
-    entries = spark.read.schema(_SCHEMA).option("basePath", path).parquet(*folders)
-    return entries.where(F.col("hour").isin(_WHOLE_DAY, *hours) & F.col("received").isin(hours))
+def _label(hour: int, generation: int) -> str:
+    return f"{hour}g{generation}" if generation else str(hour)
+
+
+class Ledger:
+    """The ``sample_id``, hour ``received`` and ``batch`` of all deliveries, with one writer."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+
+    def entries(self, hours: Collection[int]) -> DataFrame:
+        """The entries of these hours since the epoch. Other days are not even listed."""
+        wanted = {(hour // 24, part) for hour in hours for part in (hour, _WHOLE_DAY)}
+        return self._scan(self._current(wanted)).where(F.col("received").isin(list(hours)))
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Append a batch, together with all earlier entries of the partitions due for packing."""
+        hours = _hours_of(batch)
+        per_day = Counter(hour // 24 for hour in hours)
+        whole_days = [day for day, count in per_day.items() if count > _MAX_HOURLY_PARTITIONS]
+        touched = {(hour // 24, _WHOLE_DAY if hour // 24 in whole_days else hour) for hour in hours}
+        current = self._current(touched)
+        due = {part: number for part, number in current.items() if self._is_due(part, number)}
+        targets = {part: current.get(part, 0) + (part in due) for part in touched}
+
+        received = _hour_received()
+        day = F.floor(received / 24)
+        hour = F.when(day.isin(whole_days), _WHOLE_DAY).otherwise(received)
+        entries = batch.select(
+            "sample_id",
+            received.alias("received"),
+            F.lit(batch_id).cast("long").alias("batch"),
+            day.alias("day"),
+            hour.cast("string").alias("hour"),
+        )
+        if due:
+            earlier = self._scan(due).withColumn("hour", F.substring_index("hour", "g", 1))
+            entries = entries.unionByName(earlier)
+        self._append(entries, targets)
+        for part in due:
+            self._folder(part, targets[part]).write(_COMPLETE)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders whose entries were packed into later ones, for a retention policy."""
+        names = Folder(self._spark, self._path).names()
+        stored = self._stored({int(name[4:]) for name in names if name.startswith("day=")})
+        current = self._current({part for part, _ in stored})
+        return [self._path_of(part, number) for part, number in stored if number < current[part]]
+
+    def _append(self, entries: DataFrame, generations: Mapping[_Partition, int]) -> None:
+        labels = [
+            F.when((F.col("day") == day) & (F.col("hour") == str(hour)), _label(hour, generation))
+            for (day, hour), generation in generations.items()
+            if generation
+        ]
+        placed = entries.withColumn("hour", F.coalesce(*labels, "hour"))
+        balanced = placed.hint("rebalance", "day", "hour")
+        in_order = balanced.sortWithinPartitions("day", "hour", "received")
+        in_order.write.partitionBy("day", "hour").mode("append").parquet(self._path)
+
+    def _path_of(self, part: _Partition, generation: int) -> str:
+        day, hour = part
+        return f"{self._path}/day={day}/hour={_label(hour, generation)}"
+
+    def _folder(self, part: _Partition, generation: int) -> Folder:
+        return Folder(self._spark, self._path_of(part, generation))
+
+    def _stored(self, days: Collection[int]) -> list[tuple[_Partition, int]]:
+        """Each generation of each partition of these days, whether complete or not."""
+        return [
+            ((day, int(found[1])), int(found[2] or 0))
+            for day in days
+            for name in Folder(self._spark, f"{self._path}/day={day}").names()
+            if (found := re.fullmatch(r"hour=(-?\d+)(?:g(\d+))?", name))
+        ]
+
+    def _current(self, wanted: Collection[_Partition]) -> dict[_Partition, int]:
+        """The last complete generation of those ``wanted`` partitions that exist."""
+        current = {}
+        for part, generation in sorted(self._stored({day for day, _ in wanted}), reverse=True):
+            if part in wanted and part not in current:
+                if not generation or self._folder(part, generation).has(_COMPLETE):
+                    current[part] = generation
+        return current
+
+    def _is_due(self, part: _Partition, generation: int) -> bool:
+        """Writes are counted and not files, of which even a packed hour may need many."""
+        names = " ".join(self._folder(part, generation).names())
+        return len(set(re.findall(r"part-\d+-([0-9a-f-]{36})", names))) >= MAX_WRITES_PER_FOLDER
+
+    def _scan(self, generations: Mapping[_Partition, int]) -> DataFrame:
+        folders = [self._path_of(*each) for each in generations.items()]
+        return self._spark.read.schema(_SCHEMA).option("basePath", self._path).parquet(*folders)
 
 
 def record_samples(batch: DataFrame, batch_id: int, path: str) -> None:
     """Enter a batch in the ledger at ``path``. Entering it again does no harm."""
-    hours_per_day = Counter(hour // 24 for hour in _hours_of(batch))
-    whole_days = [day for day, count in hours_per_day.items() if count > _MAX_HOURLY_PARTITIONS]
-    received = _hour_received()
-    day = F.floor(received / 24)
-    entries = batch.select(
-        "sample_id",
-        received.alias("received"),
-        F.lit(batch_id).cast("long").alias("batch"),
-        day.alias("day"),
-        F.when(day.isin(whole_days), _WHOLE_DAY).otherwise(received).alias("hour"),
-    )
-    in_order = entries.hint(
-        "rebalance", "day", "hour"
-    ).sortWithinPartitions("day", "hour", "received")
-    in_order.write.partitionBy("day", "hour").mode("append").parquet(path)
+    Ledger(batch.sparkSession, path).add(batch, batch_id)
 
 
 def drop_seen_samples(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
@@ -67,7 +151,8 @@ def drop_seen_samples(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
     """
     if batch_id <= 0:
         return batch
-    seen = _entries_in(batch.sparkSession, path, _hours_of(batch)).where(F.col("batch") < batch_id)
+    seen = Ledger(batch.sparkSession, path).entries(_hours_of(batch))
+    seen = seen.where(F.col("batch") < batch_id)
     earlier, present = (rows.select("sample_id").distinct() for rows in (seen, batch))
     repeats = materialize(earlier.join(present, "sample_id"))
     return batch.join(broadcast_if_small(repeats, repeats.count()), "sample_id", "left_anti")

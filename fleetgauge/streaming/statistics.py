@@ -15,6 +15,7 @@ from fleetgauge.functions.quantities import percent
 from fleetgauge.functions.times import MINUTE, floor_time, utc_day
 from fleetgauge.operators import samples
 from fleetgauge.operators.azure import DEFAULT_COUNTERS
+from fleetgauge.operators.cells import reduce_cells
 from fleetgauge.operators.samples import AWS_NAMESPACES, AZURE_GUEST, has_value, in_namespace
 from fleetgauge.parameters import Instant, parse_instant, positive_days
 from fleetgauge.sinks.merged import MergedTable
@@ -77,9 +78,9 @@ def stream_period_statistics(
     return periods.read()
 
 
-def _add_up_minutes(readings: DataFrame) -> DataFrame:
-    sums = [name for name in readings.columns if name not in _VM_MINUTE]
-    return readings.groupBy(*_VM_MINUTE).agg(*(F.sum(name).alias(name) for name in sums))
+def _add_up_minutes(readings: DataFrame, keys: Sequence[str] = _VM_MINUTE) -> DataFrame:
+    sums = [name for name in readings.columns if name not in keys]
+    return readings.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums))
 
 
 def memory_minutes(counters: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def memory_minutes(counters: DataFrame) -> DataFrame:
         columns.append(F.when(has_role, F.col("value")).alias(f"{role}_total"))
         columns.append(F.when(has_role, 1).alias(f"{role}_samples"))
     values = counters.where(has_value()).select("resource_id", minute, "sample_id", *columns)
-    return _add_up_minutes(values.repartition(*_VM_MINUTE).distinct().drop("sample_id"))
+    return reduce_cells(values, _VM_MINUTE, _add_up_minutes, _add_up_minutes)
 
 
 def memory_table(spark: SparkSession, path: str) -> MergedTable:
