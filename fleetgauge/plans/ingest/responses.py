@@ -1,25 +1,28 @@
 """From landed JSON to the Parquet tables that all other jobs read.
 
 These jobs take a folder of JSON folders, and their ``output_dir`` is a valid ``data_dir`` for the
-others. What a landed source holds replaces what its last landing held, and sources that were not
-landed keep theirs. Loading the same files again thus changes nothing.
+others. Sources that were not landed keep what they last delivered. Management responses replace
+only what the same requests answered before, and other sources replace their last landing whole.
+Loading the same files again changes nothing.
 """
 
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.resources import ATTRIBUTES, entry_count
-from fleetgauge.functions.times import parse_timestamp
+from fleetgauge.functions.times import parse_timestamp, utc_day
 from fleetgauge.operators.current import current_rows
 from fleetgauge.operators.grains import current_grains
 from fleetgauge.operators.joins import lookup, stack
 from fleetgauge.runtime import concurrently, output_folder
-from fleetgauge.sinks.tables import write_table
+from fleetgauge.sinks.fetches import append_fetches, append_windows
+from fleetgauge.sinks.merged import hash_bucket
+from fleetgauge.sinks.tables import replace_partitions, write_table
 from fleetgauge.sources import management_api, provider_apis
-from fleetgauge.sources.landing import Landing
+from fleetgauge.sources.landing import Landing, PartialLanding
 from fleetgauge.sources.schemas import CLOUD, LINKS, RESOURCE, SCHEMAS, SERIES
 from fleetgauge.sources.tables import Tables
 
@@ -27,16 +30,51 @@ RESOURCE_TABLES = ("cloud_catalog", "instances", "disk_volumes", "volume_snapsho
 INVENTORY_TABLES = ("accounts", "clouds", *RESOURCE_TABLES)
 
 
+def _declared_columns(rows: DataFrame, name: str) -> DataFrame:
+    return rows.select([F.col(field.name).cast(field.dataType) for field in SCHEMAS[name].struct])
+
+
+def _replace_table(landing: Landing, name: str, rows: DataFrame) -> None:
+    write_table(_declared_columns(rows, name), landing.output_dir, name)
+
+
+def _update_table(landing: PartialLanding, name: str, rows: DataFrame) -> None:
+    """Write as little of a table as its landed rows require.
+
+    Volumes and windows are appended. Instances may get their details late, so the days on which the
+    landed ones were fetched are written again. Listings are written by buckets of accounts.
+    """
+    folder, landed = landing.output_dir, F.col("load") == landing.load
+
+    def rewrite(column: str, value: Column, touched: list) -> None:
+        placed = _declared_columns(rows.where(value.isin(touched)), name).withColumn(column, value)
+        replace_partitions(placed.hint("rebalance", column), f"{folder}/{name}.parquet", column)
+
+    if name == "monitoring_data":
+        append_windows(_declared_columns(rows.where(landed), name), folder)
+    elif name == "disk_volumes":
+        append_fetches(_declared_columns(rows.where(landed), name), folder, name)
+    elif name == "instances":
+        day = utc_day("fetched_at")
+        days = rows.where(landed).select(day).distinct().collect()
+        rewrite("fetch_day", day, [fetched_on for (fetched_on,) in days])
+    elif name in ("accounts", "clouds"):
+        _replace_table(landing, name, rows)
+    else:
+        rewrite("account_bucket", hash_bucket("account_id"), landing.changed_buckets(name))
+
+
 def store_tables(
-    landing: Landing, scans: Mapping[str, Callable[[], DataFrame]]
+    landing: Landing,
+    scans: Mapping[str, Callable[[], DataFrame]],
+    write: Callable[[Landing, str, DataFrame], None] = _replace_table,
 ) -> dict[str, DataFrame]:
     """Run the scans of the tables that a landing affects side by side; return all as stored."""
 
     def store(name: str) -> DataFrame:
-        if not landing.rebuilds(name):
-            return Tables(landing.spark, landing.output_dir).read(name)
-        columns = [F.col(field.name).cast(field.dataType) for field in SCHEMAS[name].struct]
-        return write_table(scans[name]().select(columns), landing.output_dir, name)
+        if landing.rebuilds(name):
+            write(landing, name, scans[name]())
+        return Tables(landing.spark, landing.output_dir).read(name)
 
     return dict(zip(scans, concurrently(landing.spark, [partial(store, name) for name in scans])))
 
@@ -97,10 +135,14 @@ def management_responses_load(
 ) -> DataFrame:
     """Assemble the account, inventory, tag and agent tables from raw management API responses.
 
-    Every fetch is kept, for the jobs that look at history. Returns the size of each table.
+    A landing may cover any accounts and clouds, and all others keep their rows. Every fetch of an
+    instance, volume or agent window is kept, for the jobs that look at history. A cloud's listing
+    of snapshots or types replaces its earlier one. Returns the size of each table.
     """
     folder = output_folder(spark, output_dir)
-    landing = Landing(spark, landing_dir, folder, management_api.SOURCES)
+    landing = PartialLanding(
+        spark, landing_dir, folder, management_api.SOURCES, management_api.REQUESTS
+    )
     errors = management_api.scan_fetch_errors(landing)
     scans = {
         "accounts": partial(management_api.scan_accounts, landing, errors),
@@ -112,7 +154,7 @@ def management_responses_load(
         "resource_tags": partial(management_api.scan_tags, landing),
         "monitoring_data": partial(management_api.scan_metric_windows, landing),
     }
-    return table_census(store_tables(landing, scans))
+    return table_census(store_tables(landing, scans, _update_table))
 
 
 def provider_listings_load(

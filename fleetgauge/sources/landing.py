@@ -1,6 +1,7 @@
 """Folders of JSON lines as a collector lands them, one folder per kind of response."""
 
 from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 
 from fleetgauge.folders import Folder
 from fleetgauge.operators.current import first_rows
+from fleetgauge.operators.joins import lookup
 from fleetgauge.parameters import ParameterError
 from fleetgauge.runtime import materialize
+from fleetgauge.sinks.merged import MergedTable, hash_bucket
 
 _UNPARSED = "_unparsed"
 _LINE = "_line"
@@ -45,12 +48,12 @@ class Landing:
             raise ParameterError(f"nothing has been landed in {landing_dir}")
         self._kept = set(Folder(spark, f"{output_dir}/responses").names())
         for table, sources in tables.items():
-            missing = sorted(set(sources) - self._landed - self._kept)
+            missing = sorted(self._unavailable(sources))
             if missing and self._is_stored(table) and self.rebuilds(table):
                 raise ParameterError(f"the stored {table} would lose what came from {missing}")
         loads = Folder(spark, f"{output_dir}/responses/_loads")
-        self._load = len(loads.names())
-        loads.write(str(self._load), landing_dir)
+        self.load = len(loads.names())
+        loads.write(str(self.load), landing_dir)
         self._locks = {source: Lock() for sources in tables.values() for source in sources}
         self._responses: dict[str, DataFrame] = {}
 
@@ -68,6 +71,9 @@ class Landing:
                 self._responses[source] = self._latest_landing(source, schema, required)
             return self._responses[source]
 
+    def _unavailable(self, sources: Collection[str]) -> set[str]:
+        return set(sources) - self._landed - self._kept
+
     def _is_stored(self, table: str) -> bool:
         return Folder(self.spark, self.output_dir).has(f"{table}.parquet")
 
@@ -97,4 +103,55 @@ class Landing:
         rejected = judged.where(F.col(_LINE).isNotNull()).select(f"{_LINE}.*")
         quarantine = f"{self.output_dir}/quarantine.parquet/source={source}"
         rejected.write.mode("overwrite").parquet(quarantine)
-        return judged.where(F.col(_LINE).isNull()).drop(_LINE).withColumn("load", F.lit(self._load))
+        return judged.where(F.col(_LINE).isNull()).drop(_LINE).withColumn("load", F.lit(self.load))
+
+
+def _latest_answers(responses: DataFrame, request: Sequence[str]) -> DataFrame:
+    """For each request, the lines of the load with its greatest ``fetch_id``, else of its last."""
+    keyed = responses.withColumn("request", F.struct(*request))
+    loads = keyed.groupBy("request", "load").agg(F.max("fetch_id").alias("newest"))
+    by_fetch = F.when(F.every(F.isnotnull("newest")), F.max(F.struct("newest", "load"))["load"])
+    latest = loads.groupBy("request").agg(F.coalesce(by_fetch, F.max("load")).alias("load"))
+    return lookup(keyed, latest, ["request", "load"], "left_semi").select(responses.columns)
+
+
+class PartialLanding(Landing):
+    """A landing that may answer only some requests, such as the retries for one account or cloud.
+
+    ``requests`` names, per source, the columns that tell its requests apart. Landed lines replace
+    the kept lines of the same requests, unless those were fetched later, and all others stay. A
+    listing is thus replaced whole, so what it no longer holds is gone, while fetches pile up. A
+    source without such columns is not kept, and only its landed lines are read.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing_dir: str,
+        output_dir: str,
+        tables: Mapping[str, Collection[str]],
+        requests: Mapping[str, Sequence[str]],
+    ):
+        self._requests = requests
+        self._changed: dict[str, list[str]] = {}
+        super().__init__(spark, landing_dir, output_dir, tables)
+
+    def changed_buckets(self, table: str) -> list[int]:
+        """The buckets of accounts that were landed for a table whose sources have all been read."""
+        return sorted({int(n) for s in self._tables[table] for n in self._changed.get(s, ())})
+
+    def _unavailable(self, sources: Collection[str]) -> set[str]:
+        kept = Folder(self.spark, f"{self.output_dir}/responses")
+        return {s for s in sources if s in self._requests and not kept.has(f"{s}/versions")}
+
+    def _latest_landing(
+        self, source: str, schema: str, required: Sequence[Column | str]
+    ) -> DataFrame:
+        if source not in self._requests:
+            return self._parse(source, schema, required)
+        request, path = self._requests[source], f"{self.output_dir}/responses/{source}"
+        latest = partial(_latest_answers, request=request)
+        kept = MergedTable(self.spark, path, hash_bucket(request[0]), latest)
+        if source in self._landed or not kept.exists():
+            self._changed[source] = kept.merge(self._parse(source, schema, required))
+        return kept.read()

@@ -34,6 +34,18 @@ SOURCES = {
     "monitoring_data": ("metric_data",),
 }
 
+# What one request to the API covers, for each source whose responses are kept between loads.
+REQUESTS = {
+    "projects": ("id",),
+    "fetch_errors": (*CLOUD, "stage"),
+    "placement_groups": (*CLOUD, "links"),
+    "tags": ("account_id", "resource_href"),
+    **dict.fromkeys(("account_names", "clouds", "cloud_accounts"), ("account_id",)),
+    **dict.fromkeys(("instance_types", "volume_types", "snapshots"), CLOUD),
+    **dict.fromkeys(("instances", "volumes"), ("account_id", "fetch_id")),
+    **dict.fromkeys(("volume_attachments", "metric_catalog"), ("fetch_id",)),
+}
+
 _FETCH = "fetch_id bigint, fetched_at timestamp"
 _DISK = f"""name string, description string, resource_uid string, size bigint, created_at string,
     updated_at string, {ATTRIBUTES} {STRING_MAP}"""
@@ -168,7 +180,7 @@ def scan_volume_attachments(landing: Landing) -> DataFrame:
 
     responses = landing.read("volume_attachments", schema, ["fetch_id"])
     devices = F.transform("attachments", device).alias("volume_attachments")
-    return responses.select("fetch_id", devices).dropDuplicates(["fetch_id"])
+    return responses.select("fetch_id", devices, "load").dropDuplicates(["fetch_id"])
 
 
 def scan_metric_catalog(landing: Landing) -> DataFrame:
@@ -185,13 +197,15 @@ def _scan_instance_fetches(landing: Landing) -> DataFrame:
 
 
 def scan_instances(landing: Landing) -> DataFrame:
-    """Every fetch of an instance, with the devices and metrics that were fetched along with it."""
-    return (
-        _scan_instance_fetches(landing)
-        .dropDuplicates(["fetch_id"])
-        .join(scan_volume_attachments(landing), "fetch_id", "left")
-        .join(scan_metric_catalog(landing), "fetch_id", "left")
-    )
+    """Every fetch of an instance, with the devices and metrics that were fetched along with it.
+
+    Those may land later than the instance, and ``load`` is the last that brought any of the three.
+    """
+    instances = _scan_instance_fetches(landing).dropDuplicates(["fetch_id"])
+    for details in (scan_volume_attachments(landing), scan_metric_catalog(landing)):
+        joined = instances.join(details.withColumnRenamed("load", "added"), "fetch_id", "left")
+        instances = joined.withColumn("load", F.greatest("load", "added")).drop("added")
+    return instances
 
 
 def scan_volumes(landing: Landing) -> DataFrame:

@@ -4,12 +4,14 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetgauge.parameters import ParameterError
 from fleetgauge.plans.azure.audit import azure_rollout_direct
 from fleetgauge.plans.compute.inventory import vm_inventory_report
 from fleetgauge.plans.compute.utilization import instance_utilization_report
 from fleetgauge.plans.ingest import flat_tables, responses, upserts
+from fleetgauge.sources.tables import Tables
 from fleetgauge.statements import statement
 from tests import builders as make
 from tests.builders import CPU_IDLE, at, links, write_tables
@@ -259,3 +261,57 @@ def test_a_failure_without_a_fetch_id_stands_until_a_later_load(spark, land_json
     errors = [{"account_id": 1, "stage": "session"}]
     assert failed_stage(account_names=named, fetch_errors=errors) == "session"
     assert failed_stage(account_names=named) is None
+
+
+def test_a_landing_for_one_cloud_keeps_other_accounts_and_earlier_fetches(spark, land_json, out):
+    def line(account_id, href, fetch_id, cloud_href="/c"):
+        place = {"account_id": account_id, "cloud_href": cloud_href, "fetch_id": fetch_id}
+        return FETCH | place | {"links": links(self=href)}
+
+    def points(account_id, fetch_id):
+        fetch = {"account_id": account_id, "fetch_id": fetch_id}
+        return make.window("/i", CPU_IDLE, [1, 2], window_start="2024-01-05T00:00:00Z", **fetch)
+
+    def load(**sources):
+        responses.management_responses_load(spark, land_json(**sources), output_dir=out)
+
+    tables = Tables(spark, str(out))
+    load(
+        account_names=[{"account_id": n, "name": f"account {n}"} for n in (1, 2)],
+        clouds=[{"account_id": n, "links": links(self="/c")} for n in (1, 2)],
+        fetch_errors=[line(n, None, 20) | {"stage": "volumes"} for n in (1, 2)],
+        volumes=[line(1, "/v", 1), line(2, "/v", 2)],
+        instances=[line(1, "/i", 3), line(2, "/i", 4)],
+        snapshots=[line(1, "/s", 5), line(2, "/deleted", 6), line(2, "/other", 7, "/d")],
+        tags=[make.tags("/v", "old", account_id=n) for n in (1, 2)],
+        metric_data=[points(1, 8)],
+    )
+    untouched = [*tables.disk_volumes.inputFiles(), *tables.monitoring_data.inputFiles()]
+    untouched += tables.volume_snapshots.where("account_id = 1").select(F.input_file_name()).first()
+    for _ in ("retry", "the same files again"):
+        load(
+            account_names=[{"account_id": 2, "name": "renamed"}],
+            volumes=[line(2, "/v", 21)],
+            instances=[line(2, "/i", 22)],
+            volume_attachments=[{"fetch_id": 3, "attachments": [{"device_id": "late"}]}],
+            snapshots=[line(2, "/new", 23), line(2, "/stale", 0, "/d")],
+            tags=[make.tags("/v", "new", account_id=2)],
+            metric_data=[points(1, 8), points(2, 24)],
+        )
+    assert_rows(tables.accounts, [("account 1",), ("renamed",)], "account_name")
+    assert_rows(tables.clouds, [(1, ["volumes"]), (2, None)], "account_id", "failed_stages")
+    assert_rows(tables.disk_volumes, [(1,), (2,), (21,)], "fetch_id")
+    devices = [(3, ["late"]), (4, None), (22, None)]
+    assert_rows(tables.instances, devices, "fetch_id", "volume_attachments.device_id")
+    assert_rows(tables.volume_snapshots, [("/s",), ("/new",), ("/other",)], "href")
+    assert_rows(tables.resource_tags, [(1, ["old"]), (2, ["new"])], "account_id", "tags.name")
+    ends = tables.monitoring_data.selectExpr("fetch_id", "timestamp_micros(end_micros)")
+    assert_rows(ends, [(8, at("01-05 00:00:20")), (24, at("01-05 00:00:20"))])
+    stored = [tables.disk_volumes, tables.monitoring_data, tables.volume_snapshots]
+    assert set(untouched) < {file for table in stored for file in table.inputFiles()}
+
+
+def test_a_landing_of_responses_refuses_to_thin_out_tables_from_elsewhere(spark, land_json, out):
+    write_tables(out, volume_snapshots=[make.snapshot("s")])
+    with pytest.raises(ParameterError, match="volume_snapshots would lose"):
+        responses.management_responses_load(spark, land_json(snapshots=[]), output_dir=out)
