@@ -12,6 +12,7 @@ RUN_DATE = "2024-01-31"
 RUN_TIME = "2024-01-31 12:00"
 SNAPSHOT_CUTOFF = "2023-11-01"
 FORECAST_FROM = "2024-01-24"
+WEEKLY_RUNS = ("2024-01-03", "2024-01-10", "2024-01-17", "2024-01-24", "2024-01-31")
 
 LOOKBACK_DAYS = 14
 PERIOD_DAYS = 14

@@ -33,6 +33,11 @@ def parse_instant(value: Instant) -> datetime:
     raise ParameterError(f"unreadable date: {value!r}")
 
 
+def parse_instants(values: Instant | Iterable[Instant]) -> list[datetime]:
+    """One or more dates or times, in order and each once."""
+    return sorted(set(map(parse_instant, [values] if isinstance(values, Instant) else values)))
+
+
 def parse_day(value: Instant) -> date:
     """The UTC day on which a date or time falls."""
     return parse_instant(value).date()
