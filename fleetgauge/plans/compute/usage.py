@@ -18,12 +18,13 @@ from fleetgauge.sources.schemas import CLOUD, RESOURCE
 from fleetgauge.sources.tables import Tables
 
 
-def running_intervals(instances: DataFrame, period: TimeRange) -> DataFrame:
+def running_intervals(instances: DataFrame, period: TimeRange, *columns: str) -> DataFrame:
     """When in ``period`` each instance ran (``started``, ``ended``), in which cloud and as what.
 
     A fetch describes its instance until the next one. All fetches up to the period's start count
-    as made at that instant, so only the last of them is shuffled.
+    as made at that instant, so only the last of them is shuffled. Further ``columns`` come along.
     """
+    kept = (*CLOUD, "href", "instance_type_link", *columns, "started")
     fetched = instances.where(F.col("fetched_at") < period.end)
     described = fetched.withColumns(
         {
@@ -37,10 +38,9 @@ def running_intervals(instances: DataFrame, period: TimeRange) -> DataFrame:
     def until_next(rows: DataFrame, groups: Groups) -> DataFrame:
         spans = groups.previous(rows, [-F.unix_micros("started")], F.col("started"), "ended")
         ended = F.coalesce("ended", F.lit(period.end)).alias("ended")
-        return spans.where("running").select(*CLOUD, "href", "instance_type_link", "started", ended)
+        return spans.where("running").select(*kept, ended)
 
-    narrow = states.select(*CLOUD, "href", "instance_type_link", "started", "running")
-    return per_group(narrow, RESOURCE, until_next, census=fetched)
+    return per_group(states.select(*kept, "running"), RESOURCE, until_next, census=fetched)
 
 
 def daily_usage(tables: Tables, period: TimeRange) -> DataFrame:

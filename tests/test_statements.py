@@ -22,6 +22,7 @@ GROUP_LIMITS = {
     "cpu_percentiles": 60,
     "memory_by_type_in_force": 2,
     "rightsizing_candidates": 1,
+    "reserved_capacity_plan": 2,
     "snapshot_retention_plan": 1,
     "ec2_cpu_datapoints_report": 30,
 }
