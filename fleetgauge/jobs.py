@@ -4,14 +4,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from fleetgauge.plans.accounts import organizations, scorecard, snapshot_requests, tenants
+from fleetgauge.plans.accounts import findings, organizations, scorecard, snapshot_requests, tenants
 from fleetgauge.plans.aws import ec2, workspaces
 from fleetgauge.plans.azure import audit, counters, metrics, subscriptions
-from fleetgauge.plans.compute import cpu, inventory, memory, sizing, usage, utilization
+from fleetgauge.plans.compute import (
+    cpu,
+    inventory,
+    memory,
+    reservations,
+    sizing,
+    usage,
+    utilization,
+)
 from fleetgauge.plans.ingest import flat_tables, responses, upserts
 from fleetgauge.plans.models import disuse, forecast, owners, shapes
 from fleetgauge.plans.quality import landed, monitoring
-from fleetgauge.plans.series import feed, peaks, rollups, sketches
+from fleetgauge.plans.series import feed, peaks, retention, rollups, sketches
 from fleetgauge.plans.storage import cleanup, lineage, reports, snapshots, volumes
 from fleetgauge.streaming import (
     alerts,
@@ -32,6 +40,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         inventory.instance_history,
         inventory.instance_type_capacity,
         usage.instance_usage_hours,
+        reservations.reserved_capacity_plan,
         cpu.hidden_cpu_saturation,
         cpu.cpu_percentiles,
         cpu.sustained_cpu_episodes,
@@ -64,6 +73,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         metrics.azure_vm_metrics_report,
         metrics.azure_custom_metrics_report,
         metrics.azure_null_grain_bias,
+        metrics.azure_counter_roles,
         subscriptions.azure_chosen_counters_run,
         subscriptions.azure_subscription_run,
         counters.diagnostics_counter_catalog,
@@ -78,6 +88,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         workspaces.workspace_peak_concurrency,
         organizations.organization_report_run,
         snapshot_requests.snapshot_requests_run,
+        snapshot_requests.snapshot_requests_resume,
+        findings.waste_findings_register,
         scorecard.account_waste_scorecard,
         scorecard.tag_coverage,
         tenants.double_listed_resources,
@@ -89,6 +101,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         monitoring.metric_catalog_mismatches,
         rollups.counter_rollups,
         rollups.datapoint_period_statistics,
+        retention.agent_history_retention,
         peaks.series_extremes,
         peaks.rolling_hour_peak,
         peaks.metric_outliers,
@@ -106,6 +119,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         responses.provider_listings_load,
         responses.metric_responses_load,
         flat_tables.monitoring_points_load,
+        flat_tables.monitoring_windows_load,
         flat_tables.aws_resources_load,
         flat_tables.resource_tags_load,
         upserts.instance_inventory_upsert,
