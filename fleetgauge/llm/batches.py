@@ -67,7 +67,10 @@ def map_partitions(
     sized_by: str = "text",
     chunk_size: int = CHUNK_SIZE,
 ) -> DataFrame:
-    """Turn the ``chunks`` of each partition into any number of rows, given as columns by name."""
+    """Turn the ``chunks`` of each partition into any number of rows, given as columns by name.
+
+    A column that is left out is null.
+    """
     _ship_package(rows.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     types = {field.name: to_arrow_type(field.dataType) for field in struct}
@@ -79,6 +82,9 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         named = (batch.rename_columns(given) for batch in batches)
         for columns in function(chunks(named, sized_by, chunk_size)):
+            size = len(next(iter(columns.values())))
+            absent = {name: pa.nulls(size, types[name]) for name in types if name not in columns}
+            columns = {**columns, **absent}
             yield pa.record_batch({name: as_array(columns[name], types[name]) for name in types})
 
     # Spark would read a dot in a column's name as the path to a field.

@@ -1,6 +1,8 @@
 """The corpus tables, the identity of a document, and intermediate tables."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ MAX_BROADCAST_KEYS = 2_000_000
 # Row groups stay small even if rows are whole texts, which bounds what a reader holds at once.
 SMALL_ROW_GROUPS = {"parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 4}
 
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet`` of a corpus."""
@@ -40,6 +44,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def has_words(least: int) -> Column:
+    """Whether the ``text`` has at least so many words between ASCII white space."""
+    return F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) >= least
+
+
 def document_key() -> Column:
     """What tells documents apart even where ids are null or repeated; equal for repeated rows.
 
@@ -65,6 +74,17 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free a step's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
+
+
 def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Spare a join the shuffle of ``rows`` whose ``key`` is not in the computed table ``wanted``.
 

@@ -1,7 +1,7 @@
-"""Fuzzy line deduplication: a join on SimHash blocks and word runs, and edit similarity."""
+"""Fuzzy line deduplication: a join on the blocks of SimHashes, verified by edit similarity."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
 
@@ -11,21 +11,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.batches import Columns, map_partitions
 from fleetgauge.llm.corpus import (
     DOCUMENT_KEY,
     document_key,
+    has_words,
     narrowed,
     read_texts,
+    shuffles_released,
     spare_name,
-    stored,
 )
 from fleetgauge.llm.expressions import let, record
-from fleetgauge.llm.linking import SLICE_BYTES, linked_groups
+from fleetgauge.llm.line_words import LineWords, normalised
+from fleetgauge.llm.linking import SLICE_BYTES, linked_members
+from fleetgauge.llm.packed_buckets import KEY_BITS, Memberships, shared_buckets
 from fleetgauge.llm.words import (
     GOLDEN,
-    Words,
-    as_lists,
     bounds_of,
     mix,
     owners_of,
@@ -35,17 +35,17 @@ from fleetgauge.llm.words import (
 from fleetgauge.operators.joins import lookup
 from fleetgauge.runtime import materialize
 
-BLOCK_BITS = 48
+BLOCK_BITS = KEY_BITS
 
-# With fewer voters, common word pairs would give unrelated lines the same block. With more, a few
-# edits would change every block. Both numbers are odd, so that votes cannot tie.
-_FEW_VOTERS, _MANY_VOTERS = 3, 5
-_LOW_LOT = 2**32 // 4
+# With one voter, common word pairs would give unrelated lines the same block. With five, the
+# allowed edits would change nearly every block. The number is odd, so that votes cannot tie.
+_VOTERS = 3
+_SHORT_LINE = 200
 
-# Unrelated lines seldom share a run of this many words. A run's key is as wide as a block, and
-# starts with some bits that rank it by its length.
+# Unrelated lines seldom share a run of this many words. Runs are ordered by a number that starts
+# with some bits for their length.
 _RUN_WORDS = 4
-_RANK_BITS = 6
+_RUN_BITS, _RANK_BITS = 48, 6
 
 # These bound a task's memory where a text has very many lines, or a line very many words.
 _LINES_AT_ONCE = 2**15
@@ -54,10 +54,9 @@ STRIPE_WORDS = 2**12
 
 @dataclass(frozen=True, eq=False)
 class Line:
-    """The hashes of a line's normalised words, and the blocks of its fingerprint."""
+    """The hashes of a line's normalised words."""
 
     words: np.ndarray
-    blocks: np.ndarray
 
     @cached_property
     def vocabulary(self) -> frozenset[int]:
@@ -67,34 +66,41 @@ class Line:
 
 @dataclass(frozen=True)
 class LineSimilarity:
-    """Lines are linked if, and only if, ``min_percent`` of their words stay.
+    """Lines are linked if they share a block, and ``min_percent`` of their words stay.
 
-    The fingerprint is a SimHash of a line's distinct word pairs, in ``blocks`` blocks of 48 bits.
+    Similarity is 1 less the edit distance in words over the words of the longer line.
+
+    The fingerprint is a SimHash of a line's distinct word pairs, in ``blocks`` blocks of 56 bits.
     By the pigeonhole principle, lines that differ in fewer than ``blocks`` bits share a block.
     Blocks must be this wide, or unrelated lines of a large corpus would fill their buckets. So
     that edited lines still meet, the projection is sparse: every pair draws a lot for each block,
-    and those with the lowest lots vote in it, three in a short line and five in a long one. The
-    chance of sharing a block thus follows the share of a line that was edited, whatever its length.
-    Lines that were edited too much to share a block are certain to share one of their ``run_keys``.
+    and the three with the lowest lots vote in it. The chance of sharing a block thus follows the
+    share of a line that was edited, whatever its length. By default it is over 95 percent for
+    random edits right at the threshold, and all but certain from a similarity of 0.9.
 
-    Similarity is 1 less the edit distance in words over the words of the longer line.
+    An ``exhaustive`` search also joins on ``run_keys`` and then misses no pair. That adds four keys
+    for every five words, and many more lines to verify.
     """
 
     min_percent: int = 80
-    blocks: int = 6
+    blocks: int = 40
+    exhaustive: bool = False
 
     def fingerprints(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For lines with words, a row of blocks each. A block has its number above its bits."""
-        previous = np.insert(words, 0, 0)
-        previous[bounds] = 0
-        pairs = mix(previous[:-1] * GOLDEN + words) >> 32
-        pairs = np.sort(owners_of(bounds).view(np.uint64) << 32 | pairs)
+        """For lines with words, a row of blocks each. Both ends of a line count as a word."""
+        marked = np.insert(words, bounds, 0)
+        pairs = mix(marked[:-1] * GOLDEN + marked[1:]) >> 32
+        pairs = np.sort(owners_of(bounds + np.arange(len(bounds))).view(np.uint64) << 32 | pairs)
         pairs = np.delete(pairs, np.flatnonzero(pairs[1:] == pairs[:-1]))
         bounds = np.searchsorted(pairs, np.arange(len(bounds), dtype=np.uint64) << 32)
-        features = pairs.astype(np.uint32)
-        return np.column_stack([_block(features, bounds, block) for block in range(self.blocks)])
-
-    def run_keys(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        voters = _voters(pairs.astype(np.uint32), bounds, self.blocks)
+        first, second, third = voters * np.uint64(GOLDEN) >> 64 - BLOCK_BITS
+        # A line with only two pairs gets a casting vote from both, as one would decide alone.
+        tied = np.diff(bounds) < _VOTERS
+        third[tied] = first[tied] + second[tied]
+        return (first & second | third & (first | second)).view(np.int64)
+
+    def run_keys(self, words: LineWords) -> tuple[np.ndarray, np.ndarray]:
         """Keys and their bounds for up to 65,536 lines with words. Similar lines share a key.
 
         A line is read as a ring, closed by a mark, in overlapping runs of words. An edit breaks
@@ -109,12 +115,12 @@ class LineSimilarity:
         may_lose = width * edited_percent * np.diff(words.bounds) // 100
         taken = np.minimum(may_lose + 1, np.diff(bounds))
         keys = runs[positions_in(bounds) < np.repeat(taken, np.diff(bounds))]
-        return keys | self.blocks << BLOCK_BITS, bounds_of(taken)
+        return (mix(keys.view(np.uint64)) >> 64 - BLOCK_BITS).view(np.int64), bounds_of(taken)
 
     def describe(self, texts: pa.Array) -> list[Line]:
-        """The words and fingerprint of each line."""
+        """The words of each line."""
         words, bounds = normalised_words(texts)
-        return list(map(Line, np.split(words, bounds[1:-1]), self.fingerprints(words, bounds)))
+        return list(map(Line, np.split(words, bounds[1:-1])))
 
     def candidates(self, members: Sequence[Line]) -> np.ndarray:
         """The pairs that neither their lengths nor the words that one of them lacks rule out."""
@@ -162,23 +168,15 @@ class LineSimilarity:
         return F.ceil(size * self.min_percent / 100)
 
 
-def normalised(lines: pa.Array) -> Words:
-    """The words in lower case, without punctuation and with 0 for digits."""
-    words = Words.split(lines)
-    bare = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM\pN]+", "")
-    return words.respelled(pc.replace_substring_regex(bare, "[1-9]", "0"))
-
-
 def normalised_words(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and bounds of the ``normalised`` words."""
     words = normalised(lines)
-    return words.hashes(), words.bounds
+    return words.hashes, words.bounds
 
 
-def _ranked_runs(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _ranked_runs(words: LineWords, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys and bounds of each ring's distinct runs. Long ones come first, as they are rarer."""
-    letters = pc.binary_length(words.vocabulary).to_numpy()[words.codes]
-    hashes, letters = (np.insert(each, words.bounds[1:], 0) for each in (words.hashes(), letters))
+    hashes, letters = (np.insert(part, words.bounds[1:], 0) for part in (words.hashes, words.sizes))
     rings = words.bounds + np.arange(len(words.bounds))
     following = np.arange(1, len(hashes) + 1)
     following[rings[1:] - 1] = rings[:-1]
@@ -186,37 +184,51 @@ def _ranked_runs(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     for _ in range(width):
         runs, lengths = runs[following] * GOLDEN + hashes, lengths[following] + letters
     ranks = np.maximum(2**_RANK_BITS - 1 - lengths, 0).astype(np.uint64)
-    keys = (ranks << 64 - _RANK_BITS | mix(runs) >> _RANK_BITS) >> 64 - BLOCK_BITS
-    keys = np.sort(owners_of(rings).view(np.uint64) << BLOCK_BITS | keys)
+    keys = (ranks << 64 - _RANK_BITS | mix(runs) >> _RANK_BITS) >> 64 - _RUN_BITS
+    keys = np.sort(owners_of(rings).view(np.uint64) << _RUN_BITS | keys)
     keys = np.delete(keys, np.flatnonzero(keys[1:] == keys[:-1]))
-    bounds = np.searchsorted(keys >> BLOCK_BITS, np.arange(len(rings), dtype=np.uint64))
-    return (keys & 2**BLOCK_BITS - 1).view(np.int64), bounds
+    bounds = np.searchsorted(keys >> _RUN_BITS, np.arange(len(rings), dtype=np.uint64))
+    return (keys & 2**_RUN_BITS - 1).view(np.int64), bounds
 
 
-def _lowest_lots(lots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _lowest_lots(lots: np.ndarray, bounds: np.ndarray, voters: int) -> np.ndarray:
     """A row with each line's lowest lot, one with its second lowest, and so on for all voters."""
     sizes, gaps = np.diff(bounds), [np.minimum.reduceat(lots, bounds[:-1]) + 1]
-    while len(gaps) < _MANY_VOTERS:
+    while len(gaps) < voters:
         # Unsigned numbers wrap around, which turns the lowest lot into the highest.
         lots = lots - np.repeat(gaps[-1], sizes)
         gaps.append(np.minimum.reduceat(lots, bounds[:-1]) + 1)
     return np.cumsum(gaps, axis=0, dtype=np.uint32) - 1
 
 
-def _block(features: np.ndarray, bounds: np.ndarray, block: int) -> np.ndarray:
-    """One block of each line's fingerprint: for each bit, the majority of its voters' hashes."""
-    # An odd factor permutes the features, so a lot can stand for the feature that drew it.
-    factor = mix(np.zeros(1, np.uint64), block).astype(np.uint32) | 1
-    lowest, sizes = _lowest_lots(features * factor, bounds), np.diff(bounds)
-    is_long = (sizes >= _MANY_VOTERS) & (lowest[-1] < _LOW_LOT)
-    voters = np.where(is_long, _MANY_VOTERS, np.minimum(sizes, _FEW_VOTERS))
-    # Row n has the bits that more than n voters have set so far.
-    more_than = np.zeros((_MANY_VOTERS // 2 + 1, len(sizes)), np.uint64)
-    for rank, hashes in enumerate(mix(lowest.astype(np.uint64), block) >> 64 - BLOCK_BITS):
-        votes = hashes * (rank < voters)
-        more_than[1:] |= more_than[:-1] & votes
-        more_than[0] |= votes
-    return np.choose(voters // 2, more_than).view(np.int64) | block << BLOCK_BITS
+def _voters(features: np.ndarray, bounds: np.ndarray, blocks: int) -> np.ndarray:
+    """The features with the lowest lots, by rank, line and block.
+
+    Short lines advance together, one feature at a time for all blocks. That would take long lines
+    too many steps, so those go one block at a time.
+    """
+    # An odd factor permutes the features, so its inverse tells which feature drew a lot.
+    factors = np.concatenate([mix(np.zeros(1, np.uint64), block) for block in range(blocks)])
+    factors = factors.astype(np.uint32) | 1
+    sizes = np.diff(bounds)
+    is_long = sizes > _SHORT_LINE
+    short = np.argsort(-sizes)[np.count_nonzero(is_long) :]
+    starts, so_far = bounds[short], np.full((_VOTERS, len(short), blocks), 2**32 - 1, np.uint32)
+    still_going = len(short) - np.cumsum(np.bincount(sizes[short]))
+    for position, count in enumerate(still_going[:-1]):
+        lots = features[starts[:count] + position, np.newaxis] * factors
+        for held in so_far[:, :count]:
+            higher = np.maximum(held, lots)
+            np.minimum(held, lots, out=held)
+            lots = higher
+
+    lowest = np.empty((_VOTERS, len(sizes), blocks), np.uint32)
+    lowest[:, short] = so_far
+    if is_long.any():
+        features, bounds = features[np.repeat(is_long, sizes)], bounds_of(sizes[is_long])
+        for block, factor in enumerate(factors):
+            lowest[:, is_long, block] = _lowest_lots(features * factor, bounds, _VOTERS)
+    return lowest * np.array([pow(factor, -1, 2**32) for factor in factors.tolist()], np.uint32)
 
 
 def edit_distance(one: np.ndarray, other: np.ndarray) -> int:
@@ -256,34 +268,39 @@ def _lines(piece: pa.RecordBatch) -> list[pa.RecordBatch]:
     return pa.table(columns, ["document", "line", "text"]).to_batches(_LINES_AT_ONCE)
 
 
-def _occurrences(keyed: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each ``line`` with words of each ``document``: its hash as ``node``, and its ``buckets``."""
+def _memberships(lines: pa.RecordBatch, similarity: LineSimilarity) -> Memberships:
+    """The keys of the lines that have words. A line's hash is its node, and is noted with it."""
+    spelled = normalised(lines["text"])
+    worded, bounds = lines.filter(np.diff(spelled.bounds) > 0), np.unique(spelled.bounds)
+    words = spelled.hashes
+    nodes = sums_within(mix(words + positions_in(bounds).view(np.uint64)), bounds).view(np.int64)
+    keys, holders = similarity.fingerprints(words, bounds).ravel(), nodes.repeat(similarity.blocks)
+    if similarity.exhaustive:
+        runs, run_bounds = similarity.run_keys(spelled._replace(bounds=bounds))
+        keys, holders = np.append(keys, runs), np.append(holders, nodes.repeat(np.diff(run_bounds)))
+    places = {"document": worded["document"], "line": worded["line"].cast(pa.int32())}
+    return Memberships(keys, holders, pa.record_batch(places | {"node": nodes}).to_struct_array())
+
+
+def _join_on_blocks(keyed: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame, DataFrame]:
+    """The ``shared_buckets`` of all lines, and a note of each ``document``, ``line`` and node."""
 
-    def fingerprint(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for lines in chain.from_iterable(map(_lines, pieces)):
-            spelled = normalised(lines["text"])
-            worded, bounds = lines.filter(np.diff(spelled.bounds) > 0), np.unique(spelled.bounds)
-            words = spelled.hashes()
-            placed_words = mix(words + positions_in(bounds).view(np.uint64))
-            blocks = similarity.fingerprints(words, bounds)
-            keys, key_bounds = similarity.run_keys(replace(spelled, bounds=bounds))
-            buckets = np.insert(keys, np.repeat(key_bounds[:-1], similarity.blocks), blocks.ravel())
-            yield {
-                "document": worded["document"],
-                "line": worded["line"].cast(pa.int32()),
-                "node": sums_within(placed_words, bounds).view(np.int64),
-                "buckets": as_lists(buckets, bounds_of(np.diff(key_bounds) + similarity.blocks)),
-            }
+    def extract(pieces: Iterator[pa.RecordBatch]) -> Iterator[Memberships]:
+        return (_memberships(some, similarity) for some in chain.from_iterable(map(_lines, pieces)))
 
-    schema = f"document {DOCUMENT_KEY}, line int, node long, buckets array<long>"
-    return map_partitions(keyed, fingerprint, schema)
+    size = F.octet_length("text").cast("long")
+    lines = size - F.octet_length(F.replace("text", F.lit("\n"))) + 1
+    keys = lines * similarity.blocks + (F.floor(size / 2) + 2 if similarity.exhaustive else 0)
+    (most_keys,) = keyed.agg(F.zeroifnull(F.sum(keys))).first()
+    note = f"struct<document {DOCUMENT_KEY}, line int, node long>"
+    return shared_buckets(keyed, extract, note, most_keys)
 
 
 def _surplus_lines(docs: DataFrame, similarity: LineSimilarity, slice_bytes: int) -> DataFrame:
     """The numbers of the ``lines`` that each ``document`` loses, if it loses any."""
     keyed = docs.select(document_key().alias("document"), "text")
-    occurrences = stored(_occurrences(keyed, similarity))
-    places = occurrences.select("node", F.struct("document", "line").alias("place"))
+    in_shared, lines = _join_on_blocks(keyed, similarity)
+    places = lines.select("note.node", F.struct("note.document", "note.line").alias("place"))
 
     def places_of(nodes: DataFrame) -> DataFrame:
         return narrowed(places, nodes, "node")
@@ -301,8 +318,7 @@ def _surplus_lines(docs: DataFrame, similarity: LineSimilarity, slice_bytes: int
         texts = narrowed(keyed, sources, "document").join(sources, "document")
         return texts.select(F.inline(let(F.split("text", "\n"), _wanted_lines)))
 
-    memberships = occurrences.select(F.explode("buckets").alias("bucket"), "node")
-    linked = linked_groups(memberships, texts_of, similarity, slice_bytes)
+    linked = linked_members(in_shared, texts_of, similarity, slice_bytes)
     repeated = places.groupBy("node").count().where(F.col("count") > 1)
     group = F.coalesce("group", "node").alias("group")
     contested = materialize(repeated.join(linked, "node", "full").select("node", group))
@@ -331,11 +347,12 @@ def _shortened(
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), lost)
         return F.array_join(F.transform(kept, lambda line: lines[line]), "\n")
 
-    surplus = _surplus_lines(docs, similarity, slice_bytes).toDF(key, lost)
+    with shuffles_released(docs.sparkSession):
+        surplus = _surplus_lines(docs, similarity, slice_bytes)
     shortened = let(F.split("text", "\n"), remaining)
     return (
         docs.withColumn(key, document_key())
-        .join(surplus, key, "left")
+        .join(surplus.toDF(key, lost), key, "left")
         .withColumn("text", F.when(F.isnotnull(lost), shortened).otherwise(F.col("text")))
         .withColumn(count, F.zeroifnull(F.array_size(lost)).cast("long"))
         .drop(key, lost)
@@ -360,12 +377,18 @@ def remove_duplicate_lines(
 
 
 def drop_duplicate_lines(
-    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), slice_bytes: int = SLICE_BYTES
+    docs: DataFrame,
+    similarity: LineSimilarity = LineSimilarity(),
+    slice_bytes: int = SLICE_BYTES,
+    min_words: int = 1,
 ) -> DataFrame:
-    """As ``remove_duplicate_lines``, without the count and the documents that it leaves blank."""
+    """As ``remove_duplicate_lines``, without the count and the texts it cuts below ``min_words``.
+
+    A document that loses no line stays, however short it is.
+    """
     count = spare_name(docs, "n_removed_lines")
     shortened = _shortened(docs, similarity, slice_bytes, count)
-    return shortened.where((F.col(count) == 0) | F.col("text").rlike(r"\S")).drop(count)
+    return shortened.where((F.col(count) == 0) | has_words(min_words)).drop(count)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,6 +68,16 @@ def linked_groups(
     )
     shared = materialize(buckets.where(F.col("anchor") < F.col("last")).drop("last"))
     in_shared = narrowed(memberships, shared, "bucket").join(shared, "bucket")
+    return linked_members(in_shared, texts_of, similarity, slice_bytes)
+
+
+def linked_members(
+    in_shared: DataFrame,
+    texts_of: Callable[[DataFrame], DataFrame],
+    similarity: Similarity,
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """As ``linked_groups``, from each ``node``, ``anchor`` and ``company`` of shared buckets."""
     neighbours = materialize(in_shared.groupBy("anchor", "node").agg(_total("company")))
 
     size = F.greatest(F.octet_length("text"), F.lit(max(1, slice_bytes // _SLICE_MEMBERS)))

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,9 +17,10 @@ from fleetgauge.llm.line_dedup import (
     deduplicated_lines,
     drop_duplicate_lines,
     edit_distance,
-    normalised,
+    normalised_words,
     remove_duplicate_lines,
 )
+from fleetgauge.llm.line_words import normalised
 from tests.comparison import assert_rows
 from tests.llm.samples import edited, frame, least_reachable, odd_rows, prose, write_corpus
 
@@ -33,7 +35,7 @@ def table_distance(one, other):
 
 
 def fingerprints(lines):
-    return np.array([line.blocks for line in LineSimilarity().describe(pa.array(lines))])
+    return LineSimilarity().fingerprints(*normalised_words(pa.array(lines)))
 
 
 @pytest.mark.parametrize("stripe_words", [7, 1000])
@@ -54,7 +56,7 @@ def test_verification_agrees_with_the_table_around_the_threshold():
         for _ in range(draw.randint(1, 7)):
             place = draw.randint(0, len(other))
             other[place : place + draw.randint(0, 1)] = draw.choices(words, k=draw.randint(0, 1))
-        lines = (Line(np.array(line, np.uint64), blocks=None) for line in (one, other))
+        lines = (Line(np.array(line, np.uint64)) for line in (one, other))
         verdicts.append(LineSimilarity().confirm(*lines))
         assert verdicts[-1] == (5 * table_distance(one, other) <= max(len(one), len(other)))
     assert 0.3 < np.mean(verdicts) < 0.7
@@ -63,7 +65,7 @@ def test_verification_agrees_with_the_table_around_the_threshold():
 def test_very_long_lines_are_verified_whole():
     words = np.arange(10_000)
     moved = [np.roll(words, places) for places in (0, 1, 1000, 1001)]
-    original, *others = (Line(line, blocks=None) for line in moved)
+    original, *others = (Line(line) for line in moved)
     assert [LineSimilarity().confirm(original, other) for other in others] == [True, True, False]
 
 
@@ -74,7 +76,7 @@ def test_fingerprints_are_close_for_edited_lines_and_far_for_others():
     assert (originals == changed).any(axis=1).mean() > 0.97
     assert np.bitwise_count(originals ^ changed).mean() < 0.15 * BLOCK_BITS
     assert np.bitwise_count(originals[1:] ^ originals[:-1]).mean() > 0.48 * BLOCK_BITS
-    assert len(np.unique(originals)) == originals.size
+    assert len(np.unique(originals)) == sum(len(set(blocks)) for blocks in originals)
 
 
 @pytest.mark.parametrize("words, edits", [(50, 2), (100, 4), (1000, 40)])
@@ -85,11 +87,57 @@ def test_lines_of_any_length_meet_after_a_small_share_of_edits(words, edits):
     assert (fingerprints(lines) == fingerprints(changed)).any(axis=1).mean() > 0.9
 
 
+def at_the_threshold(size, kind, count):
+    """Pairs of lines that are a fifth of the longer one's words apart, rounded down."""
+    draw, words = random.Random(f"{size} {kind}"), prose("stock", 20_000).split()
+    while count:
+        one = draw.choices(words, k=size)
+        other, edits = list(one), size // (4 if kind == "insert" else 5)
+        places = range(3, size, 5)[:edits] if kind == "spread" else draw.sample(range(size), edits)
+        for place in sorted(places, reverse=True):
+            edit = draw.choice(["replace", "insert", "delete"]) if kind == "mixed" else kind
+            other[place : place + (edit != "insert")] = draw.choices(words, k=edit != "delete")
+        distance = edit_distance(*(np.array(list(map(hash, line))) for line in (one, other)))
+        if distance == max(len(one), len(other)) // 5:
+            count -= 1
+            yield " ".join(one), " ".join(other)
+
+
+def block_recall(size, kind, count=400):
+    ones, others = map(fingerprints, zip(*at_the_threshold(size, kind, count)))
+    return np.mean([not set(one).isdisjoint(other) for one, other in zip(ones, others)])
+
+
+@pytest.mark.parametrize("kind", ["replace", "insert", "delete", "mixed", "spread"])
+@pytest.mark.parametrize("size", [5, 8, 10, 15, 20, 50, 200])
+def test_blocks_alone_find_nine_in_ten_pairs_at_the_threshold(size, kind):
+    assert block_recall(size, kind) >= 0.9
+
+
+def test_words_are_equal_exactly_if_their_normalised_spellings_are():
+    draw, fragments = random.Random(5), [*"  \t\rab.A17\0éÉ—İiKkȺⱥ٣漢😀\xa0", "abcdefgh", "x" * 30]
+    lines = ["".join(draw.choices(fragments, k=draw.randint(0, 9))) for _ in range(4000)]
+    bare = pc.replace_substring_regex(pc.utf8_lower(lines), r"[^\pL\pM\pN \t\r]", "")
+    spelled = [line.split() for line in pc.replace_substring_regex(bare, "[1-9]", "0").to_pylist()]
+    found, words = normalised(pa.array(lines)), [word for line in spelled for word in line]
+    assert np.diff(found.bounds).tolist() == list(map(len, spelled))
+    assert found.sizes.tolist() == [len(word.encode()) for word in words]
+    assert len(set(words)) == len(set(found.hashes)) == len(set(zip(words, found.hashes)))
+
+
+def test_short_and_long_lines_choose_their_voters_alike(monkeypatch):
+    lines = [prose(size, size) for size in (1, 2, 3, 30, 199, 200, 500)]
+    usual = fingerprints(lines).tolist()
+    for limit in (0, 1000):
+        monkeypatch.setattr(line_dedup, "_SHORT_LINE", limit)
+        assert fingerprints(lines).tolist() == usual
+
+
 def test_the_lowest_lots_equal_those_of_a_sort():
     draw = np.random.default_rng(3)
     lines = [draw.integers(2**32, size=size, dtype=np.uint32) for size in (5, 6, 300)]
     lines.append(np.array([2**32 - 1, 0, 1, 2**32 - 2, 7], np.uint32))
-    lowest = line_dedup._lowest_lots(np.concatenate(lines), np.array([0, 5, 11, 311, 316]))
+    lowest = line_dedup._lowest_lots(np.concatenate(lines), np.array([0, 5, 11, 311, 316]), 5)
     assert lowest.T.tolist() == [sorted(lots)[:5] for lots in lines]
 
 
@@ -118,14 +166,14 @@ def test_all_similar_lines_share_a_key_and_are_candidates(percent):
     assert similar > 50
 
 
-def test_every_line_at_the_threshold_goes_and_none_beyond_it(spark):
-    rows, expected = [], []
+def test_an_exhaustive_search_finds_every_line_at_the_threshold_and_none_beyond_it(spark):
+    rows, expected, exhaustive = [], [], LineSimilarity(exhaustive=True)
     for number, size in enumerate([5, 9, 10, 19, 20, 49, 50, 200, 1000] * 4):
         line, beyond = prose(number, size), number % 2
         copy = edited(line, *range(4, size, 5), *[1] * beyond)
         rows.append((number, f"{line}\n{copy}"))
         expected.append((*rows[-1], 0) if beyond else (number, line, 1))
-    assert_rows(remove_duplicate_lines(frame(spark, rows)), expected)
+    assert_rows(remove_duplicate_lines(frame(spark, rows), exhaustive), expected)
 
 
 def test_groups_equal_those_of_all_pairs(spark):
@@ -166,5 +214,10 @@ def test_dropping_keeps_all_columns_but_no_emptied_document(spark):
     assert_rows(result, [(*row, 7, 7, 7) for row in [(1, "a\nb"), (3, "c"), (4, None)]])
 
 
+def test_only_shortened_texts_have_to_keep_their_length(spark):
+    docs = frame(spark, [(1, "a"), (2, "a\nb c"), (3, "a\nd e f")])
+    assert_rows(drop_duplicate_lines(docs, min_words=3), [(1, "a"), (3, "d e f")])
+
+
 def test_no_documents(spark, tmp_path):
     assert deduplicated_lines(spark, write_corpus(tmp_path, [])).isEmpty()
