@@ -19,7 +19,6 @@ _HEADER_LINES = {
     1: re.compile(rf"{_LEADING_FIELDS} (?P<length>\d+)", re.ASCII),
     2: re.compile(rf"{_LEADING_FIELDS} (?:\d+|-) \S+ \S+ \d+ \S+ (?P<length>\d+)", re.ASCII),
 }
-_MAX_LINE_BYTES = 2**20
 _READ_BYTES = 2**24
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7F]")
@@ -87,11 +86,11 @@ def read_arc(source: str | None, content: bytes | None) -> Iterator[Record]:
     """The WARC equivalent of each record of an ARC file, which may be gzipped.
 
     A record ends where its declared length says, whatever its content looks like. After a line
-    that is no header, reading goes on at the next that is.
+    that is no header, reading goes on at the next that is. Header lines of any length count whole.
     """
     stream, version, offset, lost = _opened(content or b""), 1, 0, False
     try:
-        while line := stream.readline(_MAX_LINE_BYTES):
+        while line := stream.readline():
             start, offset = offset, offset + len(line)
             text = line.decode(errors="replace").strip("\r\n")
             if text.startswith("filedesc:"):
@@ -164,7 +163,7 @@ def read_warc(source: str | None, content: bytes | None) -> Iterator[Record]:
     """Each record of a WARC file, which may be gzipped, checked against its length and SHA-1."""
     stream, offset, lost = _opened(content or b""), 0, False
     try:
-        while line := stream.readline(_MAX_LINE_BYTES):
+        while line := stream.readline():
             if line.startswith(b"WARC/"):
                 lost = False
                 yield _next_warc_record(source, offset, stream)
@@ -178,7 +177,7 @@ def read_warc(source: str | None, content: bytes | None) -> Iterator[Record]:
 
 def _next_warc_record(source: str | None, offset: int, stream: BinaryIO) -> Record:
     fields = {}
-    while line := stream.readline(4 * _MAX_LINE_BYTES).strip():
+    while line := stream.readline().strip():
         name, _, value = line.decode(errors="replace").partition(":")
         fields[name.lower()] = value.lstrip(" ")
     length = fields.get("content-length", "")

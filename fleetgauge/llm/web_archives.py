@@ -119,7 +119,7 @@ def _archives(records: DataFrame, archive_bytes: int, level: int) -> DataFrame:
 
 
 def _write_gzip_files(archives: DataFrame, path: str) -> None:
-    """Write each ``content`` as one ``.warc.gz`` file, of which a retried task leaves no second.
+    """Write each ``content`` as one file, of which a retried task leaves no second.
 
     Spark's text writer copies bytes as they are, under its commit protocol and on any file system,
     but insists on a terminator. A gzip member under 16 MiB ends with a zero byte, so that serves.
@@ -130,7 +130,15 @@ def _write_gzip_files(archives: DataFrame, path: str) -> None:
     text = F.substr(content, F.lit(1), F.length(content) - 1).cast("string")
     files = archives.select(ending_in_zero.alias("content")).select(text)
     files.write.option("maxRecordsPerFile", 1).text(path, compression="none", lineSep="\0")
-    folder = Folder(archives.sparkSession, path)
+
+
+def name_archives(spark: SparkSession, path: str) -> None:
+    """Give converted files the ending ``.warc.gz``, for tools that go by names and not content.
+
+    This takes one request to the file system per file, so it is meant for handing over a part of a
+    collection. The readers here do not need it.
+    """
+    folder = Folder(spark, path)
     for name in folder.names():
         if name.endswith(".txt"):
             folder.rename(name, f"{name.removesuffix('.txt')}.warc.gz")
@@ -150,12 +158,13 @@ def convert_to_warc(
     Ids follow from a record's file, place and content. Of responses with equal payloads of at
     least ``min_revisit_bytes``, one stays and the others become revisits of it. It is the first by
     ``precedence``, an expression over ``arc_records`` that is by default the date; nulls come last
-    and ties go to the least record id. Only digests are grouped, never payloads.
+    and ties go to the least record id. Only digests are grouped, never payloads. The gzipped files
+    keep the names that Spark commits them under; see ``name_archives``.
 
-    Returns the ``source``, ``offset`` and ``problem`` of what could not be converted. Payloads of
-    any length stay whole, and empty ones count like others. Null or empty content has no records,
-    and a path may be null. A repeated row is converted again, under the same ids. Other columns
-    are ignored, and no rows give a folder without records.
+    Returns the ``source``, ``offset`` and ``problem`` of what could not be converted. URLs and
+    payloads of any length stay whole, and empty payloads count like others. Null or empty content
+    has no records, and a path may be null. A repeated row is converted again, under the same ids.
+    Other columns are ignored, and no rows give a folder without records.
     """
     records = stored(arc_records(files))
     shareable = (F.col("record_type") == "response") & (F.col("payload_bytes") >= min_revisit_bytes)

@@ -10,7 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.archive_records import read_arc, read_warc, warc_bytes
-from fleetgauge.llm.web_archives import archive_files, capture_index, convert_to_warc, warc_records
+from fleetgauge.llm.web_archives import (
+    archive_files,
+    capture_index,
+    convert_to_warc,
+    name_archives,
+    warc_records,
+)
 from tests.comparison import assert_rows
 
 HEAD = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
@@ -51,6 +57,14 @@ def test_headers_of_each_version_become_warc_fields(version, pack):
     assert list(read_warc("crawl.arc", warc_bytes(page))) == [page._replace(offset=0)]
 
 
+@pytest.mark.parametrize("version", [1, 2])
+def test_a_very_long_url_comes_back_whole(version):
+    urls = ["http://a.test/", "http://b.test/" + "x" * 5_000_000, "http://c.test/"]
+    _, *pages = read_arc(None, b"".join(crawl(version, *((url, HEAD) for url in urls))))
+    restored = read_warc(None, b"".join(map(warc_bytes, pages)))
+    assert [record.target_uri for record in restored] == urls
+
+
 def test_damage_is_reported_and_reading_goes_on():
     about, undated, good, cut = crawl(
         1, (
@@ -96,6 +110,7 @@ def test_equal_payloads_revisit_the_earliest_capture(spark, tmp_path):
         index, expected, "target_uri", "record_type", "payload_bytes", "original.target_uri"
     )
 
+    name_archives(spark, str(folder))
     archives = [file.read_bytes() for file in folder.glob("*.warc.gz")]
     assert len(archives) > 2 and sum(gzip.decompress(a).count(DECEPTIVE) for a in archives) == 1
     for rest in archives:
