@@ -29,7 +29,8 @@ _LANES = 16
 class SlotMap:
     """Which of ``shards`` shards owns each of the ``slots`` that the columns ``by`` hash into.
 
-    A slot that once outweighed a whole shard is ``scattered``: its rows hash again, with their ids.
+    ``scattered`` has the hashes of the groups of equal rows that alone once outweighed a shard.
+    Only their rows hash again, with their ids, and not the others in the same slots.
     """
 
     version: int
@@ -41,9 +42,9 @@ class SlotMap:
 
     def slot(self) -> Column:
         """A row's virtual slot."""
-        home = F.pmod(F.xxhash64(*self.by), F.lit(self.slots))
-        away = F.pmod(F.xxhash64("doc_id", "text", *self.by), F.lit(self.slots))
-        return F.when(home.isin(self.scattered), away).otherwise(home).cast("int")
+        group, row = F.xxhash64(*self.by), F.xxhash64("doc_id", "text", *self.by)
+        chosen = F.when(group.isin(self.scattered), row).otherwise(group)
+        return F.pmod(chosen, F.lit(self.slots)).cast("int")
 
 
 class SlotMaps:
@@ -136,11 +137,20 @@ def _measure(docs: DataFrame, slot_map: SlotMap) -> tuple[DataFrame, list[int]]:
     return cells, [sizes.get(slot, 0) for slot in range(slot_map.slots)]
 
 
+def _heavy_groups(docs: DataFrame, slot_map: SlotMap, sizes: list[int], share: float) -> set[int]:
+    """The hashes of the groups with more bytes than a shard's ``share``, so fewer than shards."""
+    heavy_slots = [slot for slot, size in enumerate(sizes) if size > share]
+    if not heavy_slots:
+        return set()
+    groups = docs.where(slot_map.slot().isin(heavy_slots)).groupBy(F.xxhash64(*slot_map.by))
+    weighed = groups.agg(F.sum(record_size()).alias("bytes"))
+    return {group for group, _ in weighed.where(F.col("bytes") > share).collect()}
+
+
 def _rebalanced(docs: DataFrame, before: SlotMap, shards: int) -> tuple[DataFrame, SlotMap]:
     """The cells of ``docs``, and the map that balances them: ``before`` or its next version."""
     cells, sizes = _measure(docs, before)
-    fair_share = sum(sizes) / shards
-    heavy = {slot for slot, size in enumerate(sizes) if size > fair_share}
+    heavy = _heavy_groups(docs, before, sizes, sum(sizes) / shards)
     edited = replace(before, shards=shards, scattered=sorted(heavy.union(before.scattered)))
     if edited.scattered != before.scattered:
         cells, sizes = _measure(docs, edited)
@@ -154,7 +164,7 @@ def assign_shards(
     """Add each row's ``virtual_slot``, ``shard``, ``position`` in it from 0, and ``map_version``.
 
     Shards get nearly equal bytes. Rows that are equal in the columns ``by`` share a shard, so that
-    a held-out shard has no copies elsewhere, unless their slot is too heavy for one. If ``maps``
+    a held-out shard has no copies elsewhere, unless they alone outweigh a shard. If ``maps``
     holds a map it is edited as little as the new sizes and number of shards require. Only one
     total per slot is collected, and the rows are shuffled once, into ranges of their final order.
 

@@ -49,6 +49,21 @@ def test_copies_share_a_shard_unless_they_outweigh_it(spark, tmp_path):
     assert runs_without_python(placed)
 
 
+def test_a_small_group_stays_together_in_the_slot_of_a_heavy_one(spark, tmp_path):
+    rows = [(i, "hot text" if i < 400 else f"text {i % 150}") for i in range(1000)]
+    maps, slots = SlotMaps(spark, tmp_path), 16
+    hashes = {"group": F.xxhash64("text"), "own": F.xxhash64("doc_id", "text", "text")}
+    placed = assign_shards(frame(spark, rows), 4, maps, slots).withColumns(hashes).collect()
+    (hot,) = {row.group for row in placed if row.text == "hot text"}
+    assert any(row.group != hot and (row.group - hot) % slots == 0 for row in placed)
+
+    expected = [(row.own if row.group == hot else row.group) % slots for row in placed]
+    sizes = loads([len(row.text) + 16 for row in placed], expected)
+    owners = balance([sizes[slot] for slot in range(slots)], 4)
+    assert [(row.virtual_slot, row.shard) for row in placed] == [(n, owners[n]) for n in expected]
+    assert (maps.latest().scattered, maps.latest().owners) == ([hot], owners)
+
+
 def test_the_map_gets_a_version_only_when_it_changes(spark, tmp_path):
     maps = SlotMaps(spark, tmp_path)
     docs = frame(spark, [(i, prose(i, 20)) for i in range(500)])
