@@ -40,20 +40,24 @@ def integer_table(values: Sequence[int]) -> Column:
 def totals_before(values: Column) -> Column:
     """For each element of an array of integers, the sum of the elements before it.
 
-    Appending to an array copies it, so the totals are built in short runs.
+    Appending to an array copies it, so the totals are built in short runs. Each run is summed once,
+    and starts from the running total of those sums.
     """
 
-    def run_from(numbers: Column, first: Column) -> Column:
-        earlier = F.aggregate(F.slice(numbers, 1, first), F.lit(0), lambda total, n: total + n)
+    def running(numbers: Column, start: Column) -> Column:
         totals = F.aggregate(
-            F.slice(numbers, first + 1, _RUN_LENGTH),
-            F.array(earlier),
+            numbers,
+            F.array(start),
             lambda so_far, n: F.array_append(so_far, F.element_at(so_far, -1) + n),
         )
-        return F.slice(totals, 1, F.least(F.lit(_RUN_LENGTH), F.size(numbers) - first))
+        return F.slice(totals, 1, F.size(numbers))
 
-    def runs(numbers: Column) -> Column:
+    def in_runs(numbers: Column) -> Column:
         firsts = F.sequence(F.lit(0), F.size(numbers), F.lit(_RUN_LENGTH))
-        return F.flatten(F.transform(firsts, lambda first: run_from(numbers, first)))
+        return F.transform(firsts, lambda first: F.slice(numbers, first + 1, _RUN_LENGTH))
 
-    return let(values, runs)
+    def carried(runs: Column) -> Column:
+        sums = F.transform(runs, lambda run: F.aggregate(run, F.lit(0), lambda total, n: total + n))
+        return F.flatten(F.zip_with(runs, let(sums, lambda each: running(each, F.lit(0))), running))
+
+    return let(let(values, in_runs), carried)
