@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import pairwise, repeat
 
 import numpy as np
@@ -11,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.batches import Columns, with_results
-from fleetgauge.llm.corpus import read_table, read_texts, spare_name, stored
+from fleetgauge.llm.corpus import has_words, read_table, read_texts, spare_name, stored
 from fleetgauge.llm.expressions import let, record, with_fields
 from fleetgauge.llm.suffix_automaton import SuffixAutomaton
+from fleetgauge.llm.window_filter import WindowFilter
 from fleetgauge.llm.words import Words, from_bytes, to_bytes
 from fleetgauge.operators.joins import union_all
 
@@ -23,6 +25,7 @@ _FOLDING = re.sub(f"[{_BETWEEN_WORDS}]".encode(), b" ", bytes(range(256))).lower
 # The automaton of this much benchmark text takes some 300 MB in each Python worker.
 BLOCK_BYTES = 2 * 2**20
 _BUCKETS = 4096
+_BYTES_PER_WORD = 5
 
 _EVIDENCE = (
     "struct<n_words: long, longest_match: long, item_ids: array<string>,"
@@ -123,6 +126,22 @@ def _scan(docs: DataFrame, block: DataFrame, limits: Limits, name: str) -> DataF
     return with_results(docs, scan, f"{name} {_EVIDENCE}")
 
 
+def _suspects(docs: DataFrame, blocks: Sequence[DataFrame], limits: Limits, size: int) -> DataFrame:
+    """In one pass, the distinct texts that may hold a window of blocks with ``size`` bytes."""
+    known = WindowFilter(size // _BYTES_PER_WORD)
+    for block in blocks:
+        items = _normalised_words(pa.array([text for _, text in block.collect()], pa.string()))
+        shares = np.ceil(limits.item_coverage * np.diff(items.bounds)).astype(np.int64)
+        known.add(items, np.maximum(np.minimum(shares, limits.words), 1))
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    def screen(texts: pa.Array) -> Columns:
+        return {"suspect": shared.value.may_occur_in(_normalised_words(texts))}
+
+    screened = with_results(docs.select("text"), screen, "suspect boolean")
+    return stored(screened.where("suspect").select("text").distinct())
+
+
 def _hits(docs: DataFrame, block: DataFrame, limits: Limits) -> DataFrame:
     """The ``evidence`` of each text that has any, stored under the text's ``digest``."""
     hit = _scan(docs.select("text"), block, limits, "evidence").where(F.size("evidence.spans") > 0)
@@ -159,13 +178,14 @@ def _without_words(text: Column, positions: Column) -> Column:
 def _with_findings(
     docs: DataFrame, benchmark: DataFrame, limits: Limits, block_bytes: int, name: str
 ) -> DataFrame:
-    """Add the struct ``name`` with what all blocks of the benchmark find, one pass per block."""
+    """Add the struct ``name`` with what all blocks of the benchmark find, in one or two passes."""
     *earlier, last = _blocks(benchmark, block_bytes)
     scanned = _scan(docs, last, limits, name)
     if not earlier:
         return scanned.withColumn(name, _combined(F.array(name)))
     digest, more = spare_name(docs, "digest"), spare_name(docs, "evidence")
-    hits = union_all(_hits(docs, block, limits) for block in earlier)
+    suspects = _suspects(docs, earlier, limits, len(earlier) * block_bytes)
+    hits = union_all(_hits(suspects, block, limits) for block in earlier)
     by_text = stored(hits.groupBy("digest").agg(F.collect_list("evidence")).toDF(digest, more))
     joined = scanned.join(by_text, F.sha1("text") == F.col(digest), "left")
     evidence = F.array_append(F.coalesce(more, F.array()), F.col(name))
@@ -182,7 +202,8 @@ def find_contamination(
     and digits and of other scripts' characters; case is ignored from A to Z.
 
     The benchmark is broadcast as an automaton, and documents are not shuffled. One with over
-    ``block_bytes`` of text takes a pass per block and a join of their hits, with the same result.
+    ``block_bytes`` of text is taken in blocks, with the same result. However many they are, the
+    corpus is then read twice: a filter first picks the texts that the further blocks have to see.
 
     Null and empty texts have no words, and such items match nothing. Every row is scanned on its
     own and as a whole, so repeated rows get equal results. A passage of several items counts for
@@ -200,20 +221,31 @@ def remove_contamination(
     limits: Limits = Limits(),
     max_coverage: float = 0.5,
     block_bytes: int = BLOCK_BYTES,
+    min_words: int = 0,
 ) -> DataFrame:
     """``docs`` without the words that ``find_contamination`` hits, under the same rules.
 
-    A document goes altogether if more than the share ``max_coverage`` of its words are hit. One
-    without hits, also one with a null text, stays exactly as it is, and so do all other columns.
+    A cut joins its neighbours, which may form a new leak, so edited texts are scanned again until
+    they are clean. A document goes altogether if it loses more than the share ``max_coverage`` of
+    its words, or is cut below ``min_words``. One without hits, also one with a null text, stays
+    exactly as it is, and so do all other columns.
     """
-    name = spare_name(docs, "findings")
+    name, lost = spare_name(docs, "findings"), spare_name(docs, "lost")
     hits, n_words = F.col(name)["hit_words"], F.col(name)["n_words"]
-    return (
-        _with_findings(docs, benchmark, limits, block_bytes, name)
-        .where(F.size(hits) <= max_coverage * n_words)
-        .withColumn("text", _without_words(F.col("text"), hits))
-        .drop(name)
-    )
+    clean, pending = [], docs.withColumn(lost, F.lit(0))
+    while True:
+        found = stored(_with_findings(pending, benchmark, limits, block_bytes, name))
+        clean.append(found.where(F.size(hits) == 0).drop(name, lost))
+        losses = F.col(lost) + F.size(hits)
+        pending = (
+            found.where((F.size(hits) > 0) & (losses <= max_coverage * (F.col(lost) + n_words)))
+            .withColumn("text", _without_words(F.col("text"), hits))
+            .withColumn(lost, losses)
+            .where(has_words(min_words))
+            .drop(name)
+        )
+        if pending.isEmpty():
+            return reduce(DataFrame.union, clean)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
