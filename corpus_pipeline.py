@@ -1,10 +1,13 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 Each stage takes what the one before it kept. All but the last return the documents' own columns.
+In every stage, texts of any length count whole, further columns pass through whatever their names,
+and no documents give none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from fleetgauge.llm.corpus import read_table, stored
 from fleetgauge.llm.decontamination import remove_contamination
@@ -13,36 +16,59 @@ from fleetgauge.llm.near_dedup import drop_near_duplicates
 from fleetgauge.llm.quality import drop_low_quality
 from fleetgauge.llm.sentence_pieces import encode_pieces
 
+# The quality rules' least number of words, which a text must also keep when a stage shortens it.
+MIN_WORDS = 50
+
 
 def _remeasured(docs: DataFrame) -> DataFrame:
-    """Keep ``n_chars``, where the documents have it, true to a text that was edited."""
-    if "n_chars" not in docs.columns:
+    """Keep an integer ``n_chars`` true to an edited text, or null if the length does not fit it."""
+    kind = docs.schema["n_chars"].dataType if "n_chars" in docs.columns else None
+    if not isinstance(kind, IntegralType):
         return docs
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return docs.withColumn("n_chars", F.length("text").try_cast(kind))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, as null and empty texts do."""
+    """Drop the documents that break a quality rule, as null and empty texts do.
+
+    Each row is judged on its own, so repeated rows stay or go together.
+    """
     return drop_low_quality(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one occurrence of each group of similar lines, and drop the documents this empties."""
-    return _remeasured(drop_duplicate_lines(docs))
+    """Keep the first occurrence of each group of similar lines, by id and with null ids last.
+
+    Of a near copy this leaves only the lines that differ, which no later stage could recognize, so
+    a text that is cut below the minimum length goes. Null, empty and untouched texts stay, and
+    repeated rows count as one document.
+    """
+    return _remeasured(drop_duplicate_lines(docs, min_words=MIN_WORDS))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies, and a repeated row once."""
+    """Keep the document with the least id of each group of near copies, and a repeated row once.
+
+    Null ids come last. Null and wordless texts are nobody's copies.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of benchmark items, and drop the documents that are mostly such passages."""
-    return _remeasured(remove_contamination(docs, read_table(spark, sf_dir, "benchmark")))
+    """Cut out passages of benchmark items until none is left.
+
+    A document goes if it is mostly such passages, or is cut below the minimum length. Null and
+    empty texts stay, repeated rows get equal results, and an empty benchmark changes nothing.
+    """
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return _remeasured(remove_contamination(docs, benchmark, min_words=MIN_WORDS))
 
 
 def sentencepiece(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text with its token ids, checked by decoding them. A null text has none."""
+    """Replace each text with its token ids, checked by decoding them.
+
+    Null and empty texts have none. Columns with the names of the results are replaced.
+    """
     return encode_pieces(docs).drop("text")
 
 
@@ -56,7 +82,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``, storing each result in the shared folder."""
+    """Apply all stages to the documents in ``sf_dir``, storing each result in the shared folder.
+
+    Every text that is encoded has the minimum length and no benchmark passage, and appears once.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
