@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fleetgauge.llm.corpus import stored
+from fleetgauge.llm.decontamination import find_contamination
 from fleetgauge.llm.sentence_pieces import decode_pieces
 from tests.comparison import assert_rows
 from tests.llm.samples import frame, prose, write_corpus
@@ -43,5 +44,18 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert_rows(decoded, expected, "doc_id", "text", "n_chars", "lossless")
 
 
+def test_a_whole_run_leaves_no_scraps_and_no_leaks(spark, tmp_path):
+    original = "\n".join(prose(line, 30) for line in range(10))
+    outer, inner = prose("outer", 12).split(), prose("inner", 12)
+    interrupted = " ".join([prose(3, 80), *outer[:6], inner, *outer[6:], "end"])
+    rows = [(1, original), (2, f"{original}\n{prose('own', 20)}"), (3, interrupted)]
+    rows.append((4, f"{prose('short', 45)} {inner}"))
+    items = [(1, " ".join(outer)), (2, inner)]
+    texts = decode_pieces(corpus_pipeline.run(spark, write_corpus(tmp_path, rows, items)))
+    assert_rows(texts, [(1, original), (3, f"{prose(3, 80)} end")], "doc_id", "text")
+    found = find_contamination(texts, frame(spark, items, "item_id"))
+    assert_rows(found, [([],), ([],)], "hit_words")
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).isEmpty()
