@@ -41,6 +41,12 @@ def _ship_package(spark: SparkSession) -> None:
     _contexts_with_package.add(spark.sparkContext)
 
 
+def _release_memory() -> None:
+    """Hand back what Arrow and numpy have freed, which an idle worker would otherwise keep."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], sized_by: str, chunk_size: int = CHUNK_SIZE
 ) -> Iterator[pa.RecordBatch]:
@@ -79,7 +85,7 @@ def map_partitions(
     def as_array(values: pa.Array | np.ndarray | list, kind: pa.DataType) -> pa.Array:
         return values if isinstance(values, pa.Array) else pa.array(values, kind)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         named = (batch.rename_columns(given) for batch in batches)
         for columns in function(chunks(named, sized_by, chunk_size)):
             size = len(next(iter(columns.values())))
@@ -87,6 +93,10 @@ def map_partitions(
             columns = {**columns, **absent}
             yield pa.record_batch({name: as_array(columns[name], types[name]) for name in types})
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from results(batches)
+        _release_memory()
+
     # Spark would read a dot in a column's name as the path to a field.
     return rows.toDF(*(f"column_{n}" for n in range(len(given)))).mapInArrow(run, struct)
 
