@@ -15,14 +15,18 @@ from fleetgauge.sources.schemas import RESOURCE
 from fleetgauge.sources.tables import Tables
 
 
-def latest_fetch(rows: DataFrame, identity: Sequence[str] = RESOURCE) -> DataFrame:
+def latest_fetch(
+    rows: DataFrame, identity: Sequence[str] = RESOURCE, **over_all: Column
+) -> DataFrame:
     """The row of each identity with the greatest ``fetch_id``, nulls included.
 
-    This is an aggregation, which suits streams and rows of numbers.
+    This is an aggregation, which suits streams and rows of numbers. Each aggregate in ``over_all``
+    adds a column about all fetches of the identity.
     """
     values = [name for name in rows.columns if name not in identity]
-    latest = rows.groupBy(*identity).agg(*(F.max_by(v, "fetch_id").alias(v) for v in values))
-    return latest.select(rows.columns)
+    aggregates = {name: F.max_by(name, "fetch_id") for name in values} | over_all
+    latest = rows.groupBy(*identity).agg(*(each.alias(name) for name, each in aggregates.items()))
+    return latest.select(*rows.columns, *over_all)
 
 
 def first_rows(rows: DataFrame, identity: Sequence[str], *order: Column | str) -> DataFrame:

@@ -12,12 +12,14 @@ from fleetgauge.sinks.merged import MergedTable
 class KeyedTable:
     """A :class:`MergedTable` in which each key's latest revision counts.
 
-    A revision writes only the entries that it names. A withdrawn entry stays as a marker.
+    A revision writes only the entries that it names. A withdrawal is a marker, which goes
+    together with the entry that it hides when their partition is next rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition: Column, keys: Sequence[str]):
         def latest(revisions: DataFrame) -> DataFrame:
-            return first_rows(revisions, keys, F.desc("revision"))
+            # These are all the revisions of their partitions, so no older entry can resurface.
+            return first_rows(revisions, keys, F.desc("revision")).where(~F.col("withdrawn"))
 
         self._revisions = MergedTable(spark, path, partition, latest)
 
@@ -40,4 +42,6 @@ class KeyedTable:
         A stream numbers its revisions by batch. Other writers leave the numbering to the table.
         """
         revision = self._revisions.version() if revision is None else revision
+        if not self._revisions.partitions():
+            entries = entries.where(~F.col("withdrawn"))
         self._revisions.merge(entries.withColumn("revision", F.lit(revision)), revision)

@@ -99,7 +99,8 @@ class MergedTable:
         version = self._next_version(last, updates, grown, changed=grown, batch_id=batch_id)
         if due := [name for name, folders in grown.items() if self._is_due(folders)]:
             rewritten = self._write(self._rows(version, due))
-            version = replace(version, folders=version.folders | rewritten)
+            others = {name: at for name, at in version.folders.items() if name not in due}
+            version = replace(version, folders=others | rewritten)
         self._publish(version)
         return version.changed
 

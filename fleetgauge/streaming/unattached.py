@@ -30,7 +30,8 @@ def stream_unattached_volumes(
     """Keep a stored list of unattached volumes, adding and withdrawing entries as fetches arrive.
 
     The stream's state holds the latest fetch of every volume, attached ones too, so a stale fetch
-    can never bring a withdrawn entry back.
+    can never bring a withdrawn entry back. A volume that no fetch has shown as unattached cannot be
+    on the list, so nothing is written for it.
     """
     run = StreamRun(spark, data_dir, "unattached", output_dir, files_per_batch, poll_seconds)
     listed = unattached_table(spark, run.path("list"))
@@ -44,5 +45,6 @@ def stream_unattached_volumes(
     fetches = run.source("disk_volumes").select(
         *RESOURCE, "fetch_id", "cloud_href", "name", "size", is_unattached().alias("unattached")
     )
-    run.consume_changes(latest_fetch(fetches), update)
+    volumes = latest_fetch(fetches, ever_unattached=F.bool_or("unattached"))
+    run.consume_changes(volumes.where("ever_unattached"), update)
     return listed.read()

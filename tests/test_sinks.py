@@ -76,6 +76,18 @@ def test_a_withdrawal_outlives_the_folding_of_later_updates(spark, counts, out):
     assert_rows(table.read().where("key IN ('a0', 'a1', 'a2')"), [("a1", 3), ("a2", 1)])
 
 
+def test_a_rewrite_forgets_withdrawn_entries_and_emptied_partitions(spark, counts, out):
+    table = KeyedTable(spark, str(out), F.substring("key", 1, 1), ["key"])
+
+    def stored_after(**entries):
+        table.revise(counts(**entries).withColumn("withdrawn", F.col("count") == 0))
+        return spark.read.parquet(*table.read().inputFiles()).select("key", "count")
+
+    assert_rows(stored_after(a0=1, a1=1, b0=1, c0=0), [("a0", 1), ("a1", 1), ("b0", 1)])
+    assert_rows(stored_after(a0=0, b0=0), [("a1", 1)])
+    assert_rows(stored_after(b0=2), [("a1", 1), ("b0", 2)])
+
+
 def test_a_replayed_batch_is_not_counted_again(spark, table, counts, out):
     assert open_table(spark, out).merge(counts(a=1, b=1), batch_id=0) == ["a", "b"]
     assert_rows(table.read(), [("a", 1), ("b", 1)])

@@ -143,6 +143,17 @@ def test_a_stale_fetch_does_not_bring_a_volume_back(spark, land, out):
     assert_rows(listed(2, "available"), [])
 
 
+def test_volumes_that_were_always_attached_are_never_written(spark, land, out):
+    land(accounts=[make.account()], clouds=[make.cloud()])
+    spare = [make.volume(f"spare{number}", status="available") for number in range(20)]
+    stream_unattached_volumes(spark, land(disk_volumes=spare), output_dir=out)
+    before = set((out / "unattached/list").rglob("*.parquet"))
+    busy = [make.volume(f"busy{number}", status="in-use") for number in range(20)]
+    result = stream_unattached_volumes(spark, land(disk_volumes=busy), output_dir=out)
+    assert set((out / "unattached/list").rglob("*.parquet")) == before
+    assert result.count() == len(spare)
+
+
 def test_bad_samples_are_stored_apart_with_their_reason(spark, land, out):
     samples = [
         sample("i", "01-10", 100),
