@@ -18,6 +18,7 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_RUN_FOLDER_PROPERTY = "fleetgauge.runFolder"
 
 # Parquet is several times smaller than the same rows in a shuffle, so this makes tasks of some
 # 100 MB. Adaptive execution merges them again where a job shuffles less.
@@ -107,7 +108,24 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder that the caller chose for a job's output, or else a new shared one."""
     if chosen:
         return str(chosen).rstrip("/")
-    return f"{shared_folder(spark)}/fleetgauge-{uuid.uuid4().hex}"
+    parent = spark.sparkContext.getLocalProperty(_RUN_FOLDER_PROPERTY) or shared_folder(spark)
+    return f"{parent}/fleetgauge-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def run_folder(spark: SparkSession, chosen: str | None = None) -> Iterator[str]:
+    """Gather the tables that get no path of their own under one folder, to be expired as a whole.
+
+    This holds for the calling thread and its :func:`concurrently` actions, so runs that share a
+    session stay apart. Checkpoints remain with Spark, which has its own cleaner for them.
+    """
+    context, folder = spark.sparkContext, output_folder(spark, chosen)
+    outer = context.getLocalProperty(_RUN_FOLDER_PROPERTY)
+    context.setLocalProperty(_RUN_FOLDER_PROPERTY, folder)
+    try:
+        yield folder
+    finally:
+        context.setLocalProperty(_RUN_FOLDER_PROPERTY, outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The shared folder, concurrent actions and the command line."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,7 +14,9 @@ from tests.comparison import assert_rows
 
 
 def session_on(master, settings):
-    context = SimpleNamespace(master=master, defaultParallelism=8, getCheckpointDir=lambda: None)
+    context = SimpleNamespace(
+        master=master, defaultParallelism=8, getCheckpointDir=lambda: None, getLocalProperty={}.get
+    )
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
@@ -23,6 +26,21 @@ def test_outputs_default_to_the_folder_that_the_cluster_names():
     assert first.startswith("hdfs:///scratch/fleetgauge-") and first != second
 
 
+def test_a_run_gathers_its_own_tables_until_it_ends(spark, out):
+    def parent():
+        return runtime.output_folder(spark, None).rpartition("/")[0]
+
+    with pytest.raises(ZeroDivisionError), runtime.run_folder(spark, out):
+        with runtime.run_folder(spark) as inner:
+            assert parent() == inner and inner.startswith(f"{out}/")
+        assert [parent(), *runtime.concurrently(spark, [parent])] == [str(out)] * 2
+        assert runtime.output_folder(spark, "chosen") == "chosen"
+        with ThreadPoolExecutor() as other_run:
+            assert other_run.submit(parent).result() == runtime.shared_folder(spark)
+        raise ZeroDivisionError
+    assert parent() == runtime.shared_folder(spark)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(session_on("yarn", {}))
