@@ -15,6 +15,7 @@ from fleetgauge.llm.line_dedup import drop_duplicate_lines
 from fleetgauge.llm.near_dedup import drop_near_duplicates
 from fleetgauge.llm.quality import drop_low_quality
 from fleetgauge.llm.sentence_pieces import encode_pieces
+from fleetgauge.runtime import output_folder, run_folder
 
 # The quality rules' least number of words, which a text must also keep when a stage shortens it.
 MIN_WORDS = 50
@@ -81,12 +82,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``, storing each result in the shared folder.
+def run(
+    spark: SparkSession, sf_dir: str, *, output_dir: str | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Apply all stages to the documents in ``sf_dir``, storing each result for the next to read.
 
     Every text that is encoded has the minimum length and no benchmark passage, and appears once.
+    The result is the new table ``output_dir``. All other tables lie under ``work_dir``, which may
+    be expired as soon as the run has ended. Both default to new folders in the shared one.
     """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *filters, encode = (stage for _, stage in STAGES)
+    result = output_folder(spark, output_dir)
+    with run_folder(spark, work_dir):
+        for stage in filters:
+            docs = stored(stage(spark, docs, sf_dir))
+        return stored(encode(spark, docs, sf_dir), result)
