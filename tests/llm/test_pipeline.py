@@ -1,11 +1,15 @@
 """The stages of the corpus pipeline, each on what the one before it kept."""
 
+import re
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from fleetgauge.folders import Folder
 from fleetgauge.llm.corpus import stored
 from fleetgauge.llm.decontamination import find_contamination
 from fleetgauge.llm.sentence_pieces import decode_pieces
+from fleetgauge.runtime import shared_folder
 from tests.comparison import assert_rows
 from tests.llm.samples import frame, prose, write_corpus
 
@@ -57,5 +61,19 @@ def test_a_whole_run_leaves_no_scraps_and_no_leaks(spark, tmp_path):
     assert_rows(found, [([],), ([],)], "hit_words")
 
 
+def test_a_run_keeps_its_intermediate_tables_apart_from_its_result(spark, tmp_path, out):
+    def shared_tables():
+        names = Folder(spark, shared_folder(spark)).names()
+        return [name for name in names if re.fullmatch("fleetgauge-[0-9a-f]+", name)]
+
+    corpus, work = write_corpus(tmp_path, [(1, prose(1, 60)), (2, prose(1, 60))]), tmp_path / "work"
+    before = shared_tables()
+    result = corpus_pipeline.run(spark, corpus, output_dir=out, work_dir=work)
+    assert shared_tables() == before
+    assert len(list(work.glob("*/_SUCCESS"))) > len(corpus_pipeline.STAGES)
+    assert all(str(out) in path for path in result.inputFiles())
+    assert_rows(result, [(1,)], "doc_id")
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).isEmpty()

@@ -1,6 +1,7 @@
 """Secret scans. Every password and key in this file is made up for the test."""
 
 import hashlib
+import math
 import random
 import re
 import string
@@ -76,6 +77,32 @@ def test_the_model_adds_a_span_that_no_pattern_finds(spark, model):
     assert_rows(scan_secrets(docs, model), [([("random", 6, 26)], "mine")], "secrets", "kind")
 
 
+def test_scores_equal_brute_force(spark):
+    draw, known = random.Random(2), string.ascii_letters + string.digits + "+/_-"
+    keys = ["".join(draw.choices(known, k=20)) for _ in range(50)]
+    names = [prose(number, 3).replace(" ", "_") for number in range(50)] + ["größe"] * 2
+
+    def steps(token):
+        symbols = [letter if letter in known else None for letter in token]
+        return list(zip([None, *symbols], symbols))
+
+    def chance(samples, last, following):
+        seen = [after for sample in samples for before, after in steps(sample) if before == last]
+        return (seen.count(following) + 0.5) / (len(seen) + 0.5 * (len(known) + 1))
+
+    def bits(step):
+        ordinary = 0.95 * chance(names, *step) + 0.05 / (len(known) + 1)
+        return math.log2(chance(keys, *step) / ordinary)
+
+    labelled = [(key, True) for key in keys] + [(name, False) for name in names]
+    samples = spark.createDataFrame(labelled, "sample string, is_random boolean")
+    score = train_randomness_model(samples).score(F.col("text"))
+    tokens = [*keys[:3], *names[:3], "q7Zx0LpW3vKd9RfT2bYh", "read_the_manual", "é😀a.b", "x"]
+    scores = dict(frame(spark, list(enumerate(tokens))).select("text", score).collect())
+    expected = {token: sum(map(bits, steps(token))) / len(token) for token in tokens}
+    assert scores == pytest.approx(expected, abs=0.0005)
+
+
 def test_training_needs_both_classes_and_ignores_nulls(spark):
     rows = [("abc", True), (None, False), ("", False), ("abc", None)]
     samples = spark.createDataFrame(rows, "sample string, is_random boolean")
