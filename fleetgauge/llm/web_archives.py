@@ -21,7 +21,7 @@ from fleetgauge.llm.archive_records import (
 )
 from fleetgauge.llm.batches import CHUNK_SIZE, Columns, map_partitions
 from fleetgauge.llm.corpus import stored
-from fleetgauge.operators.joins import lookup
+from fleetgauge.operators.joins import MAX_BROADCAST_ROWS, lookup
 from fleetgauge.runtime import materialize
 
 T = TypeVar("T")
@@ -75,8 +75,8 @@ def warc_records(files: DataFrame) -> DataFrame:
 
 
 def _as_stored(record: Record, original: dict | None) -> bytes:
-    """The record's bytes, as a revisit without its payload if another record is the original."""
-    if original is None or original["record_id"] == record.record_id:
+    """The record's bytes, as a revisit without a payload if it has an ``original``."""
+    if original is None:
         return warc_bytes(record)
     revisit = record._replace(record_type="revisit", refers_to=original["record_id"], payload=b"")
     about_original = {
@@ -87,6 +87,31 @@ def _as_stored(record: Record, original: dict | None) -> bytes:
     return warc_bytes(revisit, about_original)
 
 
+def _with_revisits(records: DataFrame, shareable: Column, originals: DataFrame) -> DataFrame:
+    """``records``, in which each repeat of a payload has its ``original`` in place of the payload.
+
+    Revisits are found without reading payloads. The other records stay in their tasks if the
+    repeated digests are few enough to broadcast. Beyond that they meet the revisits by record id,
+    which spreads evenly however common a payload is.
+    """
+    repeated = originals.count()
+    if not repeated:
+        none = F.lit(None).cast(originals.schema["original"].dataType)
+        return records.withColumn("original", none)
+    described = records.where(shareable).drop("payload")
+    revisits = lookup(described, originals, ["payload_digest"], "inner").where(
+        F.col("record_id") != F.col("original.record_id")
+    )
+    if repeated <= MAX_BROADCAST_ROWS:
+        kept = originals.select("payload_digest", "original.record_id").toDF("digest", "keeper")
+        same_payload = shareable & (F.col("payload_digest") == F.col("digest"))
+        is_revisit = same_payload & (F.col("record_id") != F.col("keeper"))
+        whole = records.join(F.broadcast(kept), is_revisit, "left_anti")
+    else:
+        whole = records.join(revisits.select("record_id"), "record_id", "left_anti")
+    return whole.unionByName(revisits, allowMissingColumns=True)
+
+
 def _archives(records: DataFrame, archive_bytes: int, level: int) -> DataFrame:
     """The ``content`` of whole WARC files: a description, then one gzip member per record."""
 
@@ -175,12 +200,9 @@ def convert_to_warc(
         .groupBy("payload_digest")
         .agg(F.min(claim)["by"].alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
+        .drop("copies")
     )
-    linked = (
-        records.where(F.isnull("problem"))
-        .join(originals, "payload_digest", "left")
-        .withColumn("original", F.when(shareable, F.col("original")))
-    )
+    linked = _with_revisits(records.where(F.isnull("problem")), shareable, originals)
     _write_gzip_files(_archives(linked, archive_bytes, compression_level), path)
     return records.where(F.isnotnull("problem")).select("source", "offset", "problem")
 

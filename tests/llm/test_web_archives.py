@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 import re
 import zlib
 from base64 import b32encode
@@ -9,6 +10,7 @@ from base64 import b32encode
 import pytest
 from pyspark.sql import functions as F
 
+from fleetgauge.llm import web_archives
 from fleetgauge.llm.archive_records import read_arc, read_warc, warc_bytes
 from fleetgauge.llm.web_archives import (
     archive_files,
@@ -121,6 +123,31 @@ def test_equal_payloads_revisit_the_earliest_capture(spark, tmp_path):
             assert member.eof and re.fullmatch(rb"(?s)(WARC/1\.1\r\n.*\r\n\r\n)?", record)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_revisits_equal_brute_force(spark, tmp_path, configure, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(web_archives, "MAX_BROADCAST_ROWS", broadcast_rows)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    draw = random.Random(3)
+    pages = [
+        (f"http://a.test/{year}", draw.choice([b"hot", b"", b"%d" % draw.randrange(60)]), year)
+        for year in draw.sample(range(1000, 3000), 200)
+    ]
+    entries = [(url, HEAD + payload, f"{year}0101") for url, payload, year in pages]
+    entries.append(("ftp://a.test/resource", b"hot"))
+    given = files(spark, *((f"{n}.arc", b"".join(crawl(1, *entries[n::5]))) for n in range(5)))
+    assert convert_to_warc(given, str(tmp_path / "warc")).isEmpty()
+
+    def expected(url, payload, year):
+        _, first = min((when, where) for where, other, when in pages if other == payload)
+        kind, original = ("response", None) if first == url else ("revisit", first)
+        return url, kind, len(payload), original
+
+    records = warc_records(archive_files(spark, str(tmp_path / "warc")))
+    columns = ("target_uri", "record_type", "payload_bytes", "original.target_uri")
+    assert_rows(capture_index(records), [expected(*page) for page in pages], *columns)
+    assert_rows(records.where("record_type = 'resource'"), [(3,)], "payload_bytes")
+
+
 def test_nulls_repeated_rows_and_small_payloads(spark, tmp_path):
     content = b"".join(
         crawl(1, *[("http://a.test/", HEAD + b"tiny"), ("http://b.test/", HEAD + b"larger")] * 2)
