@@ -142,6 +142,18 @@ def readings(points: Column, drop_zero: bool) -> Column:
     return F.filter(points, lambda point: point != 0) if drop_zero else F.array_compact(points)
 
 
+def reading_offsets(period: TimeRange) -> Column:
+    """The steps from a window's start of each point in ``period`` that is not null or zero."""
+    first, stop = _position_of(F.lit(period.start)), _position_of(F.lit(period.end))
+
+    def offsets(points: Column) -> Column:
+        numbered = F.transform(points, lambda point, position: F.when(point != 0, position))
+        return F.slice(numbered, first + 1, stop - first)
+
+    variables = F.coalesce(F.array_compact("variables_data.points"), F.array())
+    return F.array_compact(F.flatten(F.transform(variables, offsets)))
+
+
 def summarize_readings(values: Column) -> Column:
     """The ``count``, ``total``, ``min`` and ``max`` of an array of readings, as a struct."""
     return F.struct(

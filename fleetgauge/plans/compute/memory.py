@@ -1,6 +1,6 @@
 """Memory use over time: shared peaks, resizes and growth."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge import defaults
@@ -9,16 +9,22 @@ from fleetgauge.functions.times import DAY, HOUR, elapsed, floor_time, shift_tim
 from fleetgauge.operators.agent import (
     INSTANCE,
     MEMORY_USED,
+    POINT_STEP,
     WINDOW,
     current_windows,
     explode_points,
+    last_point_time,
     per_step,
+    points_between,
+    reading_offsets,
+    readings,
     select_windows,
+    summarize_readings,
 )
 from fleetgauge.operators.current import current_rows, latest_fetch, resolve_links
 from fleetgauge.operators.groups import Groups, as_of_join, per_group
 from fleetgauge.operators.instances import attach_instance_type
-from fleetgauge.operators.joins import lookup
+from fleetgauge.operators.joins import broadcast_if_small, lookup
 from fleetgauge.parameters import Instant, TimeRange, parse_instant
 from fleetgauge.runtime import materialize
 from fleetgauge.sources.schemas import RESOURCE
@@ -77,6 +83,52 @@ def type_changes(tables: Tables) -> DataFrame:
     return changes.withColumnsRenamed({"href": "instance_href", "fetched_at": "ts"})
 
 
+def steady_stretches(monitoring: DataFrame, changes: DataFrame, period: TimeRange) -> DataFrame:
+    """Summarize memory readings in stretches from ``ts`` on that none of the ``changes`` cuts.
+
+    Only a window that touches an hour with a change keeps its points while the latest fetch is
+    chosen. If the period has too many changes to broadcast, points are shuffled once to meet them.
+    """
+    hour = floor_time("ts", HOUR)
+    recent = changes.where(TimeRange(period.start - HOUR, period.end).holds())
+    # However often an instance changes, this list is no longer than the period has hours.
+    change_hours = recent.groupBy(*INSTANCE).agg(F.collect_set(hour).alias("change_hours"))
+    fetches = lookup(
+        select_windows(monitoring, period, MEMORY_USED),
+        broadcast_if_small(change_hours, recent.count()),
+        INSTANCE,
+    )
+
+    def is_touched(change_hour: Column) -> Column:
+        return change_hour.between(floor_time("window_start", HOUR), last_point_time())
+
+    def alone(offset: Column, value: Column) -> Column:
+        ts = shift_time("window_start", POINT_STEP, offset)
+        return summarize_readings(F.array(value)).withField("ts", ts)
+
+    values = readings(points_between(period.start, period.end), drop_zero=True)
+    is_cut = F.size("change_hours") > 0
+    since = F.greatest("window_start", F.lit(period.start))
+    reduced = (
+        fetches.withColumn("change_hours", F.filter("change_hours", is_touched))
+        .withColumn("values", values)
+        .withColumn("whole", summarize_readings(F.col("values")).withField("ts", since))
+        .withColumn("variables_data", F.when(is_cut, F.col("variables_data")))
+        .select(*WINDOW, "fetch_id", "change_hours", "whole", "variables_data")
+    )
+    singly = F.zip_with(reading_offsets(period), values, alone)
+    pieces = F.when(is_cut, singly).otherwise(F.array("whole"))
+    # In an hour without a change all readings share a type, so they can travel as one row.
+    stretch = F.when(F.array_contains("change_hours", hour), F.col("ts")).otherwise(hour)
+    return (
+        current_rows(reduced, WINDOW)
+        .select(*INSTANCE, "change_hours", F.inline(pieces))
+        .where(F.col("count") > 0)
+        .groupBy(*INSTANCE, stretch.alias("ts"))
+        .agg(*(F.sum(name).alias(name) for name in ("count", "total")), F.max("max").alias("max"))
+    )
+
+
 def memory_by_type_in_force(
     spark: SparkSession,
     data_dir: str,
@@ -88,22 +140,7 @@ def memory_by_type_in_force(
     tables = Tables(spark, data_dir)
     period = TimeRange.between(start, end)
     changes = materialize(type_changes(tables))
-    hour = floor_time("ts", HOUR)
-    # However often an instance changes, this list is no longer than the period has hours.
-    change_hours = (
-        changes.where(TimeRange(period.start - HOUR, period.end).holds())
-        .groupBy(*INSTANCE)
-        .agg(F.collect_set(hour).alias("change_hours"))
-    )
-    windows = current_windows(tables.monitoring_data, period, MEMORY_USED)
-    # In an hour without a change all readings share a type, so they can travel as one row.
-    stretch = F.when(F.array_contains("change_hours", hour), F.col("ts")).otherwise(hour)
-    stretches = (
-        explode_points(lookup(windows, change_hours, INSTANCE), period)
-        .where(F.col("value") != 0)
-        .groupBy(*INSTANCE, stretch.alias("ts"))
-        .agg(F.count("*").alias("count"), F.sum("value").alias("sum"), F.max("value").alias("max"))
-    )
+    stretches = steady_stretches(tables.monitoring_data, changes, period)
     capacity = F.max("type.memory_bytes")
     return (
         as_of_join(stretches, changes, INSTANCE, "ts", "type")
@@ -111,7 +148,7 @@ def memory_by_type_in_force(
         .groupBy(*INSTANCE, F.col("type.href").alias("type_href"))
         .agg(
             F.sum("count").alias("readings"),
-            percent(F.sum("sum") / F.sum("count"), capacity).alias("memory_avg"),
+            percent(F.sum("total") / F.sum("count"), capacity).alias("memory_avg"),
             percent(F.max("max"), capacity).alias("memory_max"),
         )
     )
