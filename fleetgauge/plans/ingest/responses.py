@@ -18,8 +18,8 @@ from fleetgauge.operators.current import current_rows
 from fleetgauge.operators.grains import current_grains
 from fleetgauge.operators.joins import lookup, stack
 from fleetgauge.runtime import concurrently, output_folder
+from fleetgauge.sinks.buckets import Buckets
 from fleetgauge.sinks.fetches import append_fetches, append_windows
-from fleetgauge.sinks.merged import hash_bucket
 from fleetgauge.sinks.tables import replace_partitions, write_table
 from fleetgauge.sources import management_api, provider_apis
 from fleetgauge.sources.landing import Landing, PartialLanding
@@ -61,7 +61,7 @@ def _update_table(landing: PartialLanding, name: str, rows: DataFrame) -> None:
     elif name in ("accounts", "clouds"):
         _replace_table(landing, name, rows)
     else:
-        rewrite("account_bucket", hash_bucket("account_id"), landing.changed_buckets(name))
+        rewrite("account_bucket", landing.buckets.of("account_id"), landing.changed_buckets(name))
 
 
 def store_tables(

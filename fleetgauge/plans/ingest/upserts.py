@@ -10,7 +10,8 @@ from fleetgauge.functions.resources import link
 from fleetgauge.functions.times import utc_day
 from fleetgauge.operators.grains import GRAIN, current_grains
 from fleetgauge.runtime import output_folder
-from fleetgauge.sinks.merged import MergedTable, hash_bucket
+from fleetgauge.sinks.buckets import Buckets
+from fleetgauge.sinks.merged import MergedTable
 from fleetgauge.sources.schemas import RESOURCE
 from fleetgauge.sources.tables import Tables
 
@@ -28,7 +29,7 @@ def _fold_sightings(sightings: DataFrame) -> DataFrame:
 def inventory_table(spark: SparkSession, output_dir: str | None) -> MergedTable:
     """The stored current instances, spread evenly however large an account is."""
     path = f"{output_folder(spark, output_dir)}/instance_inventory"
-    return MergedTable(spark, path, hash_bucket(*RESOURCE), _fold_sightings)
+    return MergedTable(spark, path, Buckets.at(spark, path).of(*RESOURCE), _fold_sightings)
 
 
 def history_table(spark: SparkSession, output_dir: str | None) -> MergedTable:

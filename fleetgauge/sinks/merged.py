@@ -9,7 +9,6 @@ from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetgauge.folders import Folder
 
@@ -20,11 +19,6 @@ MAX_PENDING_UPDATES = 32
 _PARTITION = "part"
 
 
-def hash_bucket(*keys: str, buckets: int = 16) -> Column:
-    """A partition for tables that have no time to be split by."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
-
-
 def days_around(days: Iterable[date | str], before: int = 0, after: int = 0) -> list[date]:
     """The given day partitions together with their neighbours."""
     numbers = [date.fromisoformat(str(day)).toordinal() for day in days]

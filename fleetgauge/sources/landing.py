@@ -12,7 +12,8 @@ from fleetgauge.operators.current import first_rows
 from fleetgauge.operators.joins import lookup
 from fleetgauge.parameters import ParameterError
 from fleetgauge.runtime import materialize
-from fleetgauge.sinks.merged import MergedTable, hash_bucket
+from fleetgauge.sinks.buckets import Buckets
+from fleetgauge.sinks.merged import MergedTable
 
 _UNPARSED = "_unparsed"
 _LINE = "_line"
@@ -121,7 +122,8 @@ class PartialLanding(Landing):
     ``requests`` names, per source, the columns that tell its requests apart. Landed lines replace
     the kept lines of the same requests, unless those were fetched later, and all others stay. A
     listing is thus replaced whole, so what it no longer holds is gone, while fetches pile up. A
-    source without such columns is not kept, and only its landed lines are read.
+    source without such columns is not kept, and only its landed lines are read. The kept lines and
+    the tables made of them share one set of ``buckets``.
     """
 
     def __init__(
@@ -135,6 +137,8 @@ class PartialLanding(Landing):
         self._requests = requests
         self._changed: dict[str, list[str]] = {}
         super().__init__(spark, landing_dir, output_dir, tables)
+        kept = [f"{source}/versions" for source in requests]
+        self.buckets = Buckets.at(spark, f"{output_dir}/responses", kept)
 
     def changed_buckets(self, table: str) -> list[int]:
         """The buckets of accounts that were landed for a table whose sources have all been read."""
@@ -151,7 +155,7 @@ class PartialLanding(Landing):
             return self._parse(source, schema, required)
         request, path = self._requests[source], f"{self.output_dir}/responses/{source}"
         latest = partial(_latest_answers, request=request)
-        kept = MergedTable(self.spark, path, hash_bucket(request[0]), latest)
+        kept = MergedTable(self.spark, path, self.buckets.of(request[0]), latest)
         if source in self._landed or not kept.exists():
             self._changed[source] = kept.merge(self._parse(source, schema, required))
         return kept.read()

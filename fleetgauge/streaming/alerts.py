@@ -13,8 +13,9 @@ from fleetgauge.operators.samples import (
     period_statistics,
 )
 from fleetgauge.runtime import materialize
+from fleetgauge.sinks.buckets import Buckets
 from fleetgauge.sinks.keyed import KeyedTable
-from fleetgauge.sinks.merged import MergedTable, days_around, hash_bucket
+from fleetgauge.sinks.merged import MergedTable, days_around
 from fleetgauge.streaming.runner import FILES_PER_BATCH, StreamRun
 from fleetgauge.streaming.statistics import statistics_table
 
@@ -95,7 +96,7 @@ def last_reports(reports: DataFrame) -> DataFrame:
 
 def last_seen_table(spark: SparkSession, path: str) -> MergedTable:
     """The stored :func:`last_reports`."""
-    return MergedTable(spark, path, hash_bucket("resource_id"), last_reports)
+    return MergedTable(spark, path, Buckets.at(spark, path).of("resource_id"), last_reports)
 
 
 def silent_resources(last_seen: DataFrame, silent_hours: float) -> DataFrame:

@@ -8,15 +8,15 @@ from fleetgauge.operators.current import latest_fetch
 from fleetgauge.operators.joins import lookup
 from fleetgauge.operators.scope import volume_clouds
 from fleetgauge.operators.storage import is_unattached
+from fleetgauge.sinks.buckets import Buckets
 from fleetgauge.sinks.keyed import KeyedTable
-from fleetgauge.sinks.merged import hash_bucket
 from fleetgauge.sources.schemas import CLOUD, RESOURCE
 from fleetgauge.streaming.runner import FILES_PER_BATCH, StreamRun
 
 
 def unattached_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored list, spread evenly however large an account is."""
-    return KeyedTable(spark, path, hash_bucket(*RESOURCE), RESOURCE)
+    return KeyedTable(spark, path, Buckets.at(spark, path).of(*RESOURCE), RESOURCE)
 
 
 def stream_unattached_volumes(

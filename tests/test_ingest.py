@@ -11,6 +11,7 @@ from fleetgauge.plans.azure.audit import azure_rollout_direct
 from fleetgauge.plans.compute.inventory import vm_inventory_report
 from fleetgauge.plans.compute.utilization import instance_utilization_report
 from fleetgauge.plans.ingest import flat_tables, responses, upserts
+from fleetgauge.sinks.buckets import BUCKETS_SETTING
 from fleetgauge.sources.tables import Tables
 from fleetgauge.statements import statement
 from tests import builders as make
@@ -315,3 +316,19 @@ def test_a_landing_of_responses_refuses_to_thin_out_tables_from_elsewhere(spark,
     write_tables(out, volume_snapshots=[make.snapshot("s")])
     with pytest.raises(ParameterError, match="volume_snapshots would lose"):
         responses.management_responses_load(spark, land_json(snapshots=[]), output_dir=out)
+
+
+def test_a_retry_under_another_bucket_setting_replaces_only_its_listing(
+    spark, land_json, configure, out
+):
+    def load(buckets, href, accounts):
+        configure({BUCKETS_SETTING: buckets})
+        lines = [FETCH | {"account_id": n, "links": links(self=href)} for n in accounts]
+        responses.management_responses_load(spark, land_json(snapshots=lines), output_dir=out)
+        return spark.read.parquet(f"{out}/volume_snapshots.parquet")
+
+    load(3, "/first", range(20))
+    snapshots = load(50, "/retried", [4, 5])
+    expected = [(n, "/retried" if n in (4, 5) else "/first") for n in range(20)]
+    assert_rows(snapshots, expected, "account_id", "href")
+    assert_rows(snapshots.select("account_bucket").distinct(), [(0,), (1,), (2,)])
