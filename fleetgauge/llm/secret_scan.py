@@ -29,7 +29,7 @@ _FOREIGN_STEPS = 0.05
 
 @dataclass(frozen=True)
 class Pattern:
-    """A kind of secret: the ``group`` that ends a match, if it has ``min_length`` characters."""
+    """A kind of secret: each whole match whose ``group`` has ``min_length`` characters or more."""
 
     kind: str
     regex: str
@@ -151,11 +151,12 @@ def _matches(text: Column, pattern: Pattern, rank: int) -> Column:
         gaps = F.split(text, pattern.regex)
         strides = F.zip_with(gaps, whole, lambda gap, match: F.length(gap) + F.length(match))
         ends = F.slice(totals_before(strides), 2, F.size(whole))
+        spans = F.zip_with(whole, ends, lambda match, end: F.array(end - F.length(match), end))
         secrets = F.regexp_extract_all(text, F.lit(pattern.regex), pattern.group)
-        return F.zip_with(secrets if pattern.group else whole, ends, describe)
+        return F.zip_with(secrets if pattern.group else whole, spans, describe)
 
-    def describe(secret: Column, end: Column) -> Column:
-        place = {"start": end - F.length(secret), "rank": F.lit(rank), "end": end}
+    def describe(secret: Column, span: Column) -> Column:
+        place = {"start": span[0], "rank": F.lit(rank), "end": span[1]}
         return record({**place, "kind": F.lit(pattern.kind), "secret": secret})
 
     found = let(
@@ -170,7 +171,8 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float = 0.5)
 
     It holds the matches of ``PATTERNS``, and as kind ``random`` each token of 16 or more
     characters, one of them a letter, that ``model`` scores above ``min_bits``. Spans of different
-    kinds may overlap; at equal starts they come in that order of kinds.
+    kinds may overlap; at equal starts they come in that order of kinds. The span of an assignment
+    runs from its keyword to the end of its value.
 
     Every row is scanned on its own and as a whole, without a shuffle, so repeated rows get equal
     spans and no rows give none. Null and empty texts have no spans. A column that is already

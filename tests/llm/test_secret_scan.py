@@ -35,7 +35,7 @@ TEXTS = [
 
 def base_findings(doc_id, text):
     spans = sorted(
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(KINDS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -59,6 +59,13 @@ def test_pattern_spans_equal_brute_force(spark, sample_dir, tmp_path):
     assert runs_without_python(result)
 
 
+def test_an_assignment_spans_its_keyword_and_is_judged_by_its_value(spark, tmp_path):
+    rows = [(1, '😀 Token = "' + "ab" * 12 + '" password=short')]
+    result = document_secrets(spark, write_corpus(tmp_path, rows))
+    spans = "assign:2:35,hex:11:35"
+    assert_rows(result, [(1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)])
+
+
 def test_held_out_keys_and_identifiers_are_told_apart(spark, model):
     draw = random.Random(1)
     alphabets = [string.ascii_letters, string.ascii_lowercase, string.ascii_uppercase, "ABCDEF"]
