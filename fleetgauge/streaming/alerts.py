@@ -1,17 +1,12 @@
 """Watching the feed for machines that stay overloaded, stay idle or fall silent."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import HOUR, elapsed, shift_time, utc_day
+from fleetgauge.functions.times import DAY, HOUR, elapsed, floor_time, micros, shift_time, utc_day
 from fleetgauge.operators.aws import AWS_RESOURCE
-from fleetgauge.operators.joins import only_keys
-from fleetgauge.operators.samples import (
-    combine_statistics,
-    has_value,
-    is_ec2_cpu,
-    period_statistics,
-)
+from fleetgauge.operators.joins import broadcast_if_small
+from fleetgauge.operators.samples import has_value, is_ec2_cpu, period_statistics
 from fleetgauge.runtime import materialize
 from fleetgauge.sinks.buckets import Buckets
 from fleetgauge.sinks.keyed import KeyedTable
@@ -28,17 +23,54 @@ IDLE_BELOW = 5
 _ALERT = (*AWS_RESOURCE, "window_start")
 _WHOLE_LIST = "all"
 
+# How many hours a window reaches beyond its first.
+_REACH = ALERT_HOURS - 1
+_HOURS_PER_DAY = DAY // HOUR
 
-def _each_hour(first: int, last: int) -> Column:
-    """A row for each of these numbers of hours after ``period_start``."""
-    offsets = F.sequence(F.lit(first), F.lit(last))
-    return F.explode(F.transform(offsets, lambda offset: shift_time("period_start", HOUR, offset)))
+
+def _window_statistics(hours: DataFrame) -> DataFrame:
+    """The statistics of every window that holds one of ``hours``, in a single shuffle of those.
+
+    The hours are sorted per resource and day, and a day also gets the first ones of the next. Each
+    window is then summed up at the first hour that it holds, from the few rows that follow.
+    """
+    hour, day, start = F.col("hour"), F.col("day"), F.col("start")
+    days = F.sequence(F.floor((hour - _REACH) / _HOURS_PER_DAY), F.floor(hour / _HOURS_PER_DAY))
+    numbered = hours.withColumn("hour", F.floor(F.unix_micros("period_start") / micros(HOUR)))
+    placed = numbered.withColumn("day", F.explode(days))
+
+    # Sorting by a hash first settles most comparisons without looking at the names.
+    in_order = Window.partitionBy(F.hash(*AWS_RESOURCE, day), *AWS_RESOURCE, day).orderBy(hour)
+    ahead = [f"ahead_{rows}" for rows in range(ALERT_HOURS)]
+    part, midnight = F.struct(hour, "samples", "total", "minimum", "maximum"), day * _HOURS_PER_DAY
+    openings = placed.withColumn("part", part).select(
+        *AWS_RESOURCE,
+        F.greatest(hour - _REACH, F.lag(hour).over(in_order) + 1, midnight).alias("first"),
+        F.least(hour, midnight + _HOURS_PER_DAY - 1).alias("last"),
+        *(F.lead("part", rows).over(in_order).alias(name) for rows, name in enumerate(ahead)),
+    )
+    starts = F.when(F.col("first") <= F.col("last"), F.sequence("first", "last"))
+
+    def held(statistic: str) -> list[Column]:
+        return [F.when(F.col(n)["hour"] <= start + _REACH, F.col(n)[statistic]) for n in ahead]
+
+    samples, total = (sum(map(F.zeroifnull, held(name))) for name in ("samples", "total"))
+    return openings.withColumn("start", F.explode(starts)).select(
+        *AWS_RESOURCE,
+        F.timestamp_micros(start * micros(HOUR)).alias("window_start"),
+        samples.alias("samples"),
+        F.try_divide(total, samples).alias("average"),
+        F.least(*held("minimum")).alias("minimum"),
+        F.greatest(*held("maximum")).alias("maximum"),
+    )
 
 
 def cpu_alerts(hours: DataFrame) -> DataFrame:
-    """The alerts of the windows that start at each full hour, from hourly CPU statistics."""
-    in_windows = hours.withColumn("window_start", _each_hour(1 - ALERT_HOURS, 0))
-    windows = combine_statistics(in_windows, _ALERT)
+    """The alerts of the windows that start at each full hour.
+
+    ``hours`` holds CPU statistics, one row per resource and hour.
+    """
+    windows = _window_statistics(hours)
     alert = F.when(F.col("minimum") >= OVERLOADED_FROM, "overloaded").when(
         F.col("maximum") < IDLE_BELOW, "idle"
     )
@@ -56,6 +88,24 @@ def alert_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, utc_day("window_start"), _ALERT)
 
 
+def _sampled_spans(samples: DataFrame) -> DataFrame:
+    """Per resource and day, the ``first_hour`` and ``last_hour`` that hold one of ``samples``."""
+    hour = floor_time("ts", HOUR)
+    days = samples.groupBy(*AWS_RESOURCE, utc_day("ts").alias("day"))
+    return days.agg(F.min(hour).alias("first_hour"), F.max(hour).alias("last_hour")).drop("day")
+
+
+def _near(rows: DataFrame, time: str, spans: DataFrame, hours_after: int = 0) -> DataFrame:
+    """The ``rows`` timed from a span's first window until ``hours_after`` its last hour."""
+    since = shift_time("first_hour", HOUR, -_REACH)
+    until = shift_time("last_hour", HOUR, hours_after)
+    days = spans.withColumn("day", F.explode(F.sequence(utc_day(since), utc_day(until))))
+    days = days.withColumnsRenamed({key: f"span_{key}" for key in AWS_RESOURCE})
+    matches = [F.col(key) == F.col(f"span_{key}") for key in AWS_RESOURCE]
+    matches += [utc_day(time) == F.col("day"), F.col(time).between(since, until)]
+    return rows.join(broadcast_if_small(days, days.count()), matches, "left_semi")
+
+
 def stream_cpu_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -66,23 +116,25 @@ def stream_cpu_alerts(
 ) -> DataFrame:
     """Keep a table of the six-hour windows in which an EC2 instance stayed overloaded or idle.
 
-    Only the windows that hold one of a batch's samples are worked out again, so that a late sample
-    can raise an alert or withdraw one.
+    For each resource and day in a batch, the windows from its first sample to its last are worked
+    out again, so that a late sample can raise an alert or withdraw one.
     """
     run = StreamRun(spark, data_dir, "cpu_alerts", output_dir, files_per_batch, poll_seconds)
     hours = statistics_table(spark, run.path("hours"), AWS_RESOURCE)
     alerts = alert_table(spark, run.path("alerts"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(period_statistics(batch, AWS_RESOURCE, HOUR))
-        days, reach = hours.merge(arrived, batch_id), ALERT_HOURS - 1
-        windows = arrived.select(*AWS_RESOURCE, _each_hour(-reach, 0).alias("window_start"))
-        nearby = arrived.select(*AWS_RESOURCE, _each_hour(-reach, reach).alias("period_start"))
-        around = only_keys(hours.read(days_around(days, before=1, after=1)), nearby)
-        entries = only_keys(cpu_alerts(around), windows)
+        days = hours.merge(period_statistics(batch, AWS_RESOURCE, HOUR), batch_id)
         if alerts.exists():
-            earlier = only_keys(alerts.read(days_around(days, before=1)).select(*_ALERT), windows)
-            entries = entries.join(earlier, [*_ALERT], "full")
+            spans = materialize(_sampled_spans(batch))
+            stored = hours.read(days_around(days, before=1, after=1))
+            raised = cpu_alerts(_near(stored, "period_start", spans, _REACH))
+            listed = alerts.read(days_around(days, before=1)).select(*_ALERT)
+            current, earlier = (_near(rows, "window_start", spans) for rows in (raised, listed))
+            entries = current.join(earlier, [*_ALERT], "full")
+        else:
+            # Every window is new. One without a resource could never be revised, so it is left out.
+            entries = cpu_alerts(hours.read().dropna(subset=AWS_RESOURCE))
         alerts.revise(entries.withColumn("withdrawn", F.isnull("alert")), batch_id)
 
     run.consume_samples(is_ec2_cpu() & has_value(), update)
