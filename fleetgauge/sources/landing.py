@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.folders import Folder
 from fleetgauge.operators.current import first_rows
-from fleetgauge.operators.joins import lookup
+from fleetgauge.operators.joins import broadcast_if_small, lookup
 from fleetgauge.parameters import ParameterError
 from fleetgauge.runtime import materialize
 from fleetgauge.sinks.buckets import Buckets
@@ -18,6 +18,9 @@ from fleetgauge.sinks.merged import MergedTable
 _UNPARSED = "_unparsed"
 _LINE = "_line"
 
+# Small row groups let many tasks share the lines of a compressed file, which only one can read.
+_STAGING_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 * 2**20}
+
 
 def latest_responses(responses: DataFrame, *identity: str) -> DataFrame:
     """The most recent response about each thing. Content settles ties, so file order never does."""
@@ -32,7 +35,8 @@ class Landing:
     kept in ``<output_dir>/responses``, to stand in for those that a later landing lacks.
 
     Lines that cannot be used go to ``<output_dir>/quarantine.parquet`` with their source, raw text
-    and a reason. Landing a source again replaces its part of the quarantine.
+    and a reason. Landing a source again replaces its part of the quarantine, and its part of
+    ``<output_dir>/parsed``, where the parsed lines wait in compressed form while a load runs.
     """
 
     def __init__(
@@ -100,7 +104,9 @@ class Landing:
             fault = fault.when(F.isnull(value), "incomplete")
         rejection = F.struct(F.col(_LINE).alias("raw"), fault.alias("reason"))
         judged = parsed.withColumn(_LINE, F.when(fault.isNotNull(), rejection)).drop(_UNPARSED)
-        judged = materialize(judged)
+        staged = f"{self.output_dir}/parsed/{source}"
+        judged.write.mode("overwrite").options(**_STAGING_OPTIONS).parquet(staged)
+        judged = self.spark.read.schema(judged.schema).parquet(staged)
         rejected = judged.where(F.col(_LINE).isNotNull()).select(f"{_LINE}.*")
         quarantine = f"{self.output_dir}/quarantine.parquet/source={source}"
         rejected.write.mode("overwrite").parquet(quarantine)
@@ -108,12 +114,22 @@ class Landing:
 
 
 def _latest_answers(responses: DataFrame, request: Sequence[str]) -> DataFrame:
-    """For each request, the lines of the load with its greatest ``fetch_id``, else of its last."""
+    """For each request, the lines of the load with its greatest ``fetch_id``, else of its last.
+
+    The superseded answers are found right away, from the key columns alone. The lines themselves
+    are shuffled only if those are too many to broadcast.
+    """
     keyed = responses.withColumn("request", F.struct(*request))
     loads = keyed.groupBy("request", "load").agg(F.max("fetch_id").alias("newest"))
     by_fetch = F.when(F.every(F.isnotnull("newest")), F.max(F.struct("newest", "load"))["load"])
-    latest = loads.groupBy("request").agg(F.coalesce(by_fetch, F.max("load")).alias("load"))
-    return lookup(keyed, latest, ["request", "load"], "left_semi").select(responses.columns)
+    others = F.array_remove(F.collect_list("load"), F.coalesce(by_fetch, F.max("load")))
+    answered = loads.groupBy("request").agg(others.alias("others"))
+    superseded = materialize(answered.select("request", F.explode("others").alias("load")))
+    count = superseded.count()
+    if not count:
+        return responses
+    latest = lookup(keyed, broadcast_if_small(superseded, count), ["request", "load"], "left_anti")
+    return latest.select(responses.columns)
 
 
 class PartialLanding(Landing):
