@@ -4,14 +4,25 @@ These are the bulk of the data. Wherever a job allows it, each window is boiled
 numbers inside the scan, so that the points themselves are never shuffled.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.resources import entry_count, is_true
-from fleetgauge.functions.times import DAY, EPOCH, HOUR, elapsed, floor_time, micros, shift_time
+from fleetgauge.functions.times import (
+    DAY,
+    EPOCH,
+    HOUR,
+    elapsed,
+    floor_time,
+    micros,
+    shift_time,
+    utc_day,
+)
 from fleetgauge.operators.current import current_rows, latest_fetch
 from fleetgauge.parameters import TimeRange
 
@@ -25,6 +36,9 @@ POINTS_PER_DAY = DAY // POINT_STEP
 INSTANCE = ("account_id", "instance_href")
 WINDOW = (*INSTANCE, "metric", "window_start")
 
+# As rows, this many points take some 250 MB in a sort.
+MAX_POINTS_PER_TASK = 2_000_000
+
 # No array is this long, and twice this still fits the integers that positions are given in.
 _BEYOND_ANY_WINDOW = 2**30 - 1
 
@@ -95,6 +109,31 @@ def point_count() -> Column:
     )
 
 
+def spread_by_day(windows: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Deal out ``windows`` so that a task gets few days and about ``MAX_POINTS_PER_TASK`` at most.
+
+    Spark would size the tasks by their compressed arrays, which take a small part of the room that
+    the points need as rows. So the points of each day are counted right away, in the ``fetches``
+    that the windows were chosen from, and the days are laid end to end and cut into equal shares.
+    That decides only where windows go, never the result.
+    """
+    day = F.zeroifnull(F.unix_date(utc_day("window_start")))
+    counted = fetches.groupBy(day).agg(F.greatest(F.sum(point_count()), F.lit(1)))
+    sizes = dict(sorted(counted.collect()))
+    if not sizes:
+        return windows
+
+    def of_day(numbers: Iterable[int]) -> Column:
+        entries = (F.lit(number).cast("long") for pair in zip(sizes, numbers) for number in pair)
+        return F.try_element_at(F.create_map(*entries), day.cast("long"))
+
+    total, cores = sum(sizes.values()), windows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(total / MAX_POINTS_PER_TASK), cores)
+    before = of_day(accumulate(sizes.values(), initial=0))
+    place = before + F.pmod(F.xxhash64(*WINDOW), of_day(sizes.values()))
+    return windows.repartitionById(tasks, F.floor(place / math.ceil(total / tasks)).cast("int"))
+
+
 def _position_of(instant: Column) -> Column:
     position = F.ceil(elapsed("window_start", instant, POINT_STEP))
     return F.least(F.greatest(position, F.lit(0)), F.lit(_BEYOND_ANY_WINDOW)).cast("int")

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import DAY, utc_day
-from fleetgauge.operators.agent import INSTANCE, current_windows, explode_points
+from fleetgauge.operators.agent import (
+    INSTANCE,
+    current_windows,
+    explode_points,
+    select_windows,
+    spread_by_day,
+)
 from fleetgauge.operators.aws import AWS_RESOURCE, instance_mentions, workspace_mentions
 from fleetgauge.operators.joins import stack
 from fleetgauge.operators.tags import flatten_tags
@@ -31,9 +37,9 @@ def monitoring_points_load(
     path = f"{output_folder(spark, output_dir)}/monitoring_points.parquet"
     series, days = (*INSTANCE, "metric"), sorted({parse_day(day) for day in days})
     period = TimeRange.between(days[0], days[-1] + DAY) if days else None
-    windows = current_windows(Tables(spark, data_dir).monitoring_data, period)
+    fetches = select_windows(Tables(spark, data_dir).monitoring_data, period)
     # Windows are moved while they are still compact, so that each task writes only a few days.
-    by_day = windows.withColumn("day", utc_day("window_start")).hint("rebalance", "day")
+    by_day = spread_by_day(current_windows(fetches, None), fetches)
     points = explode_points(by_day).select(*series, "ts", "value", utc_day("ts").alias("day"))
     if days:
         replace_days(points.where(F.col("day").isin(days)), path, "day", days)
