@@ -33,6 +33,20 @@ def _crowded_slots(values: DataFrame, slot: Column, tasks: int) -> list[int]:
     ]
 
 
+def gather_copies(samples: DataFrame) -> DataFrame:
+    """Shuffle ``samples`` by ``sample_id``, without holding them in the tasks that read them.
+
+    The ids are counted right away. Only where they crowd are copies dropped ahead of the shuffle,
+    so that a sample which was delivered very many times still leaves each scan task once.
+    """
+    tasks = int(samples.sparkSession.conf.get(SHUFFLE_PARTITIONS_SETTING))
+    slot = F.pmod(F.xxhash64("sample_id"), F.lit(_SLOTS_PER_TASK * tasks))
+    if crowded := _crowded_slots(samples, slot, tasks):
+        thinned = samples.where(slot.isin(crowded)).distinct()
+        samples = samples.where(~slot.isin(crowded)).unionByName(thinned)
+    return samples.repartition("sample_id")
+
+
 def reduce_cells(
     values: DataFrame, cell: Sequence[str], summarize: Aggregation, combine: Aggregation
 ) -> DataFrame:

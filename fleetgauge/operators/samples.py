@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import EPOCH, HOUR, MINUTE, floor_time
-from fleetgauge.operators.cells import reduce_cells
+from fleetgauge.operators.cells import gather_copies, reduce_cells
 from fleetgauge.operators.current import current_rows
 from fleetgauge.parameters import ParameterError
 
@@ -58,8 +58,12 @@ def has_value() -> Column:
 
 
 def distinct_samples(samples: DataFrame) -> DataFrame:
-    """Each sample once, however often it was delivered."""
-    return current_rows(samples, ["sample_id"])
+    """Each sample once, however often it was delivered.
+
+    The samples are sorted only after their shuffle. As rows they take some twenty times the room
+    that they do in Parquet, which is too much for a task that reads a whole split.
+    """
+    return current_rows(gather_copies(samples), ["sample_id"])
 
 
 def distinct_values(samples: DataFrame, *columns: Column | str) -> DataFrame:
