@@ -47,6 +47,19 @@ def gather_copies(samples: DataFrame) -> DataFrame:
     return samples.repartition("sample_id")
 
 
+def gather_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those shuffled by ``keys``, and those whose key would crowd a task.
+
+    Whatever groups the former by these and further columns needs no other shuffle. The latter are
+    left where they are. The keys are counted right away, which decides only where rows go.
+    """
+    tasks = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS_SETTING))
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS_PER_TASK * tasks))
+    is_crowded = slot.isin(_crowded_slots(rows, slot, tasks))
+    # Gathered rows compress well, so tasks that were merged by shuffled size would hold too many.
+    return rows.where(~is_crowded).repartition(tasks, *keys), rows.where(is_crowded)
+
+
 def reduce_cells(
     values: DataFrame, cell: Sequence[str], summarize: Aggregation, combine: Aggregation
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.operators.cells import gather_keys
 from fleetgauge.operators.current import latest_fetch
 from fleetgauge.sources.schemas import SERIES
 
@@ -30,6 +31,16 @@ def current_grains(grains: DataFrame, where: Column | None = None) -> DataFrame:
     return latest_fetch(grains.withColumn("wanted", where), GRAIN).where("wanted").drop("wanted")
 
 
+def current_grains_by_series(grains: DataFrame) -> DataFrame:
+    """:func:`current_grains` for stored ``grains`` that lie series by series, which are read twice.
+
+    A series is shuffled as a whole, so its long name compresses to almost nothing. Only those too
+    large for one task are spread grain by grain, and thinned out ahead of the shuffle.
+    """
+    gathered, crowded = gather_keys(grains, SERIES)
+    return current_grains(gathered).unionByName(current_grains(crowded))
+
+
 def mean_of_averages(skip_null: bool = False) -> Column:
     """The aggregate mean of grain averages, in which an empty grain counts as 0 unless skipped."""
     return F.avg("average" if skip_null else F.zeroifnull("average"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.resources import link
 from fleetgauge.functions.times import utc_day
-from fleetgauge.operators.grains import GRAIN, current_grains
+from fleetgauge.operators.grains import GRAIN, current_grains, current_grains_by_series
 from fleetgauge.runtime import output_folder
 from fleetgauge.sinks.buckets import Buckets
 from fleetgauge.sinks.merged import MergedTable
@@ -33,9 +33,9 @@ def inventory_table(spark: SparkSession, output_dir: str | None) -> MergedTable:
 
 
 def history_table(spark: SparkSession, output_dir: str | None) -> MergedTable:
-    """The stored current grains, split by day."""
+    """The stored current grains, split by day and sorted so that a series lies together."""
     path = f"{output_folder(spark, output_dir)}/grain_history"
-    return MergedTable(spark, path, utc_day("ts"), current_grains)
+    return MergedTable(spark, path, utc_day("ts"), current_grains_by_series, order=GRAIN)
 
 
 def upsert_instances(inventory: MergedTable, fetches: DataFrame) -> None:

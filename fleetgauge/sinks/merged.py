@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
@@ -43,7 +43,8 @@ class MergedTable:
     An update is stored beside the partitions that it touches and combined with them on reading,
     until enough has gathered to be worth a rewrite. A few late rows thus never rewrite a whole
     day. All writes go to new folders and one small version file then switches readers over, so a
-    job that stops at any point leaves the previous version whole.
+    job that stops at any point leaves the previous version whole. Each file is sorted by the
+    columns in ``order``.
     """
 
     def __init__(
@@ -52,9 +53,11 @@ class MergedTable:
         path: str,
         partition: Column,
         combine: Callable[[DataFrame], DataFrame] = DataFrame.distinct,
+        order: Sequence[str] = (),
     ):
         self.partition = partition
         self._combine = combine
+        self._order = order
         self._spark = spark
         self._data = f"{path}/data"
         self._versions = Folder(spark, f"{path}/versions")
@@ -136,6 +139,8 @@ class MergedTable:
         write = uuid.uuid4().hex
         # Rebalancing gathers small partitions into one file and spreads large ones over tasks.
         balanced = rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION)
+        if self._order:
+            balanced = balanced.sortWithinPartitions(_PARTITION, *self._order)
         balanced.write.partitionBy(_PARTITION).parquet(f"{self._data}/{write}")
         return self._partitions_of(write)
 

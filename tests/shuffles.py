@@ -1,5 +1,7 @@
 """What a job sends through its shuffles, in a session without adaptive execution."""
 
+import re
+
 from pyspark.sql import DataFrame
 
 
@@ -14,3 +16,9 @@ def shuffled_rows(result: DataFrame) -> list[int]:
     result.collect()
     exchanges = _exchanges(result._jdf.queryExecution().executedPlan())
     return [each.metrics().apply("shuffleRecordsWritten").value() for each in exchanges]
+
+
+def shuffle_keys(result: DataFrame) -> list[tuple[str, ...]]:
+    """The columns by which each of a result's shuffles deals out its rows."""
+    exchanges = _exchanges(result._jdf.queryExecution().executedPlan())
+    return [tuple(re.findall(r"(\w+)#", e.outputPartitioning().toString())) for e in exchanges]
