metric_responses_load: shuffle loaded grains series by series

Symptom: Loading 2.4 million grains (14 MB of Parquet) wrote and read 439 MB of shuffle, 172 MB of it in the loader and the rest in building its JSON input.
Evidence: Choosing the latest fetch scattered each response by grain, with a fetch id beside every column: 155 MB, while removing under 1% of the rows first. The summary then gathered each series again, 17 MB.
Fix: Shuffle the plain rows by series and choose the latest fetch there, so a series is also stored in one file. Series that would crowd a task are found by a count and still spread by grain.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1010 -> 938 s, shuffle 6.60 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.29 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 4226 -> 4462 s, shuffle 42.74 -> 27.77 GB, spill 8.27 -> 6.37 GB, read 8.01 -> 7.60 GB, longest task 54 -> 42 s, peak JVM execution memory of a task 2248 -> 1805 MB; with hot keys, at 1 GB of input CPU 920 -> 939 s, shuffle 6.60 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.29 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.resources import ATTRIBUTES, entry_count
 from fleetgauge.functions.times import parse_timestamp, utc_day
 from fleetgauge.operators.current import current_rows
-from fleetgauge.operators.grains import current_grains
+from fleetgauge.operators.grains import current_grains_by_series
 from fleetgauge.operators.joins import lookup, stack
 from fleetgauge.runtime import concurrently, output_folder
 from fleetgauge.sinks.buckets import Buckets
@@ -181,8 +181,8 @@ def metric_responses_load(
     landing = Landing(spark, landing_dir, folder, provider_apis.METRIC_SOURCES)
     scans = (provider_apis.scan_azure_metrics, provider_apis.scan_metric_datapoints)
     azure, aws = concurrently(spark, [partial(scan, landing) for scan in scans])
-    grains = current_grains(azure.unionByName(aws, allowMissingColumns=True))
-    stored = store_tables(landing, {"metric_grains": lambda: grains})["metric_grains"]
+    grains = partial(current_grains_by_series, azure.unionByName(aws, allowMissingColumns=True))
+    stored = store_tables(landing, {"metric_grains": grains})["metric_grains"]
     return stored.groupBy(*SERIES).agg(
         F.count("*").alias("grains"),
         F.min("ts").alias("first_ts"),

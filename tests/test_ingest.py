@@ -153,6 +153,22 @@ def test_both_response_shapes_become_current_grains(spark, land_json, out):
     assert_rows(quarantine, [("azure_metrics", "incomplete")], "source", "reason")
 
 
+def test_a_loaded_series_stays_together_despite_copies_and_odd_responses(
+    spark, land_json, out, configure
+):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    hours = [{"Timestamp": f"2024-01-01T{hour:02}:00:00Z", "Average": 1} for hour in range(24)]
+    request = {"fetch_id": 1, "namespace": "n", "region": "r", "metric": "m"}
+    first = [request | {"resource_id": vm, "MetricValues": hours} for vm in ("a", "b", None)]
+    emptied = first[0] | {"fetch_id": 2, "MetricValues": [hours[0] | {"Average": None}]}
+    no_list = first[1] | {"fetch_id": 2, "MetricValues": None}
+    landing_dir = land_json(azure_metrics=[emptied, no_list, *first, *first])
+    responses.metric_responses_load(spark, landing_dir, output_dir=out)
+    stored = Tables(spark, str(out)).metric_grains.withColumn("file", F.input_file_name())
+    series = stored.groupBy("resource_id", "file").agg(F.count("*"), F.count("average"))
+    assert_rows(series.drop("file"), [("a", 24, 23), ("b", 24, 24)])
+
+
 def test_reloading_a_day_replaces_it_even_with_nothing(spark, land, out):
     def fetch(fetch_id, points):
         return [make.window("i", CPU_IDLE, points, start="01-10 23:59:40", fetch_id=fetch_id)]
